@@ -34,7 +34,7 @@ converted AS (
 
 
 CONVERSION = with_conversion()
-AMENDMENTS = """amendments AS (
+AMENDMENTS = f"""amendments AS (
     SELECT * REPLACE ({number("conversion_factor")} AS conversion_factor)
     FROM fx_rule_changes
     WHERE ccy_pair IS NOT NULL AND valid_from IS NOT NULL AND change_kind IN ('upsert', 'delete')

@@ -58,11 +58,13 @@ def known_asof_join(
         quotes = quotes.groupBy(*slicing.group, on, _MATCH).agg(F.min(arrival).alias(arrival))
         if bursts := find_crowding(asks, slicing.group):
             lanes = F.when(bursts.contains(slicing.group), bursts.pieces).otherwise(1)
-    offers = _copy_to_later_slices(asks, quotes, slicing, arrival, tolerance).withColumn(
-        _LANE, F.explode(F.sequence(F.lit(0), lanes - 1))
-    )
-    both = asks.withColumns({_LANE: F.pmod(F.hash("*"), lanes), _IS_LEFT: F.lit(True)}).unionByName(
-        offers.withColumn(_IS_LEFT, F.lit(False)), allowMissingColumns=True
+    offers = _copy_to_later_slices(asks, quotes, slicing, arrival, tolerance)
+    # The left rows of a burst are dealt out to lanes, each of which sees all the quotes.
+    own_lane, all_lanes = F.array(F.pmod(F.hash("*"), lanes)), F.sequence(F.lit(0), lanes - 1)
+    both = (
+        asks.withColumn(_IS_LEFT, F.lit(True))
+        .unionByName(offers.withColumn(_IS_LEFT, F.lit(False)), allowMissingColumns=True)
+        .withColumn(_LANE, F.explode(F.when(F.col(_IS_LEFT), own_lane).otherwise(all_lanes)))
     )
 
     group = [*slicing.group, _LANE]

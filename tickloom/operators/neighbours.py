@@ -28,7 +28,7 @@ def with_neighbours(
     rows = ticks.groupBy(*slicing.group, on).agg(F.max(value).alias(value), F.lit(True).alias("own"))
     tick = F.struct(on, value)
     if slicing.width is not None:
-        rows = rows.unionByName(_borrowed(ticks, slicing, tick), allowMissingColumns=True)
+        rows = rows.unionByName(_borrowed(rows, slicing, tick), allowMissingColumns=True)
 
     in_order = Window.partitionBy(*slicing.group).orderBy(on)
     found = {"previous": F.lag(tick).over(in_order), "next": F.lead(tick).over(in_order)}

@@ -88,7 +88,8 @@ class OrderedGroups:
         if not crowding:
             return cls(frame, None, by, order)
         ordinary, crowded = crowding.split(frame, by)
-        ranged = crowded.repartitionByRange(crowding.pieces, *by, *order, F.xxhash64("*"))
+        ties = F.xxhash64(*(f"`{name}`" for name in frame.columns))
+        ranged = crowded.repartitionByRange(crowding.pieces, *by, *order, ties)
         segment = F.struct(F.struct(*by).alias("group"), F.spark_partition_id().alias("number"))
         # Range bounds come from a random sample, so the segments are fixed by writing them.
         return cls(
