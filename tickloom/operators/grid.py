@@ -65,13 +65,6 @@ def expand_to_grid(keys: DataFrame, time: str, grid: Grid) -> DataFrame:
     return steps.withColumn(time, grid.time_at(F.col(time)))
 
 
-def until_end(frame: DataFrame, series: Series, grid: Grid) -> DataFrame:
-    """The rows up to the grid's end, and one bare row for each key that goes on after it."""
-    time, end = F.col(series.time), instant(grid.end)
-    later = frame.where(time > end).groupBy(series.key).agg(F.min(time).alias(series.time))
-    return frame.where(time <= end).unionByName(later, allowMissingColumns=True)
-
-
 def fill_grid(rows: DataFrame, series: Series, columns: Sequence[str], grid: Grid) -> DataFrame:
     """One row per key and grid time, with the values last known on that time's anchor.
 

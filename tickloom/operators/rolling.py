@@ -106,7 +106,7 @@ def _step_edges(frame: DataFrame, series: Series) -> DataFrame:
     others = [name for name in frame.columns if name not in (series.key, *series.order)]
     row = F.struct(*series.order, *others)
     edges = F.slice(F.array(F.min(row), F.max(row)), 1, F.least(F.count("*"), F.lit(2)).cast("int"))
-    steps = frame.groupBy(series.key, slot(series.time, series.step)).agg(edges.alias("_edges"))
+    steps = frame.groupBy(slot(series.time, series.step), series.key).agg(edges.alias("_edges"))
     return steps.select(series.key, F.inline("_edges"))
 
 

@@ -20,15 +20,14 @@ SMALL_GROUP_ROWS = "spark.tickloom.smallGroupRows"
 _DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 _DEFAULT_SMALL_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_SMALL_GROUP = 100
-_SHARES_PER_PARTITION = 2
 
 
 @dataclass(frozen=True)
 class Crowding:
     """The crowded groups of a table, known by the hashes of their keys.
 
-    A group is crowded if it is not small and would fill over half of an average shuffle
-    partition. So there are at most twice as many such groups as partitions.
+    A group is crowded if it is not small and exceeds a fixed share, by default half, of an
+    average shuffle partition. So their number is bounded by the partitions and not by the data.
     """
 
     hashes: tuple[int, ...] = ()
@@ -68,14 +67,14 @@ def find_crowding(frame: DataFrame, by: Sequence[Column | str]) -> Crowding:
 
 
 def compare_groupings(
-    frame: DataFrame, groupings: Sequence[Sequence[Column | str]]
+    frame: DataFrame, groupings: Sequence[Sequence[Column | str]], shares_per_partition: int = 2
 ) -> list[Crowding]:
     """Take a census of several ways to group a table, in one pass."""
     if is_small(frame):
         return [Crowding() for _ in groupings]
     settings = frame.sparkSession.conf
     small_rows = int(settings.get(SMALL_GROUP_ROWS, str(_DEFAULT_SMALL_GROUP_ROWS)))
-    shares = _SHARES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    shares = shares_per_partition * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_SMALL_GROUP / small_rows)
 
     # One more grouping holds all rows together, and so yields the size of the sample.

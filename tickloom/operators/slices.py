@@ -17,6 +17,8 @@ SLICE = "_slice"
 # Into how many slices a span may be cut. An hour goes down to three and a half seconds.
 _DIVISIONS = (1, 8, 64, 1024)
 _WIDE_SLICE_SPANS = 16
+# Hashing balances the tasks only if even the largest slices come several to a partition.
+_SLICES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,8 @@ def plan_slices(
     ticks = reduce(DataFrame.unionByName, (frame.select(*by, on) for frame in frames))
     if is_small(ticks):
         return Slicing(by, widths[0], Crowding())
-    census = compare_groupings(ticks, [[_slice_number(on, width), *by] for width in widths])
+    groupings = [[_slice_number(on, width), *by] for width in widths]
+    census = compare_groupings(ticks, groupings, _SLICES_PER_PARTITION)
     # A burst at one instant stays crowded at any width, so narrowing cannot beat the last load.
     good_enough = 1.5 * census[-1].load
     return next(Slicing(by, w, c) for w, c in zip(widths, census) if c.load <= good_enough)

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, instant
+from tickloom.functions.times import DAY
 from tickloom.fx.conversion import SPOT_TOLERANCE, convert_prices, spot_rates
 from tickloom.operators.series import with_keys
 from tickloom.quality.keys import require_one_rule_per_pair
+from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.store import Commit, Day, TableStore
 
 CONVERTED = "converted"
 SPOTS = "spots"
-_PRICE = ("price_id", "ts", "ccy_pair", "price")
+_PRICES = "prices"
+_PRICE_COLUMNS = ("price_id", "ts", "ccy_pair", "price")
 
 
 def load_deliveries(
@@ -34,32 +36,34 @@ def load_deliveries(
     """
     require_one_rule_per_pair(rules)
     finished = store.notes.get("finished_loads", [])
-    for load_day, touched in sorted(_touched_days(prices, spots, finished, through).items()):
-        finished = [*finished, load_day.isoformat()]
-        start = datetime.combine(load_day, time.min)
-        delivered = (F.col("received_at") >= instant(start)) & (
-            F.col("received_at") < instant(start + DAY)
-        )
+    load_day = F.col("received_at").cast("date")
+    is_due = (load_day <= through) & ~load_day.isin([date.fromisoformat(day) for day in finished])
+
+    # The feeds are sorted into deliveries in one pass, so that each load reads only its own.
+    inbox = TableStore(store.spark, scratch_folder(store.spark, "deliveries"))
+    prices, spots = prices.where(is_due), with_keys(spots, "ccy_pair", "ts").where(is_due)
+    touched = _touched_days(prices, spots)
+    with inbox.commit() as sorting:
+        sorting.append(_PRICES, prices, by_day="received_at", days=touched)
+        sorting.append(SPOTS, spots, by_day="received_at", days=touched)
+
+    for day in sorted(touched):
+        finished = [*finished, day.isoformat()]
         with store.commit(finished_loads=finished) as commit:
-            _load(commit, prices.where(delivered), rules, spots.where(delivered), touched)
+            _load(commit, inbox.read(_PRICES, [day]), rules, inbox.read(SPOTS, [day]), touched[day])
     if CONVERTED not in store:
-        return _convert(prices.select(*_PRICE), rules, spots).limit(0)
+        return _convert(prices.select(*_PRICE_COLUMNS), rules, spots)
     return store.read(CONVERTED)
 
 
-def _touched_days(
-    prices: DataFrame, spots: DataFrame, finished: Collection[str], through: date
-) -> dict[date, set[Day]]:
-    """For each load to do, the days of the result that its prices and spots bear on."""
+def _touched_days(prices: DataFrame, spots: DataFrame) -> dict[date, set[Day]]:
+    """For each day of delivery, the days of the result that its prices and spots bear on."""
     reached = F.explode(F.array("ts", F.col("ts") + F.lit(SPOT_TOLERANCE)))
-    effects = prices.select("received_at", "ts").unionByName(
-        with_keys(spots, "ccy_pair", "ts").select("received_at", reached.alias("ts"))
-    )
-    load_day = F.col("received_at").cast("date")
-    is_due = (load_day <= through) & ~load_day.isin([date.fromisoformat(day) for day in finished])
+    effects = prices.select("received_at", "ts").union(spots.select("received_at", reached))
+    day_pairs = effects.select(*(F.col(time).cast("date") for time in effects.columns)).distinct()
     touched = defaultdict(set)
-    for load, day in effects.where(is_due).select(load_day, F.col("ts").cast("date")).distinct().collect():
-        touched[load].add(day)
+    for load_day, day in day_pairs.collect():
+        touched[load_day].add(day)
     return touched
 
 
@@ -75,7 +79,7 @@ def _load(
     eves = {day - DAY for day in days if day not in (None, date.min)}
     known_spots = commit.read(SPOTS, days | eves)
 
-    delivered = prices.select(*_PRICE, F.lit(True).alias("is_new"))
+    delivered = prices.select(*_PRICE_COLUMNS, F.lit(True).alias("is_new"))
     due = commit.with_stored(CONVERTED, delivered, days).select(delivered.columns)
     is_replaced = F.col("is_new").isNull() & (F.col("price_id") == F.col("new_id"))
     converted = _convert(due, rules, known_spots).join(

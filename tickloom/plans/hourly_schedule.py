@@ -2,69 +2,95 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
 from tickloom.operators.grid import Grid
 from tickloom.operators.lookup import lookup_join
-from tickloom.operators.skew import find_crowding
+from tickloom.sources.scratch import materialize
 from tickloom.sources.store import RESULTS, TableStore
-from tickloom.volatility.snapshots import DEVIATIONS, QUOTES, SNAPSHOT_KEY, WINDOW_ROWS, keyed
+from tickloom.volatility.snapshots import (
+    DEVIATIONS,
+    QUOTES,
+    SNAPSHOT_KEY,
+    WINDOW_ROWS,
+    busy_securities,
+    keyed,
+    thinned,
+)
 from tickloom.volatility.state import current_deviations, rolling_state
 
-GRACE = timedelta(minutes=10)
 _STATE = "state"
+_COLUMNS = (*QUOTES, "received_at")
 
 
-def publish_hours(
-    store: TableStore,
-    snaps: DataFrame,
-    hours: Grid,
-    length: int = WINDOW_ROWS,
-    grace: timedelta = GRACE,
-) -> DataFrame:
-    """Run every hour of a range that lies after the last finished one, and return the table.
+@dataclass(frozen=True)
+class HourlySchedule:
+    """Hourly runs that continue from kept state.
 
     A run knows the snapshots up to its hour that were received within the grace after it. Its
     results, its state and its hour are one commit, and published hours are never revised.
     """
-    store.require_unchanged(length=length, grace_seconds=grace.total_seconds())
-    snaps = keyed(snaps, [*QUOTES, "received_at"])
-    crowding = find_crowding(snaps, ["security_id"])
-    for hour in hours.times:
-        last_hour = store.noted_time("last_hour")
-        if last_hour is not None and hour <= last_hour:
-            continue
-        history = snaps.where(
-            (F.col("snap_time") <= instant(hour)) & (F.col("received_at") <= instant(hour + grace))
-        )
-        if last_hour is not None:
-            history = _since_last_run(history, store.read(_STATE), last_hour, grace)
-        with store.commit(last_hour=hour.isoformat()) as commit:
-            commit.replace(_STATE, rolling_state(history, length, crowding))
+
+    store: TableStore
+    length: int = WINDOW_ROWS
+    grace: timedelta = timedelta(minutes=10)
+
+    @property
+    def last_hour(self) -> datetime | None:
+        """The last finished hour."""
+        return self.store.noted_time("last_hour")
+
+    def publish(self, snaps: DataFrame, hours: Grid) -> DataFrame:
+        """Run the hours of a range that lie after the last finished one, and return the table."""
+        self.store.require_unchanged(length=self.length, grace=self.grace.total_seconds())
+        snaps = keyed(snaps, _COLUMNS)
+        if self.last_hour is None:
+            self._run(hours.start, snaps.where(self._is_known(hours.start)))
+        due = [hour for hour in hours.times if hour > self.last_hour]
+        if due:
+            needed = self._needed_until(due[-1], snaps)
+            for hour in due:
+                self._run(hour, self._continued(needed.where(self._is_known(hour))))
+        return self.store.read(RESULTS)
+
+    def _is_known(self, hour: datetime) -> Column:
+        has_arrived = F.col("received_at") <= instant(hour + self.grace)
+        return (F.col("snap_time") <= instant(hour)) & has_arrived
+
+    def _needed_until(self, final_hour: datetime, snaps: DataFrame) -> DataFrame:
+        """Set aside, once for all due runs, their new snapshots and the histories they replay.
+
+        A late snapshot may complete or break any old window, which a bounded state cannot tell.
+        """
+        was_known = self._is_known(self.last_hour)
+        new = materialize(snaps.where(self._is_known(final_hour) & ~was_known), "arrivals")
+        late = new.where(F.col("received_at") - F.col("snap_time") > F.lit(self.grace))
+        past = lookup_join(snaps.where(was_known), _securities(late), ["security_id"], "left_semi")
+        past = thinned(past, _COLUMNS, crowding=busy_securities(snaps), keep_last=self.length - 1)
+        return new.unionByName(materialize(past, "histories"))
+
+    def _continued(self, known: DataFrame) -> DataFrame:
+        """The state and the newer snapshots, but the history of securities with late arrivals."""
+        is_old = F.col("snap_time") <= instant(self.last_hour)
+        disturbed = _securities(known.where(is_old & ~self._is_known(self.last_hour)))
+        settled = self.store.read(_STATE).join(disturbed, "security_id", "left_anti")
+        replayed = lookup_join(known.where(is_old), disturbed, ["security_id"], "left_semi")
+        snaps = replayed.unionByName(known.where(~is_old))
+        return settled.unionByName(snaps, allowMissingColumns=True)
+
+    def _run(self, hour: datetime, history: DataFrame) -> None:
+        with self.store.commit(last_hour=hour.isoformat()) as commit:
+            commit.replace(_STATE, rolling_state(history, self.length))
             published = current_deviations(commit.read(_STATE)).select(
                 "security_id", instant(hour).alias("snap_time"), *DEVIATIONS
             )
             commit.upsert(RESULTS, published, SNAPSHOT_KEY, by_day="snap_time", days=[hour.date()])
-    return store.read(RESULTS)
 
 
-def _since_last_run(
-    known: DataFrame, state: DataFrame, last_hour: datetime, grace: timedelta
-) -> DataFrame:
-    """The state and the newer snapshots, but the full history of securities with late arrivals.
-
-    A late snapshot may complete or break any old window, which a bounded state cannot tell.
-    """
-    is_old = F.col("snap_time") <= instant(last_hour)
-    late = known.where(is_old & (F.col("received_at") > instant(last_hour + grace)))
-    disturbed = late.select("security_id", F.lit(True).alias("is_disturbed")).distinct()
-    past = state.unionByName(known.where(is_old), allowMissingColumns=True)
-    is_from_state = F.col("received_at").isNull()
-    needed = lookup_join(past, disturbed, ["security_id"]).where(
-        is_from_state == F.col("is_disturbed").isNull()
-    )
-    return needed.drop("is_disturbed").unionByName(known.where(~is_old), allowMissingColumns=True)
+def _securities(snaps: DataFrame) -> DataFrame:
+    return snaps.select("security_id").distinct()

@@ -13,7 +13,7 @@ from tickloom.plans.both_jobs import Folders, run_jobs
 from tickloom.plans.conversion_job import export_ruled_prices, run_conversion
 from tickloom.plans.daily_conversion import load_deliveries
 from tickloom.plans.deviation_job import run_deviations
-from tickloom.plans.hourly_schedule import publish_hours
+from tickloom.plans.hourly_schedule import HourlySchedule
 from tickloom.sources import schemas
 from tickloom.sources.csv_files import read_csv, write_csv
 from tickloom.sources.readers import (
@@ -121,7 +121,7 @@ def stdev_resume_from_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def stdev_hourly_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Run the hourly schedule through the last hours of the range."""
-    return publish_hours(_new_store(spark), read_snaps(spark, folder), SCHEDULED_HOURS)
+    return HourlySchedule(_new_store(spark)).publish(read_snaps(spark, folder), SCHEDULED_HOURS)
 
 
 def stdev_restate_after_corrections(spark: SparkSession, folder: str) -> DataFrame:

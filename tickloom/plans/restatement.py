@@ -15,7 +15,7 @@ from tickloom.sources.scratch import materialize
 from tickloom.sources.store import RESULTS, TableStore
 from tickloom.volatility.corrections import apply_corrections, winning_corrections
 from tickloom.volatility.hourly import hourly_mid_windows
-from tickloom.volatility.snapshots import SNAPSHOT_KEY
+from tickloom.volatility.snapshots import SNAPSHOT_KEY, busy_securities
 
 
 def publish_mid_deviations(store: TableStore, snaps: DataFrame, hours: Grid) -> None:
@@ -35,17 +35,18 @@ def restate_corrected(
     winners = materialize(winning_corrections(corrections), "corrections")
     securities = winners.select("security_id").distinct()
     corrected = apply_corrections(_of_securities(snaps, securities), winners)
+    hourly = hourly_mid_windows(corrected, hours, crowding=busy_securities(snaps))
     # A security whose snapshots are all withdrawn still needs its old values cleared.
-    restated = expand_to_grid(securities, "snap_time", hours).join(
-        hourly_mid_windows(corrected, hours), list(SNAPSHOT_KEY), "left"
-    )
+    wanted = expand_to_grid(securities, "snap_time", hours)
+    restated = wanted.join(hourly, list(SNAPSHOT_KEY), "left")
     return _replace(store, restated, hours).drop("same_window")
 
 
 def repair_late(store: TableStore, snaps: DataFrame, hours: Grid) -> DataFrame:
     """Take in the late ones among all snapshots, and return the hours whose window changed."""
     securities = snaps.where(is_late("snap_time")).select("security_id").distinct()
-    repaired = hourly_mid_windows(_of_securities(snaps, securities), hours)
+    concerned = _of_securities(snaps, materialize(securities, "securities"))
+    repaired = hourly_mid_windows(concerned, hours, crowding=busy_securities(snaps))
     return _replace(store, repaired, hours).where(~F.col("same_window")).drop("same_window")
 
 

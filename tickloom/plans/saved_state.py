@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
 from tickloom.operators.grid import Grid
+from tickloom.operators.skew import Crowding
 from tickloom.sources.store import RESULTS, Commit, TableStore
 from tickloom.volatility.hourly import hourly_deviations
-from tickloom.volatility.snapshots import SNAPSHOT_KEY, WINDOW_ROWS, keyed
+from tickloom.volatility.snapshots import SNAPSHOT_KEY, WINDOW_ROWS, busy_securities, keyed
 from tickloom.volatility.state import rolling_state
 
 
@@ -20,7 +21,7 @@ def save_state(
 ) -> None:
     """Save the state of the snapshots before a cutoff. States of other cutoffs stay usable."""
     with store.commit() as commit:
-        _write_state(commit, snaps, cutoff, length)
+        _write_state(commit, snaps, cutoff, length, busy_securities(snaps))
 
 
 def read_state(store: TableStore, cutoff: datetime, length: int = WINDOW_ROWS) -> DataFrame:
@@ -40,15 +41,18 @@ def resume_deviations(
     """
     newer = keyed(snaps).where(F.col("snap_time") >= instant(hours.start))
     history = read_state(store, hours.start, length).unionByName(newer, allowMissingColumns=True)
+    crowding = busy_securities(newer)
     with store.commit() as commit:
-        hourly = hourly_deviations(history, hours, length)
+        hourly = hourly_deviations(history, hours, length, crowding)
         commit.upsert(RESULTS, hourly, SNAPSHOT_KEY, by_day="snap_time", days=hours.days)
-        _write_state(commit, history, hours.end + hours.step, length)
+        _write_state(commit, history, hours.end + hours.step, length, crowding)
     return store.read(RESULTS, hours.days).where(hours.contains("snap_time"))
 
 
-def _write_state(commit: Commit, history: DataFrame, cutoff: datetime, length: int) -> None:
-    state = rolling_state(history.where(F.col("snap_time") < instant(cutoff)), length)
+def _write_state(
+    commit: Commit, history: DataFrame, cutoff: datetime, length: int, crowding: Crowding
+) -> None:
+    state = rolling_state(history.where(F.col("snap_time") < instant(cutoff)), length, crowding)
     commit.replace(_state_table(cutoff, length), state.withColumn("cutoff", instant(cutoff)))
 
 

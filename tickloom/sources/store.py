@@ -28,6 +28,7 @@ QUARANTINE = "quarantine"
 _COMMITS = "commits"
 _DAY_COLUMN = "stored_day"
 _NO_DAY = "none"
+_FEW_DAYS = 14
 
 
 class Tables:
@@ -79,12 +80,23 @@ class Commit(Tables):
     rewrite only the days they touch.
     """
 
-    def append(self, table: str, frame: DataFrame, by_day: str | None = None) -> None:
-        """Add rows to a table."""
+    def append(
+        self,
+        table: str,
+        frame: DataFrame,
+        by_day: str | None = None,
+        days: Collection[Day] | None = None,
+    ) -> None:
+        """Add rows to a table. Pass the frame's `days` if they are known."""
         entry = self._contents["tables"].setdefault(table, {"folders": {}})
         entry["schema"] = frame.schema.toNullable().toDDL()
-        for label, folder in self._write(table, frame, by_day).items():
-            entry["folders"].setdefault(label, []).append(folder)
+        folder = f"{table}/{uuid4().hex}"
+        if by_day is None:
+            frame.write.parquet((self._root / folder).path)
+            entry["folders"].setdefault(_NO_DAY, []).append(folder)
+            return
+        for label in _write_by_day(frame, self._root / folder, by_day, days):
+            entry["folders"].setdefault(label, []).append(f"{folder}/{_DAY_COLUMN}={label}")
 
     def replace(
         self,
@@ -98,7 +110,7 @@ class Commit(Tables):
             folders = self._contents["tables"][table]["folders"]
             for day in self.days(table) if days is None else days:
                 folders.pop(_label(day), None)
-        self.append(table, frame, by_day)
+        self.append(table, frame, by_day, days)
 
     def upsert(
         self,
@@ -119,17 +131,6 @@ class Commit(Tables):
             frame = frame.unionByName(untouched)
         self.replace(table, frame, by_day, days)
 
-    def _write(self, table: str, frame: DataFrame, by_day: str | None) -> dict[str, str]:
-        folder = f"{table}/{uuid4().hex}"
-        target = self._root / folder
-        if by_day is None:
-            frame.write.parquet(target.path)
-            return {_NO_DAY: folder}
-        label = F.coalesce(F.col(by_day).cast("date").cast("string"), F.lit(_NO_DAY))
-        frame.withColumn(_DAY_COLUMN, label).write.partitionBy(_DAY_COLUMN).parquet(target.path)
-        written = [name for name in target.names() if name.startswith(_DAY_COLUMN)]
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in written}
-
 
 class TableStore(Tables):
     """A job's folder of tables, opened at its last finished commit."""
@@ -164,5 +165,18 @@ def days_of(frame: DataFrame, time: str) -> list[Day]:
     return [row[0] for row in frame.select(F.col(time).cast("date")).distinct().collect()]
 
 
+def _write_by_day(
+    frame: DataFrame, target: Location, time: str, days: Collection[Day] | None
+) -> list[str]:
+    """Write one subfolder per day, and return their labels."""
+    label = F.coalesce(F.col(time).cast("date").cast("string"), F.lit(_NO_DAY))
+    labelled = frame.withColumn(_DAY_COLUMN, label)
+    if days is None or len(days) > _FEW_DAYS:
+        # Otherwise every task would write a small file for every day. Large days are split.
+        labelled = labelled.hint("rebalance", _DAY_COLUMN)
+    labelled.write.partitionBy(_DAY_COLUMN).parquet(target.path)
+    return [name.partition("=")[2] for name in target.names() if name.startswith(_DAY_COLUMN)]
+
+
 def _label(day: Day) -> str:
     return _NO_DAY if day is None else day.isoformat()

@@ -69,17 +69,19 @@ class StreamingDeviations(StreamingJob):
     def _publish(self, commit: Commit, history: DataFrame, since: datetime, before: datetime) -> None:
         """Write the hours between two cutoffs, and the earlier hours of securities first seen."""
         published, due = self.hours.between(datetime.min, since), self.hours.between(since, before)
-        if due and published:
-            commit.append(RESULTS, self._continue(commit, history, published, due), "snap_time")
-        elif due:
-            commit.append(RESULTS, hourly_deviations(history, due, self.length), "snap_time")
+        if due:
+            if published:
+                hourly = self._continue(commit, history, published, due)
+            else:
+                hourly = hourly_deviations(history, due, self.length)
+            commit.append(RESULTS, hourly, "snap_time", due.days)
         if published:
             securities = history.select("security_id").distinct()
             newcomers = securities.join(commit.read(_STATE), "security_id", "left_anti")
             blanks = expand_to_grid(newcomers, "snap_time", published).withColumns(
                 {name: F.lit(None).cast("double") for name in DEVIATIONS}
             )
-            commit.append(RESULTS, blanks, "snap_time")
+            commit.append(RESULTS, blanks, "snap_time", published.days)
 
     def _continue(self, commit: Commit, history: DataFrame, published: Grid, due: Grid) -> DataFrame:
         """Go on from the last published values: the state may hold newer ones not yet shown."""

@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.grid import Grid, fill_grid, until_end
-from tickloom.operators.rolling import rolling_moments, thin, with_rolling_moments
-from tickloom.operators.skew import Crowding, find_crowding
+from tickloom.operators.grid import Grid, fill_grid
+from tickloom.operators.rolling import rolling_moments, with_rolling_moments
+from tickloom.operators.skew import Crowding
 from tickloom.volatility.snapshots import (
     DEVIATIONS,
     QUOTES,
@@ -17,13 +17,15 @@ from tickloom.volatility.snapshots import (
     SNAPSHOTS,
     WINDOW_ROWS,
     keyed,
-    mid_windows,
+    thinned,
+    with_mid_windows,
 )
 
 
 def window_deviations(
     history: DataFrame,
     length: int = WINDOW_ROWS,
+    until: datetime | None = None,
     crowding: Crowding | None = None,
     keep_last: int = 0,
 ) -> DataFrame:
@@ -32,7 +34,7 @@ def window_deviations(
     Rows of a saved state may be among the history, and keep the deviations they bring.
     """
     saved = [name for name in DEVIATIONS if name in history.columns]
-    rows = thin(keyed(history, [*QUOTES, *saved]), SNAPSHOTS, crowding, keep_last)
+    rows = thinned(history, [*QUOTES, *saved], until, crowding, keep_last)
     deviations = [
         F.coalesce(f"{name}_{length}", *([name] if saved else [])).alias(name)
         for name in DEVIATIONS
@@ -48,15 +50,16 @@ def carried_deviations(history: DataFrame, length: int = WINDOW_ROWS) -> DataFra
     )
 
 
-def hourly_deviations(history: DataFrame, hours: Grid, length: int = WINDOW_ROWS) -> DataFrame:
+def hourly_deviations(
+    history: DataFrame, hours: Grid, length: int = WINDOW_ROWS, crowding: Crowding | None = None
+) -> DataFrame:
     """The three deviations of every security at every hour of a range.
 
     Each comes from its price's latest window, however old, and is null without one. Within the
     range only snapshots on the hour publish values, so a window that ends off the hour shows
     from the security's next snapshot on the hour. Everything happens in one shuffle.
     """
-    crowding = find_crowding(history, [SNAPSHOTS.key])
-    windows = window_deviations(until_end(history, SNAPSHOTS, hours), length, crowding)
+    windows = window_deviations(history, length, hours.end, crowding)
     return fill_grid(windows, SNAPSHOTS, DEVIATIONS, hours).drop("observed")
 
 
@@ -65,7 +68,9 @@ def deviations_at(snaps: DataFrame, hour: datetime, length: int = WINDOW_ROWS) -
     return hourly_deviations(snaps, Grid(hour, hour), length)
 
 
-def hourly_mid_windows(snaps: DataFrame, hours: Grid, length: int = WINDOW_ROWS) -> DataFrame:
+def hourly_mid_windows(
+    snaps: DataFrame, hours: Grid, length: int = WINDOW_ROWS, crowding: Crowding | None = None
+) -> DataFrame:
     """The hourly `mid_stdev`, with the end and the outer snapshots of the window behind it."""
     window = F.struct(
         "mid_stdev",
@@ -73,7 +78,7 @@ def hourly_mid_windows(snaps: DataFrame, hours: Grid, length: int = WINDOW_ROWS)
         F.lag("snap_id", length - 1).over(SNAPSHOTS.window).alias("first_snap_id"),
         F.col("snap_id").alias("last_snap_id"),
     )
-    rows = mid_windows(until_end(snaps, SNAPSHOTS, hours), length)
+    rows = with_mid_windows(thinned(snaps, ["mid"], hours.end, crowding), length)
     rows = rows.withColumn("window", F.when(F.col("mid_stdev").isNotNull(), window))
     return fill_grid(rows, SNAPSHOTS, ["window"], hours).select(*SNAPSHOT_KEY, "window.*")
 

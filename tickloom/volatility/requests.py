@@ -11,6 +11,7 @@ from tickloom.functions.times import HOUR, instant, slot
 from tickloom.functions.values import finite_or_null
 from tickloom.operators.asof import asof_join
 from tickloom.operators.lookup import lookup_join
+from tickloom.operators.ordered import OrderedGroups, previous, running_max, running_min
 from tickloom.operators.periods import unite_intervals
 from tickloom.operators.rolling import follows_previous, run_start
 from tickloom.operators.series import Series, has_keys, top_rows, with_keys
@@ -49,7 +50,7 @@ def mid_deviation_as_known(
         {"mid": finite_or_null("mid"), "hour": slot("snap_time", HOUR)}
     )
     first_arrivals = materialize(_first_arrivals(rows, length - 2), "first-arrivals")
-    windows = materialize(_standing_windows(rows, first_arrivals, length), "windows")
+    windows = _standing_windows(rows, first_arrivals, length)
     asks = requests.select("request_id", "security_id", "wanted_time", "asked_at").distinct()
     chosen = _latest_standing(with_keys(asks, "security_id", "wanted_time"), windows)
 
@@ -92,68 +93,74 @@ def _first_arrivals(rows: DataFrame, inner_length: int) -> DataFrame:
             "is_first": ~F.lag("hour").over(in_order).eqNullSafe(F.col("hour")),
             "rivalled_at": F.when(has_rival, F.lead("received_at").over(in_order)),
         }
-    ).where(F.col("is_first") & has_keys("mid"))
+    ).where("is_first")
 
     series = Series("security_id", "snap_time")
     inside = series.window.rowsBetween(1 - inner_length, Window.currentRow)
+    follows = follows_previous(series) & F.lag("mid").over(series.window).isNotNull()
     run_span = F.col("snap_time") - run_start(series, "follows")
+    ends_core = has_keys("mid") & (run_span >= F.lit((inner_length - 1) * HOUR))
+    neighbour = F.struct(_quote().alias("quote"), "received_at", "rivalled_at")
     core = F.struct(
         F.max("received_at").over(inside).alias("since"),
         F.coalesce(F.min("rivalled_at").over(inside), instant(datetime.max)).alias("until"),
+        F.lag(neighbour, inner_length).over(series.window).alias("before"),
+        F.lead(neighbour).over(series.window).alias("after"),
     )
-    return firsts.withColumn("follows", follows_previous(series)).select(
-        *_HOUR_KEY,
-        "snap_time",
-        "snap_id",
-        "mid",
-        F.when(run_span >= F.lit((inner_length - 1) * HOUR), core).alias("core"),
+    return firsts.withColumn("follows", follows).select(
+        *_HOUR_KEY, "snap_time", "snap_id", "mid", F.when(ends_core, core).alias("core")
     )
 
 
 def _standing_windows(rows: DataFrame, first_arrivals: DataFrame, length: int) -> DataFrame:
-    """Every window with its `first` and `last` snapshot, and `since` and `until` when it stood.
-
-    Those are the latest known snapshot of the hour before a core and the earliest of the hour
-    after it. Either may be displaced by a later arrival while the core stands.
-    """
+    """Every window with its `first` and `last` snapshot, and `since` and `until` when it stood."""
     cores = first_arrivals.where(F.col("core.since") < F.col("core.until")).select(
+        "security_id", (F.col("snap_time") + F.lit(HOUR)).alias("window_end"), "core.*"
+    )
+    is_contested = F.coalesce("before.rivalled_at", "after.rivalled_at").isNotNull()
+    uncontested = cores.where(~is_contested).select(
         "security_id",
-        (F.col("hour") + 1).alias("end_hour"),
-        (F.col("snap_time") + F.lit(HOUR)).alias("window_end"),
-        "core",
+        "window_end",
+        F.greatest("since", "before.received_at", "after.received_at").alias("since"),
+        "until",
+        F.col("before.quote").alias("first"),
+        F.col("after.quote").alias("last"),
+    )
+    contested = _changing_ends(rows, cores.where(is_contested).drop("before", "after"), length)
+    window_end = F.col("window_end")
+    return uncontested.unionByName(contested).where(
+        (F.col("since") < F.col("until"))
+        & (F.col("last.snap_time") == window_end)
+        & (F.col("first.snap_time") == window_end - F.lit((length - 1) * HOUR))
+        & has_keys("first.mid", "last.mid")
     )
+
+
+def _changing_ends(rows: DataFrame, cores: DataFrame, length: int) -> DataFrame:
+    """The successive ends of cores that have several snapshots in the hour before or after.
+
+    The ends are the latest known snapshot of the hour before and the earliest of the hour after.
+    Either may be displaced by a later arrival while the core stands.
+    """
+    cores = cores.withColumn("end_hour", slot("window_end", HOUR))
     ends = rows.withColumn("end_hour", F.explode(F.array("hour", F.col("hour") + length - 1)))
-    in_time = F.col("received_at") < F.col("core.until")
+    in_time = F.col("received_at") < F.col("until")
     is_last = F.col("hour") == F.col("end_hour")
     arrivals = (
         lookup_join(ends, cores, ["security_id", "end_hour"], "inner", where=in_time)
-        .groupBy(
-            "end_hour",
-            "security_id",
-            "window_end",
-            F.greatest("received_at", "core.since").alias("since"),
-            F.col("core.until").alias("core_until"),
-        )
+        .withColumn("since", F.greatest("received_at", "since"))
+        .groupBy("window_end", "security_id", "since", "until")
         .agg(
             F.max(F.when(~is_last, _quote())).alias("first"),
             F.min(F.when(is_last, _quote())).alias("last"),
         )
     )
-    in_order = Window.partitionBy("end_hour", "security_id").orderBy("since")
-    versions = arrivals.select(
-        "security_id",
-        "window_end",
-        "since",
-        F.coalesce(F.lead("since").over(in_order), "core_until").alias("until"),
-        F.max("first").over(in_order).alias("first"),
-        F.min("last").over(in_order).alias("last"),
-    )
-    window_end = F.col("window_end")
-    return versions.where(
-        (F.col("last.snap_time") == window_end)
-        & (F.col("first.snap_time") == window_end - F.lit((length - 1) * HOUR))
-        & has_keys("first.mid", "last.mid")
+    in_order = OrderedGroups.of(
+        materialize(arrivals, "arrivals"), ["window_end", "security_id"], ["since"]
     )
+    versions = in_order.add(first=running_max("first"), last=running_min("last"))
+    versions = versions.reversed().add(displaced_at=previous("since")).rows()
+    return versions.withColumn("until", F.least("displaced_at", "until")).drop("displaced_at")
 
 
 def _latest_standing(asks: DataFrame, windows: DataFrame) -> DataFrame:

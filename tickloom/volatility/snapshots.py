@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import instant
 from tickloom.functions.values import positive_or_null
 from tickloom.operators.rolling import follows_previous, rolling_moments, thin
 from tickloom.operators.series import Series, with_keys
+from tickloom.operators.skew import Crowding, find_crowding
 
 SNAPSHOTS = Series(key="security_id", time="snap_time", tiebreak="snap_id")
 SNAPSHOT_KEY = ("security_id", "snap_time")
@@ -23,19 +26,48 @@ def keyed(snaps: DataFrame, columns: Sequence[str] = QUOTES) -> DataFrame:
     return with_keys(snaps, *SNAPSHOT_KEY).select("snap_id", *SNAPSHOT_KEY, *columns)
 
 
+def thinned(
+    snaps: DataFrame,
+    columns: Sequence[str],
+    until: datetime | None = None,
+    crowding: Crowding | None = None,
+    keep_last: int = 0,
+) -> DataFrame:
+    """`keyed` snapshots, thinned so that a window per security is safe.
+
+    Snapshots after `until` are reduced to one bare row per security, which keeps it listed.
+    """
+    rows, time = keyed(snaps, columns), F.col("snap_time")
+    if until is None:
+        return thin(rows, SNAPSHOTS, crowding, keep_last)
+    later = rows.where(time > instant(until)).groupBy("security_id")
+    return thin(rows.where(time <= instant(until)), SNAPSHOTS, crowding, keep_last).unionByName(
+        later.agg(F.min(time).alias("snap_time")), allowMissingColumns=True
+    )
+
+
+def busy_securities(snaps: DataFrame) -> Crowding:
+    """A census of the raw snapshots, which several calculations derived from them can share."""
+    return find_crowding(keyed(snaps, []), [SNAPSHOTS.key])
+
+
 def mid_series(snaps: DataFrame) -> DataFrame:
-    """Mids, thinned so that a window per security is safe."""
-    return thin(keyed(snaps, ["mid"]), SNAPSHOTS)
+    """All mids, thinned."""
+    return thinned(snaps, ["mid"])
 
 
-def mid_windows(snaps: DataFrame, length: int = WINDOW_ROWS) -> DataFrame:
-    """`mid_series` with the `mid_mean` and `mid_stdev` of the window ending on each row, if any."""
-    rolled = rolling_moments(mid_series(snaps), SNAPSHOTS, ["mid"], [length])
-    return rolled.withColumnsRenamed(
+def with_mid_windows(rows: DataFrame, length: int = WINDOW_ROWS) -> DataFrame:
+    """On thinned rows, add the `mid_mean` and `mid_stdev` of the window ending there, if any."""
+    return rolling_moments(rows, SNAPSHOTS, ["mid"], [length]).withColumnsRenamed(
         {f"mid_mean_{length}": "mid_mean", f"mid_stdev_{length}": "mid_stdev"}
     )
 
 
+def mid_windows(snaps: DataFrame, length: int = WINDOW_ROWS) -> DataFrame:
+    """All mids, thinned and with their windows."""
+    return with_mid_windows(mid_series(snaps), length)
+
+
 def with_log_returns(rows: DataFrame) -> DataFrame:
     """On thinned rows, add `log_return`: null unless both this mid and the last hour's are sound."""
     mid = positive_or_null("mid")

@@ -19,7 +19,7 @@ def rolling_state(
     Those snapshots are all that a future window can reach back to. A state, united with later
     snapshots, can stand in for the whole history here and in `hourly_deviations`.
     """
-    rows = window_deviations(history, length, crowding, keep_last=length - 1)
+    rows = window_deviations(history, length, crowding=crowding, keep_last=length - 1)
     everything = SNAPSHOTS.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_recent = F.lead("snap_time", length - 1).over(SNAPSHOTS.window).isNull()
     return (
