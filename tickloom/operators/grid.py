@@ -76,14 +76,16 @@ def fill_grid(rows: DataFrame, series: Series, columns: Sequence[str], grid: Gri
     own_index = F.when(time < start, -1).when(
         grid.contains(series.time), elapsed(start, time, grid.step)
     )
-    next_index = F.expr("lead(_anchor) IGNORE NULLS").over(series.window)
+    in_order, so_far = series.window, series.so_far
+    # A key's first row also stands for the times before its first anchor.
+    first_index = F.when(F.row_number().over(in_order) == 1, -1).otherwise(F.col("_anchor"))
+    next_index = F.expr("lead(_anchor) IGNORE NULLS").over(in_order)
     spans = rows.withColumn("_anchor", own_index).select(
         series.key,
         "_anchor",
-        # A key's first row also stands for the times before its first anchor.
-        F.when(F.row_number().over(series.window) == 1, -1).otherwise(F.col("_anchor")).alias("_from"),
+        first_index.alias("_from"),
         F.coalesce(next_index, F.lit(grid.size)).alias("_until"),
-        *(F.last(name, ignorenulls=True).over(series.so_far).alias(name) for name in columns),
+        *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in columns),
     )
     first, until = F.greatest("_from", F.lit(0)), F.col("_until")
     steps = spans.where(F.col("_from").isNotNull() & (first < until)).withColumn(

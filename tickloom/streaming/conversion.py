@@ -28,6 +28,8 @@ class StreamingConversion(StreamingJob):
     wait in a table, and each batch runs the sliced as-of join on the prices that have ripened.
     """
 
+    feeds = ("fx_prices", "fx_spots")
+
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame, **options: Any) -> None:
         require_one_rule_per_pair(rules)
         super().__init__(spark, folder, **options)

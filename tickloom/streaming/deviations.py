@@ -30,6 +30,8 @@ class StreamingDeviations(StreamingJob):
     tables, so the batch operators do the work, and a busy security is split as it is there.
     """
 
+    feeds = ("price_snaps",)
+
     def __init__(
         self,
         spark: SparkSession,

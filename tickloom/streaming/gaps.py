@@ -29,6 +29,8 @@ class GapAlerts(StreamingJob):
     those days and the open silences, and the outcome is the same for any order of files.
     """
 
+    feeds = ("price_snaps",)
+
     def _plan(self, snaps: DataFrame) -> DataFrame:
         return with_keys(snaps, *SNAPSHOT_KEY).where(~is_late("snap_time")).select(*SNAPSHOT_KEY)
 

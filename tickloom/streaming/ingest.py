@@ -28,6 +28,8 @@ class SnapshotIngest(StreamingJob):
         """Every snapshot so far, accepted or not, with its status."""
         return self.result().unionByName(self.store.read(QUARANTINE))
 
+    feeds = ("price_snaps",)
+
     def _plan(self, snaps: DataFrame) -> DataFrame:
         status = (
             F.when(~has_keys(*SNAPSHOT_KEY), "no_key")

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,8 +35,11 @@ class StreamingJob(ABC):
     Within a batch, such as a whole backlog, any order will do.
     """
 
-    output_mode = "append"
-    rereads_batch = True
+    feeds: ClassVar[tuple[str, ...]]
+    """The standard tables that the job follows, in the order in which it takes their streams."""
+    output_mode: ClassVar[str] = "append"
+    rereads_batch: ClassVar[bool] = True
+    """Whether `_absorb` reads a batch several times, so that caching it pays."""
 
     def __init__(
         self, spark: SparkSession, folder: str, slack: timedelta = timedelta(minutes=5)

@@ -17,6 +17,7 @@ from tickloom.streaming.job import StreamingJob
 class LatestSpots(StreamingJob):
     """Keeps each pair's newest spot, and its number of spots. No row is ever too late."""
 
+    feeds = ("fx_spots",)
     output_mode = "update"
     rereads_batch = False
 
@@ -37,6 +38,7 @@ class SlidingSpotStats(StreamingJob):
     change, so the table is complete whenever the input ends.
     """
 
+    feeds = ("fx_spots",)
     output_mode = "update"
 
     def _plan(self, spots: DataFrame) -> DataFrame:
@@ -75,6 +77,7 @@ class SpotCoverage(StreamingJob):
     A period is written once no timely spot can extend it any more.
     """
 
+    feeds = ("fx_spots",)
     rereads_batch = False
 
     def _plan(self, spots: DataFrame) -> DataFrame:
