@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from tickloom.sources.schemas import BY_TABLE
@@ -48,6 +50,11 @@ def assert_same_rows(
         )
 
 
+def nearly(numbers: Iterable[float | None]) -> list:
+    """Compares equal to the same numbers to twelve digits, with nulls and zeros exact."""
+    return [None if x is None else pytest.approx(x, rel=1e-12, abs=0) for x in numbers]
+
+
 def _columns(table: pa.Table) -> list[str]:
     return [
         f"{field.name} {[field.type.value_type] if pa.types.is_list(field.type) else field.type}"

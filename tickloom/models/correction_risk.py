@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def train_risk_model(symptoms: DataFrame, cutoff: datetime, model_path: str) ->
     prior = symptoms.sparkSession.range(2).select("id", *(F.lit(False) for _ in names), F.lit(1))
     stages = [
         VectorAssembler(inputCols=names, outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3, tol=1e-2),
+        LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4),
     ]
     examples = materialize(patterns.union(prior).hint("rebalance"), "symptom-patterns")
     Pipeline(stages=stages).fit(examples).save(model_path)
@@ -67,7 +68,7 @@ def score_risk(symptoms: DataFrame, since: datetime, model_path: str) -> DataFra
     """The saved model's `risk`, from 0 to 1, for every snapshot at or after `since`."""
     due = symptoms.where(F.col("snap_time") >= instant(since))
     scored = PipelineModel.load(model_path).transform(due)
-    return scored.select(*_IDENTITY, F.col("prediction").alias("risk"))
+    return scored.select(*_IDENTITY, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
 def _symptoms() -> dict[str, Column]:
