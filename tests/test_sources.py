@@ -12,7 +12,7 @@ import pytest
 
 from tests.builders import at, frame
 from tickloom.sources import schemas
-from tickloom.sources.csv_files import read_csv, write_csv
+from tickloom.sources.csv_files import SUPERSEDED, read_csv, write_csv
 from tickloom.sources.readers import read_delivery, read_rules
 from tickloom.sources.scratch import materialize, shared_folder
 from tickloom.sources.store import TableStore
@@ -33,15 +33,17 @@ def test_csv_keeps_texts_times_and_numbers(spark, tmp_path):
         assert [record["last"] for record in csv.DictReader(file)] == [row[3] for row in rows]
 
 
-def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
-    write_csv(spark.range(5), tmp_path, "out")
-    path = write_csv(spark.range(2), tmp_path, "out")
-    assert read_csv(spark, path, spark.range(2).schema).count() == 2
+def test_an_export_replaces_an_earlier_one_only_once_it_is_complete(spark, tmp_path):
+    schema = spark.range(0).schema
+    path = write_csv(spark.range(5), tmp_path, "out")
+    with pytest.raises(Exception, match="stopped halfway"):
+        write_csv(spark.range(9).where("id < 8 OR raise_error('stopped halfway')"), tmp_path, "out")
+    assert read_csv(spark, path, schema).count() == 5
 
-    (tmp_path / "out" / "notes.txt").write_text("not ours")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        write_csv(spark.range(1), tmp_path, "out")
-    assert (tmp_path / "out" / "notes.txt").exists()
+    assert write_csv(spark.range(2), tmp_path, "out") == path
+    assert read_csv(spark, path, schema).count() == 2
+    (earlier,) = (tmp_path / SUPERSEDED).iterdir()
+    assert read_csv(spark, earlier, schema).count() == 5
 
 
 def test_rules_are_read_from_csv_with_windows_line_ends(spark, tmp_path):
@@ -128,6 +130,7 @@ def test_an_unfinished_commit_leaves_the_earlier_tables_and_notes(spark, tmp_pat
         raise InterruptedError
     for view in (store, TableStore(spark, tmp_path)):
         assert (view.notes, view.read("t").count(), "u" in view) == ({"step": 1}, 1, False)
+    assert [spark.read.parquet(folder).count() for folder in store.unused_folders()] == [5]
 
 
 def test_a_second_writer_is_turned_away(spark, tmp_path):

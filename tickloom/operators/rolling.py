@@ -134,36 +134,50 @@ def _cover(length: int, sizes: Sequence[int]) -> list[int]:
 def _merge_blocks(
     rows: DataFrame, series: Series, columns: Sequence[str], parts: Sequence[int]
 ) -> DataFrame:
-    """Add the sum and the squares of a block made of `parts`, the first ending on the row."""
+    """Add the sum and the squares of a block made of `parts`, the first ending on the row.
+
+    An earlier part's sums are relative to its own last value, which lies `shift` above this row's.
+    """
     over = "OVER (PARTITION BY `{}` ORDER BY `{}`)".format(series.key, "`, `".join(series.order))
-    lags, merged = {}, []
+    length, lags, merged = sum(parts), [], []
 
     def lagged(source: str, offset: int) -> str:
-        lags[f"{source}_back_{offset}"] = f"lag(`{source}`, {offset}) {over}"
-        return f"`{source}_back_{offset}`"
+        alias = f"_part_{len(lags)}_of_{length}"
+        lags.append(f"lag({source}, {offset}) {over} AS {alias}")
+        return alias
 
     for name in columns:
         sums, squares = [], []
         if parts[0] > 1:
-            sums, squares = [f"`_{name}_sum_{parts[0]}`"], [f"`_{name}_squares_{parts[0]}`"]
+            sums, squares = [_sum(name, parts[0])], [_squares(name, parts[0])]
         for size, offset in zip(parts[1:], accumulate(parts)):
-            shift = f"({lagged(f'_{name}_last', offset)} - `_{name}_last`)"
+            shift = f"({lagged(_last(name), offset)} - {_last(name)})"
             sums.append(f"{size} * {shift}")
             squares.append(f"{size} * {shift} * {shift}")
             if size > 1:
-                block_sum = lagged(f"_{name}_sum_{size}", offset)
-                block_squares = lagged(f"_{name}_squares_{size}", offset)
-                sums.append(block_sum)
-                squares.append(f"{block_squares} + 2 * {shift} * {block_sum}")
-        merged.append(f"{' + '.join(sums)} AS `_{name}_sum_{sum(parts)}`")
-        merged.append(f"{' + '.join(squares)} AS `_{name}_squares_{sum(parts)}`")
-    with_lags = rows.selectExpr("*", *(f"{lag} AS `{name}`" for name, lag in lags.items()))
-    return with_lags.selectExpr("*", *merged).drop(*lags)
+                part_sum = lagged(_sum(name, size), offset)
+                sums.append(part_sum)
+                squares += [lagged(_squares(name, size), offset), f"2 * {shift} * {part_sum}"]
+        merged.append(f"{' + '.join(sums)} AS {_sum(name, length)}")
+        merged.append(f"{' + '.join(squares)} AS {_squares(name, length)}")
+    return rows.selectExpr("*", *lags).selectExpr("*", *merged)
 
 
 def _moment_formulas(name: str, length: int) -> dict[str, str]:
-    total, squares = f"`_{name}_sum_{length}`", f"`_{name}_squares_{length}`"
+    total, squares = _sum(name, length), _squares(name, length)
     return {
-        "mean": f"`_{name}_last` + {total} / {length}",
+        "mean": f"{_last(name)} + {total} / {length}",
         "stdev": f"sqrt(({squares} - {total} * {total} / {length}) / {length - 1})",
     }
+
+
+def _last(name: str) -> str:
+    return f"`_{name}_last`"
+
+
+def _sum(name: str, length: int) -> str:
+    return f"`_{name}_sum_{length}`"
+
+
+def _squares(name: str, length: int) -> str:
+    return f"`_{name}_squares_{length}`"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -33,12 +33,12 @@ class Series:
     def order(self) -> list[str]:
         return [self.time] if self.tiebreak is None else [self.time, self.tiebreak]
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """A key's rows in order. Use it only on rows that are bounded per key."""
         return Window.partitionBy(self.key).orderBy(*self.order)
 
-    @property
+    @cached_property
     def so_far(self) -> WindowSpec:
         """Like `window`, up to and including the current row."""
         return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.sources.scratch import pin_partitions
@@ -17,14 +18,13 @@ def sort_nulls_last(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort as `sort_nulls_last` does, and put each row's position, from 1, in front."""
-    labelled = sort_nulls_last(frame, order).withColumns(
-        {"_partition": F.spark_partition_id(), "_label": F.monotonically_increasing_id()}
-    )
-    pinned = pin_partitions(labelled)
-    # Labels are consecutive within a partition. This table has one row per partition.
-    sizes = pinned.groupBy("_partition").agg(F.count("*").alias("rows"), F.max("_label").alias("last"))
-    rows_so_far = F.sum("rows").over(Window.partitionBy(F.lit(0)).orderBy("_partition"))
-    shifts = sizes.select("_partition", (rows_so_far - F.col("last")).alias("_shift"))
-    return pinned.join(F.broadcast(shifts), "_partition").select(
-        (F.col("_label") + F.col("_shift")).alias(name), *frame.columns
-    )
+    labels = {"_partition": F.spark_partition_id(), "_label": F.monotonically_increasing_id()}
+    pinned = pin_partitions(sort_nulls_last(frame, order).withColumns(labels))
+    # Labels are consecutive within a partition, so one shift per partition makes them positions.
+    partitions = sorted(pinned.groupBy("_partition").agg(F.count("*"), F.max("_label")).collect())
+    last_positions = accumulate(rows for _, rows, _ in partitions)
+    shifts = [0] * (partitions[-1][0] + 1 if partitions else 1)
+    for (partition, _, last_label), last_position in zip(partitions, last_positions):
+        shifts[partition] = last_position - last_label
+    shift = F.lit(shifts).cast("array<long>")[F.col("_partition")]
+    return pinned.select((F.col("_label") + shift).alias(name), *frame.columns)

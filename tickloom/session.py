@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Windows cost far more per byte than a shuffle does, so even small partitions deserve a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A typical time slice then stays in memory instead of moving to a spillable buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     "spark.sql.session.timeZone": "UTC",
     # pandas writes nanosecond times, which Spark can only open as whole numbers.
     "spark.sql.legacy.parquet.nanosAsLong": "true",

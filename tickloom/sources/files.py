@@ -40,19 +40,21 @@ class Location:
         finally:
             stream.close()
 
-    def write_json(self, document: Any) -> None:
-        stream = self._system.create(self._handle, True)
+    def publish_json(self, document: Any) -> None:
+        """Make a new document appear whole or not at all. Fails if the name is taken."""
+        draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
+        stream = self._system.create(draft._handle, False)
         try:
             stream.write(json.dumps(document, indent=1).encode())
         finally:
             stream.close()
+        draft.move_to(self)
 
-    def publish_json(self, document: Any) -> None:
-        """Make a new document appear whole or not at all. Fails if the name is taken."""
-        draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
-        draft.write_json(document)
-        if self.exists() or not self._system.rename(draft._handle, self._handle):
-            raise FileExistsError(f"Another writer has published {self.path}")
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder. Fails if the new name is taken."""
+        self._system.mkdirs(target._handle.getParent())
+        if target.exists() or not self._system.rename(self._handle, target._handle):
+            raise FileExistsError(f"Could not publish {target.path}: is another writer at work?")
 
     def new_folder(self, label: str, keep: bool) -> Location:
         """Make a uniquely named subfolder. Unless kept, it goes when the application ends."""

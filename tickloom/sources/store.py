@@ -149,6 +149,17 @@ class TableStore(Tables):
             if self.notes.setdefault(name, value) != value:
                 raise ValueError(f"{self.folder} was built with {name}={self.notes[name]}, not {value}")
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table uses any more. The store itself never removes any."""
+        used = {
+            "/".join(folder.split("/")[:2])
+            for entry in self._contents["tables"].values()
+            for folders in entry["folders"].values()
+            for folder in folders
+        }
+        written = [f"{t}/{name}" for t in self._contents["tables"] for name in (self._root / t).names()]
+        return [f"{self.folder}/{folder}" for folder in written if folder not in used]
+
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:
         """Gather changes and notes, which take effect together if the block ends without error."""
