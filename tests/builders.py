@@ -42,8 +42,8 @@ def squares_series(histories: dict[str, Iterable[float]]) -> list[tuple]:
     """
     rows = [(security, hour) for security, hours in histories.items() for hour in hours]
     return [
-        (label, security, at(hour), *(k * (hour + 100.0) ** 2 for k in (1, 2, 3)), at(hour) + MINUTE)
-        for label, (security, hour) in enumerate(rows)
+        (label, security, at(h), *(k * (h + 100.0) ** 2 for k in (1, 2, 3)), at(h) + MINUTE)
+        for label, (security, h) in enumerate(rows)
     ]
 
 

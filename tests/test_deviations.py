@@ -31,7 +31,7 @@ SNAPS = squares_series({security: hours for security, (hours, _) in CASES.items(
 
 
 def single_series(mids):
-    return [(hour, "one", at(hour), 1.0, mid, 2.0 * hour, at(hour)) for hour, mid in enumerate(mids)]
+    return [(h, "one", at(h), 1.0, mid, 2.0 * h, at(h)) for h, mid in enumerate(mids)]
 
 
 @pytest.fixture(scope="module")

@@ -49,8 +49,8 @@ def inbox(spark, tmp_path):
 
 def test_convert_publishes_a_vendors_prices_in_time_order(inbox, tmp_path):
     assert cli.main(["convert", str(inbox), str(tmp_path), *VENDOR_FILES]) == 0
-    published = [(r["ts"], r["new_price"], r["comments"]) for r in records(tmp_path / CONVERTED_PRICES)]
-    assert published == [
+    published = records(tmp_path / CONVERTED_PRICES)
+    assert [(r["ts"], r["new_price"], r["comments"]) for r in published] == [
         ("2021-11-20 10:30:00.000000", "3.5", ""),
         ("2021-11-20 12:00:00.000000", "", "no preceding data for spot rates"),
     ]
@@ -83,13 +83,14 @@ def test_a_missing_input_stops_both_jobs(inbox, tmp_path, caplog):
 def test_deviations_take_a_range_and_a_window_and_warn(inbox, tmp_path):
     hours = ["--start", "2021-11-20T01:00", "--end", "2021-11-20T03:00", "--window", "3"]
     assert cli.main(["deviations", str(inbox), str(tmp_path), *hours]) == 0
-    assert [r["bid_stdev"][:5] for r in records(tmp_path / HOURLY_DEVIATIONS)] == ["", "202.0", "204.0"]
+    published = records(tmp_path / HOURLY_DEVIATIONS)
+    assert [r["bid_stdev"][:5] for r in published] == ["", "202.0", "204.0"]
     findings = status(tmp_path / HOURLY_DEVIATIONS)["findings"]
     assert findings == {"repeated_snapshots": 1, "sparse_deviations": 3}
 
 
 def test_one_hour_and_ready_made_reports_run_from_the_command_line(inbox, tmp_path):
-    assert cli.main(["at-hour", "2021-11-20T02:00", str(inbox), str(tmp_path), "--window", "3"]) == 0
+    assert cli.main(["at-hour", "2021-11-20T02:00", str(inbox), str(tmp_path), "--window=3"]) == 0
     assert [r["bid_stdev"][:5] for r in records(tmp_path / "stdev_at_hour")] == ["202.0"]
     assert cli.main(["report", "check_unique_snaps", str(inbox), str(tmp_path / "report")]) == 0
     assert pq.read_table(tmp_path / "report")["occurrence"].to_pylist() == [2]

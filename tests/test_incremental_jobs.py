@@ -81,7 +81,8 @@ def corrections_merge_in_any_order_and_any_number_of_times(spark, folder, store)
     store = reopened(store)
     assert_same_rows(snapshot_table.read_snapshots(store), before)
 
-    dated, undated = corrections.where("issued_at IS NOT NULL"), corrections.where("issued_at IS NULL")
+    dated = corrections.where("issued_at IS NOT NULL")
+    undated = corrections.where("issued_at IS NULL")
     for delivery in (dated, undated, undated):
         snapshot_table.merge_corrections(store, delivery)
     assert_same_rows(snapshot_table.read_snapshots(store), run_sql(folder, sql.MERGED_SNAPSHOTS))

@@ -15,7 +15,7 @@ from tickloom.models import correction_risk, forecast, queries
 from tickloom.models.peer_groups import peer_groups
 from tickloom.models.regimes import volatility_regimes
 from tickloom.models.rule_suggestions import suggest_rules
-from tickloom.sources.readers import read_fx, read_snaps, read_tables
+from tickloom.sources.readers import read_fx, read_snaps
 from tickloom.volatility.sql import COMPLETE_MID_WINDOWS, LOG_RETURNS, QUOTES, windows
 
 CUTOFF = f"TIMESTAMP '{TRAINING_CUTOFF}'"
@@ -44,7 +44,8 @@ def test_garch_fits_are_as_good_as_a_full_grid(request, spark, data):
     grid = np.array([(a / 20, b / 20) for a in range(20) for b in range(20 - a)]).T
 
     fits = queries.garch_volatility_fit(spark, folder).collect()
-    assert {fit.security_id for fit in fits} == {k for k, r in series.items() if len(r) >= 100 and r.any()}
+    eligible = [key for key, returns in series.items() if len(returns) >= 100 and returns.any()]
+    assert sorted(fit.security_id for fit in fits) == sorted(eligible)
     for fit in fits:
         returns = series[fit.security_id]
         assert fit.return_count == len(returns)
@@ -101,10 +102,11 @@ def test_corrected_snapshots_outscore_others_on_held_out_days(spark, sample_fold
 
 
 def test_risk_is_defined_without_any_corrections(crowded_spark, awkward_folder, tmp_path):
-    snaps, corrections = read_tables(crowded_spark, awkward_folder, "price_snaps", "snap_corrections")
-    symptoms = correction_risk.snapshot_symptoms(snaps, corrections.limit(0))
-    correction_risk.train_risk_model(symptoms, TRAINING_CUTOFF, str(tmp_path / "model"))
-    scores = correction_risk.score_risk(symptoms, TRAINING_CUTOFF, str(tmp_path / "model")).collect()
+    snaps, model_path = read_snaps(crowded_spark, awkward_folder), str(tmp_path / "model")
+    no_corrections = frame(crowded_spark, "snap_corrections", [])
+    symptoms = correction_risk.snapshot_symptoms(snaps, no_corrections)
+    correction_risk.train_risk_model(symptoms, TRAINING_CUTOFF, model_path)
+    scores = correction_risk.score_risk(symptoms, TRAINING_CUTOFF, model_path).collect()
     assert scores and all(0 <= row.risk < 0.1 for row in scores)
 
 
@@ -167,16 +169,17 @@ def test_suggestions_recover_rules_that_were_held_out(spark, sample_folder):
     suggestions = suggest_rules(prices, taught, spots).where("basis = 'learned'").collect()
     compared = [(row, held_out[row.ccy_pair]) for row in suggestions if row.ccy_pair in held_out]
     evidenced = prices.select("ccy_pair").intersect(spots.select("ccy_pair")).collect()
-    assert {row.ccy_pair for row, _ in compared} == held_out.keys() & {pair for (pair,) in evidenced}
+    assert {row.ccy_pair for row, _ in compared} == held_out.keys() & {row[0] for row in evidenced}
     assert np.mean([row.convert_price == rule.convert_price for row, rule in compared]) >= 0.9
-    factors = [row.conversion_factor == r.conversion_factor for row, r in compared if r.convert_price]
-    assert np.mean(factors) >= 0.6
+    points = [(row, rule) for row, rule in compared if rule.convert_price]
+    assert np.mean([row.conversion_factor == rule.conversion_factor for row, rule in points]) >= 0.6
 
 
 def test_suggestions_say_what_they_rest_on(spark, awkward_folder):
     prices, rules, spots = read_fx(spark, awkward_folder)
     suggestions = {row.ccy_pair: row for row in suggest_rules(prices, rules, spots).collect()}
-    assert (suggestions["aaaorv"].basis, suggestions["aaaorv"].conversion_factor) == ("misspelt", 100)
+    assert suggestions["aaaorv"].basis == "misspelt"
+    assert suggestions["aaaorv"].conversion_factor == 100
     assert suggestions["FFFORV"].basis == "learned" and 0 < suggestions["FFFORV"].confidence <= 1
     assert "AAAORV" not in suggestions
     untaught = suggest_rules(prices, rules.limit(0), spots).collect()

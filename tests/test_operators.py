@@ -7,12 +7,11 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.builders import at, frame
 from tests.comparison import assert_same_rows, nearly
 from tickloom.functions.times import HOUR, MINUTE
-from tickloom.operators.asof import asof_join
+from tickloom.operators.asof import asof_join, asof_lookup
 from tickloom.operators.known_asof import known_asof_join
 from tickloom.operators.lookup import lookup_join
 from tickloom.operators.median import exact_median
@@ -98,6 +97,13 @@ def test_asof_join_is_the_same_at_any_slice_width(crowded_spark, hours, toleranc
     check_asof(crowded_spark, left, right, tolerance)
 
 
+@pytest.mark.parametrize("versions", [30, 900])
+def test_asof_lookup_equals_the_join_for_few_and_for_many_versions(spark, versions):
+    left, right = random_ticks(hours=3)
+    sides = frame(spark, LEFT, left), frame(spark, RIGHT, right[:versions]).drop("arrived")
+    assert_same_rows(asof_lookup(*sides, ["key"], "ts"), asof_join(*sides, ["key"], "ts"))
+
+
 def test_asof_join_refuses_clashing_columns(spark):
     with pytest.raises(ValueError, match="arrived"):
         asof_join(frame(spark, LEFT, []), frame(spark, RIGHT, []), ["key"], "ts")
@@ -191,7 +197,6 @@ def test_rolling_moments_stay_exact_for_any_length_on_large_flat_prices(spark):
 
 
 def test_a_burst_at_one_instant_is_reported_rather_than_sliced_ever_finer(crowded_spark):
-    burst = crowded_spark.range(500).select(F.lit("k").alias("key"), F.lit("2021-11-20").alias("ts"))
-    burst = burst.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    burst = frame(crowded_spark, LEFT, [(label, "k", at(0), None) for label in range(500)])
     slicing = plan_slices([burst], ["key"], "ts", widths_around(HOUR))
     assert slicing.width is None and len(slicing.crowding.hashes) == 1

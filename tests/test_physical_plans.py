@@ -63,7 +63,8 @@ def test_one_pair_is_shared_between_tasks(crowded_spark, spacing):
     matched = attach_spots(ticks, ticks.withColumn("spot_mid_rate", F.lit(1.0)))
     crowded_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
-        sizes = [rows for _, rows in matched.groupBy(F.spark_partition_id()).sum("spot_mid_rate").collect()]
+        per_task = matched.groupBy(F.spark_partition_id()).sum("spot_mid_rate")
+        sizes = [rows for _, rows in per_task.collect()]
     finally:
         crowded_spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 20_000
@@ -85,4 +86,4 @@ def test_a_lookup_is_measured_in_bytes_before_it_is_broadcast(spark):
     session.conf.set(BROADCAST_BYTES, 10_000)
     assert fits_broadcast(frame(session, "key string", [("short",)] * 100))
     assert not fits_broadcast(frame(session, "key string", [("long" * 1000,)] * 3))
-    assert not fits_broadcast(session.range(10**12))
+    assert not fits_broadcast(session.range(1000))

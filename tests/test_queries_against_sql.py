@@ -78,6 +78,10 @@ SQL_OF = {
     checks.check_frozen_quotes: checks_sql.FROZEN_STRETCHES,
     checks.check_conflicting_spots: checks_sql.CONFLICTING_SPOTS,
     checks.check_spot_spikes: checks_sql.SPOT_SPIKES,
+    checks.check_implausible_prices: checks_sql.IMPLAUSIBLE_PRICES,
+    checks.check_rate_triangles: checks_sql.TRIANGLE_BREAKS,
+    checks.feed_delay_report: checks_sql.FEED_DELAYS,
+    streams.backfilled_hourly_stdev: streams_sql.TIMELY_HOURLY_DEVIATIONS,
     streams.stream_hourly_stdev: streams_sql.TIMELY_HOURLY_DEVIATIONS,
     streams.stream_fx_conversion: streams_sql.TIMELY_CONVERTED_PRICES,
     streams.stream_snap_ingest: streams_sql.INGEST_VERDICTS,

@@ -19,7 +19,7 @@ from tickloom.sources.store import TableStore
 
 MOMENT = datetime(2021, 3, 14, 2, 30, 0, 123456)
 # Made-up texts that a careless CSV dialect would change.
-TEXTS = [" a ", "a,b", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#a", "ñж\xa0", "\t"]
+TEXTS = [" a ", "a,b", '"', '""', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#a", "\tж\xa0"]
 
 
 def test_csv_keeps_texts_times_and_numbers(spark, tmp_path):

@@ -20,6 +20,7 @@ from tickloom.streaming.conversion import StreamingConversion
 from tickloom.streaming.deviations import StreamingDeviations
 from tickloom.streaming.gaps import GapAlerts
 from tickloom.streaming.ingest import SnapshotIngest
+from tickloom.streaming.replay import replay
 from tickloom.streaming.spots import LatestSpots, SlidingSpotStats, SpotCoverage
 
 MARKET = market_tables(Random(5))
@@ -97,6 +98,18 @@ def test_batches_and_restarts_change_nothing(request, outcomes, job_class, order
     outcomes[request.node.name].result()
 
 
+def test_an_unordered_archive_is_replayed_in_order_of_arrival(spark, awkward_folder, tmp_path):
+    job = open_job(spark, StreamingConversion, tmp_path)
+    stop_at_commit(job.store, 2)
+    with pytest.raises(StreamingQueryException):
+        replay(job, awkward_folder, deliveries=3)
+
+    job = open_job(spark, StreamingConversion, tmp_path)
+    result = replay(job, awkward_folder)
+    assert job.store.notes["batch"] == 2
+    assert_same_rows(result, run_sql(awkward_folder, sql.TIMELY_CONVERTED_PRICES))
+
+
 def test_an_alert_opens_before_the_security_is_heard_from_again(spark, tmp_path):
     job = open_job(spark, GapAlerts, tmp_path)
     for delivery, resumed_at in (({"a": [0], "b": [0, 1, 2]}, None), ({"a": [3], "b": [3]}, at(3))):

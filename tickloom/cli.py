@@ -29,6 +29,7 @@ from tickloom.streaming.conversion import StreamingConversion
 from tickloom.streaming.deviations import StreamingDeviations
 from tickloom.streaming.gaps import GapAlerts
 from tickloom.streaming.ingest import SnapshotIngest
+from tickloom.streaming.replay import replay
 from tickloom.streaming.spots import LatestSpots, SlidingSpotStats, SpotCoverage
 from tickloom.volatility.hourly import deviations_at
 from tickloom.volatility.snapshots import WINDOW_ROWS
@@ -121,7 +122,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     elif job_class is StreamingDeviations:
         needs = [Grid(options.start, options.end), options.window]
     job = job_class(spark, options.output, *needs)
-    feeds = [stream_table(spark, options.input, feed, options.files_per_batch) for feed in job.feeds]
+    if options.until == "replayed":
+        replay(job, options.input)
+        return
+    feeds = [stream_table(spark, options.input, t, options.files_per_batch) for t in job.feeds]
     if options.until == "stopped":
         job.start(*feeds).awaitTermination()
     elif options.until == "caught-up":
@@ -164,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         "--end": dict(type=moment, default=REPORT_HOURS.end, help="last hour"),
         "--window": dict(type=int, default=WINDOW_ROWS, help="snapshots in a window"),
         "--through": dict(type=date.fromisoformat, required=True, help="last complete delivery"),
-        "--until": dict(choices=("stopped", "caught-up", "end"), default="stopped"),
+        "--until": dict(choices=("stopped", "caught-up", "ended", "replayed"), default="stopped"),
         "--files-per-batch": dict(type=int, help="only for files that lie in order of arrival"),
     }
     folders, hours = ["input", "output"], ["--start", "--end"]

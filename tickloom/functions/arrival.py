@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.values import holds
 
+# How long a scheduled run waits for the rows of its hour, and how long a stream does.
+GRACE = timedelta(minutes=10)
 MAX_DELAY = timedelta(hours=2)
 
 

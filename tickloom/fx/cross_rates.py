@@ -15,7 +15,7 @@ from tickloom.fx.conversion import attach_rules, attach_spots, outright_price, s
 from tickloom.fx.spot_feed import rates_on_the_hour
 from tickloom.operators.grid import Grid
 from tickloom.operators.lookup import lookup_join
-from tickloom.operators.series import top_rows
+from tickloom.operators.series import has_keys, top_rows
 from tickloom.sources.scratch import materialize
 
 BASE_CURRENCY = "ORV"
@@ -35,7 +35,7 @@ def cross_rate_fallback(
     own_spots = lookup_join(spots, crosses.select("ccy_pair"), ["ccy_pair"], "left_semi")
     matched = attach_spots(attach_rules(prices, crosses, "inner"), own_spots)
     price = ["price_id", "ccy_pair", "ts", "price", "conversion_factor"]
-    stranded = materialize(matched.where(F.col("spot_mid_rate").isNull()).select(*price), "stranded")
+    stranded = materialize(matched.where(~has_keys("spot_mid_rate")).select(*price), "stranded")
 
     to_base = F.lit(base)
     leg_pairs = [F.concat(*pair) for c in (first, second) for pair in ((c, to_base), (to_base, c))]
@@ -98,6 +98,35 @@ def routes_to_base(spots: DataFrame, hours: Grid, base: str = BASE_CURRENCY) ->
     )
 
 
+def triangle_breaks(
+    spots: DataFrame, hours: Grid, max_gap: float = 0.02, base: str = BASE_CURRENCY
+) -> DataFrame:
+    """The hours at which a pair's rate is over `max_gap` away from that implied through the base.
+
+    One of the three rates is then wrong or stale, even if each looks sound in its own series.
+    """
+    steps = materialize(_exchange_steps(spots, hours), "steps")
+    rate, inverse = F.col("step.rate"), F.col("step.inverse")
+    values = steps.where(F.col("target") == base).select(
+        "at_hour", "currency", F.when(inverse, 1 / rate).otherwise(rate).alias("value")
+    )
+    target_values = values.withColumnsRenamed({"currency": "target", "value": "target_value"})
+    implied = F.col("value") / F.col("target_value")
+    return (
+        steps.where(~inverse)
+        .join(values, ["at_hour", "currency"])
+        .join(target_values, ["at_hour", "target"])
+        .select(
+            "at_hour",
+            F.concat("currency", "target").alias("ccy_pair"),
+            rate.alias("spot_mid_rate"),
+            implied.alias("implied_rate"),
+            (F.try_divide(rate, implied) - 1).alias("gap"),
+        )
+        .where(F.abs("gap") > max_gap)
+    )
+
+
 def _exchange_steps(spots: DataFrame, hours: Grid) -> DataFrame:
     """How to get from `currency` to `target` each hour: by a direct quote, else an inverse one."""
     usable = rates_on_the_hour(spot_rates(spots.where(_is_pair_code())), hours).where(

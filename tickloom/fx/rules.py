@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
-from tickloom.functions.values import holds
-from tickloom.fx.conversion import attach_spots, comment, new_price, rule_terms
+from tickloom.fx.conversion import attach_rules, attach_spots, comment, new_price, rule_terms
+from tickloom.operators.asof import asof_lookup
 from tickloom.operators.changes import UPSERT, is_upsert, split_changes
-from tickloom.operators.lookup import lookup_join
 from tickloom.operators.series import top_rows
 
 _ADDRESS = ("ccy_pair", "valid_from")
@@ -51,30 +50,34 @@ def rule_history(rules: DataFrame, changes: DataFrame) -> DataFrame:
 def convert_by_dated_rules(
     prices: DataFrame, rules: DataFrame, spots: DataFrame, changes: DataFrame
 ) -> DataFrame:
-    """Convert each price by the rule in force at its own time, and name the amendment behind it.
+    """Convert each price by the rule in force at its own time.
 
-    A pair's periods tile all of time, so each price joins exactly one. The original rule also
-    takes the prices that have no time.
+    `change_id` names the amendment behind that rule, and is null where the original one applies.
     """
-    periods = _events(rules, changes).select(
-        *_ADDRESS,
-        F.lead("valid_from")
-        .over(Window.partitionBy("ccy_pair").orderBy("valid_from"))
-        .alias("valid_to"),
+    terms = F.struct(*_TERMS)
+    dated = _amendments(changes).select(
+        "ccy_pair",
+        F.col("valid_from").alias("ts"),
         "change_id",
-        *(F.when(is_upsert(), F.col(name)).alias(name) for name in _TERMS),
+        F.when(is_upsert(), terms).alias("amended"),
     )
-    has_begun = F.col("valid_from").isNull() | (F.col("ts") >= F.col("valid_from"))
-    has_ended = holds(F.col("ts") >= F.col("valid_to"))
-    ruled = lookup_join(
-        attach_spots(prices, spots), periods, ["ccy_pair"], where=has_begun & ~has_ended
+    matched = asof_lookup(attach_spots(prices, spots), dated, ["ccy_pair"], "ts")
+    in_force = F.when(F.col("change_id").isNull(), terms).otherwise(F.col("amended"))
+    return (
+        attach_rules(matched, rules)
+        .withColumns({name: in_force[name] for name in _TERMS})
+        .withColumns({"new_price": new_price(), "comments": comment()})
+        .drop("amended")
     )
-    return ruled.withColumns({"new_price": new_price(), "comments": comment()})
 
 
-def _events(rules: DataFrame, changes: DataFrame) -> DataFrame:
-    """The original rules as upserts without a time, and one amendment per pair and time."""
+def _amendments(changes: DataFrame) -> DataFrame:
+    """The changes that count, and of those for one pair and time only the last sent."""
     counted, _ = split_changes(changes, _ADDRESS)
-    amendments = top_rows(counted, _ADDRESS, [F.desc("change_id")])
-    originals = rules.withColumn("change_kind", F.lit(UPSERT))
-    return rule_terms(amendments.unionByName(originals, allowMissingColumns=True))
+    return rule_terms(top_rows(counted, _ADDRESS, [F.desc("change_id")]))
+
+
+def _events(rules: DataFrame, changes: DataFrame) -> DataFrame:
+    """The amendments, and before them the original rules as upserts without a time."""
+    originals = rule_terms(rules).withColumn("change_kind", F.lit(UPSERT))
+    return _amendments(changes).unionByName(originals, allowMissingColumns=True)

@@ -85,7 +85,8 @@ def preceding_spots(
 def late_spot_restatements(prices: DataFrame, rules: DataFrame, spots: DataFrame) -> DataFrame:
     """The converted prices whose rate on arrival differs from their rate once all spots are in."""
     pairs = _converting_pairs(rules)
-    rates = spots.select("ccy_pair", "ts", "received_at", nan_to_null("spot_mid_rate").alias("rate"))
+    rate = nan_to_null("spot_mid_rate").alias("rate")
+    rates = spots.select("ccy_pair", "ts", "received_at", rate)
     compared = known_asof_join(
         _only(prices, pairs),
         _only(rates, pairs),

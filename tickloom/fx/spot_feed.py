@@ -33,7 +33,8 @@ def outage_impact(spots: DataFrame, prices: DataFrame) -> DataFrame:
     expires, ends = F.col("last_spot_ts") + tolerance, F.col("next_spot_ts")
     outages = materialize(pauses.where(ends > expires), "outages")
 
-    outage_days = outages.withColumn("day", F.explode(F.sequence(slot(expires, DAY), slot(ends, DAY))))
+    days = F.sequence(slot(expires, DAY), slot(ends, DAY))
+    outage_days = outages.withColumn("day", F.explode(days))
     affected = lookup_join(
         prices.select("price_id", "ccy_pair", "ts", slot("ts", DAY).alias("day")),
         outage_days,
@@ -117,7 +118,9 @@ def clipped_daily_stats(spots: DataFrame, sigmas: float = 3.0, max_passes: int =
     day = ["ccy_pair", "spot_date"]
     rates = with_keys(spots, "ccy_pair", "ts").where(is_finite("spot_mid_rate"))
     rates = rates.select(
-        "ccy_pair", F.col("ts").cast("date").alias("spot_date"), F.col("spot_mid_rate").alias("rate")
+        "ccy_pair",
+        F.col("ts").cast("date").alias("spot_date"),
+        F.col("spot_mid_rate").alias("rate"),
     ).persist()
 
     rate, low, high, mean = map(F.col, ("rate", "low", "high", "mean_rate"))

@@ -211,7 +211,7 @@ SELECT price_id, ccy_pair, ts, coalesce(r[1], 1 / r[2]) / coalesce(r[3], 1 / r[4
     price / nullif(conversion_factor, 0) + cross_rate AS new_price
 FROM stranded JOIN rated USING (price_id)"""
 
-ROUTES_TO_BASE = f"""{CONVERSION},
+EXCHANGE_STEPS = f"""{CONVERSION},
 latest AS (
     SELECT at_hour, ccy_pair, rate FROM (SELECT {REPORT_HOURS} AS at_hour)
     JOIN instants ON ts BETWEEN at_hour - INTERVAL 1 HOUR AND at_hour
@@ -223,7 +223,9 @@ steps AS MATERIALIZED (
         SELECT at_hour, ccy_pair[1:3] AS x, ccy_pair[4:6] AS y, rate AS factor, 1 AS preference
         FROM usable
         UNION ALL SELECT at_hour, ccy_pair[4:6], ccy_pair[1:3], 1 / rate, 2 FROM usable)
-    GROUP BY 1, 2, 3),
+    GROUP BY 1, 2, 3)"""
+
+ROUTES_TO_BASE = f"""{EXCHANGE_STEPS},
 walks AS (
     SELECT DISTINCT at_hour, 'ORV' AS currency, 0 AS hops, 'ORV' AS route, 1::DOUBLE AS base_rate
     FROM steps

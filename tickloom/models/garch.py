@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_PERSISTENCE = 0.999
 # The search tries so many steps of each size around its best point so far, starting from zero.
 _SEARCH_GRIDS = ((0.05, 19), (0.0125, 3), (0.003125, 3))
+_RETURNS_AT_ONCE = 256
 _FIT = ("long_run_variance", "alpha", "beta", "loss")
 
 
@@ -65,7 +66,7 @@ def _losses(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> np.nd
     """The loss of many parameter pairs at once.
 
     Relative variance is 1 plus alpha times the beta-discounted sum of earlier surprises. That sum
-    is built by doubling its reach, so there is no loop over time.
+    is built by doubling its reach, so there is no loop over single returns.
     """
     distinct, beta_of_pair = np.unique(betas, return_inverse=True)
     surprises = np.tile(np.concatenate([[0.0], squares[:-1] - 1]), (len(distinct), 1))
@@ -73,5 +74,9 @@ def _losses(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> np.nd
     while reach < len(squares):
         surprises[:, reach:] += discount * surprises[:, :-reach]
         discount, reach = discount**2, 2 * reach
-    variances = 1 + alphas[:, None] * surprises[beta_of_pair]
-    return (np.log(variances) + squares / variances).mean(axis=1)
+    total = np.zeros(len(alphas))
+    for start in range(0, len(squares), _RETURNS_AT_ONCE):
+        hours = slice(start, start + _RETURNS_AT_ONCE)
+        variances = 1 + alphas[:, None] * surprises[beta_of_pair, hours]
+        total += (np.log(variances) + squares[hours] / variances).sum(axis=1)
+    return total / len(squares)

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import HOUR, slot
+from tickloom.functions.values import holds
+from tickloom.operators.lookup import lookup_join
 from tickloom.operators.ordered import OrderedGroups, running_max
 from tickloom.operators.series import with_keys
 from tickloom.operators.slices import SLICE, Slicing, plan_slices, widths_around
 
 _MATCH = "_match"
 _IS_LEFT = "_is_left"
+_FEW_VERSIONS = 32
 
 
 def asof_join(
@@ -58,6 +61,21 @@ def asof_join(
     return matched.withColumns(added).drop(SLICE, _IS_LEFT, _MATCH)
 
 
+def asof_lookup(left: DataFrame, right: DataFrame, by: Sequence[str], on: str) -> DataFrame:
+    """`asof_join` without a tolerance, for a `right` that seldom changes, such as dated rules.
+
+    If every key has only a few rows there, they become periods that `left` looks up without
+    being shuffled. Otherwise that would be a range join, and the general way is taken.
+    """
+    right = with_keys(right, *by, on)
+    if not right.groupBy(*by).count().where(F.col("count") > _FEW_VERSIONS).isEmpty():
+        return asof_join(left, right, by, on)
+    in_order = Window.partitionBy(*by).orderBy(on, *_value_columns(left, right, [*by, on]))
+    periods = right.withColumn("_until", F.lead(on).over(in_order)).withColumnRenamed(on, "_since")
+    in_force = (F.col(on) >= F.col("_since")) & ~holds(F.col(on) >= F.col("_until"))
+    return lookup_join(left, periods, by, where=in_force).drop("_since", "_until")
+
+
 def _value_columns(left: DataFrame, right: DataFrame, shared: Sequence[str]) -> list[str]:
     """The columns that a join takes over from `right`. They must be new to `left`."""
     values = [name for name in right.columns if name not in shared]

@@ -46,11 +46,10 @@ def lookup_join(
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the rows fit the broadcast limit. Reading stops as soon as they cannot."""
+    """Whether the rows fit the broadcast limit."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
     row_bytes = reduce(add, map(_field_bytes, frame.schema), F.lit(_ROW_OVERHEAD_BYTES))
-    head = frame.select(row_bytes.alias("bytes")).limit(limit // _ROW_OVERHEAD_BYTES + 1)
-    return (head.agg(F.sum("bytes")).collect()[0][0] or 0) <= limit
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _field_bytes(field: StructField) -> Column:

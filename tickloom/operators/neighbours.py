@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,12 +21,12 @@ def with_neighbours(
     Busy keys are handled in time slices, each of which borrows the nearest tick on either side.
     Since an instant has one row, even a burst cannot crowd a narrow slice without bound.
     """
-    ticks = with_keys(frame, *by, on, value)
-    slicing = plan_slices([ticks], by, on, widths_around(reach))
+    ticks, widths = with_keys(frame, *by, on, value), widths_around(reach)
+    slicing = plan_slices([ticks], by, on, widths)
     if slicing.crowding:
-        slicing = Slicing(by, widths_around(reach)[-1], slicing.crowding)
-    ticks = slicing.label(ticks, on)
-    rows = ticks.groupBy(*slicing.group, on).agg(F.max(value).alias(value), F.lit(True).alias("own"))
+        slicing = replace(slicing, width=widths[-1])
+    instants = slicing.label(ticks, on).groupBy(*slicing.group, on)
+    rows = instants.agg(F.max(value).alias(value), F.lit(True).alias("own"))
     tick = F.struct(on, value)
     if slicing.width is not None:
         rows = rows.unionByName(_borrowed(rows, slicing, tick), allowMissingColumns=True)
@@ -42,5 +43,5 @@ def with_neighbours(
 def _borrowed(ticks: DataFrame, slicing: Slicing, tick: Column) -> DataFrame:
     edges = ticks.groupBy(*slicing.group).agg(F.min(tick).alias("first"), F.max(tick).alias("last"))
     in_order = Window.partitionBy(*slicing.by).orderBy(SLICE)
-    outer = F.array(F.lag("last").over(in_order), F.lead("first").over(in_order))
-    return edges.withColumn("outer", outer).select(*slicing.group, F.inline(F.array_compact("outer")))
+    outer = F.array_compact(F.array(F.lag("last").over(in_order), F.lead("first").over(in_order)))
+    return edges.withColumn("outer", outer).select(*slicing.group, F.inline("outer"))

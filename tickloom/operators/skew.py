@@ -53,12 +53,16 @@ class Crowding:
         return frame.where(~crowded), frame.where(crowded)
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of all that the frame reads. Spark knows it without running a job."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether all that the frame reads is little work even for one task. This runs no job."""
+    """Whether the frame's whole input is little work even for one task."""
     limit = frame.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES))
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(sizes) <= int(limit)
+    return input_bytes(frame) <= int(limit)
 
 
 def find_crowding(frame: DataFrame, by: Sequence[Column | str]) -> Crowding:

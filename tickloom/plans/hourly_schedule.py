@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.arrival import GRACE
 from tickloom.functions.times import instant
 from tickloom.operators.grid import Grid
 from tickloom.operators.lookup import lookup_join
@@ -38,7 +39,7 @@ class HourlySchedule:
 
     store: TableStore
     length: int = WINDOW_ROWS
-    grace: timedelta = timedelta(minutes=10)
+    grace: timedelta = GRACE
 
     @property
     def last_hour(self) -> datetime | None:

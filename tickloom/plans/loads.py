@@ -42,10 +42,11 @@ def load_text_feed(store: TableStore, feed: DataFrame) -> int:
     """
     parsed = parse_text_prices(feed)
     is_unreadable = F.col("status") == "unreadable"
+    typed = parsed.where(~is_unreadable).drop("ts_text")
     with store.commit() as commit:
-        commit.upsert(TYPED_PRICES, parsed.where(~is_unreadable).drop("ts_text"), ["entry_id"], "ts")
+        commit.upsert(TYPED_PRICES, typed, ["entry_id"], by_day="ts")
         commit.upsert(QUARANTINE, parsed.where(is_unreadable), ["entry_id"])
     unreadable = store.read(QUARANTINE).count()
     if unreadable:
-        log.warning("%d prices with unreadable times are quarantined in %s", unreadable, store.folder)
+        log.warning("%d prices have unreadable times: see %s", unreadable, store.folder)
     return unreadable

@@ -61,7 +61,7 @@ def _replace(store: TableStore, fresh: DataFrame, hours: Grid) -> DataFrame:
     with store.commit() as commit:
         commit.upsert(RESULTS, new, SNAPSHOT_KEY, by_day="snap_time", days=hours.days)
     # Nothing can lie between a window's snapshots, so its outer two identify it.
-    old_ends, new_ends = (F.array(side["first_snap_id"], side["last_snap_id"]) for side in (old, new))
+    old_ends, new_ends = (F.array(t["first_snap_id"], t["last_snap_id"]) for t in (old, new))
     return new.join(old, list(SNAPSHOT_KEY), "left").select(
         *SNAPSHOT_KEY,
         old["mid_stdev"].alias("old_mid_stdev"),

@@ -55,8 +55,9 @@ def merge_corrections(store: TableStore, corrections: DataFrame) -> None:
         .agg(F.max("was_delivered").alias("was_delivered"), F.max(version).alias("version"))
         .select(*SNAPSHOT_KEY, "was_delivered", "version.*")
     )
+    merged = materialize(merged, "merged")
     with store.commit() as commit:
-        commit.upsert(SNAPSHOT_TABLE, materialize(merged, "merged"), SNAPSHOT_KEY, "snap_time", days)
+        commit.upsert(SNAPSHOT_TABLE, merged, SNAPSHOT_KEY, by_day="snap_time", days=days)
         commit.upsert(QUARANTINE, rejected, ["correction_id"])
 
 

@@ -1,4 +1,4 @@
-"""One verdict per input check, to decide whether a run should start."""
+"""The state of the inputs as a whole, to decide whether and when a run should start."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import is_aligned
+from tickloom.functions.arrival import GRACE, is_late
+from tickloom.functions.times import elapsed, is_aligned
 from tickloom.functions.values import holds, is_finite, is_positive, nan_to_null
 from tickloom.operators.lookup import lookup_join
 from tickloom.operators.series import has_keys
@@ -50,6 +51,23 @@ def input_verdicts(
     return verdicts
 
 
+def arrival_delays(feed: DataFrame, time: str) -> DataFrame:
+    """Per day of arrival, how many rows came early, promptly, within the limit, or late.
+
+    This shows what the hourly runs' grace and the streams' limit on lateness leave out.
+    """
+    delay = F.col("received_at") - F.col(time)
+    is_early, is_prompt = F.col("received_at") < F.col(time), delay <= F.lit(GRACE)
+    days = feed.where(has_keys(time)).groupBy(F.col("received_at").cast("date").alias("day"))
+    return days.agg(
+        F.count_if(is_early).alias("early"),
+        F.count_if(~is_early & is_prompt).alias("prompt"),
+        F.count_if(~is_prompt & ~is_late(time)).alias("delayed"),
+        F.count_if(is_late(time)).alias("late"),
+        F.max(elapsed(time, "received_at")).alias("max_delay_micros"),
+    )
+
+
 def _count(frame: DataFrame, **checks: Column) -> DataFrame:
     totals = frame.agg(*(F.count_if(violates).alias(name) for name, violates in checks.items()))
     return totals.unpivot([], list(checks), "check_name", "violations")

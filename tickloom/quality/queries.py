@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import REPORT_HOURS
 from tickloom.fx.conversion import convert_prices
+from tickloom.fx.cross_rates import triangle_breaks
 from tickloom.fx.parsing import parse_rule_lines
 from tickloom.operators.series import with_keys
 from tickloom.quality import conversion, gate, keys, snapshots, spots
@@ -22,6 +23,7 @@ NATURAL_KEYS = {
     "fx_spots": ("ccy_pair", "ts"),
     "price_snaps": SNAPSHOT_KEY,
 }
+FEED_TIMES = {"fx_prices": "ts", "fx_spots": "ts", "price_snaps": "snap_time"}
 ROW_LABELS = {
     "fx_prices": ("price_id",),
     "price_snaps": ("snap_id",),
@@ -129,11 +131,33 @@ def check_spot_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return spots.spot_spikes(read_table(spark, folder, "fx_spots"))
 
 
+def check_implausible_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The converted prices that lie far from their own spot rate."""
+    found = conversion.implausible_prices(convert_prices(*read_fx(spark, folder)))
+    return found.select("price_id", "ccy_pair", "ts", "spot_mid_rate", "new_price", "gap")
+
+
+def check_rate_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours at which a cross rate contradicts its two currencies' rates against the base."""
+    return triangle_breaks(read_table(spark, folder, "fx_spots"), REPORT_HOURS)
+
+
+def feed_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How punctually each feed arrived on each day."""
+    return _stacked(
+        {
+            table: gate.arrival_delays(read_table(spark, folder, table), time)
+            for table, time in FEED_TIMES.items()
+        }
+    )
+
+
 def _profiles(spark: SparkSession, folder: str, key_of: dict[str, tuple[str, ...]]) -> DataFrame:
-    profiles = (
-        keys.key_profile(read_table(spark, folder, table), key).select(
-            F.lit(table).alias("table_name"), "*"
-        )
-        for table, key in key_of.items()
+    return _stacked(
+        {name: keys.key_profile(read_table(spark, folder, name), key_of[name]) for name in key_of}
     )
-    return reduce(DataFrame.unionByName, profiles)
+
+
+def _stacked(report_of: dict[str, DataFrame]) -> DataFrame:
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in report_of.items())
+    return reduce(DataFrame.unionByName, named)

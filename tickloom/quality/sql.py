@@ -1,6 +1,6 @@
 """What the data checks return, stated in plain DuckDB SQL. Tests compare the two."""
 
-from tickloom.fx.sql import CONVERSION
+from tickloom.fx.sql import CONVERSION, EXCHANGE_STEPS
 from tickloom.plans.sql import RULE_LINE_VERDICTS
 from tickloom.volatility.sql import HAS_KEY, IN_ORDER, ON_THE_HOUR, QUOTES, each_price, hourly
 
@@ -149,3 +149,27 @@ flanked AS (
 SELECT *, CASE WHEN spot_mid_rate > 1.02 * greatest(previous_rate, next_rate) THEN 'up'
     WHEN spot_mid_rate < 0.98 * least(previous_rate, next_rate) THEN 'down' END AS direction
 FROM flanked WHERE direction IS NOT NULL"""
+
+IMPLAUSIBLE_PRICES = f"""{CONVERSION}
+SELECT price_id, ccy_pair, ts, spot_mid_rate, new_price, new_price / spot_mid_rate - 1 AS gap
+FROM converted WHERE isfinite(spot_mid_rate) AND spot_mid_rate > 0 AND abs(gap) > 0.2"""
+
+TRIANGLE_BREAKS = f"""{EXCHANGE_STEPS}
+SELECT u.at_hour, ccy_pair, rate AS spot_mid_rate, a.factor / b.factor AS implied_rate,
+    rate / implied_rate - 1 AS gap
+FROM usable u
+JOIN steps a ON a.at_hour = u.at_hour AND a.x = ccy_pair[1:3] AND a.y = 'ORV'
+JOIN steps b ON b.at_hour = u.at_hour AND b.x = ccy_pair[4:6] AND b.y = 'ORV'
+WHERE abs(gap) > 0.02"""
+
+FEED_DELAYS = """
+WITH arrivals AS (
+    SELECT 'fx_prices' AS table_name, received_at, ts FROM fx_prices
+    UNION ALL SELECT 'fx_spots', received_at, ts FROM fx_spots
+    UNION ALL SELECT 'price_snaps', received_at, snap_time FROM price_snaps)
+SELECT table_name, received_at::DATE AS day, count(*) FILTER (delay < 0) AS early,
+    count(*) FILTER (delay BETWEEN 0 AND 600000000) AS prompt,
+    count(*) FILTER (delay BETWEEN 600000001 AND 7200000000) AS delayed,
+    count(*) FILTER (delay > 7200000000) AS late, max(delay) AS max_delay_micros
+FROM (SELECT *, epoch_us(received_at) - epoch_us(ts) AS delay FROM arrivals WHERE ts IS NOT NULL)
+GROUP BY 1, 2"""

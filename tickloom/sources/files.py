@@ -56,10 +56,13 @@ class Location:
         if target.exists() or not self._system.rename(self._handle, target._handle):
             raise FileExistsError(f"Could not publish {target.path}: is another writer at work?")
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._handle)
+
     def new_folder(self, label: str, keep: bool) -> Location:
         """Make a uniquely named subfolder. Unless kept, it goes when the application ends."""
         folder = self / f"{label}-{uuid4().hex}"
-        self._system.mkdirs(folder._handle)
+        folder.make_folder()
         if not keep:
             self._system.deleteOnExit(folder._handle)
         return folder

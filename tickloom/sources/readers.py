@@ -54,7 +54,7 @@ def stream_table(
     if Location(spark, path).is_file():
         # The file source follows a lone file only if it is named by a pattern.
         path = table_path(folder, f"{{{table}}}")
-    reader = spark.readStream.schema(schemas.BY_TABLE[table])
+    reader = spark.readStream.schema(schemas.BY_TABLE[table]).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -146,19 +146,17 @@ class TableStore(Tables):
     def require_unchanged(self, **settings: Any) -> None:
         """Fail if earlier runs used other settings. New ones are noted by the next commit."""
         for name, value in settings.items():
-            if self.notes.setdefault(name, value) != value:
-                raise ValueError(f"{self.folder} was built with {name}={self.notes[name]}, not {value}")
+            if (earlier := self.notes.setdefault(name, value)) != value:
+                raise ValueError(f"{self.folder} was built with {name}={earlier}, not {value}")
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table uses any more. The store itself never removes any."""
-        used = {
-            "/".join(folder.split("/")[:2])
-            for entry in self._contents["tables"].values()
-            for folders in entry["folders"].values()
-            for folder in folders
-        }
-        written = [f"{t}/{name}" for t in self._contents["tables"] for name in (self._root / t).names()]
-        return [f"{self.folder}/{folder}" for folder in written if folder not in used]
+        unused = []
+        for table, entry in self._contents["tables"].items():
+            used = {path.split("/")[1] for paths in entry["folders"].values() for path in paths}
+            home = self._root / table
+            unused += [f"{home.path}/{name}" for name in home.names() if name not in used]
+        return unused
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:

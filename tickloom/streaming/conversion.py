@@ -59,7 +59,8 @@ class StreamingConversion(StreamingJob):
         awaits_spots = holds(time >= instant(spots_in))
         awaits_prices = time + F.lit(SPOT_TOLERANCE) >= instant(min(prices_in, spots_in))
         self._deliver(commit, ticks.where(~(is_price & awaits_spots)))
-        commit.replace(_WAITING, ticks.where(F.when(is_price, awaits_spots).otherwise(awaits_prices)))
+        waits = F.when(is_price, awaits_spots).otherwise(awaits_prices)
+        commit.replace(_WAITING, ticks.where(waits))
 
     def _flush(self, commit: Commit) -> None:
         self._deliver(commit, commit.read(_WAITING))

@@ -68,7 +68,9 @@ class StreamingDeviations(StreamingJob):
         history = commit.with_stored(_STATE, commit.read(_WAITING))
         self._publish(commit, history, commit.noted_time("cutoff") or datetime.min, datetime.max)
 
-    def _publish(self, commit: Commit, history: DataFrame, since: datetime, before: datetime) -> None:
+    def _publish(
+        self, commit: Commit, history: DataFrame, since: datetime, before: datetime
+    ) -> None:
         """Write the hours between two cutoffs, and the earlier hours of securities first seen."""
         published, due = self.hours.between(datetime.min, since), self.hours.between(since, before)
         if due:
@@ -85,7 +87,9 @@ class StreamingDeviations(StreamingJob):
             )
             commit.append(RESULTS, blanks, "snap_time", published.days)
 
-    def _continue(self, commit: Commit, history: DataFrame, published: Grid, due: Grid) -> DataFrame:
+    def _continue(
+        self, commit: Commit, history: DataFrame, published: Grid, due: Grid
+    ) -> DataFrame:
         """Go on from the last published values: the state may hold newer ones not yet shown."""
         time = F.col("snap_time")
         shown = commit.read(RESULTS, [published.end.date()]).where(time == instant(published.end))

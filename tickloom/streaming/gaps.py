@@ -41,7 +41,8 @@ class GapAlerts(StreamingJob):
         first_day = (oldest or datetime.max).date()
         days = _changeable_days(commit, first_day)
 
-        active = commit.with_stored(_PERIODS, activity(batch, ["security_id"], "snap_time", HOUR), days)
+        news = activity(batch, ["security_id"], "snap_time", HOUR)
+        active = commit.with_stored(_PERIODS, news, days)
         periods = unite_intervals(active, ["security_id"], "first", "last", HOUR).withColumn(
             "resumed_at", F.lead("first").over(Window.partitionBy("security_id").orderBy("first"))
         )

@@ -24,12 +24,12 @@ class SnapshotIngest(StreamingJob):
     arbitrary row of a batch, and hides the rest.
     """
 
+    feeds = ("price_snaps",)
+
     def verdicts(self) -> DataFrame:
         """Every snapshot so far, accepted or not, with its status."""
         return self.result().unionByName(self.store.read(QUARANTINE))
 
-    feeds = ("price_snaps",)
-
     def _plan(self, snaps: DataFrame) -> DataFrame:
         status = (
             F.when(~has_keys(*SNAPSHOT_KEY), "no_key")
@@ -37,13 +37,16 @@ class SnapshotIngest(StreamingJob):
             .when(is_late("snap_time"), "late")
             .otherwise("accepted")
         )
-        return snaps.withColumns({**{name: finite_or_null(name) for name in QUOTES}, "status": status})
+        prices = {name: finite_or_null(name) for name in QUOTES}
+        return snaps.withColumns({**prices, "status": status})
 
     def _absorb(self, commit: Commit, batch: DataFrame) -> None:
         is_sound = F.col("status") == "accepted"
         contenders = batch.where(is_sound)
         days, first_arrival, last_arrival = contenders.agg(
-            F.collect_set(F.col("snap_time").cast("date")), F.min("received_at"), F.max("received_at")
+            F.collect_set(F.col("snap_time").cast("date")),
+            F.min("received_at"),
+            F.max("received_at"),
         ).first()
         seen_until = commit.noted_time("seen_until") or datetime.min
         commit.notes["seen_until"] = max(seen_until, last_arrival or seen_until).isoformat()
@@ -52,12 +55,13 @@ class SnapshotIngest(StreamingJob):
         if first_arrival is not None and first_arrival <= seen_until:
             # Only a batch that reaches back in arrival time can displace accepted rows.
             contenders = commit.with_stored(RESULTS, contenders, days)
-            commit.replace(RESULTS, top_rows(contenders, SNAPSHOT_KEY, by_arrival), "snap_time", days)
+            winners = top_rows(contenders, SNAPSHOT_KEY, by_arrival)
+            commit.replace(RESULTS, winners, by_day="snap_time", days=days)
         else:
             winners = top_rows(contenders, SNAPSHOT_KEY, by_arrival)
             if RESULTS in commit:
                 winners = winners.join(commit.read(RESULTS, days), list(SNAPSHOT_KEY), "left_anti")
-            commit.append(RESULTS, winners.select(batch.columns), "snap_time")
+            commit.append(RESULTS, winners.select(batch.columns), by_day="snap_time", days=days)
 
         losers = contenders.join(commit.read(RESULTS, days), "snap_id", "left_anti")
         refused = batch.where(~is_sound).unionByName(losers.withColumn("status", F.lit("repeated")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,8 +12,11 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.sources.files import Location
 from tickloom.sources.store import RESULTS, Commit, TableStore
 
+log = logging.getLogger(__name__)
+
 # Used for a job's own query, wherever the session says nothing else.
 _STREAM_SETTINGS = {
     # State is kept on disk, so that catching up on a backlog does not depend on the heap.
@@ -32,7 +36,7 @@ class StreamingJob(ABC):
     that Spark replays after a stop is recognised by that number, so no row is lost or repeated.
 
     Feeds are expected in order of `received_at` from batch to batch, give or take `slack`.
-    Within a batch, such as a whole backlog, any order will do.
+    Within a batch any order will do, and `replay` puts an archive of any size into that order.
     """
 
     feeds: ClassVar[tuple[str, ...]]
@@ -47,6 +51,11 @@ class StreamingJob(ABC):
         self.store = TableStore(spark, folder)
         self.slack = slack
 
+    @property
+    def has_started(self) -> bool:
+        """Whether the query has ever run, and so is bound to the folders it then followed."""
+        return Location(self.store.spark, self._checkpoint).exists()
+
     def start(self, *feeds: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or restart the query. Keywords go to `DataStreamWriter.trigger`."""
         if self.store.notes.get("has_ended"):
@@ -62,13 +71,21 @@ class StreamingJob(ABC):
 
     def catch_up(self, *feeds: DataFrame) -> None:
         """Take in everything that has arrived, and stop."""
-        self.start(*feeds, availableNow=True).awaitTermination()
+        query = self.start(*feeds, availableNow=True)
+        query.awaitTermination()
+        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if any(state.numRowsDroppedByWatermark for state in operators):
+            log.warning("%s missed rows: their files came out of order", self.store.folder)
 
     def run_to_end(self, *feeds: DataFrame) -> DataFrame:
         """Take in the rest of a finite input, deliver what still waits, and return the result."""
         if not self.store.notes.get("has_ended"):
             self.catch_up(*feeds)
             with self.store.commit(has_ended=True) as commit:
+                if "batch" not in commit.notes:
+                    # Without any file there is no batch, but the tables must still exist.
+                    schema = self._plan(*feeds).schema
+                    self._absorb(commit, self.store.spark.createDataFrame([], schema))
                 self._flush(commit)
         return self.result()
 
@@ -110,9 +127,13 @@ class StreamingJob(ABC):
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be taken back at once."""
-    unset = _STREAM_SETTINGS.keys() - spark.conf.getAll.keys()
+    settings = dict(_STREAM_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Stateful shuffles are never coalesced, and one machine gains nothing from 200 stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = settings.keys() - spark.conf.getAll.keys()
     for name in unset:
-        spark.conf.set(name, _STREAM_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

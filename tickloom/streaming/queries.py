@@ -5,54 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.defaults import REPORT_HOURS
-from tickloom.sources.readers import read_table, stream_table
+from tickloom.sources.readers import read_table
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.conversion import StreamingConversion
 from tickloom.streaming.deviations import StreamingDeviations
 from tickloom.streaming.gaps import GapAlerts
 from tickloom.streaming.ingest import SnapshotIngest
+from tickloom.streaming.replay import replay
 from tickloom.streaming.spots import LatestSpots, SlidingSpotStats, SpotCoverage
 
 
 def stream_hourly_stdev(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly deviations, kept up from the snapshot stream."""
-    job = StreamingDeviations(spark, scratch_folder(spark, "stream"), REPORT_HOURS)
-    return job.run_to_end(stream_table(spark, folder, "price_snaps"))
+    return replay(StreamingDeviations(spark, _job_folder(spark), REPORT_HOURS), folder)
+
+
+def backfilled_hourly_stdev(spark: SparkSession, folder: str) -> DataFrame:
+    """The same deviations from three deliveries in turn, with the stream restarted for each."""
+    job = StreamingDeviations(spark, _job_folder(spark), REPORT_HOURS)
+    return replay(job, folder, deliveries=3)
 
 
 def stream_fx_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """The price stream, converted against the spot stream."""
     rules = read_table(spark, folder, "fx_rules")
-    feeds = [stream_table(spark, folder, table) for table in ("fx_prices", "fx_spots")]
-    return StreamingConversion(spark, scratch_folder(spark, "stream"), rules).run_to_end(*feeds)
+    return replay(StreamingConversion(spark, _job_folder(spark), rules), folder)
 
 
 def stream_snap_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every streamed snapshot, read back from the clean table or the quarantine."""
-    job = SnapshotIngest(spark, scratch_folder(spark, "stream"))
-    job.run_to_end(stream_table(spark, folder, "price_snaps"))
+    job = SnapshotIngest(spark, _job_folder(spark))
+    replay(job, folder)
     return job.verdicts().drop("received_at")
 
 
 def stream_gap_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The open and closed alerts on silent securities."""
-    job = GapAlerts(spark, scratch_folder(spark, "stream"))
-    return job.run_to_end(stream_table(spark, folder, "price_snaps"))
+    return replay(GapAlerts(spark, _job_folder(spark)), folder)
 
 
 def stream_latest_spot(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's current spot."""
-    job = LatestSpots(spark, scratch_folder(spark, "stream"))
-    return job.run_to_end(stream_table(spark, folder, "fx_spots"))
+    return replay(LatestSpots(spark, _job_folder(spark)), folder)
 
 
 def stream_spot_hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's spot statistics over the last hour, every quarter of an hour."""
-    job = SlidingSpotStats(spark, scratch_folder(spark, "stream"))
-    return job.run_to_end(stream_table(spark, folder, "fx_spots"))
+    return replay(SlidingSpotStats(spark, _job_folder(spark)), folder)
 
 
 def stream_spot_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The unbroken periods in which each pair has a usable spot."""
-    job = SpotCoverage(spark, scratch_folder(spark, "stream"))
-    return job.run_to_end(stream_table(spark, folder, "fx_spots"))
+    return replay(SpotCoverage(spark, _job_folder(spark)), folder)
+
+
+def _job_folder(spark: SparkSession) -> str:
+    return scratch_folder(spark, "stream")

@@ -95,5 +95,7 @@ class SpotCoverage(StreamingJob):
 
     def _flush(self, commit: Commit) -> None:
         """The periods that are still open are read from the query's state."""
-        state = self.store.spark.read.format("statestore").option("batchId", commit.notes["batch"])
-        self._absorb(commit, state.load(self._checkpoint).select("value.*"))
+        if "batch" in commit.notes:
+            reader = self.store.spark.read.format("statestore")
+            state = reader.load(self._checkpoint, batchId=commit.notes["batch"])
+            self._absorb(commit, state.select("value.*"))

@@ -12,7 +12,7 @@ from tickloom.volatility.snapshots import SNAPSHOT_KEY, keyed
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """The correction that stands for each security and time: the last issued, then the last sent."""
+    """The one correction for each security and time: the last issued, then the last sent."""
     counted, _ = split_changes(corrections, SNAPSHOT_KEY)
     newest_first = [F.desc("issued_at"), F.desc("correction_id")]
     return top_rows(counted.drop("reason"), SNAPSHOT_KEY, newest_first)

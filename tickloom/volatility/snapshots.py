@@ -69,7 +69,7 @@ def mid_windows(snaps: DataFrame, length: int = WINDOW_ROWS) -> DataFrame:
 
 
 def with_log_returns(rows: DataFrame) -> DataFrame:
-    """On thinned rows, add `log_return`: null unless both this mid and the last hour's are sound."""
+    """On thinned rows, add `log_return`: null unless this mid and the last hour's are sound."""
     mid = positive_or_null("mid")
     change = F.log(mid / F.lag(mid).over(SNAPSHOTS.window))
     return rows.withColumn("log_return", F.when(follows_previous(SNAPSHOTS), change))
