@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_market import write_market
 from tickloom.operators.lookup import BROADCAST_BYTES
-from tickloom.operators.skew import SMALL_GROUP_ROWS, SMALL_INPUT_BYTES
+from tickloom.operators.skew import SMALL_GROUP_ROWS
 from tickloom.session import build_session
+from tickloom.sources.sizes import SMALL_INPUT_BYTES
 
 
 @pytest.fixture(scope="session")

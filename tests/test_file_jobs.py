@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, squares_series, write_table
+from tests.builders import at, frame, squares_series, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tickloom import cli
 from tickloom.defaults import REPORT_HOURS
@@ -89,6 +89,18 @@ def test_deviations_take_a_range_and_a_window_and_warn(inbox, tmp_path):
     assert findings == {"repeated_snapshots": 1, "sparse_deviations": 3}
 
 
+@pytest.mark.parametrize("deviations", [[1.0, 1.0], [-1.0]], ids=["repeated key", "negative"])
+def test_deviations_that_fail_their_checks_are_not_published(
+    spark, inbox, tmp_path, monkeypatch, deviations
+):
+    schema = "security_id string, snap_time timestamp_ntz, bid_stdev double"
+    faulty = frame(spark, schema, [("a", at(0), value) for value in deviations])
+    faulty = faulty.withColumns({"mid_stdev": faulty.bid_stdev, "ask_stdev": faulty.bid_stdev})
+    monkeypatch.setattr("tickloom.plans.deviation_job.hourly_deviations", lambda *_: faulty)
+    assert cli.main(["deviations", str(inbox), str(tmp_path / "out")]) == cli.FAILED
+    assert not (tmp_path / "out").exists()
+
+
 def test_one_hour_and_ready_made_reports_run_from_the_command_line(inbox, tmp_path):
     assert cli.main(["at-hour", "2021-11-20T02:00", str(inbox), str(tmp_path), "--window=3"]) == 0
     assert [r["bid_stdev"][:5] for r in records(tmp_path / "stdev_at_hour")] == ["202.0"]

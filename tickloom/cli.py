@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.defaults import REPORT_HOURS
 from tickloom.operators.grid import Grid
 from tickloom.plans.both_jobs import Folders, run_jobs
-from tickloom.plans.conversion_job import ConversionFiles, run_conversion
+from tickloom.plans.conversion_job import CONVERTED_PRICES, ConversionFiles, run_conversion
 from tickloom.plans.daily_conversion import load_deliveries
 from tickloom.plans.deviation_job import SNAPSHOT_FILE, run_deviations
 from tickloom.plans.hourly_schedule import HourlySchedule
+from tickloom.plans.results import was_valid
 from tickloom.quality.gate import input_verdicts
 from tickloom.quality.verdicts import QualityError
 from tickloom.session import build_session
@@ -81,13 +82,14 @@ def _deviations(spark: SparkSession, options: argparse.Namespace) -> None:
     run_deviations(spark, options.input, options.output, hours, options.window, options.snapshots)
 
 
-def _both(spark: SparkSession, options: argparse.Namespace) -> None:
+def _both(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the conversion and then the deviations, and show what each wrote."""
     rates = Folders(options.input, options.output)
     stdev = Folders(options.stdev_input or options.input, options.stdev_output or options.output)
     files = ConversionFiles(options.prices, options.rules, options.spots)
     hours = Grid(options.start, options.end)
     run_jobs(spark, rates, stdev, hours, files, options.snapshots).show(truncate=False)
+    return 0 if was_valid(spark, f"{rates.output}/{CONVERTED_PRICES}") else INVALID
 
 
 def _at_hour(spark: SparkSession, options: argparse.Namespace) -> None:

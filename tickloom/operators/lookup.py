@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tickloom.operators.skew import find_crowding, is_small
+from tickloom.operators.skew import find_crowding
+from tickloom.sources.sizes import is_small
 
 # Session setting: the most bytes of rows that may be sent to every executor.
 BROADCAST_BYTES = "spark.tickloom.broadcastBytes"

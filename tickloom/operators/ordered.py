@@ -73,6 +73,8 @@ class OrderedGroups:
     by: Sequence[str]
     order: Sequence[str]
     descending: bool = False
+    tasks: int | None = None
+    """Over how many tasks the segments have yet to be spread."""
 
     @classmethod
     def of(
@@ -92,9 +94,8 @@ class OrderedGroups:
         ranged = crowded.repartitionByRange(crowding.pieces, *by, *order, ties)
         segment = F.struct(F.struct(*by).alias("group"), F.spark_partition_id().alias("number"))
         # Range bounds come from a random sample, so the segments are fixed by writing them.
-        return cls(
-            ordinary, materialize(ranged.withColumn(_SEGMENT, segment), "segments"), by, order
-        )
+        segmented = materialize(ranged.withColumn(_SEGMENT, segment), "segments")
+        return cls(ordinary, segmented, by, order, tasks=crowding.pieces)
 
     def reversed(self) -> OrderedGroups:
         """The same groups, walked from the other end. This needs no further shuffle."""
@@ -107,7 +108,7 @@ class OrderedGroups:
             {name: _over(running, window) for name, running in columns.items()}
         )
         segmented = None if self.segmented is None else self._add_to_segments(columns)
-        return replace(self, ordinary=ordinary, segmented=segmented)
+        return replace(self, ordinary=ordinary, segmented=segmented, tasks=None)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -129,7 +130,9 @@ class OrderedGroups:
             name: running.combine(_over(running, window), F.col(_BEFORE)[name])
             for name, running in columns.items()
         }
-        return self.segmented.join(before, _SEGMENT).withColumns(combined).drop(_BEFORE)
+        # Near-equal rows compress so well that Spark would otherwise merge the segments again.
+        rows = self.segmented.repartition(self.tasks, _SEGMENT) if self.tasks else self.segmented
+        return rows.join(before, _SEGMENT).withColumns(combined).drop(_BEFORE)
 
     def _last_value(self, value: Column) -> Column:
         pick = F.min_by if self.descending else F.max_by

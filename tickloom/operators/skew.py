@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings: inputs and groups up to these sizes are never worth splitting.
-SMALL_INPUT_BYTES = "spark.tickloom.smallInputBytes"
+from tickloom.sources.sizes import is_small
+
+# Session setting: groups of up to this many rows are never worth splitting.
 SMALL_GROUP_ROWS = "spark.tickloom.smallGroupRows"
-_DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 _DEFAULT_SMALL_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_SMALL_GROUP = 100
 
@@ -53,18 +53,6 @@ class Crowding:
         return frame.where(~crowded), frame.where(crowded)
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The stored size of all that the frame reads. Spark knows it without running a job."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether the frame's whole input is little work even for one task."""
-    limit = frame.sparkSession.conf.get(SMALL_INPUT_BYTES, str(_DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(frame) <= int(limit)
-
-
 def find_crowding(frame: DataFrame, by: Sequence[Column | str]) -> Crowding:
     """Take a census of one grouping."""
     return compare_groupings(frame, [by])[0]

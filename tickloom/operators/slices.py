@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROSECOND, slot
-from tickloom.operators.skew import Crowding, compare_groupings, is_small
+from tickloom.operators.skew import Crowding, compare_groupings
+from tickloom.sources.sizes import is_small
 
 SLICE = "_slice"
 # Into how many slices a span may be cut. An hour goes down to three and a half seconds.

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 from tickloom.sources.scratch import pin_partitions
 
+# Spark numbers output files with five digits, so more of them would not sort by name.
+_MAX_PARTITIONS = 100_000
+
 
 def sort_nulls_last(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ascending, with missing values at the end."""
-    return frame.orderBy(*map(F.asc_nulls_last, order))
+    keys = [F.asc_nulls_last(name) for name in order]
+    if int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_PARTITIONS:
+        return frame.repartitionByRange(_MAX_PARTITIONS, *keys).sortWithinPartitions(*keys)
+    return frame.orderBy(*keys)
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -26,5 +32,5 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     shifts = [0] * (partitions[-1][0] + 1 if partitions else 1)
     for (partition, _, last_label), last_position in zip(partitions, last_positions):
         shifts[partition] = last_position - last_label
-    shift = F.lit(shifts).cast("array<long>")[F.col("_partition")]
+    shift = F.from_json(F.lit(str(shifts)), "array<long>")[F.col("_partition")]
     return pinned.select((F.col("_label") + shift).alias(name), *frame.columns)

@@ -74,7 +74,7 @@ def _load(
     A dense feed has late spots in nearly every hour of the days it touches, and those days are
     rewritten anyway. Other days are not read.
     """
-    commit.append(SPOTS, with_keys(spot_rates(spots), "ccy_pair", "ts"), by_day="ts")
+    commit.append(SPOTS, spot_rates(spots), by_day="ts", days=days)
     eves = {day - DAY for day in days if day not in (None, date.min)}
     known_spots = commit.read(SPOTS, days | eves)
 

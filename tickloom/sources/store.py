@@ -17,7 +17,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import DAY, slot
 from tickloom.sources.files import Location
+from tickloom.sources.sizes import is_small
 
 Day = date | None
 
@@ -77,7 +79,7 @@ class Commit(Tables):
     """Changes under way. Reading from a commit shows what it has written so far.
 
     `by_day` names a time column by whose date the table is kept, so that later changes read and
-    rewrite only the days they touch.
+    rewrite only the days they touch. `days` are the days of the change, where they are known.
     """
 
     def append(
@@ -87,16 +89,8 @@ class Commit(Tables):
         by_day: str | None = None,
         days: Collection[Day] | None = None,
     ) -> None:
-        """Add rows to a table. Pass the frame's `days` if they are known."""
-        entry = self._contents["tables"].setdefault(table, {"folders": {}})
-        entry["schema"] = frame.schema.toNullable().toDDL()
-        folder = f"{table}/{uuid4().hex}"
-        if by_day is None:
-            frame.write.parquet((self._root / folder).path)
-            entry["folders"].setdefault(_NO_DAY, []).append(folder)
-            return
-        for label in _write_by_day(frame, self._root / folder, by_day, days):
-            entry["folders"].setdefault(label, []).append(f"{folder}/{_DAY_COLUMN}={label}")
+        """Add rows to a table."""
+        self._write(table, _gathered(frame, by_day, days), by_day)
 
     def replace(
         self,
@@ -106,10 +100,7 @@ class Commit(Tables):
         days: Collection[Day] | None = None,
     ) -> None:
         """Put rows in the place of a whole table, or of the given days."""
-        if table in self:
-            folders = self._contents["tables"][table]["folders"]
-            for day in self.days(table) if days is None else days:
-                folders.pop(_label(day), None)
+        self._forget(table, days)
         self.append(table, frame, by_day, days)
 
     def upsert(
@@ -120,16 +111,36 @@ class Commit(Tables):
         by_day: str | None = None,
         days: Collection[Day] | None = None,
     ) -> None:
-        """Add rows, in the place of stored rows with the same non-null keys.
-
-        A key stays on its day. Pass the frame's `days` if they are known, to save finding them.
-        """
+        """Add rows, in the place of stored rows with the same non-null keys and day."""
+        if by_day is not None and days is None:
+            days = days_of(frame, by_day)
+        rows = _gathered(frame, by_day, days)
         if table in self:
-            if by_day is not None and days is None:
-                days = days_of(frame, by_day)
             untouched = self.read(table, days).join(frame.select(*keys), list(keys), "left_anti")
-            frame = frame.unionByName(untouched)
-        self.replace(table, frame, by_day, days)
+            rows = rows.unionByName(untouched)
+        self._forget(table, days)
+        self._write(table, rows, by_day)
+
+    def _forget(self, table: str, days: Collection[Day] | None) -> None:
+        if table in self:
+            for day in self.days(table) if days is None else days:
+                self._contents["tables"][table]["folders"].pop(_label(day), None)
+
+    def _write(self, table: str, frame: DataFrame, by_day: str | None) -> None:
+        entry = self._contents["tables"].setdefault(table, {"folders": {}})
+        entry["schema"] = frame.schema.toNullable().toDDL()
+        folder = f"{table}/{uuid4().hex}"
+        target = self._root / folder
+        if by_day is None:
+            frame.write.parquet(target.path)
+            entry["folders"].setdefault(_NO_DAY, []).append(folder)
+            return
+        day = F.coalesce(F.col(by_day).cast("date").cast("string"), F.lit(_NO_DAY))
+        frame.withColumn(_DAY_COLUMN, day).write.partitionBy(_DAY_COLUMN).parquet(target.path)
+        for name in target.names():
+            column, _, label = name.partition("=")
+            if column == _DAY_COLUMN:
+                entry["folders"].setdefault(label, []).append(f"{folder}/{name}")
 
 
 class TableStore(Tables):
@@ -174,17 +185,13 @@ def days_of(frame: DataFrame, time: str) -> list[Day]:
     return [row[0] for row in frame.select(F.col(time).cast("date")).distinct().collect()]
 
 
-def _write_by_day(
-    frame: DataFrame, target: Location, time: str, days: Collection[Day] | None
-) -> list[str]:
-    """Write one subfolder per day, and return their labels."""
-    label = F.coalesce(F.col(time).cast("date").cast("string"), F.lit(_NO_DAY))
-    labelled = frame.withColumn(_DAY_COLUMN, label)
-    if days is None or len(days) > _FEW_DAYS:
-        # Otherwise every task would write a small file for every day. Large days are split.
-        labelled = labelled.hint("rebalance", _DAY_COLUMN)
-    labelled.write.partitionBy(_DAY_COLUMN).parquet(target.path)
-    return [name.partition("=")[2] for name in target.names() if name.startswith(_DAY_COLUMN)]
+def _gathered(frame: DataFrame, time: str | None, days: Collection[Day] | None) -> DataFrame:
+    """Rows of many days, shuffled so that not every task writes a small file for every day."""
+    if time is None or (days is not None and len(days) <= _FEW_DAYS):
+        return frame
+    # A rebalance splits large periods, but only several periods a day even out the tasks.
+    period = slot(time, DAY if is_small(frame) else DAY / 4)
+    return frame.withColumn("_period", period).hint("rebalance", "_period").drop("_period")
 
 
 def _label(day: Day) -> str:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
-from tickloom.operators.skew import input_bytes
 from tickloom.sources.files import Location
 from tickloom.sources.readers import read_table, stream_table, table_path
+from tickloom.sources.sizes import input_bytes
 from tickloom.streaming.job import StreamingJob
 
 _BATCH_BYTES_PER_PARTITION = 64 * 1024 * 1024

@@ -43,9 +43,11 @@ def window_deviations(
     return rolled.select("snap_id", *SNAPSHOT_KEY, *QUOTES, *deviations)
 
 
-def carried_deviations(history: DataFrame, length: int = WINDOW_ROWS) -> DataFrame:
+def carried_deviations(
+    history: DataFrame, length: int = WINDOW_ROWS, crowding: Crowding | None = None
+) -> DataFrame:
     """Thinned snapshots with the deviations of each price's latest window so far, however old."""
-    return window_deviations(history, length).withColumns(
+    return window_deviations(history, length, crowding=crowding).withColumns(
         {name: F.last(name, ignorenulls=True).over(SNAPSHOTS.so_far) for name in DEVIATIONS}
     )
 

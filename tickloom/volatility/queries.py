@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import HEAD_ROWS, REPORT_HOURS, REQUESTED_HOUR, WATCHED_SECURITY
 from tickloom.operators.series import mark_runs
 from tickloom.sources.readers import read_snaps, read_tables
-from tickloom.volatility import coverage, hourly, measures, prices, requests
+from tickloom.volatility import as_known, coverage, hourly, measures, prices, requests
 from tickloom.volatility.snapshots import SNAPSHOTS, keyed
 
 
@@ -37,7 +37,7 @@ def stdev_on_request(spark: SparkSession, folder: str) -> DataFrame:
 def stdev_request_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """Every requested mid deviation as it was when asked for, with the snapshots behind it."""
     tables = read_tables(spark, folder, "stdev_requests", "price_snaps")
-    return requests.mid_deviation_as_known(*tables)
+    return as_known.mid_deviation_as_known(*tables)
 
 
 def snap_contiguous_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,28 +1,15 @@
-"""Answering requests for a security's deviations at any time, as of now or as once known."""
+"""Answering a table of requests for a security's deviations at any time."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, instant, slot
-from tickloom.functions.values import finite_or_null
 from tickloom.operators.asof import asof_join
 from tickloom.operators.lookup import lookup_join
-from tickloom.operators.ordered import OrderedGroups, previous, running_max, running_min
-from tickloom.operators.periods import unite_intervals
-from tickloom.operators.rolling import follows_previous, run_start
-from tickloom.operators.series import Series, has_keys, top_rows, with_keys
-from tickloom.operators.skew import find_crowding
 from tickloom.sources.scratch import materialize
 from tickloom.volatility.hourly import carried_deviations
-from tickloom.volatility.snapshots import DEVIATIONS, WINDOW_ROWS, keyed
-
-# Widths of the nested blocks of history that a search descends through, 32 to a parent.
-_BLOCK_WIDTHS = (32 * 32 * HOUR, 32 * HOUR)
-_HOUR_KEY = ["security_id", "hour"]
+from tickloom.volatility.snapshots import DEVIATIONS, WINDOW_ROWS, busy_securities
 
 
 def deviations_on_request(
@@ -30,164 +17,15 @@ def deviations_on_request(
 ) -> DataFrame:
     """For each request, the deviations of the latest windows ending at or before `wanted_time`."""
     asks = requests.select("request_id", "security_id", "wanted_time").distinct()
-    answers = carried_deviations(snaps, length).where(F.coalesce(*DEVIATIONS).isNotNull())
-    answers = answers.select("security_id", F.col("snap_time").alias("wanted_time"), *DEVIATIONS)
-    return asof_join(asks, materialize(answers, "deviations"), ["security_id"], "wanted_time")
-
-
-def mid_deviation_as_known(
-    requests: DataFrame, snaps: DataFrame, length: int = WINDOW_ROWS
-) -> DataFrame:
-    """Reproduce each request's mid deviation from the snapshots received by its `asked_at`.
-
-    Returns `window_end`, the window's `snap_ids` and `mid_stdev`. History is not replayed per
-    request. Instead, every window that ever existed is found once, with the span of arrival time
-    during which it stood, and each request searches those for the latest that it could see.
-    """
-    if length < 3:
-        raise ValueError("A window needs at least three rows to be traced through time")
-    rows = keyed(snaps, ["mid", "received_at"]).withColumns(
-        {"mid": finite_or_null("mid"), "hour": slot("snap_time", HOUR)}
+    carried = carried_deviations(asked_about(snaps, requests), length, busy_securities(snaps))
+    answers = carried.where(F.coalesce(*DEVIATIONS).isNotNull()).select(
+        "security_id", F.col("snap_time").alias("wanted_time"), *DEVIATIONS
     )
-    first_arrivals = materialize(_first_arrivals(rows, length - 2), "first-arrivals")
-    windows = _standing_windows(rows, first_arrivals, length)
-    asks = requests.select("request_id", "security_id", "wanted_time", "asked_at").distinct()
-    chosen = _latest_standing(with_keys(asks, "security_id", "wanted_time"), windows)
-
-    end_hour, hour = slot("window_end", HOUR), F.col("hour")
-    member = (
-        F.when(hour == end_hour, F.col("last"))
-        .when(hour == end_hour - (length - 1), F.col("first"))
-        .otherwise(F.col("inner"))
-    )
-    members = lookup_join(
-        chosen.withColumn("hour", F.explode(F.sequence(end_hour - (length - 1), end_hour))),
-        first_arrivals.select(*_HOUR_KEY, _quote().alias("inner")),
-        _HOUR_KEY,
-    ).withColumn("member", member)
-    answers = members.groupBy("request_id", "window_end").agg(
-        F.sort_array(F.collect_list("member"))["snap_id"].alias("snap_ids"),
-        F.stddev_samp(F.col("member.mid") - F.col("last.mid")).alias("mid_stdev"),
-    )
-    return asks.select("request_id").join(answers, "request_id", "left")
-
-
-def _quote() -> Column:
-    return F.struct("snap_time", "snap_id", "mid")
-
-
-def _first_arrivals(rows: DataFrame, inner_length: int) -> DataFrame:
-    """The first snapshot to arrive for each clock hour, and the `core` that ends on it, if any.
-
-    A core is the inside of a window. Each of its snapshots must be alone in its clock hour, so
-    it stands from its last first arrival until its earliest second arrival.
-    """
-    by_arrival = ["received_at", "snap_id"]
-    if crowding := find_crowding(rows, ["security_id"]):
-        ordinary, crowded = crowding.split(rows, ["security_id"])
-        rows = ordinary.unionByName(top_rows(crowded, _HOUR_KEY, by_arrival, 2))
-    in_order = Window.partitionBy("security_id").orderBy("hour", *by_arrival)
-    has_rival = F.lead("hour").over(in_order) == F.col("hour")
-    firsts = rows.withColumns(
-        {
-            "is_first": ~F.lag("hour").over(in_order).eqNullSafe(F.col("hour")),
-            "rivalled_at": F.when(has_rival, F.lead("received_at").over(in_order)),
-        }
-    ).where("is_first")
-
-    series = Series("security_id", "snap_time")
-    inside = series.window.rowsBetween(1 - inner_length, Window.currentRow)
-    follows = follows_previous(series) & F.lag("mid").over(series.window).isNotNull()
-    run_span = F.col("snap_time") - run_start(series, "follows")
-    ends_core = has_keys("mid") & (run_span >= F.lit((inner_length - 1) * HOUR))
-    neighbour = F.struct(_quote().alias("quote"), "received_at", "rivalled_at")
-    core = F.struct(
-        F.max("received_at").over(inside).alias("since"),
-        F.coalesce(F.min("rivalled_at").over(inside), instant(datetime.max)).alias("until"),
-        F.lag(neighbour, inner_length).over(series.window).alias("before"),
-        F.lead(neighbour).over(series.window).alias("after"),
-    )
-    return firsts.withColumn("follows", follows).select(
-        *_HOUR_KEY, "snap_time", "snap_id", "mid", F.when(ends_core, core).alias("core")
-    )
-
-
-def _standing_windows(rows: DataFrame, first_arrivals: DataFrame, length: int) -> DataFrame:
-    """Every window with its `first` and `last` snapshot, and `since` and `until` when it stood."""
-    cores = first_arrivals.where(F.col("core.since") < F.col("core.until")).select(
-        "security_id", (F.col("snap_time") + F.lit(HOUR)).alias("window_end"), "core.*"
-    )
-    is_contested = F.coalesce("before.rivalled_at", "after.rivalled_at").isNotNull()
-    uncontested = cores.where(~is_contested).select(
-        "security_id",
-        "window_end",
-        F.greatest("since", "before.received_at", "after.received_at").alias("since"),
-        "until",
-        F.col("before.quote").alias("first"),
-        F.col("after.quote").alias("last"),
-    )
-    contested = _changing_ends(rows, cores.where(is_contested).drop("before", "after"), length)
-    window_end = F.col("window_end")
-    return uncontested.unionByName(contested).where(
-        (F.col("since") < F.col("until"))
-        & (F.col("last.snap_time") == window_end)
-        & (F.col("first.snap_time") == window_end - F.lit((length - 1) * HOUR))
-        & has_keys("first.mid", "last.mid")
-    )
-
-
-def _changing_ends(rows: DataFrame, cores: DataFrame, length: int) -> DataFrame:
-    """The successive ends of cores that have several snapshots in the hour before or after.
-
-    The ends are the latest known snapshot of the hour before and the earliest of the hour after.
-    Either may be displaced by a later arrival while the core stands.
-    """
-    cores = cores.withColumn("end_hour", slot("window_end", HOUR))
-    ends = rows.withColumn("end_hour", F.explode(F.array("hour", F.col("hour") + length - 1)))
-    in_time = F.col("received_at") < F.col("until")
-    is_last = F.col("hour") == F.col("end_hour")
-    arrivals = (
-        lookup_join(ends, cores, ["security_id", "end_hour"], "inner", where=in_time)
-        .withColumn("since", F.greatest("received_at", "since"))
-        .groupBy("window_end", "security_id", "since", "until")
-        .agg(
-            F.max(F.when(~is_last, _quote())).alias("first"),
-            F.min(F.when(is_last, _quote())).alias("last"),
-        )
-    )
-    in_order = OrderedGroups.of(
-        materialize(arrivals, "arrivals"), ["window_end", "security_id"], ["since"]
-    )
-    versions = in_order.add(first=running_max("first"), last=running_min("last"))
-    versions = versions.reversed().add(displaced_at=previous("since")).rows()
-    return versions.withColumn("until", F.least("displaced_at", "until")).drop("displaced_at")
-
+    return asof_join(asks, materialize(answers, "deviations"), ["security_id"], "wanted_time")
 
-def _latest_standing(asks: DataFrame, windows: DataFrame) -> DataFrame:
-    """For each request, the latest window up to `wanted_time` that stood at `asked_at`.
 
-    At each level of blocks a request follows two: the one it lies in, and the latest earlier one
-    in which any window stood. So it looks at a few dozen rows, not at its security's history.
-    """
-    stood = (F.col("since") <= F.col("asked_at")) & (F.col("asked_at") < F.col("until"))
-    node = ["security_id", "parent"]
-    parent_of_window = F.lit(0).cast("long")
-    probes = asks.withColumn("parent", parent_of_window)
-    for width in _BLOCK_WIDTHS:
-        own_block, block_of_window = slot("wanted_time", width), slot("window_end", width)
-        blocks = windows.withColumns({"parent": parent_of_window, "block": block_of_window})
-        # Nearly all windows stand for ever, so this leaves few intervals to unite.
-        lives = blocks.groupBy(*node, "block", "until").agg(F.min("since").alias("since"))
-        lives = materialize(unite_intervals(lives, [*node, "block"], "since", "until"), "blocks")
-        earlier = lookup_join(probes, lives, node, "inner", stood & (F.col("block") < own_block))
-        latest = earlier.groupBy(*asks.columns).agg(F.max("block").alias("parent"))
-        probes = asks.withColumn("parent", own_block).unionByName(latest)
-        parent_of_window = block_of_window
-    is_due = F.col("window_end") <= F.col("wanted_time")
-    seen = lookup_join(
-        probes, windows.withColumn("parent", parent_of_window), node, "inner", stood & is_due
-    )
-    chosen = top_rows(seen, ["request_id"], [F.desc("window_end")])
-    return materialize(
-        chosen.select("request_id", "security_id", "window_end", "first", "last"), "chosen"
-    )
+def asked_about(snaps: DataFrame, requests: DataFrame) -> DataFrame:
+    """The snapshots that can bear on a request: its security's, up to the latest time wanted."""
+    reach = requests.groupBy("security_id").agg(F.max("wanted_time").alias("last_wanted"))
+    in_reach = F.col("snap_time") <= F.col("last_wanted")
+    return lookup_join(snaps, reach, ["security_id"], "left_semi", where=in_reach)
