@@ -170,11 +170,19 @@ def test_suggestions_recover_rules_that_were_held_out(spark, sample_folder):
     compared = [(row, held_out[row.ccy_pair]) for row in suggestions if row.ccy_pair in held_out]
     evidenced = prices.select("ccy_pair").intersect(spots.select("ccy_pair")).collect()
     assert {row.ccy_pair for row, _ in compared} == held_out.keys() & {row[0] for row in evidenced}
-    assert np.mean([row.convert_price == rule.convert_price for row, rule in compared]) >= 0.9
+    assert all(row.convert_price == rule.convert_price for row, rule in compared)
     points = [(row, rule) for row, rule in compared if rule.convert_price]
     assert np.mean([row.conversion_factor == rule.conversion_factor for row, rule in points]) >= 0.6
 
 
+def test_points_as_large_as_the_spot_rate_are_not_taken_for_outright(spark, sample_folder):
+    prices, rules, spots = read_fx(spark, sample_folder)
+    points = [(-label, at(1), "NEWONE", price, at(1)) for label, price in enumerate([0.5, -8.0])]
+    prices = prices.union(frame(spark, "fx_prices", points))
+    spots = spots.union(frame(spark, "fx_spots", [(at(1), "NEWONE", 2.0, at(1))]))
+    assert suggest_rules(prices, rules, spots).where("ccy_pair = 'NEWONE'").first().convert_price
+
+
 def test_suggestions_say_what_they_rest_on(spark, awkward_folder):
     prices, rules, spots = read_fx(spark, awkward_folder)
     suggestions = {row.ccy_pair: row for row in suggest_rules(prices, rules, spots).collect()}

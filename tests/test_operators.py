@@ -42,7 +42,8 @@ def random_ticks(hours):
         key = random.choice(["busy"] * 20 + ["rare", None])
         return key, time, time + random.choice([-90, 0, 0, 1, 5, 30]) * MINUTE
 
-    left = [(label, *tick()) for label in range(900)] + [(-1, "busy", None, at(0))]
+    left = [(label, *tick()) for label in range(900)]
+    left += [(label, "busy", None, at(0)) for label in range(-60, 0)]
     return left, [(*tick(), random.choice([None, *map(float, range(9))])) for _ in range(900)]
 
 

@@ -55,16 +55,18 @@ def test_top_rows_are_limited_before_the_shuffle(spark, sample_folder):
     assert "WindowGroupLimit" in below_shuffle
 
 
-@pytest.mark.parametrize("spacing", [MINUTE, 0 * MINUTE], ids=["spread out", "at one instant"])
-def test_one_pair_is_shared_between_tasks(crowded_spark, spacing):
+@pytest.mark.parametrize(
+    "minutes", ["id", "0", "nullif(0, 0)"], ids=["spread out", "at one instant", "without a time"]
+)
+def test_one_pair_is_shared_between_tasks(crowded_spark, minutes):
     ticks = crowded_spark.range(20_000).withColumns(
-        {"ccy_pair": F.lit("AAABBB"), "ts": instant(at(0)) + F.lit(spacing) * F.col("id")}
+        {"ccy_pair": F.lit("AAABBB"), "ts": instant(at(0)) + F.lit(MINUTE) * F.expr(minutes)}
     )
     matched = attach_spots(ticks, ticks.withColumn("spot_mid_rate", F.lit(1.0)))
+    per_task = matched.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("spot_mid_rate"))
     crowded_spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
-        per_task = matched.groupBy(F.spark_partition_id()).sum("spot_mid_rate")
-        sizes = [rows for _, rows in per_task.collect()]
+        sizes = [rows for _, rows, _ in per_task.collect()]
     finally:
         crowded_spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 20_000

@@ -20,7 +20,6 @@ from tickloom.plans.deviation_job import SNAPSHOT_FILE, run_deviations
 from tickloom.plans.hourly_schedule import HourlySchedule
 from tickloom.plans.results import was_valid
 from tickloom.quality.gate import input_verdicts
-from tickloom.quality.verdicts import QualityError
 from tickloom.session import build_session
 from tickloom.sources import schemas
 from tickloom.sources.csv_files import write_csv
@@ -64,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
-    except (QualityError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return FAILED
 

@@ -1,8 +1,10 @@
 """Proposing conversion rules for the pairs that have prices but no rule.
 
-A pair's `scale` is the log of its prices' size over its spot rate. Outright prices have a scale
-near zero. Forward points have one near the log of their factor, plus an offset that all share.
-Both distributions are learned from the ruled pairs, and Bayes' rule then weighs the known rules.
+Two traits describe a pair. Its `scale` is the log of its prices' size over its spot rate: near zero
+for outright prices, and for forward points near the log of their factor plus a common offset. Its
+`straying` says how far single prices lie from the spot rate, which tells the two kinds apart even
+where the scale does not. Their distributions are learned from the ruled pairs, and Bayes' rule
+then weighs the known rules.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.functions.values import is_positive
@@ -19,22 +21,27 @@ from tickloom.fx.outcomes import unsupported_pairs
 from tickloom.operators.series import has_keys, with_keys
 from tickloom.sources.scratch import materialize
 
-# Scales are never taken as more exact than this, however few pairs there are to learn from.
+# Traits are never taken as more exact than this, however few pairs there are to learn from.
 _MIN_SPREAD = 0.02
+_TRAITS = ("scale", "straying")
 
 
 @dataclass(frozen=True)
 class KnownRule:
-    """A rule that some pairs have, and the normal distribution of those pairs' scales."""
+    """A rule that some pairs have, and the normal distributions of those pairs' traits."""
 
     convert_price: bool
     conversion_factor: float | None
     pairs: int
-    mean: float
-    spread: float
+    means: list[float]
+    spreads: list[float]
 
-    def log_weight(self, scale: Column) -> Column:
-        return math.log(self.pairs / self.spread) - 0.5 * ((scale - self.mean) / self.spread) ** 2
+    def log_weight(self) -> Column:
+        """The log of how common this rule is, times how well it explains a pair's traits."""
+        return math.log(self.pairs) - sum(
+            math.log(spread) + 0.5 * ((F.col(trait) - mean) / spread) ** 2
+            for trait, mean, spread in zip(_TRAITS, self.means, self.spreads)
+        )
 
 
 def suggest_rules(prices: DataFrame, rules: DataFrame, spots: DataFrame) -> DataFrame:
@@ -43,7 +50,7 @@ def suggest_rules(prices: DataFrame, rules: DataFrame, spots: DataFrame) -> Data
     `basis` is 'misspelt' if the pair is a known one written badly, whose rule is then proposed;
     'learned', with the chance of being right as `confidence`; or 'no_evidence' without a proposal.
     """
-    scales = materialize(price_scales(prices, spots), "scales")
+    traits = materialize(pair_traits(prices, spots), "traits")
     meant = rule_terms(rules).select(
         F.col("ccy_pair").alias("probable_pair"),
         _proposal(F.col("convert_price"), F.col("conversion_factor"), F.lit(None)).alias("meant"),
@@ -52,53 +59,53 @@ def suggest_rules(prices: DataFrame, rules: DataFrame, spots: DataFrame) -> Data
     return (
         unsupported_pairs(prices, rules, spots)
         .where(~F.col("has_rule"))
-        .join(scales, "ccy_pair", "left")
+        .join(traits, "ccy_pair", "left")
         .join(meant, "probable_pair", "left")
-        .withColumn("learned", _likeliest(learn_rules(scales, rules), F.col("scale")))
+        .withColumn("learned", _likeliest(learn_rules(traits, rules)))
         .withColumn("proposal", F.coalesce("meant", "learned"))
         .withColumn("basis", basis.otherwise("no_evidence"))
         .select("ccy_pair", "price_count", "proposal.*", "basis", "probable_pair")
     )
 
 
-def price_scales(prices: DataFrame, spots: DataFrame) -> DataFrame:
-    """Each pair's `scale`: the median over days, which a day of bad ticks cannot move."""
+def pair_traits(prices: DataFrame, spots: DataFrame) -> DataFrame:
+    """Each pair's `scale` and `straying`: medians over days, which a bad day cannot move."""
 
-    def daily_log_size(ticks: DataFrame, value: str) -> DataFrame:
+    def by_day(ticks: DataFrame, value: str) -> GroupedData:
         sized = with_keys(ticks, "ccy_pair", "ts").where(is_positive(F.abs(value)))
-        days = sized.groupBy("ccy_pair", F.col("ts").cast("date").alias("day"))
-        return days.agg(F.avg(F.log(F.abs(value))).alias(value))
+        logged = sized.withColumn("size", F.log(F.abs(value)))
+        return logged.groupBy("ccy_pair", F.col("ts").cast("date").alias("day"))
 
-    days = daily_log_size(prices, "price").join(
-        daily_log_size(spots, "spot_mid_rate"), ["ccy_pair", "day"]
-    )
-    scale = F.median(F.col("price") - F.col("spot_mid_rate"))
-    return days.groupBy("ccy_pair").agg(scale.alias("scale"))
+    scatter = F.stddev_pop("size") + F.avg((F.col("price") < 0).cast("double"))
+    price_days = by_day(prices, "price").agg(F.avg("size").alias("own"), scatter.alias("scatter"))
+    spot_days = by_day(spots, "spot_mid_rate").agg(F.avg("size").alias("spot"))
+    scale = F.col("own") - F.col("spot")
+    straying = F.log(F.abs(scale) + F.col("scatter") + _MIN_SPREAD)
+    pairs = price_days.join(spot_days, ["ccy_pair", "day"]).groupBy("ccy_pair")
+    return pairs.agg(F.median(scale).alias("scale"), F.median(straying).alias("straying"))
 
 
-def learn_rules(scales: DataFrame, rules: DataFrame) -> list[KnownRule]:
+def learn_rules(traits: DataFrame, rules: DataFrame) -> list[KnownRule]:
     """The model: one entry for outright pairs, and one per order of magnitude of the factor."""
     converts = F.col("convert_price")
     factor = F.when(converts, F.col("conversion_factor"))
-    taught = (
-        scales.join(rules, "ccy_pair")
-        .where(~converts | is_positive("conversion_factor"))
-        .withColumn("offset", F.col("scale") - F.zeroifnull(F.log(factor)))
-    )
-    offsets = taught.groupBy(converts).agg(
-        F.avg("offset").alias("offset"),
-        F.greatest(F.stddev_samp("offset"), F.lit(_MIN_SPREAD)).alias("spread"),
+    taught = traits.join(rules, "ccy_pair").where(~converts | is_positive("conversion_factor"))
+    shared = [F.col("scale") - F.zeroifnull(F.log(factor)), F.col("straying")]
+    spreads = [F.greatest(F.stddev_samp(trait), F.lit(_MIN_SPREAD)) for trait in shared]
+    by_flag = taught.groupBy(converts).agg(
+        F.array(*map(F.avg, shared)).alias("means"), F.array(*spreads).alias("spreads")
     )
     kinds = taught.groupBy(converts, F.round(F.log10(factor))).agg(
         F.mode(factor, deterministic=True).alias("factor"), F.count("*").alias("pairs")
     )
-    mean = F.col("offset") + F.zeroifnull(F.log("factor"))
-    model = kinds.join(offsets, "convert_price").select(converts, "factor", "pairs", mean, "spread")
+    means = F.array(F.col("means")[0] + F.zeroifnull(F.log("factor")), F.col("means")[1])
+    described = kinds.join(by_flag, "convert_price")
+    model = described.select(converts, "factor", "pairs", means, "spreads")
     return [KnownRule(*row) for row in model.collect()]
 
 
-def _likeliest(model: list[KnownRule], scale: Column) -> Column:
-    weights = F.array(*(rule.log_weight(scale) for rule in model)).cast("array<double>")
+def _likeliest(model: list[KnownRule]) -> Column:
+    weights = F.array(*(rule.log_weight() for rule in model)).cast("array<double>")
     best = F.array_max(weights)
     place = F.array_position(weights, best).cast("int") - 1
     confidence = 1 / F.aggregate(weights, F.lit(0.0), lambda total, w: total + F.exp(w - best))

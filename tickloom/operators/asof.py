@@ -107,7 +107,7 @@ def _openings(
         # This window holds at most two rows per slice, however dense the ticks are.
         earlier = Window.partitionBy(*slicing.by).orderBy(SLICE)
         earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
-        asked = with_keys(asks, *slicing.group).select(*slicing.group).distinct()
+        asked = with_keys(asks, *slicing.by, on).select(*slicing.group).distinct()
         openings = (
             quotes.groupBy(*slicing.group)
             .agg(closing)

@@ -20,6 +20,8 @@ from tickloom.sources.sizes import is_small
 SMALL_GROUP_ROWS = "spark.tickloom.smallGroupRows"
 _DEFAULT_SMALL_GROUP_ROWS = 50_000
 _SAMPLED_ROWS_PER_SMALL_GROUP = 100
+# Finer shares would not help even thousands of cores, and this bounds the census's own result.
+_MAX_SHARES = 32_768
 
 
 @dataclass(frozen=True)
@@ -66,14 +68,17 @@ def compare_groupings(
         return [Crowding() for _ in groupings]
     settings = frame.sparkSession.conf
     small_rows = int(settings.get(SMALL_GROUP_ROWS, str(_DEFAULT_SMALL_GROUP_ROWS)))
-    shares = shares_per_partition * int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    shares = min(shares_per_partition * partitions, _MAX_SHARES)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SMALL_GROUP / small_rows)
 
     # One more grouping holds all rows together, and so yields the size of the sample.
+    # No grouping can have more crowded groups than shares, so the limit below loses none.
     hashes = F.array(*(F.xxhash64(*by) for by in groupings), F.lit(0).cast("long"))
     largest = (
         frame.sample(fraction, seed=0)
-        .select(F.posexplode(hashes).alias("grouping", "hash"))
+        .select(hashes.alias("hashes"))
+        .select(F.posexplode("hashes").alias("grouping", "hash"))
         .groupBy("grouping", "hash")
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") > small_rows * fraction)

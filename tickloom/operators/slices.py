@@ -30,6 +30,8 @@ class Slicing:
     width: timedelta | None
     """None if every key's whole history can be one slice."""
     crowding: Crowding
+    many_untimed: bool = False
+    """Whether the rows without a time are too many to share one slice."""
 
     @property
     def group(self) -> list[str]:
@@ -38,7 +40,11 @@ class Slicing:
 
     def label(self, frame: DataFrame, on: str) -> DataFrame:
         """Add the number of each row's slice."""
-        return frame.withColumn(SLICE, _slice_number(on, self.width))
+        number = _slice_number(on, self.width)
+        if self.many_untimed:
+            # These rows match nothing, so any slice will do for them.
+            number = _or_if_untimed(on, number, F.xxhash64("*"))
+        return frame.withColumn(SLICE, number)
 
 
 def fractions_of(span: timedelta) -> list[timedelta]:
@@ -58,12 +64,20 @@ def plan_slices(
     ticks = reduce(DataFrame.unionByName, (frame.select(*by, on) for frame in frames))
     if is_small(ticks):
         return Slicing(by, widths[0], Crowding())
-    groupings = [[_slice_number(on, width), *by] for width in widths]
-    census = compare_groupings(ticks, groupings, _SLICES_PER_PARTITION)
+    # A row that should not count in a grouping is put in a group of its own.
+    apart = F.monotonically_increasing_id()
+    groupings = [[_or_if_untimed(on, _slice_number(on, width), apart), *by] for width in widths]
+    groupings.append([_or_if_untimed(on, apart, F.lit(-1)), *by])
+    *census, untimed = compare_groupings(ticks, groupings, _SLICES_PER_PARTITION)
     # A burst at one instant stays crowded at any width, so narrowing cannot beat the last load.
     good_enough = 1.5 * census[-1].load
-    return next(Slicing(by, w, c) for w, c in zip(widths, census) if c.load <= good_enough)
+    width, crowding = next(pair for pair in zip(widths, census) if pair[1].load <= good_enough)
+    return Slicing(by, width, crowding, many_untimed=bool(untimed))
 
 
 def _slice_number(on: str, width: timedelta | None) -> Column:
     return F.lit(0).cast("long") if width is None else slot(on, width)
+
+
+def _or_if_untimed(on: str, timed: Column, untimed: Column) -> Column:
+    return F.when(F.col(on).isNull(), untimed).otherwise(timed)

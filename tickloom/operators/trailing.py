@@ -84,7 +84,7 @@ def _whole_slices(
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
-    asked = with_keys(slicing.label(left, on), *slicing.group).select(*slicing.group).distinct()
+    asked = slicing.label(with_keys(left, *slicing.by, on), on).select(*slicing.group).distinct()
     inside = Window.partitionBy(*slicing.by).orderBy(SLICE)
     inside = inside.rangeBetween(1 - span // slicing.width, -1)
     merges = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
