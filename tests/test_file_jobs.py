@@ -17,6 +17,7 @@ from tickloom.plans.conversion_job import CONVERTED_PRICES, RULED_PRICES, export
 from tickloom.plans.deviation_job import HOURLY_DEVIATIONS
 from tickloom.plans.sql import JOB_ACCOUNTS
 from tickloom.sources.readers import read_tables
+from tickloom.sources.store import TableStore
 
 VENDOR_FILES = ["--prices", "p.parq.gzip", "--spots", "s.parq.gzip", "--rules", "r.csv"]
 
@@ -108,6 +109,30 @@ def test_one_hour_and_ready_made_reports_run_from_the_command_line(inbox, tmp_pa
     assert pq.read_table(tmp_path / "report")["occurrence"].to_pylist() == [2]
 
 
+@pytest.mark.parametrize(
+    "command, options, table, rows",
+    [
+        (["daily"], ["--through=2021-11-20"], "converted", 1),
+        (["schedule"], ["--start=2021-11-20T02", "--end=2021-11-20T02"], "results", 1),
+        (["stream", "conversion"], ["--until=ended"], "results", 2),
+        (["stream", "ingest"], ["--until=caught-up", "--files-per-batch=1"], "results", 4),
+    ],
+)
+def test_jobs_that_keep_tables_run_from_the_command_line(
+    spark, inbox, tmp_path, command, options, table, rows
+):
+    write_table(inbox, "fx_rules", [("AB", False, None)])
+    write_table(inbox, "fx_prices", [(hour, at(hour), "AB", 1.0, at(hour)) for hour in (1, 25)])
+    write_table(inbox, "fx_spots", [])
+    assert cli.main([*command, str(inbox), str(tmp_path / "out"), *options]) == 0
+    assert TableStore(spark, tmp_path / "out").read(table).count() == rows
+
+
+def test_the_gate_fails_on_bad_input(spark, awkward_folder, caplog):
+    assert cli.main(["gate", awkward_folder]) == cli.FAILED
+    assert "spot_bad_rate" in caplog.text
+
+
 def test_a_rerun_of_both_jobs_replaces_partial_output(spark, awkward_folder, tmp_path):
     leftover = tmp_path / CONVERTED_PRICES
     (leftover / "_temporary").mkdir(parents=True)

@@ -144,6 +144,15 @@ def test_prices_wait_for_a_spot_feed_that_lags(spark, tmp_path):
     assert job.result().select("price_id", "new_price").collect() == [(1, 3.0)]
 
 
+def test_rows_behind_the_watermark_are_not_missed_in_silence(spark, tmp_path, caplog):
+    job = open_job(spark, SpotCoverage, tmp_path)
+    for hour in (50, 1):
+        assert "missed rows" not in caplog.text
+        write_table(tmp_path, "fx_spots", [(at(hour), "AB", 1.0, at(hour))])
+        job.catch_up(*feeds(spark, SpotCoverage, tmp_path))
+    assert "missed rows" in caplog.text
+
+
 def test_the_conversion_refuses_to_start_with_a_repeated_rule(spark, tmp_path):
     with pytest.raises(QualityError, match="AB"):
         StreamingConversion(spark, tmp_path, frame(spark, "fx_rules", [("AB", True, 1.0)] * 2))
