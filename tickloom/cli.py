@@ -150,10 +150,14 @@ def _reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _catalogue() -> str:
+    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in _reports().items())
+
+
 def _parser() -> argparse.ArgumentParser:
     files, moment = ConversionFiles(), datetime.fromisoformat
     arguments = {
-        "name": dict(choices=sorted(_reports()), metavar="name", help="one of: %(choices)s"),
+        "name": dict(choices=sorted(_reports()), metavar="name", help="one of those below"),
         "job": dict(choices=_STREAMS),
         "hour": dict(type=moment, help="such as 2021-11-24T06:00"),
         "input": dict(help="folder with the input tables"),
@@ -188,7 +192,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description=main.__doc__)
     subparsers = parser.add_subparsers(required=True)
     for run, names in commands.items():
-        command = subparsers.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__)
+        command = subparsers.add_parser(
+            run.__name__[1:].replace("_", "-"),
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_catalogue() if run is _report else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for name in names:
             command.add_argument(name, **arguments[name])

@@ -14,7 +14,7 @@ from tickloom.functions.values import is_positive, nan_to_null, positive_or_null
 from tickloom.fx.conversion import attach_rules, attach_spots, outright_price, spot_rates
 from tickloom.fx.spot_feed import rates_on_the_hour
 from tickloom.operators.grid import Grid
-from tickloom.operators.lookup import lookup_join
+from tickloom.operators.lookup import prune_by
 from tickloom.operators.series import has_keys, top_rows
 from tickloom.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def cross_rate_fallback(
     first, second = _currencies()
     touches_base = (first == base) | (second == base)
     crosses = rules.where(F.col("convert_price") & _is_pair_code() & ~touches_base)
-    own_spots = lookup_join(spots, crosses.select("ccy_pair"), ["ccy_pair"], "left_semi")
+    own_spots = prune_by(spots, crosses.select("ccy_pair"), ["ccy_pair"])
     matched = attach_spots(attach_rules(prices, crosses, "inner"), own_spots)
     price = ["price_id", "ccy_pair", "ts", "price", "conversion_factor"]
     stranded = materialize(matched.where(~has_keys("spot_mid_rate")).select(*price), "stranded")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import HOUR, slot, slot_start
 from tickloom.functions.values import holds, is_finite
 from tickloom.fx.conversion import SPOT_TOLERANCE, convert_prices
-from tickloom.operators.lookup import lookup_join
+from tickloom.operators.lookup import lookup_join, prune_by
 from tickloom.operators.rolling import rolling_moments
 from tickloom.operators.series import Series, top_rows, with_keys
 from tickloom.sources.scratch import materialize
@@ -110,5 +110,5 @@ def audit_sample(
 
     period = slot("ts", SPOT_TOLERANCE)
     wanted = drawn.select("ccy_pair", F.explode(F.array(period - 1, period)).alias("period"))
-    nearby = lookup_join(spots.withColumn("period", period), wanted, wanted.columns, "left_semi")
+    nearby = prune_by(spots.withColumn("period", period), wanted, wanted.columns)
     return convert_prices(drawn, rules, nearby).join(totals, "ccy_pair")

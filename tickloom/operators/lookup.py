@@ -46,6 +46,20 @@ def lookup_join(
     return _join(facts, lookup, [*on, _SALT], how, where).drop(_SALT)
 
 
+def prune_by(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], where: Column | None = None
+) -> DataFrame:
+    """Leave out the facts without a match, unless that would take a shuffle of its own.
+
+    This only saves work. Use it where the unmatched facts would not change the result.
+    """
+    if is_small(facts):
+        return _join(facts, lookup, on, "left_semi", where)
+    if fits_broadcast(lookup):
+        return _join(facts, F.broadcast(lookup), on, "left_semi", where)
+    return facts
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the rows fit the broadcast limit."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrival import GRACE
 from tickloom.functions.times import instant
 from tickloom.operators.grid import Grid
-from tickloom.operators.lookup import lookup_join
+from tickloom.operators.lookup import lookup_join, prune_by
 from tickloom.sources.scratch import materialize
 from tickloom.sources.store import RESULTS, TableStore
 from tickloom.volatility.snapshots import (
@@ -71,8 +71,9 @@ class HourlySchedule:
         was_known = self._is_known(self.last_hour)
         new = materialize(snaps.where(self._is_known(final_hour) & ~was_known), "arrivals")
         late = new.where(F.col("received_at") - F.col("snap_time") > F.lit(self.grace))
-        past = lookup_join(snaps.where(was_known), _securities(late), ["security_id"], "left_semi")
+        past = prune_by(snaps.where(was_known), _securities(late), ["security_id"])
         past = thinned(past, _COLUMNS, crowding=busy_securities(snaps), keep_last=self.length - 1)
+        past = past.join(_securities(late), "security_id", "left_semi")
         return new.unionByName(materialize(past, "histories"))
 
     def _continued(self, known: DataFrame) -> DataFrame:

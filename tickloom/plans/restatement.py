@@ -1,6 +1,6 @@
 """Putting published hourly mid deviations right after corrections and late snapshots.
 
-Only the securities concerned are calculated again.
+Only the securities concerned are calculated again, unless they are too many to pick out cheaply.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrival import is_late
 from tickloom.operators.grid import Grid, expand_to_grid
-from tickloom.operators.lookup import lookup_join
+from tickloom.operators.lookup import prune_by
 from tickloom.sources.scratch import materialize
 from tickloom.sources.store import RESULTS, TableStore
 from tickloom.volatility.corrections import apply_corrections, winning_corrections
@@ -34,7 +34,7 @@ def restate_corrected(
     """Restate every hour of every corrected security, and return the old and new values."""
     winners = materialize(winning_corrections(corrections), "corrections")
     securities = winners.select("security_id").distinct()
-    corrected = apply_corrections(_of_securities(snaps, securities), winners)
+    corrected = apply_corrections(prune_by(snaps, securities, ["security_id"]), winners)
     hourly = hourly_mid_windows(corrected, hours, crowding=busy_securities(snaps))
     # A security whose snapshots are all withdrawn still needs its old values cleared.
     wanted = expand_to_grid(securities, "snap_time", hours)
@@ -45,15 +45,11 @@ def restate_corrected(
 def repair_late(store: TableStore, snaps: DataFrame, hours: Grid) -> DataFrame:
     """Take in the late ones among all snapshots, and return the hours whose window changed."""
     securities = snaps.where(is_late("snap_time")).select("security_id").distinct()
-    concerned = _of_securities(snaps, materialize(securities, "securities"))
+    concerned = prune_by(snaps, materialize(securities, "securities"), ["security_id"])
     repaired = hourly_mid_windows(concerned, hours, crowding=busy_securities(snaps))
     return _replace(store, repaired, hours).where(~F.col("same_window")).drop("same_window")
 
 
-def _of_securities(snaps: DataFrame, securities: DataFrame) -> DataFrame:
-    return lookup_join(snaps, securities, ["security_id"], "left_semi")
-
-
 def _replace(store: TableStore, fresh: DataFrame, hours: Grid) -> DataFrame:
     """Upsert fresh rows, and set them beside the ones they replace."""
     old = store.read(RESULTS, hours.days).alias("old")

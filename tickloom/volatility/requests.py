@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.asof import asof_join
-from tickloom.operators.lookup import lookup_join
+from tickloom.operators.lookup import prune_by
 from tickloom.sources.scratch import materialize
 from tickloom.volatility.hourly import carried_deviations
 from tickloom.volatility.snapshots import DEVIATIONS, WINDOW_ROWS, busy_securities
@@ -25,7 +25,7 @@ def deviations_on_request(
 
 
 def asked_about(snaps: DataFrame, requests: DataFrame) -> DataFrame:
-    """The snapshots that can bear on a request: its security's, up to the latest time wanted."""
+    """Narrow the snapshots, where that is cheap, to the securities and times requested."""
     reach = requests.groupBy("security_id").agg(F.max("wanted_time").alias("last_wanted"))
     in_reach = F.col("snap_time") <= F.col("last_wanted")
-    return lookup_join(snaps, reach, ["security_id"], "left_semi", where=in_reach)
+    return prune_by(snaps, reach, ["security_id"], where=in_reach)
