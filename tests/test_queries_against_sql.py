@@ -84,6 +84,8 @@ SQL_OF = {
     streams.backfilled_hourly_stdev: streams_sql.TIMELY_HOURLY_DEVIATIONS,
     streams.stream_hourly_stdev: streams_sql.TIMELY_HOURLY_DEVIATIONS,
     streams.stream_fx_conversion: streams_sql.TIMELY_CONVERTED_PRICES,
+    streams.stream_stdev_repaired: jobs_sql.HOURLY_DEVIATIONS,
+    streams.stream_fx_repaired: jobs_sql.CONVERTED_PRICE_TABLE,
     streams.stream_snap_ingest: streams_sql.INGEST_VERDICTS,
     streams.stream_gap_alerts: streams_sql.GAP_ALERTS,
     streams.stream_latest_spot: streams_sql.LATEST_SPOTS,

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from random import Random
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +13,9 @@ from tests.builders import at, frame, squares_series, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import stop_at_commit
 from tickloom.defaults import REPORT_HOURS
+from tickloom.plans.sql import CONVERTED_PRICE_TABLE, HOURLY_DEVIATIONS
 from tickloom.quality.verdicts import QualityError
-from tickloom.sources.readers import stream_table
+from tickloom.sources.readers import read_table, stream_table
 from tickloom.sources.store import QUARANTINE
 from tickloom.streaming import sql
 from tickloom.streaming.conversion import StreamingConversion
@@ -35,6 +37,7 @@ SQL_OF = {
     GapAlerts: sql.GAP_ALERTS,
     LatestSpots: sql.LATEST_SPOTS,
 }
+BATCH_SQL_OF = {StreamingDeviations: HOURLY_DEVIATIONS, StreamingConversion: CONVERTED_PRICE_TABLE}
 # The cuts fall inside the burst of ticks and inside the flood of repeated snapshots.
 CUTS = [datetime.min, at(10.01), at(35.01), datetime.max]
 IN_ORDER = list(zip(CUTS, CUTS[1:]))
@@ -53,13 +56,17 @@ def feeds(spark, job_class, folder):
     return [stream_table(spark, str(folder), table) for table in job_class.feeds]
 
 
+def deliver(folder, job_class, since, until):
+    for table in job_class.feeds:
+        write_table(folder, table, [row for row in MARKET[table] if since <= row[-1] < until])
+
+
 def deliver_and_stop(spark, folder, job_class, order):
     """Three deliveries, with a stop before one commit and another just after the next."""
     for table in MARKET.keys() - set(job_class.feeds):
         write_table(folder, table, MARKET[table])
     for number, (since, until) in enumerate(ORDERS[order]):
-        for table in job_class.feeds:
-            write_table(folder, table, [row for row in MARKET[table] if since <= row[-1] < until])
+        deliver(folder, job_class, since, until)
         if number < 2:
             job = open_job(spark, job_class, folder)
             stop_at_commit(job.store, number + 1, once_published=number == 1)
@@ -75,26 +82,39 @@ def deliver_and_stop(spark, folder, job_class, order):
     assert_same_rows(result, run_sql(folder, SQL_OF[job_class]))
 
 
+def deliver_and_repair(spark, folder, job_class, order):
+    """Three deliveries, each followed by a repair while the stream is still open."""
+    write_table(folder, "fx_rules", MARKET["fx_rules"])
+    job = open_job(spark, job_class, folder)
+    for since, until in ORDERS[order]:
+        deliver(folder, job_class, since, until)
+        job.catch_up(*feeds(spark, job_class, folder))
+        job.repair(read_table(spark, str(folder), job_class.feeds[-1]))
+    result = job.run_to_end(*feeds(spark, job_class, folder))
+    assert job.store.read(QUARANTINE).isEmpty()
+    assert_same_rows(result, run_sql(folder, BATCH_SQL_OF[job_class]))
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
-    def play(job_class, order):
-        folder = root / f"{job_class.__name__}-{order.replace(' ', '-')}"
-        deliver_and_stop(spark.newSession(), folder, job_class, order)
+    def play(scenario, job_class, order):
+        scenario(spark.newSession(), root / uuid4().hex, job_class, order)
 
     with computed_ahead(request, play) as results:
         yield results
 
 
 @pytest.mark.parametrize(
-    "job_class, order",
+    "scenario, job_class, order",
     [
-        *((job_class, "in order") for job_class in SQL_OF),
-        *((job_class, "shuffled") for job_class in (SnapshotIngest, GapAlerts, LatestSpots)),
+        *((deliver_and_repair, job, order) for job in BATCH_SQL_OF for order in ORDERS),
+        *((deliver_and_stop, job, "in order") for job in SQL_OF),
+        *((deliver_and_stop, job, "shuffled") for job in (SnapshotIngest, GapAlerts, LatestSpots)),
     ],
 )
-def test_batches_and_restarts_change_nothing(request, outcomes, job_class, order):
+def test_batches_and_restarts_change_nothing(request, outcomes, scenario, job_class, order):
     outcomes[request.node.name].result()
 
 

@@ -17,6 +17,8 @@ from tickloom.operators.asof import asof_join
 from tickloom.operators.lookup import lookup_join
 
 SPOT_TOLERANCE = HOUR
+PRICE_COLUMNS = ("price_id", "ts", "ccy_pair", "price")
+RULE_TERMS = ("convert_price", "conversion_factor")
 
 # The published reasons for a missing price. Consumers match on these exact texts.
 UNSUPPORTED = "ccy_pair not supported"
@@ -49,7 +51,7 @@ def attach_spots(
 
 def attach_rules(prices: DataFrame, rules: DataFrame, how: str = "left") -> DataFrame:
     """Add `convert_price` and `conversion_factor` from the pair's one rule."""
-    terms = rule_terms(rules).select("ccy_pair", "convert_price", "conversion_factor")
+    terms = rule_terms(rules).select("ccy_pair", *RULE_TERMS)
     return lookup_join(prices, terms, ["ccy_pair"], how)
 
 
@@ -93,8 +95,7 @@ def convert_prices(
     matched = attach_rules(attach_spots(prices, spots, tolerance, spot_time), rules)
     return matched.select(
         *(f"`{name}`" for name in prices.columns),
-        "convert_price",
-        "conversion_factor",
+        *RULE_TERMS,
         "spot_mid_rate",
         *([spot_time] if spot_time else []),
         new_price().alias("new_price"),

@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
-from tickloom.fx.conversion import attach_rules, attach_spots, comment, new_price, rule_terms
+from tickloom.fx.conversion import (
+    RULE_TERMS,
+    attach_rules,
+    attach_spots,
+    comment,
+    new_price,
+    rule_terms,
+)
 from tickloom.operators.asof import asof_lookup
 from tickloom.operators.changes import UPSERT, is_upsert, split_changes
 from tickloom.operators.series import top_rows
 
 _ADDRESS = ("ccy_pair", "valid_from")
-_TERMS = ("convert_price", "conversion_factor")
 
 
 def rejected_changes(changes: DataFrame) -> DataFrame:
@@ -26,7 +32,7 @@ def rules_at(rules: DataFrame, changes: DataFrame, moment: datetime) -> DataFram
     """The rules in force at a moment, each with the `change_id` that set it, if any."""
     due = changes.where(F.col("valid_from") <= instant(moment))
     latest = top_rows(_events(rules, due), ["ccy_pair"], [F.desc("valid_from")])
-    return latest.where(is_upsert()).select("ccy_pair", *_TERMS, "change_id")
+    return latest.where(is_upsert()).select("ccy_pair", *RULE_TERMS, "change_id")
 
 
 def rule_history(rules: DataFrame, changes: DataFrame) -> DataFrame:
@@ -35,7 +41,7 @@ def rule_history(rules: DataFrame, changes: DataFrame) -> DataFrame:
     A null bound is open. Amendments that change nothing start no version.
     """
     by_time = Window.partitionBy("ccy_pair").orderBy("valid_from")
-    terms = F.when(is_upsert(), F.struct(*_TERMS))
+    terms = F.when(is_upsert(), F.struct(*RULE_TERMS))
     return (
         _events(rules, changes)
         .withColumn("changes_nothing", terms.eqNullSafe(F.lag(terms).over(by_time)))
@@ -43,7 +49,7 @@ def rule_history(rules: DataFrame, changes: DataFrame) -> DataFrame:
         .withColumn("valid_to", F.lead("valid_from").over(by_time))
         .where(is_upsert())
         .withColumn("version_no", F.row_number().over(by_time))
-        .select("ccy_pair", "version_no", "valid_from", "valid_to", *_TERMS)
+        .select("ccy_pair", "version_no", "valid_from", "valid_to", *RULE_TERMS)
     )
 
 
@@ -54,7 +60,7 @@ def convert_by_dated_rules(
 
     `change_id` names the amendment behind that rule, and is null where the original one applies.
     """
-    terms = F.struct(*_TERMS)
+    terms = F.struct(*RULE_TERMS)
     dated = _amendments(changes).select(
         "ccy_pair",
         F.col("valid_from").alias("ts"),
@@ -65,7 +71,7 @@ def convert_by_dated_rules(
     in_force = F.when(F.col("change_id").isNull(), terms).otherwise(F.col("amended"))
     return (
         attach_rules(matched, rules)
-        .withColumns({name: in_force[name] for name in _TERMS})
+        .withColumns({name: in_force[name] for name in RULE_TERMS})
         .withColumns({"new_price": new_price(), "comments": comment()})
         .drop("amended")
     )

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY
-from tickloom.fx.conversion import SPOT_TOLERANCE, convert_prices, spot_rates
+from tickloom.fx.conversion import (
+    PRICE_COLUMNS,
+    RULE_TERMS,
+    SPOT_TOLERANCE,
+    convert_prices,
+    spot_rates,
+)
 from tickloom.operators.series import with_keys
 from tickloom.quality.keys import require_one_rule_per_pair
 from tickloom.sources.scratch import scratch_folder
@@ -18,7 +24,6 @@ from tickloom.sources.store import Commit, Day, TableStore
 CONVERTED = "converted"
 SPOTS = "spots"
 _PRICES = "prices"
-_PRICE_COLUMNS = ("price_id", "ts", "ccy_pair", "price")
 
 
 def load_deliveries(
@@ -51,7 +56,7 @@ def load_deliveries(
         with store.commit(finished_loads=finished) as commit:
             _load(commit, inbox.read(_PRICES, [day]), rules, inbox.read(SPOTS, [day]), touched[day])
     if CONVERTED not in store:
-        return _convert(prices.select(*_PRICE_COLUMNS), rules, spots)
+        return _convert(prices.select(*PRICE_COLUMNS), rules, spots)
     return store.read(CONVERTED)
 
 
@@ -78,7 +83,7 @@ def _load(
     eves = {day - DAY for day in days if day not in (None, date.min)}
     known_spots = commit.read(SPOTS, days | eves)
 
-    delivered = prices.select(*_PRICE_COLUMNS, F.lit(True).alias("is_new"))
+    delivered = prices.select(*PRICE_COLUMNS, F.lit(True).alias("is_new"))
     due = commit.with_stored(CONVERTED, delivered, days).select(delivered.columns)
     is_replaced = F.col("is_new").isNull() & (F.col("price_id") == F.col("new_id"))
     converted = _convert(due, rules, known_spots).join(
@@ -88,4 +93,4 @@ def _load(
 
 
 def _convert(prices: DataFrame, rules: DataFrame, spots: DataFrame) -> DataFrame:
-    return convert_prices(prices, rules, spots).drop("convert_price", "conversion_factor")
+    return convert_prices(prices, rules, spots).drop(*RULE_TERMS)

@@ -8,11 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import instant
+from tickloom.functions.times import instant, slot
 from tickloom.functions.values import holds
-from tickloom.fx.conversion import SPOT_TOLERANCE, convert_prices
+from tickloom.fx.conversion import PRICE_COLUMNS, RULE_TERMS, SPOT_TOLERANCE, convert_prices
+from tickloom.operators.lookup import prune_by
 from tickloom.operators.series import has_keys
 from tickloom.quality.keys import require_one_rule_per_pair
+from tickloom.sources.scratch import materialize
 from tickloom.sources.store import QUARANTINE, RESULTS, Commit
 from tickloom.streaming.clock import advance, refusal
 from tickloom.streaming.job import StreamingJob
@@ -35,6 +37,29 @@ class StreamingConversion(StreamingJob):
         super().__init__(spark, folder, **options)
         self.rules = rules
 
+    def repair(self, spots: DataFrame) -> DataFrame:
+        """With the query stopped, take in the quarantined rows, and return the result.
+
+        Quarantined prices, and delivered prices in the hours that quarantined spots reach, are
+        converted against `spots`, the whole feed so far. Prices whose spots are still due wait.
+        """
+        spots_in = datetime.max if self.has_ended else self.store.noted_time("spots_in")
+        held = self.store.read(QUARANTINE)
+        is_due = F.col("is_price") & (F.col("ts") < instant(spots_in))
+        hour = slot("ts", SPOT_TOLERANCE)
+        reached = held.where(~F.col("is_price")).select(
+            "ccy_pair", F.explode(F.array(hour, hour + 1)).alias("hour")
+        )
+        delivered = self.result().withColumn("hour", hour)
+        revised = prune_by(delivered, reached.distinct(), ["ccy_pair", "hour"])
+        prices = revised.select(*PRICE_COLUMNS).union(held.where(is_due).select(*PRICE_COLUMNS))
+        converted = materialize(self._convert(prices, spots), "repaired")
+        with self.store.commit() as commit:
+            commit.upsert(RESULTS, converted, ["price_id"])
+            commit.append(_WAITING, held.where(~is_due).drop("problem"))
+            commit.replace(QUARANTINE, held.where(F.lit(False)))
+        return self.result()
+
     def _plan(self, prices: DataFrame, spots: DataFrame) -> DataFrame:
         return prices.withColumn("is_price", F.lit(True)).unionByName(
             spots.withColumn("is_price", F.lit(False)), allowMissingColumns=True
@@ -66,6 +91,8 @@ class StreamingConversion(StreamingJob):
         self._deliver(commit, commit.read(_WAITING))
 
     def _deliver(self, commit: Commit, ticks: DataFrame) -> None:
-        prices = ticks.where("is_price").select("price_id", "ts", "ccy_pair", "price")
-        converted = convert_prices(prices, self.rules, ticks.where(~F.col("is_price")))
-        commit.append(RESULTS, converted.drop("convert_price", "conversion_factor"))
+        prices = ticks.where("is_price").select(*PRICE_COLUMNS)
+        commit.append(RESULTS, self._convert(prices, ticks.where(~F.col("is_price"))))
+
+    def _convert(self, prices: DataFrame, spots: DataFrame) -> DataFrame:
+        return convert_prices(prices, self.rules, spots).drop(*RULE_TERMS)

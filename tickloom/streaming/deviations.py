@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import floor_moment, instant
+from tickloom.functions.values import holds
 from tickloom.operators.grid import Grid, expand_to_grid, fill_grid
+from tickloom.operators.lookup import lookup_join
 from tickloom.operators.series import has_keys
-from tickloom.sources.store import QUARANTINE, RESULTS, Commit
+from tickloom.sources.scratch import materialize
+from tickloom.sources.store import QUARANTINE, RESULTS, Commit, Tables
 from tickloom.streaming.clock import advance, refusal
 from tickloom.streaming.job import StreamingJob
 from tickloom.volatility.hourly import carried_deviations, hourly_deviations
-from tickloom.volatility.snapshots import DEVIATIONS, SNAPSHOTS, WINDOW_ROWS, keyed
+from tickloom.volatility.snapshots import DEVIATIONS, SNAPSHOT_KEY, SNAPSHOTS, WINDOW_ROWS, keyed
 from tickloom.volatility.state import rolling_state
 
 _STATE = "state"
@@ -45,11 +48,33 @@ class StreamingDeviations(StreamingJob):
         self.hours = hours
         self.length = length
 
+    def repair(self, snaps: DataFrame) -> DataFrame:
+        """With the query stopped, take in the quarantined rows, and return the result.
+
+        The published hours and the state of their securities are calculated again from `snaps`,
+        the whole feed so far. Rows for hours that the stream has not reached stay in quarantine.
+        """
+        cutoff = datetime.max if self.has_ended else _cutoff(self.store)
+        is_past = holds(F.col("snap_time") < instant(cutoff))
+        held = self.store.read(QUARANTINE)
+        securities = held.where(is_past).select("security_id").distinct()
+        history = lookup_join(keyed(snaps).where(is_past), securities, ["security_id"], "left_semi")
+        history = materialize(history, "histories")
+        with self.store.commit() as commit:
+            if published := self.hours.between(datetime.min, cutoff):
+                hourly = hourly_deviations(history, published, self.length)
+                commit.upsert(RESULTS, hourly, SNAPSHOT_KEY, "snap_time", published.days)
+            if _STATE in commit and not self.has_ended:
+                sound = commit.read(_STATE).join(securities, "security_id", "left_anti")
+                commit.replace(_STATE, rolling_state(history, self.length).unionByName(sound))
+            commit.replace(QUARANTINE, held.where(~is_past))
+        return self.result()
+
     def _plan(self, snaps: DataFrame) -> DataFrame:
         return snaps
 
     def _absorb(self, commit: Commit, batch: DataFrame) -> None:
-        cutoff = commit.noted_time("cutoff") or datetime.min
+        cutoff = _cutoff(commit)
         problem = refusal("snap_time", cutoff)
         commit.append(QUARANTINE, batch.withColumn("problem", problem).where(has_keys("problem")))
         snaps = commit.with_stored(_WAITING, keyed(batch.where(problem.isNull())))
@@ -66,7 +91,7 @@ class StreamingDeviations(StreamingJob):
 
     def _flush(self, commit: Commit) -> None:
         history = commit.with_stored(_STATE, commit.read(_WAITING))
-        self._publish(commit, history, commit.noted_time("cutoff") or datetime.min, datetime.max)
+        self._publish(commit, history, _cutoff(commit), datetime.max)
 
     def _publish(
         self, commit: Commit, history: DataFrame, since: datetime, before: datetime
@@ -96,3 +121,8 @@ class StreamingDeviations(StreamingJob):
         newer = carried_deviations(history, self.length).where(time >= instant(due.start))
         rows = newer.unionByName(shown, allowMissingColumns=True)
         return fill_grid(rows, SNAPSHOTS, DEVIATIONS, due).drop("observed")
+
+
+def _cutoff(tables: Tables) -> datetime:
+    """The whole hour before which all timely snapshots have gone into the state."""
+    return tables.noted_time("cutoff") or datetime.min

@@ -56,9 +56,14 @@ class StreamingJob(ABC):
         """Whether the query has ever run, and so is bound to the folders it then followed."""
         return Location(self.store.spark, self._checkpoint).exists()
 
+    @property
+    def has_ended(self) -> bool:
+        """Whether the input has been declared ended, so that nothing is held back any more."""
+        return self.store.notes.get("has_ended", False)
+
     def start(self, *feeds: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or restart the query. Keywords go to `DataStreamWriter.trigger`."""
-        if self.store.notes.get("has_ended"):
+        if self.has_ended:
             raise ValueError(f"The input of {self.store.folder} has been declared ended")
         writer = (
             self._plan(*feeds)
@@ -79,7 +84,7 @@ class StreamingJob(ABC):
 
     def run_to_end(self, *feeds: DataFrame) -> DataFrame:
         """Take in the rest of a finite input, deliver what still waits, and return the result."""
-        if not self.store.notes.get("has_ended"):
+        if not self.has_ended:
             self.catch_up(*feeds)
             with self.store.commit(has_ended=True) as commit:
                 if "batch" not in commit.notes:

@@ -32,6 +32,20 @@ def stream_fx_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return replay(StreamingConversion(spark, _job_folder(spark), rules), folder)
 
 
+def stream_stdev_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed deviations after the batch repair, which makes them equal the batch job's."""
+    job = StreamingDeviations(spark, _job_folder(spark), REPORT_HOURS)
+    replay(job, folder)
+    return job.repair(read_table(spark, folder, "price_snaps"))
+
+
+def stream_fx_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed conversion after the batch repair, which makes it equal the batch job's."""
+    job = StreamingConversion(spark, _job_folder(spark), read_table(spark, folder, "fx_rules"))
+    replay(job, folder)
+    return job.repair(read_table(spark, folder, "fx_spots"))
+
+
 def stream_snap_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every streamed snapshot, read back from the clean table or the quarantine."""
     job = SnapshotIngest(spark, _job_folder(spark))
