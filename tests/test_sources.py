@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, frame
+from tickloom import cli
 from tickloom.sources import schemas
 from tickloom.sources.csv_files import SUPERSEDED, read_csv, write_csv
 from tickloom.sources.readers import read_delivery, read_rules
@@ -133,6 +134,23 @@ def test_an_unfinished_commit_leaves_the_earlier_tables_and_notes(spark, tmp_pat
     assert [spark.read.parquet(folder).count() for folder in store.unused_folders()] == [5]
 
 
+def test_compacting_keeps_the_rows_and_leaves_tidy_days_alone(spark, tmp_path, capsys):
+    store, rows = TableStore(spark, tmp_path), [(1, 0, "a"), (2, 1, "b"), (3, 30, "c")]
+    with store.commit(batch=7) as commit:
+        for row in rows:
+            commit.append("daily", stamped(spark, row), by_day="ts")
+            commit.append("whole", stamped(spark, row))
+    assert cli.main(["compact", str(tmp_path)]) == 0
+
+    compacted = TableStore(spark, tmp_path)
+    assert compacted.notes == {"batch": 7}
+    unused = capsys.readouterr().out.split()
+    assert len(unused) == 2 + 3
+    for table in ("daily", "whole"):
+        assert sorted(compacted.read(table).collect()) == stamped(spark, *rows).collect()
+        assert not any(old in file for old in unused for file in compacted.read(table).inputFiles())
+
+
 def test_a_second_writer_is_turned_away(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     with first.commit(writer=1):

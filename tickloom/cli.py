@@ -135,6 +135,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job.run_to_end(*feeds)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact a stopped job's tables, and list the folders that can then be removed."""
+    store = TableStore(spark, options.tables)
+    store.compact()
+    print(*store.unused_folders(), sep="\n")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the result of a ready-made query to a new Parquet folder."""
     _reports()[options.name](spark, options.input).write.parquet(options.output)
@@ -162,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         "hour": dict(type=moment, help="such as 2021-11-24T06:00"),
         "input": dict(help="folder with the input tables"),
         "output": dict(help="folder to write to"),
+        "tables": dict(help="folder in which a job keeps its tables"),
         "--stdev-input": dict(help="input folder of the second job, if it differs"),
         "--stdev-output": dict(help="output folder of the second job, if it differs"),
         "--prices": dict(default=files.prices, help="name of the price file"),
@@ -187,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         _schedule: [*folders, *hours, "--window"],
         _daily: [*folders, "--through"],
         _stream: ["job", *folders, *hours, "--window", "--until", "--files-per-batch"],
+        _compact: ["tables"],
         _report: ["name", *folders],
     }
     parser = argparse.ArgumentParser(prog="tickloom", description=main.__doc__)

@@ -128,7 +128,7 @@ class Commit(Tables):
 
     def _write(self, table: str, frame: DataFrame, by_day: str | None) -> None:
         entry = self._contents["tables"].setdefault(table, {"folders": {}})
-        entry["schema"] = frame.schema.toNullable().toDDL()
+        entry.update(schema=frame.schema.toNullable().toDDL(), by_day=by_day)
         folder = f"{table}/{uuid4().hex}"
         target = self._root / folder
         if by_day is None:
@@ -160,6 +160,14 @@ class TableStore(Tables):
             if (earlier := self.notes.setdefault(name, value)) != value:
                 raise ValueError(f"{self.folder} was built with {name}={earlier}, not {value}")
 
+    def compact(self) -> None:
+        """Rewrite the days, or whole tables, that appends have scattered over several folders."""
+        with self.commit() as commit:
+            for table, entry in self._contents["tables"].items():
+                days = [day for day in self.days(table) if len(entry["folders"][_label(day)]) > 1]
+                if days:
+                    commit.replace(table, self.read(table, days), entry["by_day"], days)
+
     def unused_folders(self) -> list[str]:
         """The data folders that no table uses any more. The store itself never removes any."""
         unused = []
