@@ -1,0 +1,26 @@
+"""Merging copies of a row before a stream's deduplication shuffles them.
+
+In batch, `distinct` aggregates within each task first. A stream's `dropDuplicates` does not, so a
+flood of copies would all go to one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def merge_nearby_copies(stream: DataFrame, arrival: str) -> DataFrame:
+    """Of the rows in one Arrow batch that differ only in `arrival`, keep the first to arrive."""
+    columns = stream.columns
+    identity = [name for name in columns if name != arrival]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(identity, use_threads=False)
+            firsts = copies.aggregate([(arrival, "min")]).rename_columns([*identity, arrival])
+            yield from firsts.select(columns).to_batches()
+
+    return stream.mapInArrow(merge, stream.schema)

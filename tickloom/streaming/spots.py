@@ -11,6 +11,7 @@ from tickloom.fx.conversion import SPOT_TOLERANCE, spot_rates
 from tickloom.operators.series import top_rows, with_keys
 from tickloom.sources.store import RESULTS, Commit
 from tickloom.streaming.clock import EVENT_TIME, timely_spots
+from tickloom.streaming.copies import merge_nearby_copies
 from tickloom.streaming.job import StreamingJob
 
 
@@ -44,11 +45,9 @@ class SlidingSpotStats(StreamingJob):
     def _plan(self, spots: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
         rate = (F.col("spot_mid_rate") + 0.0).alias("rate")
-        distinct = (
-            timely_spots(spots.where(is_finite("spot_mid_rate")), self.slack)
-            .select("ccy_pair", EVENT_TIME, rate)
-            .dropDuplicates()
-        )
+        rated = merge_nearby_copies(spots.where(is_finite("spot_mid_rate")), "received_at")
+        timely = timely_spots(rated, self.slack)
+        distinct = timely.select("ccy_pair", EVENT_TIME, rate).dropDuplicates()
         return distinct.groupBy("ccy_pair", F.window(EVENT_TIME, "1 hour", "15 minutes")).agg(
             F.count("*").alias("spot_count"),
             F.min("rate").alias("min_rate"),
