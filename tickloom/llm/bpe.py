@@ -1,119 +1,26 @@
-"""Byte-level BPE by dynamic programming over prefixes (van Antwerpen and Neubeck, 2024).
+"""Encoding documents to byte-level BPE ids, and decoding them again, without a shuffle.
 
-A sequence of tokens is the BPE encoding of its bytes exactly if each neighbouring pair is. So every
-prefix of a text has one possible last token: among the tokens that end there, the one that is
-compatible with the last token of what precedes it. An automaton lists the tokens that end at each
-byte, and following the last tokens backwards yields the ids in linear time, without any merging.
+Texts are cut before the space of each word, where no token can reach across. Arrow finds a slice's
+distinct words, so `byte_pairs` encodes each of them once, and Arrow puts the ids together again.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tickloom.llm.batches import map_column, text_bytes
+from tickloom.llm.byte_pairs import BytePairCodec
 
-# How byte-level tokenizers cut a text into pieces, across which no token reaches.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_BEYOND_LATIN = regex.compile(r"[^\x00-\u024f]")
-_ID = np.dtype("<u4")
-_MEMO_ENTRIES = 400_000
-_MEMO_PIECE_LENGTH = 32
-
-
-class BytePairCodec:
-    """The vocabulary of a `tokenizers` JSON file. Bytes are held as Latin-1 text throughout."""
-
-    def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            definition = json.load(file)
-        _require_plain_byte_level(definition)
-        ids, to_bytes = definition["model"]["vocab"], _byte_alphabet()
-        self._spellings = {number: token.translate(to_bytes) for token, number in ids.items()}
-        self._ranks, self._origins = {}, {}
-        for rank, merge in enumerate(definition["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            parts = ids[left], ids[right]
-            # A merge that earlier ones always forestall can never make its token.
-            if all(map(self._occurs, parts)) and self._stay_apart(*parts):
-                self._origins[ids[left + right]] = rank, *parts
-            self._ranks.setdefault(parts, rank)
-
-        self._endings = ahocorasick.Automaton()
-        for number in filter(self._occurs, self._spellings):
-            self._endings.add_word(self._spellings[number], (number, len(self._spellings[number])))
-        self._endings.make_automaton()
-
-        self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self._spellings |= {n: text.encode().decode("latin-1") for text, n in self._added.items()}
-        longest_first = map(regex.escape, sorted(self._added, key=len, reverse=True))
-        self._added_token = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._pieces: dict[str, tuple[int, ...]] = {}
-        self._pairs: dict[int, bool] = {}
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text. An added token written out in it becomes that token."""
-        ids: list[int] = []
-        for number, part in enumerate(self._added_token.split(text)):
-            if number % 2:
-                ids.append(self._added[part])
-                continue
-            for piece in _cut(part):
-                ids += self._pieces.get(piece) or self._encode_piece(piece)
-        return ids
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of ids. Unknown ones are skipped, and broken characters become U+FFFD."""
-        spelled = "".join(filter(None, map(self._spellings.get, ids)))
-        return spelled.encode("latin-1").decode(errors="replace")
-
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        spelled = piece.encode().decode("latin-1")
-        last: list[int | None] = [None] * (len(spelled) + 1)
-        for at, (token, length) in self._endings.iter(spelled):
-            if last[at + 1] is None and (length > at or self._fit(last[at + 1 - length], token)):
-                last[at + 1] = token
-        backwards, end = [], len(spelled)
-        while end:
-            backwards.append(last[end])
-            end -= len(self._spellings[last[end]])
-        ids = tuple(reversed(backwards))
-        if len(piece) <= _MEMO_PIECE_LENGTH:
-            _remember(self._pieces, piece, ids)
-        return ids
-
-    def _fit(self, left: int, right: int) -> bool:
-        pair = left << 32 | right
-        if (known := self._pairs.get(pair)) is None:
-            _remember(self._pairs, pair, known := self._stay_apart(left, right))
-        return known
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether BPE leaves the border between two tokens alone, by undoing their merges in turn."""
-        before = math.inf
-        while self._ranks.get((left, right), math.inf) >= before:
-            made_left, made_right = self._origins.get(left), self._origins.get(right)
-            if made_right and (not made_left or made_right[0] >= made_left[0]):
-                # Merges of one rank apply from left to right, so the border's would come first.
-                before, right = made_right[0] + 1, made_right[1]
-            elif made_left:
-                before, left = made_left[0], made_left[2]
-            else:
-                return True
-        return False
-
-    def _occurs(self, token: int) -> bool:
-        return token in self._origins or len(self._spellings[token]) == 1
+_ID = np.dtype("<i4")
+# The bytes that begin a character other than white space: all but controls, space, and the lead
+# bytes of Unicode's further spaces.
+_STARTS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def encode_documents(
@@ -127,63 +34,67 @@ def encode_documents(
 
     Ids come as an array or, if `packed`, as the little-endian 32-bit bytes that training shards
     hold. Null and empty texts have no tokens, and no text is truncated. Each row is encoded on its
-    own, so keys may be null or repeated and nothing is shuffled. Other columns are ignored.
+    own, so keys may be null or repeated. Other columns are ignored.
     """
 
-    def compute(texts: pa.Array) -> Iterable[Sequence]:
-        encoded = [codec.encode(text.decode(errors="replace")) for text in text_bytes(texts)]
-        yield [len(ids) for ids in encoded]
-        yield [np.array(ids, _ID).tobytes() for ids in encoded] if packed else encoded
+    def compute(texts: pa.Array) -> Iterator[Sequence]:
+        encoded = encode_texts(texts, codec)
+        ids = unpack_ids(encoded)
+        yield pc.list_value_length(ids)
+        yield encoded if packed else ids
         if decode:
-            yield [codec.decode(ids) for ids in encoded]
+            yield decode_ids(ids, codec)
 
-    fields = f"n_tokens long, ids {'binary' if packed else 'array<int>'}" + decode * ", decoded string"
+    fields = ["n_tokens long", "ids binary" if packed else "ids array<int>", "decoded string"]
     rows = docs.select(F.struct(*keys).alias("keys"), "text")
-    encoded = map_column(rows, "text", compute, fields)
+    encoded = map_column(rows, "text", compute, ", ".join(fields if decode else fields[:-1]))
     return encoded.select("keys.*", *encoded.columns[1:])
 
 
 def decode_documents(
     encoded: DataFrame, codec: BytePairCodec, keys: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Per row: its `keys` and the `text` of its `ids`, packed or not. Null ids give an empty text."""
+    """Per row: its `keys` and the `text` of its `ids`, packed or not. Null gives an empty text."""
 
-    def compute(rows: pa.Array) -> Iterable[Sequence]:
-        yield [
-            codec.decode(np.frombuffer(ids, _ID).tolist() if isinstance(ids, bytes) else ids or ())
-            for ids in rows.to_pylist()
-        ]
+    def compute(ids: pa.Array) -> Iterator[Sequence]:
+        yield decode_ids(ids if pa.types.is_list(ids.type) else unpack_ids(ids), codec)
 
     rows = encoded.select(F.struct(*keys).alias("keys"), "ids")
     return map_column(rows, "ids", compute, "text string").select("keys.*", "text")
 
 
-def _cut(text: str) -> list[str]:
-    if any(unicodedata.category(sign) == "Cn" for sign in set(_BEYOND_LATIN.findall(text))):
-        # Libraries differ on whether the newest characters are letters. The tokenizer's view counts.
-        spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-        return [text[start:end] for _, (start, end) in spans]
-    return _PIECE.findall(text)
-
-
-def _remember(memo: dict, key: object, value: object) -> None:
-    if len(memo) >= _MEMO_ENTRIES:
-        memo.clear()
-    memo[key] = value
-
-
-def _byte_alphabet() -> dict[int, int]:
-    """Vocabulary files write the bytes without a visible Latin-1 sign as characters from U+0100."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    return dict(enumerate(hidden, start=256))
-
-
-def _require_plain_byte_level(definition: dict) -> None:
-    model, cutter = definition["model"], definition.get("pre_tokenizer") or {}
-    options = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
-    extras = [definition.get("normalizer"), cutter.get("add_prefix_space"), *map(model.get, options)]
-    for token in definition["added_tokens"]:
-        extras += map(token.get, ("single_word", "lstrip", "rstrip"))
-    plain = model.get("type") == "BPE" and cutter.get("type") == "ByteLevel"
-    if not plain or not cutter.get("use_regex", True) or any(extras):
-        raise ValueError("Only byte-level BPE without normalising or affixes is supported")
+def encode_texts(texts: pa.Array, codec: BytePairCodec) -> pa.Array:
+    """The packed ids of each text."""
+    data, bounds = _end_to_end(texts)
+    signs, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(signs[:-1] == ord(" "))
+    is_cut[spaces] = _STARTS_WORD[signs[spaces + 1]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    encoded = pa.array(list(map(codec.encode, words.dictionary.to_numpy(False))), pa.binary())
+    by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), encoded.take(words.indices))
+    return pc.binary_join(by_text, b"")
+
+
+def unpack_ids(packed: pa.Array) -> pa.ListArray:
+    """Packed ids as lists."""
+    data, bounds = _end_to_end(packed)
+    return pa.ListArray.from_arrays(bounds // _ID.itemsize, np.frombuffer(data, _ID))
+
+
+def decode_ids(ids: pa.ListArray, codec: BytePairCodec) -> list[str]:
+    """The text of each list. Unknown ids are skipped, and broken characters become U+FFFD."""
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    unknown = len(codec.spellings) - 1
+    spelled = codec.spellings.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
+    bounds = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0)))
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, spelled), b"")
+    return [text.decode(errors="replace") for text in joined.to_pylist()]
+
+
+def _end_to_end(values: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all values, and the offsets between them."""
+    parts = text_bytes(values)
+    return b"".join(parts), np.cumsum([0, *map(len, parts)])

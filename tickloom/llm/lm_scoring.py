@@ -54,7 +54,7 @@ def score_documents(
     model = adapt(vocabulary, learned, passes)
 
     def lattice_scores(words: pa.Array) -> Sequence[np.ndarray]:
-        return [model.log_likelihoods(words.to_pylist()) / math.log(10)]
+        return [model.log_likelihoods(words.to_numpy(False)) / math.log(10)]
 
     base = F.log10((F.col("count") + smoothing) / (total + smoothing * (distinct + 1)))
     scores = counts.withColumns(
@@ -97,7 +97,7 @@ def _expected_counts(model: Vocabulary, word_counts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(model.log_probs))
         for rows in slices(batches, "word"):
-            uses += model.expected_counts(rows["word"].to_pylist(), rows["count"].to_numpy())
+            uses += model.expected_counts(rows["word"].to_numpy(False), rows["count"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
     by_task = word_counts.mapInArrow(count, "piece long, uses double")

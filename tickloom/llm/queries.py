@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.bpe import BytePairCodec, encode_documents
+from tickloom.llm.bpe import encode_documents
+from tickloom.llm.byte_pairs import BytePairCodec
 from tickloom.llm.corpus import is_held_out, read_documents, tokenizer_path
 from tickloom.llm.language_id import fit_languages, identify_languages
 from tickloom.llm.lattice import load_vocabulary
