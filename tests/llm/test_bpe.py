@@ -17,7 +17,7 @@ from tickloom.llm.byte_pairs import BytePairCodec
 from tickloom.llm.corpus import tokenizer_path
 from tickloom.llm.queries import BYTE_PAIR_FILE
 
-FRAGMENTS = [*"aaeht   .-=0\n\t'sé漢\x1c\x85\xa0 　՘\U00011de0", "'ll"]
+FRAGMENTS = [*"aaeht   .-=0\n\t'sé漢\x1c\x85\xa0\u2003\u3000\u0558\U00011de0", "'ll"]
 FRAGMENTS += ["<|endoftext|>", "<|end"]
 
 

@@ -39,15 +39,18 @@ def answers(turn, call_id, conv_id=1):
 
 def linked(spark, rows):
     messages = spark.createDataFrame(rows, SCHEMA)
-    clashing = messages.withColumns({name: F.lit(0) for name in ("content", "place", "json", "link")})
+    clashing = messages.withColumns(
+        {name: F.lit(0) for name in ("content", "place", "json", "link")}
+    )
     return link_tool_calls(clashing, TOOLS).orderBy("conv_id", "position").collect()
 
 
 def test_results_move_to_their_calls_and_calls_behind_what_they_need(spark):
+    forecast = "a", "weather", '{"days":2.0, "city":"Ulm"}'
     rows = [
         answers(0, "b"),
         (1, 1, "user", 'Grüße "x"\n', None, None),
-        (1, 2, "assistant", "Wait", [call("b", "a"), ("a", "weather", '{"days":2.0, "city":"Ulm"}')], None),
+        (1, 2, "assistant", "Wait", [call("b", "a"), forecast], None),
         (1, 3, "user", "", None, None),
         answers(4, "a"),
     ]
@@ -87,8 +90,8 @@ def test_every_fault_is_named_and_nothing_is_dropped(any_spark):
 
 def test_a_very_long_shuffled_conversation_comes_out_in_topological_order(any_spark):
     random, rows = Random(1), []
-    needs = {f"c{n}": [f"c{m}" for m in range(max(0, n - 6), n) if random.random() < 0.3] for n in range(400)}
-    ids = list(needs)
+    ids = [f"c{number}" for number in range(400)]
+    needs = {name: random.sample(ids[max(0, n - 6) : n], min(n, 2)) for n, name in enumerate(ids)}
     for turn in range(80):
         shuffled = random.sample(ids[5 * turn : 5 * turn + 5], 5)
         rows.append(asks(turn, *(call(name, *needs[name]) for name in shuffled), conv_id=None))
@@ -111,7 +114,7 @@ def test_plain_turns_with_nulls_ties_and_repeats_get_one_order(spark):
         outcomes.append(format_conversations(turns, {}, part_entries=2).orderBy("part").collect())
     assert outcomes[0] == outcomes[1]
     texts = [entry["content"] for row in outcomes[0] for entry in json.loads(row.json)]
-    assert (texts[0], sorted(texts[1:3]), texts[3:]) == (None, ["other", "tie"], [rows[2][3], "last"])
+    assert [texts[0], *sorted(texts[1:3]), *texts[3:]] == [None, "other", "tie", rows[2][3], "last"]
     assert [row.problems for row in outcomes[0]] == [["missing_role"], [], []]
 
 
@@ -135,7 +138,9 @@ def test_arguments_are_held_against_the_schema(value, expected):
 
 
 @pytest.mark.parametrize(
-    "text", ['{"a":', '{"a":1,"a":2}', "NaN", "1e999", r'"\ud800"', "[" * 50_000], ids=lambda t: t[:9]
+    "text",
+    ['{"a":', '{"a":1,"a":2}', "NaN", "1e999", r'"\ud800"', "[" * 50_000],
+    ids=lambda text: text[:9],
 )
 def test_malformed_arguments_are_kept_as_text(text):
     calls = [{"id": "a", "name": "gone", "arguments": text}]

@@ -24,7 +24,9 @@ def model(spark):
 
 
 def test_held_out_documents_are_recognised(spark, sample_folder):
-    docs = predicted_languages(spark, sample_folder).join(read_documents(spark, sample_folder), "doc_id")
+    docs = predicted_languages(spark, sample_folder).join(
+        read_documents(spark, sample_folder), "doc_id"
+    )
     right = (F.col("lang_pred") == F.col("lang")).cast("int")
     count, accuracy = docs.where("held_out").agg(F.count("*"), F.avg(right)).first()
     assert count > 150 and accuracy >= 0.97

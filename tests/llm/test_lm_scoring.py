@@ -75,7 +75,9 @@ def test_scores_equal_plain_python_wherever_a_word_is_looked_up(spark, vocabular
         for doc_id, own in tokens
     ]
     found = score_documents(documents(spark, rows), vocabulary, passes=0, common_words=common_words)
-    in_order = (sorted(t, key=lambda row: (row[0] or 0, row[-1])) for t in (found.collect(), expected))
+    in_order = (
+        sorted(t, key=lambda row: (row[0] or 0, row[-1])) for t in (found.collect(), expected)
+    )
     for ours, theirs in zip(*in_order, strict=True):
         assert ours[:5] == theirs[:5]
         assert ours[5:] == pytest.approx(theirs[5:], rel=1e-9)
@@ -98,4 +100,6 @@ def test_adapting_helps_unseen_text_and_learns_nothing_from_it(spark, vocabulary
 def test_without_training_rows_the_given_scores_apply(spark, vocabulary):
     (row,) = score_documents(documents(spark, [(None, "Hello", None, None)]), vocabulary).collect()
     assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (True, 2, 0, 0)
-    assert row.score * math.log(10) == pytest.approx(vocabulary.log_likelihoods([b"hello", b""]).sum())
+    assert row.score * math.log(10) == pytest.approx(
+        vocabulary.log_likelihoods([b"hello", b""]).sum()
+    )

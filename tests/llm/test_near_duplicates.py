@@ -62,7 +62,9 @@ def tangled_texts(random):
     return random.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize("session, block_nodes", [("spark", 512), ("spark", 8), ("crowded_spark", 24)])
+@pytest.mark.parametrize(
+    "session, block_nodes", [("spark", 512), ("spark", 8), ("crowded_spark", 24)]
+)
 def test_groups_equal_those_from_all_pairs(request, session, block_nodes):
     rows = numbered(tangled_texts(Random(block_nodes)))
     docs = documents(request.getfixturevalue(session), rows)

@@ -52,7 +52,8 @@ def masked(spark, texts, **options):
 
 def test_detectors_equal_the_plain_patterns(spark):
     random = Random(1)
-    parts = [*"ab.. @@+-()_é𝒳\n", "1", "25", "256", "007", "1.2.3.4", "a@b.c", "+49 30 ", "5555", CARD]
+    parts = [*"ab.. @@+-()_é𝒳\n", "1", "25", "256", "007"]
+    parts += ["1.2.3.4", "a@b.c", "+49 30 ", "5555", CARD]
     texts = ["".join(random.choices(parts, k=random.randrange(60))) for _ in range(600)]
     rows = numbered([*texts, "a@b.c_d@e.f", "0000000000001.2.3.4.5.6.7.8"]) + odd_rows()
     assert base_spans(documents(spark, rows)) == Counter((r[0], plain_spans(r[1])) for r in rows)
@@ -70,7 +71,8 @@ def test_patterns_carry_trust_from_seeds_to_unseen_identifiers(any_spark):
     # Addresses vouch for "reach me at", its handles for "ticket for", and that for one more handle.
     lines = [f"reach me at user{n}@example.org" for n in range(100)]
     lines += [f"{lead} hx-{n}0042" for n in range(12) for lead in ("reach me at", "ticket for")]
-    lines += [f"order number 55-{n}000" for n in range(30)] + ["order number user1@example.org"] * 99
+    lines += [f"order number 55-{n}000" for n in range(30)]
+    lines += ["order number user1@example.org"] * 99
     texts = ["Ticket for ZZ-99001.", "order number 77-12345", "reach me at home"]
     texts += [f"{prose(random, 3)} {line} {prose(random, 3)}" for line in lines]
     assert masked(any_spark, texts)[:3] == ["Ticket for [ID].", *texts[1:3]]
@@ -88,7 +90,7 @@ def test_known_values_are_seeds_too(spark):
 
 def test_masking_leaves_no_part_of_neighbouring_or_overlapping_spans(spark):
     outcomes = {
-        "﻿𝒳 é a@b.cc﻿!": "﻿𝒳 é [EMAIL]﻿!",
+        "\ufeff𝒳 é a@b.cc\ufeff!": "\ufeff𝒳 é [EMAIL]\ufeff!",
         "to a@10.0.0.1 now": "to [EMAIL] now",
         f"10.0.0.17 {CARD}": "[IP] [CARD]",
         f"+1 (487) 555-7209 {CARD}": "[PHONE] [CARD]",

@@ -77,8 +77,8 @@ def test_removal_equals_counting_every_window(any_spark, run_suffixes):
         passage = prose(random, 90)[:size]
         texts += [f"{prose(random, 50)}<{passage}>", f"{passage}]{prose(random, 50)}"]
     inner, cut, accents = prose(random, 50), prose(random, 50), "é" * 120
-    texts += [f"{inner}|{inner}", cut, "." * 60 + cut[:150], cut[150:] + "," * 90, "z" * 200, "y" * 201]
-    texts += [f"{accents}à", f"{accents}á"]
+    texts += [f"{inner}|{inner}", cut, "." * 60 + cut[:150], cut[150:] + "," * 90]
+    texts += ["z" * 200, "y" * 201, f"{accents}à", f"{accents}á"]
     rows = numbered(texts) + odd_rows()
     found = outcome(documents(any_spark, rows), 200, run_suffixes)
     assert found == Counter(count_every_window(rows, 200))

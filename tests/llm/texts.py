@@ -20,6 +20,7 @@ CLASHING = (
     "key keys row words lines kept count value node group size spans masked mentions held_out "
     "score ids fingerprint slot block offset lane range removed number dotted.name"
 ).split()
+_RARE_CHARACTERS = "\ufeffÉté 𝒳 İ\xa0no\u2003break\x1c\x85 \x00 漢字 👩\u200d🚀 it's\r\nit's\r\n"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -44,7 +45,7 @@ def numbered(texts: Iterable[str | None], lang: str = "en", source: str = "web")
 
 
 def odd_rows() -> list[tuple]:
-    """Nulls in every column, blank and huge texts, unusual characters, and repeated rows and ids."""
+    """Nulls in every column, blank and huge texts, rare characters, and repeated rows and ids."""
     random = Random(0)
     repeated = (9005, prose(random, 70), "en", "web")
     return [
@@ -59,14 +60,14 @@ def odd_rows() -> list[tuple]:
         repeated,
         (9006, prose(random, 55), "en", "web"),
         (9006, "same id, other text", "en", "web"),
-        (9007, "﻿Été 𝒳 İ no break\x1c\x85 \x00 漢字 👩‍🚀 it's\r\nit's\r\n", "fr", ""),
+        (9007, _RARE_CHARACTERS, "fr", ""),
         (-9008, prose(random, 25_000), "en", "web"),
         (2**40, "ab" * 15_000, "en", "web"),
     ]
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple], clashing: bool = True) -> DataFrame:
-    """A documents table from rows of id, text, language and source, by default with extra columns."""
+    """Documents from rows of id, text, language and source, by default with extra columns."""
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
     docs = spark.createDataFrame(table).withColumn("n_chars", F.length("text").cast("long"))
     return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING if clashing))

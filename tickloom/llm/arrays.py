@@ -22,7 +22,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def extend(totals: Column, doubling: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), doubling)
         return F.transform(
-            totals, lambda total, at: combine(F.coalesce(F.get(totals, at - reach), F.lit(0)), total)
+            totals, lambda total, at: combine(
+                F.coalesce(F.get(totals, at - reach), F.lit(0)), total
+            )
         )
 
     def scan(items: Column) -> Column:

@@ -80,7 +80,7 @@ class BytePairCodec:
     def _encode_piece(self, piece: str) -> bytes:
         if piece in self._added:
             return struct.pack("<I", self._added[piece])
-        # The last token of the prefix that ends with each byte, and the end of the prefix before it.
+        # For the prefix up to each byte: its last token, and where the prefix before that ends.
         last: list[tuple[int, int]] = []
         settled = -1
         for at, (token, length) in self._endings.iter(piece.encode().decode("latin-1")):

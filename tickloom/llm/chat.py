@@ -28,7 +28,7 @@ TOOL_COLUMNS = {
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row per text, call and result: `conv_id`, `position`, `kind`, `call_id`, `json`, `problems`.
+    """Per text, call and result: `conv_id`, `position`, `kind`, `call_id`, `json` and `problems`.
 
     Messages have `conv_id`, `turn`, `role` and `text`, and may have the `TOOL_COLUMNS`. A result
     has the role `tool`. `tools` gives the JSON Schema of each tool's arguments.
@@ -40,15 +40,16 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     """
     entries = materialize(_entries(messages, tools), "chat-entries")
     links = materialize(_links(entries), "call-links")
-    tool_entries = lookup_join(entries.where(F.col("kind") != MESSAGE), links, ["link"])
-    tool_entries = lookup_join(tool_entries, _unmet_needs(entries, links), ["conversation", "place"])
-    rows = tool_entries.unionByName(entries.where(F.col("kind") == MESSAGE), allowMissingColumns=True)
+    is_text = F.col("kind") == MESSAGE
+    rows = lookup_join(entries.where(~is_text), links, ["link"])
+    rows = lookup_join(rows, _unmet_needs(entries, links), ["conversation", "place"])
+    rows = rows.unionByName(entries.where(is_text), allowMissingColumns=True)
 
     is_call, is_result = F.col("kind") == CALL, F.col("kind") == RESULT
     place, call, result = F.col("place"), F.col(CALL), F.col(RESULT)
     faults = F.array(
         F.when((is_call | is_result) & F.col("call_id").isNull(), "missing_id"),
-        F.when(is_call & (place != call), "repeated_id").when(is_call & result.isNull(), "unanswered"),
+        F.when(is_call, F.when(place != call, "repeated_id").when(result.isNull(), "unanswered")),
         F.when(F.col("unmet"), "unmet_dependency"),
         F.when(is_result & call.isNull(), "orphan_result"),
         F.when(is_result & (place != result), "repeated_result"),
@@ -73,7 +74,7 @@ def format_conversations(
 ) -> DataFrame:
     """The entries of `link_tool_calls` as JSON arrays, with their counts and distinct `problems`.
 
-    A conversation with more than `part_entries` entries goes on in further rows, numbered by `part`.
+    A conversation of over `part_entries` entries goes on in further rows, numbered by `part`.
     """
     entries = link_tool_calls(messages, tools)
     in_order = F.sort_array(F.collect_list(F.struct("position", "json"))).json
@@ -99,7 +100,9 @@ def _entries(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     )
     content = F.to_json(F.struct("role", "text", *optional), {"ignoreNullFields": "false"})
     distinct = messages.select("conv_id", "turn", content.alias("content")).distinct()
-    message = F.struct(F.col("turn").isNull().alias("last"), "turn", F.xxhash64("content").alias("tie"))
+    message = F.struct(
+        F.col("turn").isNull().alias("last"), "turn", F.xxhash64("content").alias("tie")
+    )
     rows = distinct.select("conv_id", message.alias("message"), "content")
     rows = map_column(rows, "content", compute, f"entries array<{ENTRY}>")
     return rows.select("conv_id", "message", F.inline("entries")).select(

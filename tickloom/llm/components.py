@@ -1,7 +1,8 @@
 """Connected components by local contractions (Lacki, Mirrokni and Wlodarczyk, 2018).
 
 Every node merges into the neighbour that a hash ranks first, which shrinks any graph by a constant
-factor, chains and stars alike. That repeats until the links that are left fit a task's fixed budget.
+factor, chains and stars alike. That repeats until the links that are left fit a task's fixed
+budget.
 """
 
 from __future__ import annotations

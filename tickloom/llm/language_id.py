@@ -1,9 +1,10 @@
 """Language identification for documents that may mix languages (after Lui, Lau and Baldwin, 2014).
 
 Spark counts hashed byte n-grams per language over all training rows, which gives a model of fixed
-size. A document is a series of short segments, each written in one language. Expectation-maximisation
-estimates the languages' proportions from the segments' n-gram likelihoods. Languages then join the
-document's set, the largest first, as long as they raise its likelihood by more than a penalty.
+size. A document is a series of short segments, each written in one language.
+Expectation-maximisation estimates the languages' proportions from the segments' n-gram likelihoods.
+Languages then join the document's set, the largest first, as long as they raise its likelihood by
+more than a penalty.
 """
 
 from __future__ import annotations
@@ -84,10 +85,10 @@ def identify_languages(
     """Per row: its `keys`, `lang_pred`, `score`, and its `languages` with their shares.
 
     `lang_pred` has the largest share; of equals, the first by name. `score` is that share times the
-    certainty of its segments. A further language must gain `penalty` plus half the log of the number
-    of segments in log likelihood. A text that is null or has no letter, or any text under a model
-    without languages, is `und` with score 0. Each row is judged by its whole text alone, so keys may
-    be null or repeated and nothing is shuffled. Other columns are ignored.
+    certainty of its segments. A further language must gain `penalty` plus half the log of the
+    number of segments in log likelihood. A text that is null or has no letter, or any text under a
+    model without languages, is `und` with score 0. Each row is judged by its whole text alone, so
+    keys may be null or repeated and nothing is shuffled. Other columns are ignored.
     """
 
     def describe(text: bytes, has_letter: bool | None) -> tuple:
@@ -107,7 +108,7 @@ def identify_languages(
 
 
 def choose_mixture(log_likelihoods: np.ndarray, penalty: float) -> tuple[list, list, float]:
-    """The chosen columns of a segments-by-languages table, their shares, and the first's certainty."""
+    """The columns chosen from a segments-by-languages table, their shares, and the certainty."""
     gaps = log_likelihoods - log_likelihoods.max(axis=1, keepdims=True)
     likelihoods, alone = np.exp(gaps), gaps.sum(axis=0)
     cost = penalty + math.log(len(gaps)) / 2

@@ -17,7 +17,7 @@ _WORD_MARK = "▁"
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces as a trie. Node 0 is the end of a document, and node n + 1 is reached by `steps[n]`."""
+    """Pieces as a trie. Node 0 is the end of a document, and `steps[n]` leads to node n + 1."""
 
     steps: pd.Index
     log_probs: np.ndarray
@@ -32,7 +32,7 @@ class Vocabulary:
         return cls(steps, _log_shares(np.array([weights.get(prefix, 0.0) for prefix in prefixes])))
 
     def reweighted(self, counts: np.ndarray, own_weight: float) -> Vocabulary:
-        """The same pieces, as likely as their counts plus `own_weight` draws from this vocabulary."""
+        """The same pieces, as likely as their counts plus `own_weight` draws from this model."""
         return Vocabulary(self.steps, _log_shares(counts + own_weight * np.exp(self.log_probs)))
 
     def log_likelihoods(self, words: Sequence[bytes]) -> np.ndarray:
@@ -115,7 +115,8 @@ def _forward(weights: np.ndarray) -> np.ndarray:
     totals = np.full((depth + width, count), -np.inf)
     totals[depth - 1] = 0
     for last in range(width):
-        totals[last + depth] = np.logaddexp.reduce(totals[last : last + depth][::-1] + weights[last])
+        starts = totals[last : last + depth][::-1]
+        totals[last + depth] = np.logaddexp.reduce(starts + weights[last])
     return totals[depth - 1 :]
 
 

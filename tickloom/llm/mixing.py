@@ -54,6 +54,7 @@ def flattened_weights(
 
     A source of k times the mean size counts as k ** exponent times it. Sources too small for one
     part are pooled. Parts are rounded down, so that no source runs dry before the others are used.
+    That leaves out under one part of each source and of the pool, about 0.05% of the corpus.
     """
     sizes = materialize(docs.groupBy("source").agg(F.sum(_size()).alias("size")), "source-sizes")
     mean = sizes.agg(F.avg("size")).first()[0]
@@ -76,13 +77,13 @@ def schedule_sources(
     """Per row: `doc_id`, `source`, `weight`, `block`, `release`, `deadline`, `slot` and `in_mix`.
 
     A document belongs to the block in which it starts; a long one also fills the next ones. The
-    mix ends at the first slot whose source has run dry, and later rows have `in_mix` false. A source
-    without parts has no slots. A source with parts but no documents leaves its slots empty.
+    mix ends at the first slot whose source has run dry, and later rows have `in_mix` false. A
+    source without parts has no slots. A source with parts but no documents leaves its slots empty.
 
     A null or empty text counts as one character. Ids may be null. Repeated rows are each scheduled,
     next to each other. Equal deadlines go to the first source by name. Other columns are ignored.
     """
-    placed = _place(docs.select("doc_id", "source", "text"), weights, block_chars, seed, False)
+    placed = _place(docs, F.struct("doc_id", "source"), weights, block_chars, seed)
     timing = "weight", "block", "release", "deadline", "slot", "in_mix"
     return placed.select("row.doc_id", "row.source", *timing)
 
@@ -91,7 +92,7 @@ def mix_sources(
     docs: DataFrame, weights: Weights, block_chars: int = BLOCK_CHARS, seed: int = 0
 ) -> DataFrame:
     """The rows that `schedule_sources` puts in the mix, with all their columns, in its order."""
-    placed = _place(docs, weights, block_chars, seed, True)
+    placed = _place(docs, F.struct("*"), weights, block_chars, seed)
     return placed.where("in_mix").orderBy("slot", "offset").select("row.*")
 
 
@@ -100,8 +101,9 @@ def _size() -> Column:
 
 
 def _place(
-    docs: DataFrame, weights: Weights, block_chars: int, seed: int, whole_rows: bool
+    docs: DataFrame, carried: Column, weights: Weights, block_chars: int, seed: int
 ) -> DataFrame:
+    """Each document's `carried` columns as `row`, and its timing. Each weight is one `lane`."""
     if block_chars < 1:
         raise ValueError("A block must hold at least one character")
     spark, names = docs.sparkSession, sorted(weights.parts)
@@ -110,7 +112,7 @@ def _place(
     ranges = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (
         docs.select(
-            (F.struct("*") if whole_rows else F.struct("doc_id", "source")).alias("row"),
+            carried.alias("row"),
             "source",
             _size().alias("size"),
             F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw"),
@@ -126,7 +128,8 @@ def _place(
     rows = lookup_join(rows, materialize(bases, "range-starts"), ["lane", "range"])
     rows = rows.withColumn("offset", F.col("base") + F.col("within"))
 
-    turns = materialize(_one_period(spark, [*map(weights.parts.get, names), weights.others]), "turns")
+    parts = [*map(weights.parts.get, names), weights.others]
+    turns = materialize(_one_period(spark, parts), "turns")
     ends = sizes.groupBy("lane").agg((F.sum("size") + block_chars - 1).alias("offset"))
     first_dry = _timed(ends, turns, weights.period, block_chars).agg(F.min("slot")).first()[0]
     rows = _timed(rows, turns, weights.period, block_chars)
@@ -159,15 +162,18 @@ def _one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
     def take_slot(state: Column, slot: Column) -> Column:
         def bid(block: Column, lane: Column) -> Column:
             due = F.struct(_deadline(block, shares[lane], period), lane.alias("lane"))
-            return F.when(shares[lane] > 0, F.when(_release(block, shares[lane], period) <= slot, due))
+            is_released = _release(block, shares[lane], period) <= slot
+            return F.when(shares[lane] > 0, F.when(is_released, due))
 
         def advance(winner: Column) -> Column:
-            done = F.transform(state.done, lambda count, lane: count + (lane == winner).cast("long"))
+            done = F.transform(state.done, lambda n, lane: n + (lane == winner).cast("long"))
             return F.struct(done.alias("done"), F.array_append(state.order, winner).alias("order"))
 
         return bind(F.array_min(F.transform(state.done, bid)).lane, advance)
 
-    start = F.struct(_literal([0] * len(parts), "long").alias("done"), _literal([], "int").alias("order"))
+    start = F.struct(
+        _literal([0] * len(parts), "long").alias("done"), _literal([], "int").alias("order")
+    )
     order = F.aggregate(_literal(list(range(period)), "int"), start, take_slot).order
     slots = spark.range(1).select(F.posexplode(order).alias("slot", "lane"))
     return slots.groupBy("lane").agg(F.sort_array(F.collect_list("slot")).alias("turns"))

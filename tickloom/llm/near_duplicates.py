@@ -74,7 +74,8 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Data
 
     early = candidates.withColumn("value", F.explode(F.slice("lists", 1, _FIRST_PASS_LISTS)))
     early = _deal(early, ["value"], block_nodes)
-    links = _link(early.withColumns({"task": F.col("block"), "component": F.col("node")}), similarity)
+    early = early.withColumns({"task": F.col("block"), "component": F.col("node")})
+    links = _link(early, similarity)
     open_tasks = _open_comparisons(candidates, connected_components(links), block_nodes)
     late = lookup_join(candidates.select("node", "shingles"), open_tasks, ["node"], "inner")
     components = connected_components(links.union(_link(late, similarity)))
@@ -89,7 +90,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Data
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row with a `number`, its sketch, and the `node` that stands for all rows with its set."""
+    """Each row with a `number`, its sketch, and the `node` for all rows with the same set."""
 
     def compute(values: pa.Array) -> Sequence[Sequence]:
         sets = [similarity.shingles(text) for text in text_bytes(values)]

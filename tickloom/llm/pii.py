@@ -9,6 +9,7 @@ pattern is. Values found this way vouch for further patterns in the next iterati
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +64,11 @@ def mask_personal_data(
 ) -> DataFrame:
     """Every row with all its columns, and each span replaced by its kind, such as `[EMAIL]`.
 
-    Other texts, null ones included, stay as they are. `n_chars`, if present, follows a changed text.
+    Other texts, null ones included, stay as they are. Any `n_chars` follows a changed text.
     """
     spans = F.concat("base_spans", "added_spans").alias("spans")
-    rows = lookup_join(keyed_rows(docs), _findings(docs, known, settings).select("key", spans), ["key"])
+    findings = _findings(docs, known, settings).select("key", spans)
+    rows = lookup_join(keyed_rows(docs), findings, ["key"])
     masked = rewrite(
         F.col("row.text"), F.col("spans"), lambda kind, _: F.format_string("[%s]", F.upper(kind))
     )
@@ -91,8 +93,9 @@ def _findings(docs: DataFrame, known: DataFrame | None, settings: Bootstrapping)
     found = lookup_join(mentions.where(is_candidate), trusted, ["value"], "left_semi")
     found = found.groupBy("key").agg(F.collect_list("span").alias("discovered"))
     added = F.sort_array(F.concat("hidden", F.coalesce("discovered", no_spans())))
-    rows = scanned.join(found, "key", "left").select("key", "base_spans", added.alias("added_spans"))
-    return materialize(rows.where(F.size("base_spans") + F.size("added_spans") > 0), "personal-data")
+    rows = scanned.join(found, "key", "left").withColumn("added_spans", added)
+    rows = rows.where(F.size("base_spans") + F.size("added_spans") > 0)
+    return materialize(rows.select("key", "base_spans", "added_spans"), "personal-data")
 
 
 def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> DataFrame:
@@ -126,16 +129,19 @@ def _scan(docs: DataFrame) -> DataFrame:
         return rewrite(text, F.col(spans), lambda _, length: F.repeat(F.lit(_BLANK), length))
 
     def mentions(value: Cutter, context: Cutter) -> Column:
-        return F.transform(
-            F.concat("seeds", detect(F.col("rest"), [_CANDIDATE])),
-            lambda span: F.struct(
+        def mention(span: Column) -> Column:
+            before = context(span.start - _CONTEXT_CHARS, span.start)
+            return F.struct(
                 span.alias("span"),
                 F.lower(value(span.start, span.end)).alias("value"),
-                _tokens(context(span.start - _CONTEXT_CHARS, span.start), backwards=True).alias("before"),
+                _tokens(before, backwards=True).alias("before"),
                 _tokens(context(span.end, span.end + _CONTEXT_CHARS)).alias("after"),
-            ),
-        )
+            )
+
+        return F.transform(F.concat("seeds", detect(F.col("rest"), [_CANDIDATE])), mention)
 
+    in_context = with_cutter(text, lambda cut: with_cutter(F.col("rest"), partial(mentions, cut)))
+    # Patterns run neighbouring numbers together, so the text is searched again between the finds.
     return (
         docs.where(may_hold_identifier(text))
         .select(row_key().alias("key"), text, detect(text).alias("base_spans"))
@@ -148,9 +154,7 @@ def _scan(docs: DataFrame) -> DataFrame:
             "key",
             "base_spans",
             F.slice("seeds", F.size("base_spans") + 1, F.size("seeds")).alias("hidden"),
-            with_cutter(text, lambda a: with_cutter(F.col("rest"), lambda b: mentions(a, b))).alias(
-                "mentions"
-            ),
+            in_context.alias("mentions"),
         )
     )
 
@@ -175,7 +179,9 @@ def _patterns(before: str, after: str) -> Column:
     patterns = (
         F.when(
             (F.size(before) >= left) & (F.size(after) >= right),
-            F.concat_ws(" ", F.reverse(F.slice(before, 1, left)), F.lit("_"), F.slice(after, 1, right)),
+            F.concat_ws(
+                " ", F.reverse(F.slice(before, 1, left)), F.lit("_"), F.slice(after, 1, right)
+            ),
         )
         for left, right in _PATTERN_SHAPES
     )

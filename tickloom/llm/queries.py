@@ -50,7 +50,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's detected spans, counted and digested, and all its spans as `kind:start:end`."""
+    """Each document's detected spans, counted and digested, and all spans as `kind:start:end`."""
 
     def listed(spans: Column) -> Column:
         texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -76,7 +76,9 @@ def source_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in passages of 200 bytes that occur elsewhere too."""
-    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    removed = F.aggregate(
+        "removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start
+    )
     return remove_repeated_passages(read_documents(spark, folder)).select(
         "doc_id",
         "n_bytes",

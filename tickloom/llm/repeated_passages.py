@@ -134,7 +134,8 @@ def _sorted_runs(
     batches: Iterator[pa.RecordBatch], windows: Windows, ranges: _Ranges, run_suffixes: int
 ) -> Iterator[pa.RecordBatch]:
     width = windows.seed
-    for distinct, settled in map(_sort_distinct, _chunks(_suffixes(batches, windows), run_suffixes)):
+    for chunk in _chunks(_suffixes(batches, windows), run_suffixes):
+        distinct, settled = _sort_distinct(chunk)
         runs, hot = defaultdict(list), []
         for suffix in distinct:
             seed = suffix[0][:width]
@@ -193,7 +194,9 @@ def _maximal(spans: Column) -> Column:
 
     def join(reach: Column) -> Column:
         starts = F.filter(spans.start, lambda start, n: (n == 0) | (start > F.get(reach, n - 1)))
-        ends = F.filter(reach, lambda end, n: F.coalesce(F.get(spans, n + 1).start > end, F.lit(True)))
+        ends = F.filter(
+            reach, lambda end, n: F.coalesce(F.get(spans, n + 1).start > end, F.lit(True))
+        )
         return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
     return bind(running(spans.end, F.greatest), join)

@@ -2,8 +2,8 @@
 
 The search follows Manku, Jain and Das Sarma (2007). If the bits are dealt into `radius + 1` blocks,
 two fingerprints within the radius agree in one whole block. So there is a table per block, keyed by
-it, and only fingerprints in one bucket are compared. A bucket that is crowded has its remaining bits
-dealt into blocks again. That keeps buckets bounded at any corpus size and loses no pair.
+it, and only fingerprints in one bucket are compared. A bucket that is crowded has its remaining
+bits dealt into blocks again. That keeps buckets bounded at any corpus size and loses no pair.
 """
 
 from __future__ import annotations
@@ -38,7 +38,9 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     )
     terms = texts.select("keys", "content", F.explode_outer("terms").alias("term"))
     weight = F.least(F.coalesce(F.length("term"), F.lit(0)), F.lit(MAX_TERM_WEIGHT))
-    voters = terms.select("keys", "content", F.xxhash64("term").alias("hash"), weight.alias("weight"))
+    voters = terms.select(
+        "keys", "content", F.xxhash64("term").alias("hash"), weight.alias("weight")
+    )
     majorities = " | ".join(
         f"shiftleft(bigint(sum(weight * (2 * (shiftright(hash, {bit}) & 1) - 1)) > 0), {bit})"
         for bit in range(BITS)
@@ -68,7 +70,8 @@ def close_pairs(prints: DataFrame, radius: int = 3, bucket_size: int = 256) -> D
     # A bucket over this size has more free bits than the radius, so it can be cut.
     limit = max(bucket_size, 2**radius)
     entries = prints.select("fingerprint").dropna().distinct()
-    entries = entries.withColumn("masks", F.lit([_first_mask(n, radius) for n in range(radius + 1)]))
+    masks = [_first_mask(number, radius) for number in range(radius + 1)]
+    entries = entries.withColumn("masks", F.lit(masks).cast("array<long>"))
     found = []
     while True:
         entries = entries.select("fingerprint", F.explode("masks").alias("mask"))
@@ -89,10 +92,10 @@ def with_neighbours(prints: DataFrame, radius: int = 3, bucket_size: int = 256)
     They are the least id with the same fingerprint, and the number of other rows within `radius`.
     Columns of these names are replaced.
     """
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
-    classes = materialize(classes, "fingerprint-classes")
-    both_ways = F.create_map("low", "high", "high", "low")
-    arcs = close_pairs(classes, radius, bucket_size).select(F.explode(both_ways).alias("own", "near"))
+    described = F.min("doc_id").alias("id"), F.count("*").alias("n")
+    classes = materialize(prints.groupBy("fingerprint").agg(*described), "fingerprint-classes")
+    both_ways = F.explode(F.create_map("low", "high", "high", "low")).alias("own", "near")
+    arcs = close_pairs(classes, radius, bucket_size).select(both_ways)
     near = arcs.join(classes, F.col("near") == F.col("fingerprint")).select("own", F.lit(None), "n")
     totals = classes.union(near).groupBy("fingerprint").agg(F.min("id"), F.sum("n") - 1)
     linked = materialize(totals.toDF("fingerprint", "id", "n").where("n > 0"), "linked-classes")

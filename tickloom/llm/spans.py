@@ -38,7 +38,7 @@ def find_spans(text: Column, kind: str, pattern: str, accept: Callable[[Column],
 
 
 def with_cutter(text: Column, body: Callable[[Cutter], Column]) -> Column:
-    """Give `body` a way to cut the text that, unlike `substring`, need not walk it from its start."""
+    """Give `body` a way to cut the text that, unlike `substring`, need not walk through it."""
 
     def fixed_width(units: Column) -> Column:
         def cut(start: Column, end: Column) -> Column:
@@ -53,9 +53,11 @@ def with_cutter(text: Column, body: Callable[[Cutter], Column]) -> Column:
 
 
 def rewrite(text: Column, spans: Column, mask: Callable[[Column, Column], Column]) -> Column:
-    """Replace each span by `mask(kind, length)`. Where spans overlap, the earlier one takes the text."""
+    """Replace each span by `mask(kind, length)`. An overlap goes to the earlier span."""
     by_start = F.transform(
-        spans, lambda s: F.struct(s.start.alias("start"), (-s.end).alias("back"), s.kind.alias("kind"))
+        spans, lambda s: F.struct(
+            s.start.alias("start"), (-s.end).alias("back"), s.kind.alias("kind")
+        )
     )
 
     def assemble(ordered: Column, reach: Column, cut: Cutter) -> Column:

@@ -1,9 +1,10 @@
 """How a sparse set of suffixes answers, exactly, which windows of a corpus are repeated.
 
-A window's anchor is the start of its seed with the least hash (its minimizer; Roberts et al., 2004).
-The choice depends on the window's bytes alone, so equal windows have their anchors at the same
-offset. Neighbouring windows mostly share an anchor. So one suffix, with the bytes before it, stands
-for them all. Hashes only choose the suffixes: every match is decided on the bytes themselves.
+A window's anchor is the start of its seed with the least hash (its minimizer; Roberts et al.,
+2004). The choice depends on the window's bytes alone, so equal windows have their anchors at the
+same offset. Neighbouring windows mostly share an anchor. So one suffix, with the bytes before it,
+stands for them all. Hashes only choose the suffixes: every match is decided on the bytes
+themselves.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ class Windows:
             piece = text[base : base + _WINDOWS_AT_ONCE + self.length - 1]
             anchors = self._anchors(piece)
             firsts = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
-            for at, first, stop in zip(anchors[firsts].tolist(), firsts, [*firsts[1:], len(anchors)]):
+            stops = [*firsts[1:], len(anchors)]
+            for at, first, stop in zip(anchors[firsts].tolist(), firsts, stops):
                 place = struct.pack(_PLACE, key, base + at)
                 yield piece[at : stop + self.length - 1], piece[first:at], place
 

@@ -72,7 +72,9 @@ def violations(value: Any, schema: Mapping[str, Any] | bool, path: str = "$") ->
         for index, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{index}]")
     elif isinstance(value, dict):
-        yield from (f"{path}.{key}:required" for key in schema.get("required", ()) if key not in value)
+        yield from (
+            f"{path}.{key}:required" for key in schema.get("required", ()) if key not in value
+        )
         for key in sorted(value):
             rule = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(value[key], rule, f"{path}.{key}")
@@ -85,12 +87,15 @@ def canonical(value: Any) -> str:
 
 def entries_of(message: Mapping[str, Any], tools: Mapping[str, Mapping]) -> list[dict]:
     """A message as entries of the type `ENTRY`: its text, and then each of its calls."""
-    role, text, calls = message["role"], message["text"], [*filter(None, message["tool_calls"] or ())]
+    role, text = message["role"], message["text"]
+    calls = [call for call in message["tool_calls"] or () if call is not None]
     entries = []
     if role == "tool":
         call_id = message["tool_call_id"]
         body = {"type": RESULT, "role": role, "call_id": call_id, "content": text}
-        entries.append({"kind": RESULT, "call_id": call_id, "json": canonical(body), "problems": []})
+        entries.append(
+            {"kind": RESULT, "call_id": call_id, "json": canonical(body), "problems": []}
+        )
     elif text or not calls:
         body = {"type": MESSAGE, "role": role, "content": text}
         problems = ["missing_role"] if role is None else []
