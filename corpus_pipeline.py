@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, mask, mix and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the five columns of `documents`, and further columns are left out. An empty table
-stays empty. The operators' own docstrings give the rules for nulls, ties and repeated rows in full.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the five columns of `documents`, and further columns are left out. An empty
+table stays empty. The operators' own docstrings give the rules for nulls, ties and repeated rows in
+full.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: that with the least id. Wordless texts all stay."""
+    """Keep the row with the least id of each group of near copies. Wordless texts stay."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
