@@ -13,9 +13,10 @@ import pytest
 from tests.builders import at, frame
 from tickloom import cli
 from tickloom.sources import schemas
-from tickloom.sources.csv_files import SUPERSEDED, read_csv, write_csv
+from tickloom.sources.csv_files import read_csv, write_csv
+from tickloom.sources.files import SUPERSEDED, Location
 from tickloom.sources.readers import read_delivery, read_rules
-from tickloom.sources.scratch import materialize, shared_folder
+from tickloom.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
 from tickloom.sources.store import TableStore
 
 MOMENT = datetime(2021, 3, 14, 2, 30, 0, 123456)
@@ -81,6 +82,15 @@ def test_a_vendors_file_is_brought_to_the_declared_schema(crowded_spark, tmp_pat
     assert [row[1:] for row in rows] == [(MOMENT, "AB", 1.0, "x"), (None, "AB", 2.0, "y")]
 
 
+def test_files_of_one_name_get_ids_in_the_order_of_their_paths(any_spark, tmp_path):
+    for day, name in enumerate(["day=1", "day=2 +%20ü", "day=3"], start=1):
+        (tmp_path / name).mkdir()
+        write_vendor_prices(tmp_path / name, [at(day), at(day + 0.5)])
+    rows = sorted(read_delivery(any_spark, tmp_path, schemas.PRICES).collect())
+    assert len({row.price_id for row in rows}) == 6
+    assert [row.ts for row in rows] == [at(half / 2) for half in range(2, 8)]
+
+
 def test_a_bad_delivery_is_refused(spark, tmp_path):
     path = write_vendor_prices(tmp_path, ["2021-11-20", "pending"])
     with pytest.raises(Exception, match="Unreadable time: pending"):
@@ -96,6 +106,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_releases_its_own_scratch_and_no_other(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        own, kept = scratch_folder(spark, "test"), scratch_folder(spark, "test", keep=True)
+    folders = before, own, kept, scratch_folder(spark, "test")
+    assert [Location(spark, folder).exists() for folder in folders] == [True, False, True, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -60,6 +60,15 @@ def prune_by(
     return facts
 
 
+def without_keys(facts: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The facts whose keys the other table lacks, where both are large and seldom share a key.
+
+    Only the keys are shuffled to find the shared ones, which then serve as a lookup.
+    """
+    shared = others.select(*on).join(facts.select(*on), list(on), "left_semi")
+    return lookup_join(facts, shared, on, "left_anti")
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the rows fit the broadcast limit."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))

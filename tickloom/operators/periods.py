@@ -22,7 +22,12 @@ def activity(frame: DataFrame, by: Sequence[str], time: str, gap: timedelta) ->
 
 
 def unite_intervals(
-    intervals: DataFrame, by: Sequence[str], start: str, end: str, gap: timedelta = timedelta(0)
+    intervals: DataFrame,
+    by: Sequence[str],
+    start: str,
+    end: str,
+    gap: timedelta = timedelta(0),
+    summed: Sequence[str] = (),
 ) -> DataFrame:
     """Unite a key's intervals that overlap or lie at most `gap` apart. They must be few per key."""
     in_order = Window.partitionBy(*by).orderBy(start, end)
@@ -32,6 +37,6 @@ def unite_intervals(
         intervals.withColumn("_opens", F.when(continues, None).otherwise(F.col(start)))
         .withColumn("_period", F.max("_opens").over(in_order))
         .groupBy(*by, "_period")
-        .agg(F.max(end).alias(end))
+        .agg(F.max(end).alias(end), *(F.sum(name).alias(name) for name in summed))
         .withColumnRenamed("_period", start)
     )

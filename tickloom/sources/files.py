@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -21,6 +26,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._system.makeQualified(self._handle).toUri().getPath()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -56,6 +65,22 @@ class Location:
         if target.exists() or not self._system.rename(self._handle, target._handle):
             raise FileExistsError(f"Could not publish {target.path}: is another writer at work?")
 
+    @contextmanager
+    def drafted(self) -> Iterator[Location]:
+        """A hidden place to write to, which takes this one's name if the block ends without error.
+
+        What had the name before is kept beside it, in the folder `_superseded`.
+        """
+        parent = Location(self.spark, self._handle.getParent().toString())
+        # Spark would take a name with an equals sign for a partition, even a hidden one.
+        name = self._handle.getName().replace("=", "-")
+        version = f"{name}-{datetime.now():%Y%m%dT%H%M%S}-{uuid4().hex}"
+        draft = parent / f"_draft-{version}"
+        yield draft
+        if self.exists():
+            self.move_to(parent / SUPERSEDED / version)
+        draft.move_to(self)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 
@@ -66,3 +91,12 @@ class Location:
         if not keep:
             self._system.deleteOnExit(folder._handle)
         return folder
+
+    @contextmanager
+    def temporary_folder(self, label: str) -> Iterator[Location]:
+        """Make a uniquely named subfolder, and remove that again when the block ends."""
+        folder = self.new_folder(label, keep=True)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._handle, True)

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType
 
-from tickloom.functions.times import from_epoch_micros, from_event_time, require_time
 from tickloom.sources import schemas
 from tickloom.sources.csv_files import read_csv
+from tickloom.sources.deliveries import (
+    ROW_LABELS,
+    conform,
+    lacking_columns,
+    list_files,
+    require_input,
+)
 from tickloom.sources.files import Location
 
-# Columns that are stamped on loading, and that a vendor's own file therefore lacks.
-_ROW_LABELS = ("price_id", "snap_id")
-_ARRIVAL = "received_at"
-# What vendors call our columns.
-_VENDOR_NAMES = {"ts": "timestamp"}
+# A table's folders may be partitioned by the dates of these times, under these names.
+DAY_PARTITIONS = {"received_at": "received_date", "snap_time": "snap_date"}
+# Landed tables are also partitioned by the number of the load that brought their rows.
+LOAD_PARTITION = "load"
 
 
 def table_path(folder: str, table: str) -> str:
@@ -23,9 +28,30 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one of the standard tables of a data folder."""
-    return spark.read.schema(schemas.BY_TABLE[table]).parquet(table_path(folder, table))
+def read_table(spark: SparkSession, folder: str, table: str, with_days: bool = False) -> DataFrame:
+    """Read one of the standard tables of a data folder, without opening a file to see its columns.
+
+    `with_days` keeps its `DAY_PARTITIONS`, by which the incremental jobs skip old files.
+    """
+    schema = schemas.BY_TABLE[table]
+    rows = spark.read.schema(schema).parquet(table_path(folder, table))
+    wanted = {*schema.names, *(DAY_PARTITIONS.values() if with_days else ())}
+    unwanted = [name for name in rows.columns if name not in wanted]
+    return rows.drop(*unwanted) if unwanted else rows
+
+
+def is_standard(spark: SparkSession, path: str, table: str) -> bool:
+    """Whether the files at a path have all columns of a standard table, as `read_table` needs."""
+    if not list_files(spark, path):
+        return True
+    stored = dict(_open_delivery(spark, path).dtypes)
+    return all(stored.get(f.name) == f.dataType.simpleString() for f in schemas.BY_TABLE[table])
+
+
+def day_of(frame: DataFrame, time: str) -> Column:
+    """The date of a time: the partition column if there is one, so that filters skip files."""
+    partition = DAY_PARTITIONS[time]
+    return F.col(partition) if partition in frame.columns else F.col(time).cast("date")
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
@@ -63,55 +89,25 @@ def stream_table(
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read conversion rules from headed CSV if the path ends in `.csv`, else from Parquet."""
     if str(path).lower().endswith(".csv"):
-        _require_input(spark, path)
+        require_input(spark, path)
         return read_csv(spark, path, schemas.RULES, line_end=None)
     return read_delivery(spark, path, schemas.RULES).select(schemas.RULES.names)
 
 
 def read_delivery(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet as a vendor delivers it, and bring it to the declared schema.
+    """Read Parquet as a vendor delivers it, in any subfolders, and bring it to the declared schema.
 
     Times may be text, timestamps or nanoseconds since 1970. A missing row label is derived from
-    the row's place in its file, `received_at` may be absent, and further columns are kept.
+    the row's place among the files, `received_at` may be absent, and further columns are kept.
     """
-    _require_input(spark, path)
-    stored = spark.read.parquet(str(path))
-    remaining = list(stored.columns)
-    declared = []
-    for field in schema:
-        name = field.name if field.name in remaining else _VENDOR_NAMES.get(field.name)
-        if name in remaining:
-            remaining.remove(name)
-            is_time = isinstance(field.dataType, TimestampNTZType)
-            column = naive_time(stored, name) if is_time else F.col(name).cast(field.dataType)
-        elif field.name in _ROW_LABELS:
-            column = _place_in_file()
-        elif field.name == _ARRIVAL:
-            continue
-        else:
-            raise ValueError(f"{path} has no column {field.name}")
-        declared.append(column.alias(field.name))
-    return stored.select(*declared, *(F.col(f"`{name}`") for name in remaining))
-
-
-def naive_time(frame: DataFrame, name: str) -> Column:
-    """A time column of any stored type as a zone-naive time. Bad text fails the job."""
-    stored = frame.schema[name].dataType
-    if isinstance(stored, StringType):
-        return require_time(name)
-    if isinstance(stored, TimestampType):
-        return from_event_time(name)
-    if isinstance(stored, LongType):
-        whole_micros = F.col(name) - F.pmod(name, F.lit(1000))
-        return from_epoch_micros(F.call_function("div", whole_micros, F.lit(1000)))
-    return F.col(name).cast("timestamp_ntz")
-
-
-def _place_in_file() -> Column:
-    file_number = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 33)
-    return F.shiftleft(file_number, 32) + F.col("_metadata.row_index")
-
-
-def _require_input(spark: SparkSession, path: str) -> None:
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"Missing input: {path}")
+    stored = _open_delivery(spark, path)
+    if lacking := lacking_columns(stored.columns, schema):
+        raise ValueError(f"{path} has no column {', '.join(lacking)}")
+    return conform(stored, schema, next((n for n in schema.names if n in ROW_LABELS), None))
+
+
+def _open_delivery(spark: SparkSession, path: str) -> DataFrame:
+    require_input(spark, path)
+    if any("=" in name for name in Location(spark, path).names()):
+        return spark.read.parquet(str(path)).drop(LOAD_PARTITION, *DAY_PARTITIONS.values())
+    return spark.read.option("recursiveFileLookup", True).parquet(str(path))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.files import Location
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,8 +29,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str, keep: bool = False) -> str:
-    """A new empty folder in the shared one. Unless kept, it lasts as long as the application."""
-    return Location(spark, shared_folder(spark)).new_folder(f"tickloom-{label}", keep).path
+    """A new empty folder in the shared one. Unless kept, it ends with its scope or application."""
+    shared, scope = Location(spark, shared_folder(spark)), _scope.get()
+    if scope is None or keep:
+        return shared.new_folder(f"tickloom-{label}", keep).path
+    return scope.enter_context(shared.temporary_folder(f"tickloom-{label}")).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders that this thread makes within the block, once the block ends."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

@@ -193,6 +193,11 @@ def days_of(frame: DataFrame, time: str) -> list[Day]:
     return [row[0] for row in frame.select(F.col(time).cast("date")).distinct().collect()]
 
 
+def with_eves(days: Collection[Day]) -> set[Day]:
+    """The days, and the day before each."""
+    return {*days, *(day - DAY for day in days if day not in (None, date.min))}
+
+
 def _gathered(frame: DataFrame, time: str | None, days: Collection[Day] | None) -> DataFrame:
     """Rows of many days, shuffled so that not every task writes a small file for every day."""
     if time is None or (days is not None and len(days) <= _FEW_DAYS):
