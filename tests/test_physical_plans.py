@@ -12,7 +12,7 @@ from tickloom.functions.times import HOUR, MINUTE, instant
 from tickloom.fx.conversion import attach_spots, convert_prices
 from tickloom.operators.lookup import BROADCAST_BYTES, fits_broadcast
 from tickloom.sources.readers import read_fx, read_snaps
-from tickloom.streaming.copies import merge_nearby_copies
+from tickloom.sources.sizes import SMALL_INPUT_BYTES
 from tickloom.volatility.hourly import hourly_deviations
 from tickloom.volatility.queries import latest_snap_before_cutoff, security_stdev_head
 from tickloom.volatility.snapshots import mid_series
@@ -24,8 +24,12 @@ def plan_of(rows, mode="simple"):
     return printed.getvalue()
 
 
-@pytest.fixture(scope="module")
-def calculations(spark, sample_folder):
+@pytest.fixture(scope="module", params=["small input", "large input"])
+def calculations(request, spark, sample_folder):
+    if request.param == "large input":
+        spark = spark.newSession()
+        spark.conf.set(SMALL_INPUT_BYTES, -1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return {
         "conversion": convert_prices(*read_fx(spark, sample_folder)),
         "deviations": hourly_deviations(read_snaps(spark, sample_folder), REPORT_HOURS),
@@ -84,14 +88,6 @@ def test_a_busy_security_shrinks_to_two_rows_an_hour(crowded_spark):
     assert mid_series(snaps).count() == 2 * 50
 
 
-def test_a_flood_of_copies_shrinks_to_its_first_arrival_before_the_shuffle(spark):
-    copies = [(at(0), "AB", 1.0, at(hour)) for hour in range(500, 0, -1)]
-    spots = frame(spark, "fx_spots", [*copies, (at(0), "AB", 2.0, at(9))]).coalesce(1)
-    merged = merge_nearby_copies(spots, "received_at")
-    assert sorted(merged.collect()) == [(at(0), "AB", 1.0, at(1)), (at(0), "AB", 2.0, at(9))]
-    assert "Exchange" not in plan_of(merged)
-
-
 def test_a_lookup_is_measured_in_bytes_before_it_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, 10_000)

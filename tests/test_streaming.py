@@ -95,6 +95,20 @@ def deliver_and_repair(spark, folder, job_class, order):
     assert_same_rows(result, run_sql(folder, BATCH_SQL_OF[job_class]))
 
 
+def deliver_overlapping_files(spark, folder, job_class, order):
+    """Four files of each feed that all cover the whole time, taken one per batch."""
+    for table, rows in MARKET.items():
+        files = 4 if table in job_class.feeds else 1
+        for number in range(files):
+            write_table(folder, table, rows[number::files])
+    job = open_job(spark, job_class, folder)
+    result = job.run_to_end(*(stream_table(spark, str(folder), table, 1) for table in job.feeds))
+    assert job.store.notes["batch"] == 3
+    assert_same_rows(result, run_sql(folder, SQL_OF[job_class]))
+    if job_class in BATCH_SQL_OF:
+        assert {row.problem for row in job.store.read(QUARANTINE).collect()} == {"late"}
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
@@ -110,8 +124,8 @@ def outcomes(request, spark, tmp_path_factory):
     "scenario, job_class, order",
     [
         *((deliver_and_repair, job, order) for job in BATCH_SQL_OF for order in ORDERS),
-        *((deliver_and_stop, job, "in order") for job in SQL_OF),
-        *((deliver_and_stop, job, "shuffled") for job in (SnapshotIngest, GapAlerts, LatestSpots)),
+        *((deliver_and_stop, job, order) for job in SQL_OF for order in ORDERS),
+        *((deliver_overlapping_files, job, "interleaved") for job in list(SQL_OF)[:4]),
     ],
 )
 def test_batches_and_restarts_change_nothing(request, outcomes, scenario, job_class, order):
@@ -164,13 +178,28 @@ def test_prices_wait_for_a_spot_feed_that_lags(spark, tmp_path):
     assert job.result().select("price_id", "new_price").collect() == [(1, 3.0)]
 
 
-def test_rows_behind_the_watermark_are_not_missed_in_silence(spark, tmp_path, caplog):
+def test_a_spot_from_a_much_later_file_unites_two_periods(spark, tmp_path):
     job = open_job(spark, SpotCoverage, tmp_path)
-    for hour in (50, 1):
-        assert "missed rows" not in caplog.text
-        write_table(tmp_path, "fx_spots", [(at(hour), "AB", 1.0, at(hour))])
+    for hours in ([1, 3, 50], [2]):
+        write_table(tmp_path, "fx_spots", [(at(hour), "AB", 1.0, at(hour)) for hour in hours])
         job.catch_up(*feeds(spark, SpotCoverage, tmp_path))
-    assert "missed rows" in caplog.text
+    assert sorted(job.result().collect()) == [("AB", at(1), at(4), 3), ("AB", at(50), at(51), 1)]
+
+
+def test_a_repair_under_new_rules_leaves_prices_and_days_out_of_reach(any_spark, tmp_path):
+    write_table(tmp_path, "fx_prices", [(h, at(h), "AB", 100.0, at(h)) for h in (1, 9, 30)])
+    spots = [(at(hour), "AB", 2.0, at(hour)) for hour in (0.5, 9, 30)]
+    write_table(tmp_path, "fx_spots", [*spots, (at(0.75), "AB", 3.0, at(20))])
+
+    def job(factor):
+        rules = frame(any_spark, "fx_rules", [("AB", True, factor)])
+        return StreamingConversion(any_spark, tmp_path / "job", rules)
+
+    before = job(100.0).run_to_end(*feeds(any_spark, StreamingConversion, tmp_path))
+    after = job(10.0).repair(read_table(any_spark, str(tmp_path), "fx_spots"))
+    assert dict(after.select("price_id", "new_price").collect()) == {1: 13.0, 9: 3.0, 30: 3.0}
+    untouched = {file for file in before.inputFiles() if "2021-11-21" in file}
+    assert untouched and untouched <= set(after.inputFiles())
 
 
 def test_the_conversion_refuses_to_start_with_a_repeated_rule(spark, tmp_path):

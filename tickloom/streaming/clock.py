@@ -9,14 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrival import MAX_DELAY, is_late
-from tickloom.functions.times import instant, to_event_time
-from tickloom.operators.series import with_keys
-
-EVENT_TIME = "event_time"
+from tickloom.functions.times import instant
 
 
 def advance(horizon: datetime, last_arrival: datetime | None, slack: timedelta) -> datetime:
@@ -25,20 +22,10 @@ def advance(horizon: datetime, last_arrival: datetime | None, slack: timedelta)
 
 
 def refusal(time: str, horizon: datetime) -> Column:
-    """Why a row is left to a batch repair: 'late', or 'out_of_order' if its file was; else null."""
+    """Why a row is set aside: 'late', or 'out_of_order' if only its file was; else null."""
     return F.when(is_late(time), "late").when(F.col(time) < instant(horizon), "out_of_order")
 
 
-def timely_spots(spots: DataFrame, slack: timedelta) -> DataFrame:
-    """A stream's timely spots with a pair and a time, watermarked on `event_time`."""
-    # Spark drops rows that lie exactly on the watermark, so it trails by one more second.
-    delay = f"{int((MAX_DELAY + slack).total_seconds()) + 1} seconds"
-
-    def watermarked(rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn(EVENT_TIME, to_event_time(time)).withWatermark(EVENT_TIME, delay)
-
-    timely = with_keys(spots, "ccy_pair", "ts", "received_at").where(~is_late("ts"))
-    # This branch yields no rows. Spark follows the lesser of two watermarks, so it keeps the
-    # query's own from running ahead of the arrivals.
-    arrivals = watermarked(timely, "received_at").where(F.col(EVENT_TIME).isNull())
-    return watermarked(timely, "ts").unionByName(arrivals)
+def is_out_of_order() -> Column:
+    """Whether a quarantined row was timely, and so belongs in the final result."""
+    return F.col("problem") == "out_of_order"

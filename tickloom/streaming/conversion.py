@@ -8,16 +8,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import instant, slot
+from tickloom.functions.times import instant
 from tickloom.functions.values import holds
+from tickloom.fx import reach
 from tickloom.fx.conversion import PRICE_COLUMNS, RULE_TERMS, SPOT_TOLERANCE, convert_prices
-from tickloom.operators.lookup import prune_by
 from tickloom.operators.series import has_keys
 from tickloom.quality.keys import require_one_rule_per_pair
-from tickloom.sources.scratch import materialize
-from tickloom.sources.store import QUARANTINE, RESULTS, Commit
-from tickloom.streaming.clock import advance, refusal
-from tickloom.streaming.job import StreamingJob
+from tickloom.sources.schemas import SPOTS
+from tickloom.sources.scratch import materialize, scratch_scope
+from tickloom.sources.store import QUARANTINE, RESULTS, Commit, days_of
+from tickloom.streaming.clock import advance, is_out_of_order, refusal
+from tickloom.streaming.job import StreamingJob, excerpt
 
 _WAITING = "waiting"
 
@@ -28,6 +29,7 @@ class StreamingConversion(StreamingJob):
     Takes the price feed and the spot feed. A stream-to-stream join would pair every price with
     every spot of its hour, on one task per pair. Instead, the few hours of ticks that still matter
     wait in a table, and each batch runs the sliced as-of join on the prices that have ripened.
+    Timely rows whose file comes out of order wait in quarantine for a repair or the end of input.
     """
 
     feeds = ("fx_prices", "fx_spots")
@@ -46,18 +48,9 @@ class StreamingConversion(StreamingJob):
         spots_in = datetime.max if self.has_ended else self.store.noted_time("spots_in")
         held = self.store.read(QUARANTINE)
         is_due = F.col("is_price") & (F.col("ts") < instant(spots_in))
-        hour = slot("ts", SPOT_TOLERANCE)
-        reached = held.where(~F.col("is_price")).select(
-            "ccy_pair", F.explode(F.array(hour, hour + 1)).alias("hour")
-        )
-        delivered = self.result().withColumn("hour", hour)
-        revised = prune_by(delivered, reached.distinct(), ["ccy_pair", "hour"])
-        prices = revised.select(*PRICE_COLUMNS).union(held.where(is_due).select(*PRICE_COLUMNS))
-        converted = materialize(self._convert(prices, spots), "repaired")
-        with self.store.commit() as commit:
-            commit.upsert(RESULTS, converted, ["price_id"])
+        with scratch_scope(), self.store.commit() as commit:
+            self._revise(commit, held.where(is_due | ~F.col("is_price")), spots, held.limit(0))
             commit.append(_WAITING, held.where(~is_due).drop("problem"))
-            commit.replace(QUARANTINE, held.where(F.lit(False)))
         return self.result()
 
     def _plan(self, prices: DataFrame, spots: DataFrame) -> DataFrame:
@@ -87,12 +80,28 @@ class StreamingConversion(StreamingJob):
         waits = F.when(is_price, awaits_spots).otherwise(awaits_prices)
         commit.replace(_WAITING, ticks.where(waits))
 
-    def _flush(self, commit: Commit) -> None:
+    def _flush(self, commit: Commit, prices: DataFrame, spots: DataFrame) -> None:
         self._deliver(commit, commit.read(_WAITING))
+        held = commit.read(QUARANTINE)
+        if not (timely := held.where(is_out_of_order())).isEmpty():
+            self._revise(commit, timely, spots, held.where(~is_out_of_order()))
+
+    def _revise(self, commit: Commit, taken: DataFrame, spots: DataFrame, left: DataFrame) -> None:
+        """Take some ticks out of quarantine. Only the days and spots in their reach are touched."""
+        hours = materialize(reach.hours_reached(taken.where(~F.col("is_price"))), "reached")
+        delivered = reach.within(commit.read(RESULTS, days_of(hours, reach.HOUR_START)), hours)
+        prices = delivered.unionByName(taken.where("is_price"), allowMissingColumns=True)
+        prices = materialize(prices.select(*PRICE_COLUMNS), "revised")
+        usable = excerpt(spots, lambda rows: reach.within(rows, reach.hours_needed(prices)))
+        usable = usable.select(SPOTS.names).subtract(left.where("NOT is_price").select(SPOTS.names))
+        converted = materialize(self._convert(prices, usable), "repaired")
+        commit.upsert(RESULTS, converted, ["price_id"], by_day="ts")
+        commit.replace(QUARANTINE, left)
 
     def _deliver(self, commit: Commit, ticks: DataFrame) -> None:
         prices = ticks.where("is_price").select(*PRICE_COLUMNS)
-        commit.append(RESULTS, self._convert(prices, ticks.where(~F.col("is_price"))))
+        converted = self._convert(prices, ticks.where(~F.col("is_price")))
+        commit.append(RESULTS, converted, by_day="ts", days=days_of(prices, "ts"))
 
     def _convert(self, prices: DataFrame, spots: DataFrame) -> DataFrame:
         return convert_prices(prices, self.rules, spots).drop(*RULE_TERMS)

@@ -13,10 +13,10 @@ from tickloom.functions.values import holds
 from tickloom.operators.grid import Grid, expand_to_grid, fill_grid
 from tickloom.operators.lookup import lookup_join
 from tickloom.operators.series import has_keys
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.store import QUARANTINE, RESULTS, Commit, Tables
-from tickloom.streaming.clock import advance, refusal
-from tickloom.streaming.job import StreamingJob
+from tickloom.streaming.clock import advance, is_out_of_order, refusal
+from tickloom.streaming.job import StreamingJob, excerpt
 from tickloom.volatility.hourly import carried_deviations, hourly_deviations
 from tickloom.volatility.snapshots import DEVIATIONS, SNAPSHOT_KEY, SNAPSHOTS, WINDOW_ROWS, keyed
 from tickloom.volatility.state import rolling_state
@@ -31,6 +31,7 @@ class StreamingDeviations(StreamingJob):
     Silent securities keep getting rows, and a new one gets empty rows for the hours before it.
     Between batches only the rolling state and the last few hours of snapshots are kept. Both are
     tables, so the batch operators do the work, and a busy security is split as it is there.
+    Timely rows whose file comes out of order wait in quarantine for a repair or the end of input.
     """
 
     feeds = ("price_snaps",)
@@ -57,17 +58,13 @@ class StreamingDeviations(StreamingJob):
         cutoff = datetime.max if self.has_ended else _cutoff(self.store)
         is_past = holds(F.col("snap_time") < instant(cutoff))
         held = self.store.read(QUARANTINE)
-        securities = held.where(is_past).select("security_id").distinct()
-        history = lookup_join(keyed(snaps).where(is_past), securities, ["security_id"], "left_semi")
-        history = materialize(history, "histories")
-        with self.store.commit() as commit:
-            if published := self.hours.between(datetime.min, cutoff):
-                hourly = hourly_deviations(history, published, self.length)
-                commit.upsert(RESULTS, hourly, SNAPSHOT_KEY, "snap_time", published.days)
+        with scratch_scope(), self.store.commit() as commit:
+            past = snaps.where(is_past)
+            history = self._revise(commit, held.where(is_past), past, held.where(~is_past), cutoff)
             if _STATE in commit and not self.has_ended:
-                sound = commit.read(_STATE).join(securities, "security_id", "left_anti")
+                revised = history.select("security_id").distinct()
+                sound = commit.read(_STATE).join(revised, "security_id", "left_anti")
                 commit.replace(_STATE, rolling_state(history, self.length).unionByName(sound))
-            commit.replace(QUARANTINE, held.where(~is_past))
         return self.result()
 
     def _plan(self, snaps: DataFrame) -> DataFrame:
@@ -89,9 +86,27 @@ class StreamingDeviations(StreamingJob):
             commit.notes["cutoff"] = next_cutoff.isoformat()
         commit.replace(_WAITING, snaps.where(~is_ripe))
 
-    def _flush(self, commit: Commit) -> None:
+    def _flush(self, commit: Commit, snaps: DataFrame) -> None:
         history = commit.with_stored(_STATE, commit.read(_WAITING))
         self._publish(commit, history, _cutoff(commit), datetime.max)
+        held = commit.read(QUARANTINE)
+        if not (timely := held.where(is_out_of_order())).isEmpty():
+            self._revise(commit, timely, snaps, held.where(~is_out_of_order()), datetime.max)
+
+    def _revise(
+        self, commit: Commit, taken: DataFrame, snaps: DataFrame, left: DataFrame, before: datetime
+    ) -> DataFrame:
+        """Take rows out of quarantine, publish their securities anew, and return their history."""
+        securities = materialize(taken.select("security_id").distinct(), "securities")
+        history = excerpt(
+            snaps, lambda rows: lookup_join(rows, securities, ["security_id"], "semi")
+        )
+        history = lookup_join(keyed(history), left.select("snap_id"), ["snap_id"], "left_anti")
+        if published := self.hours.between(datetime.min, before):
+            hourly = hourly_deviations(history, published, self.length)
+            commit.upsert(RESULTS, hourly, SNAPSHOT_KEY, "snap_time", published.days)
+        commit.replace(QUARANTINE, left)
+        return history
 
     def _publish(
         self, commit: Commit, history: DataFrame, since: datetime, before: datetime

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import Any, ClassVar
@@ -13,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.sources.files import Location
+from tickloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from tickloom.sources.store import RESULTS, Commit, TableStore
 
-log = logging.getLogger(__name__)
-
 # Used for a job's own query, wherever the session says nothing else.
 _STREAM_SETTINGS = {
     # State is kept on disk, so that catching up on a backlog does not depend on the heap.
@@ -24,8 +22,6 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Sessions are merged before the shuffle, so that a busy pair sends periods and not ticks.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -35,7 +31,8 @@ class StreamingJob(ABC):
     Each micro-batch changes the tables in one commit that also notes the batch's number. A batch
     that Spark replays after a stop is recognised by that number, so no row is lost or repeated.
 
-    Feeds are expected in order of `received_at` from batch to batch, give or take `slack`.
+    The result at the end of input is the same for any order of files. Jobs that publish by a
+    horizon do least work if batches come in order of `received_at`, give or take `slack`.
     Within a batch any order will do, and `replay` puts an archive of any size into that order.
     """
 
@@ -61,37 +58,44 @@ class StreamingJob(ABC):
         """Whether the input has been declared ended, so that nothing is held back any more."""
         return self.store.notes.get("has_ended", False)
 
-    def start(self, *feeds: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start or restart the query. Keywords go to `DataStreamWriter.trigger`."""
+    def start(
+        self, *feeds: DataFrame, after_batch: Callable[[], object] | None = None, **trigger: Any
+    ) -> StreamingQuery:
+        """Start or restart the query. Other keywords go to `DataStreamWriter.trigger`."""
         if self.has_ended:
             raise ValueError(f"The input of {self.store.folder} has been declared ended")
+
+        def take(batch: DataFrame, number: int) -> None:
+            self._commit_batch(batch, number)
+            if after_batch:
+                after_batch()
+
         writer = (
             self._plan(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self._checkpoint)
-            .foreachBatch(self._commit_batch)
+            .foreachBatch(take)
         )
         with _stream_settings(self.store.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *feeds: DataFrame) -> None:
         """Take in everything that has arrived, and stop."""
-        query = self.start(*feeds, availableNow=True)
-        query.awaitTermination()
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if any(state.numRowsDroppedByWatermark for state in operators):
-            log.warning("%s missed rows: their files came out of order", self.store.folder)
+        self.start(*feeds, availableNow=True).awaitTermination()
 
     def run_to_end(self, *feeds: DataFrame) -> DataFrame:
-        """Take in the rest of a finite input, deliver what still waits, and return the result."""
+        """Take in the rest of a finite input, deliver what still waits, and return the result.
+
+        If files came out of order, a feed may be read once more, so it must still have them all.
+        """
         if not self.has_ended:
             self.catch_up(*feeds)
-            with self.store.commit(has_ended=True) as commit:
+            with scratch_scope(), self.store.commit(has_ended=True) as commit:
                 if "batch" not in commit.notes:
                     # Without any file there is no batch, but the tables must still exist.
                     schema = self._plan(*feeds).schema
                     self._absorb(commit, self.store.spark.createDataFrame([], schema))
-                self._flush(commit)
+                self._flush(commit, *feeds)
         return self.result()
 
     def result(self) -> DataFrame:
@@ -106,7 +110,7 @@ class StreamingJob(ABC):
     def _absorb(self, commit: Commit, batch: DataFrame) -> None:
         """Bring the tables up to date with one micro-batch of `_plan`."""
 
-    def _flush(self, commit: Commit) -> None:
+    def _flush(self, commit: Commit, *feeds: DataFrame) -> None:
         """Deliver whatever was held back for rows that will now never come."""
 
     @property
@@ -123,12 +127,24 @@ class StreamingJob(ABC):
         if self.rereads_batch:
             batch.persist()
         try:
-            with self.store.commit(batch=number) as commit:
+            with scratch_scope(), self.store.commit(batch=number) as commit:
                 self._absorb(commit, batch)
         finally:
             batch.unpersist()
 
 
+def excerpt(feed: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A scratch table of the rows that `choose` picks from all of a feed, be it a stream or not."""
+    if not feed.isStreaming:
+        return materialize(choose(feed), "excerpt")
+    folder = scratch_folder(feed.sparkSession, "excerpt")
+    writer = feed.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(
+        lambda batch, _: choose(batch).write.mode("append").parquet(folder)
+    )
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return feed.sparkSession.read.schema(feed.schema).parquet(folder)
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be taken back at once."""

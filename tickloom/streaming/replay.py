@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from functools import reduce
-from uuid import uuid4
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import instant
+from tickloom.functions.times import MICROSECOND, slot
 from tickloom.sources.files import Location
 from tickloom.sources.readers import read_table, stream_table, table_path
 from tickloom.sources.sizes import input_bytes
@@ -24,8 +24,8 @@ def replay(job: StreamingJob, archive: str, deliveries: int | None = None) -> Da
     """Stream the tables of a data folder through a job to their end, and return its result.
 
     An archive that is too large for one batch is first cut into `deliveries` by time of arrival,
-    by default as many as keep a batch in proportion to the shuffle partitions. The job then takes
-    them in turn, so its state stays bounded. After a stop, call this again to go on.
+    by default as many as keep a batch in proportion to the shuffle partitions. One query then
+    takes them in turn, so its state stays bounded. After a stop, call this again to go on.
     """
     spark = job.store.spark
     home = Location(spark, job.store.folder)
@@ -36,30 +36,46 @@ def replay(job: StreamingJob, archive: str, deliveries: int | None = None) -> Da
         deliveries = deliveries or math.ceil(sum(map(input_bytes, feeds.values())) / budget)
         if deliveries <= 1 or job.has_started:
             return job.run_to_end(*(stream_table(spark, archive, table) for table in job.feeds))
-        draft = home / f"_draft-{uuid4().hex}"
-        _cut_by_arrival(feeds, deliveries, draft)
-        draft.move_to(pending)
+        with pending.drafted() as draft:
+            _cut_by_arrival(feeds, deliveries, draft)
 
     boxes = {table: Location(spark, table_path(inbox.path, table)) for table in job.feeds}
     for box in boxes.values():
         box.make_folder()
     streams = [stream_table(spark, inbox.path, table) for table in job.feeds]
     names = {name for table in job.feeds for name in (pending / table).names()}
-    for name in sorted(name for name in names if name.startswith(_DELIVERY)):
-        for table, box in boxes.items():
-            if (pending / table / name).exists():
-                (pending / table / name).move_to(box / name)
-        job.catch_up(*streams)
+    waiting = sorted((name for name in names if name.startswith(_DELIVERY)), reverse=True)
+
+    def deliver_next() -> None:
+        if waiting:
+            for table, box in boxes.items():
+                if (pending / table / waiting[-1]).exists():
+                    (pending / table / waiting[-1]).move_to(box / waiting[-1])
+            waiting.pop()
+
+    if waiting:
+        # Files are moved only before the query starts and between its batches, never as it lists.
+        # A restart finds the next delivery in place, or repeats the batch that puts it there.
+        if not job.has_started:
+            deliver_next()
+        query = job.start(*streams, after_batch=deliver_next)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
     return job.run_to_end(*streams)
 
 
 def _cut_by_arrival(feeds: Mapping[str, DataFrame], deliveries: int, target: Location) -> None:
     """Copy each feed into numbered subfolders, cut at the same times and about equal in size."""
-    arrivals = reduce(DataFrame.union, (feed.select("received_at") for feed in feeds.values()))
+    arrival = F.zeroifnull(slot("received_at", MICROSECOND)).cast("double").alias("arrival")
+    arrivals = reduce(DataFrame.union, (feed.select(arrival) for feed in feeds.values()))
     shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = arrivals.agg(F.percentile_approx("received_at", shares)).first()[0] or []
-    passed = F.filter(F.array(*map(instant, cuts)), lambda cut: cut < F.col("received_at"))
-    number = F.lpad(F.size(passed).cast("string"), 6, "0")
+    cuts = arrivals.approxQuantile("arrival", shares, 0.1 / deliveries) or [0.0]
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    numbering = Bucketizer(splits=splits, inputCol="arrival", outputCol="number")
+    name = F.format_string("%06.0f", "number").alias(_DELIVERY)
     for table, feed in feeds.items():
-        writer = feed.withColumn(_DELIVERY, number).write.partitionBy(_DELIVERY)
+        named = numbering.transform(feed.select("*", arrival)).select(*feed.columns, name)
+        writer = named.hint("rebalance", _DELIVERY).write.partitionBy(_DELIVERY)
         writer.parquet((target / table).path)

@@ -1,19 +1,24 @@
-"""Monitoring the spot feed with Spark's own stateful operators."""
+"""Monitoring the spot feed. No job here depends on the order in which files come."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import from_event_time
+from tickloom.functions.arrival import is_late
+from tickloom.functions.times import HOUR, instant, slot, slot_start
 from tickloom.functions.values import is_finite
 from tickloom.fx.conversion import SPOT_TOLERANCE, spot_rates
+from tickloom.operators.periods import unite_intervals
 from tickloom.operators.series import top_rows, with_keys
-from tickloom.sources.store import RESULTS, Commit
-from tickloom.streaming.clock import EVENT_TIME, timely_spots
-from tickloom.streaming.copies import merge_nearby_copies
+from tickloom.sources.scratch import materialize
+from tickloom.sources.store import RESULTS, Commit, with_eves
 from tickloom.streaming.job import StreamingJob
 
+_SEEN = "distinct_spots"
+_PERIOD_KEY = ["ccy_pair", "period_start"]
+_PERIODS_PER_HOUR = 4
+
 
 class LatestSpots(StreamingJob):
     """Keeps each pair's newest spot, and its number of spots. No row is ever too late."""
@@ -35,66 +40,94 @@ class LatestSpots(StreamingJob):
 class SlidingSpotStats(StreamingJob):
     """Keeps count, range, mean and deviation of each pair's distinct timely spots.
 
-    Periods last an hour and start every quarter of an hour. Open periods are upserted as they
-    change, so the table is complete whenever the input ends.
+    Periods last an hour and start every quarter of an hour. A batch's spots that are new to their
+    days are summarised and pooled with the stored periods, so the table is always complete.
+    A watermark would instead drop the timely rows of a file that overlaps earlier ones.
     """
 
     feeds = ("fx_spots",)
-    output_mode = "update"
 
     def _plan(self, spots: DataFrame) -> DataFrame:
-        # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
-        rate = (F.col("spot_mid_rate") + 0.0).alias("rate")
-        rated = merge_nearby_copies(spots.where(is_finite("spot_mid_rate")), "received_at")
-        timely = timely_spots(rated, self.slack)
-        distinct = timely.select("ccy_pair", EVENT_TIME, rate).dropDuplicates()
-        return distinct.groupBy("ccy_pair", F.window(EVENT_TIME, "1 hour", "15 minutes")).agg(
-            F.count("*").alias("spot_count"),
-            F.min("rate").alias("min_rate"),
-            F.max("rate").alias("max_rate"),
-            F.avg("rate").alias("mean_rate"),
-            F.stddev_samp("rate").alias("rate_stdev"),
-        )
+        rated = _timely(spots).where(is_finite("spot_mid_rate"))
+        return rated.select("ccy_pair", "ts", F.col("spot_mid_rate").alias("rate"))
 
     def _absorb(self, commit: Commit, batch: DataFrame) -> None:
+        days, oldest = batch.agg(F.collect_set(F.col("ts").cast("date")), F.min("ts")).first()
+        new = batch.distinct()
+        if days and _SEEN in commit:
+            seen = commit.read(_SEEN, days).where(F.col("ts") >= instant(oldest))
+            new = new.join(seen, new.columns, "left_anti")
+        new = materialize(new, "new-spots")
+        commit.append(_SEEN, new, by_day="ts", days=days)
+
+        periods = _summarise(new)
+        if RESULTS in commit:
+            periods = _pool(periods, commit.read(RESULTS, with_eves(days)))
         all_equal = (F.col("min_rate") == F.col("max_rate")) & (F.col("spot_count") > 1)
-        periods = batch.select(
-            "ccy_pair",
-            from_event_time("window.start").alias("period_start"),
-            "spot_count",
-            "min_rate",
-            "max_rate",
-            "mean_rate",
-            F.when(all_equal, 0.0).otherwise(F.col("rate_stdev")).alias("rate_stdev"),
-        )
-        commit.upsert(RESULTS, periods, ["ccy_pair", "period_start"], by_day="period_start")
+        deviation = F.when(all_equal, 0.0).otherwise(F.col("rate_stdev"))
+        periods = periods.withColumn("rate_stdev", deviation)
+        commit.replace(RESULTS, periods, by_day="period_start", days=with_eves(days))
 
 
 class SpotCoverage(StreamingJob):
     """Records the unbroken periods in which a pair has a timely spot young enough to be used.
 
-    A period is written once no timely spot can extend it any more.
+    Periods are kept by the day on which they end. A batch can extend or unite only those that end
+    at or after its oldest spot, so it rewrites just those days.
     """
 
     feeds = ("fx_spots",)
-    rereads_batch = False
 
     def _plan(self, spots: DataFrame) -> DataFrame:
-        period = F.session_window(EVENT_TIME, f"{int(SPOT_TOLERANCE.total_seconds())} seconds")
-        return timely_spots(spots, self.slack).groupBy("ccy_pair", period).count()
+        return _timely(spots).select("ccy_pair", "ts")
 
     def _absorb(self, commit: Commit, batch: DataFrame) -> None:
-        periods = batch.select(
-            "ccy_pair",
-            from_event_time("session_window.start").alias("covered_from"),
-            from_event_time("session_window.end").alias("covered_to"),
-            F.col("count").alias("spot_count"),
+        oldest = batch.agg(F.min("ts")).first()[0]
+        stored = commit.days(RESULTS) if oldest and RESULTS in commit else []
+        days = [day for day in stored if day >= oldest.date()]
+        # The spots of one clock hour leave no gap, so a busy pair shuffles one row an hour.
+        news = batch.groupBy("ccy_pair", slot("ts", SPOT_TOLERANCE).alias("hour")).agg(
+            F.min("ts").alias("covered_from"),
+            (F.max("ts") + F.lit(SPOT_TOLERANCE)).alias("covered_to"),
+            F.count("*").alias("spot_count"),
+        )
+        covered = commit.with_stored(RESULTS, news.drop("hour"), days)
+        periods = unite_intervals(
+            covered, ["ccy_pair"], "covered_from", "covered_to", summed=["spot_count"]
         )
-        commit.append(RESULTS, periods)
-
-    def _flush(self, commit: Commit) -> None:
-        """The periods that are still open are read from the query's state."""
-        if "batch" in commit.notes:
-            reader = self.store.spark.read.format("statestore")
-            state = reader.load(self._checkpoint, batchId=commit.notes["batch"])
-            self._absorb(commit, state.select("value.*"))
+        commit.replace(RESULTS, periods, by_day="covered_to", days=days)
+
+
+def _timely(spots: DataFrame) -> DataFrame:
+    return with_keys(spots, "ccy_pair", "ts").where(~is_late("ts"))
+
+
+def _summarise(spots: DataFrame) -> DataFrame:
+    step = HOUR / _PERIODS_PER_HOUR
+    starts = (slot_start(slot("ts", step) - back, step) for back in range(_PERIODS_PER_HOUR))
+    periods = spots.withColumn("period_start", F.explode(F.array(*starts))).groupBy(_PERIOD_KEY)
+    return periods.agg(
+        F.count("*").alias("spot_count"),
+        F.min("rate").alias("min_rate"),
+        F.max("rate").alias("max_rate"),
+        F.avg("rate").alias("mean_rate"),
+        F.stddev_samp("rate").alias("rate_stdev"),
+    )
+
+
+def _pool(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Combine two summaries of a period from their means and spreads, which keeps their digits."""
+    count, mean = F.col("spot_count"), F.col("mean_rate")
+    within = F.zeroifnull(F.sum((count - 1) * F.col("rate_stdev") ** 2))
+    between = (F.max(mean) - F.min(mean)) ** 2 * F.max(count) * F.min(count) / F.sum(count)
+    return new.unionByName(stored).groupBy(_PERIOD_KEY).agg(
+        F.sum(count).alias("spot_count"),
+        F.min("min_rate").alias("min_rate"),
+        F.max("max_rate").alias("max_rate"),
+        F.when(F.count("*") == 1, F.max(mean))
+        .otherwise(F.sum(count * mean) / F.sum(count))
+        .alias("mean_rate"),
+        F.when(F.count("*") == 1, F.max("rate_stdev"))
+        .otherwise(F.sqrt((within + between) / (F.sum(count) - 1)))
+        .alias("rate_stdev"),
+    )
