@@ -1,22 +1,26 @@
 """Jobs that keep tables: stopping, resuming and repeating them must change nothing."""
 
 from datetime import date
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.ahead import computed_ahead
-from tests.builders import at
+from tests.builders import at, frame, squares_deviation, squares_series
 from tests.comparison import assert_same_rows, run_sql
 from tests.stops import stop_at_commit
 from tickloom.defaults import REPORT_HOURS, SCHEDULED_HOURS, STATE_CUTOFF
 from tickloom.functions.arrival import is_late
 from tickloom.functions.times import HOUR, instant
 from tickloom.operators.grid import Grid
+from tickloom.operators.lookup import BROADCAST_BYTES
 from tickloom.plans import loads, restatement, rule_tables, saved_state, snapshot_table, sql
 from tickloom.plans.daily_conversion import load_deliveries
 from tickloom.plans.hourly_schedule import HourlySchedule
 from tickloom.sources.readers import read_fx, read_snaps, read_table, read_tables
+from tickloom.sources.sizes import SMALL_INPUT_BYTES
 from tickloom.sources.store import QUARANTINE, RESULTS, TableStore
 from tickloom.volatility.hourly import hourly_deviations, hourly_mid_windows
 
@@ -39,6 +43,7 @@ def daily_loads_resume_after_a_stop(spark, folder, store):
     assert load_deliveries(reopened(store), *feeds).inputFiles() == table.inputFiles()
 
     store.notes["finished_loads"].remove("2021-11-20")
+    store.notes["load_sizes"]["2021-11-20"] = 0
     assert_same_rows(load_deliveries(store, *feeds), table)
 
 
@@ -142,6 +147,113 @@ def a_text_feed_loads_once(spark, folder, store):
     assert store.read(QUARANTINE).where("ts_text = '2021-02-29'").count() == 2
 
 
+def an_open_day_is_loaded_again_as_it_grows(spark, folder, store):
+    rules = frame(spark, "fx_rules", [("AB", True, 10.0)])
+    prices = [(hour, at(hour), "AB", 10.0, at(hour)) for hour in (1, 5, 25)]
+    spots = [(at(hour), "AB", float(hour), at(arrival)) for hour, arrival in ((1, 1), (5, 23))]
+    for price_count, spot_count in ((1, 1), (3, 1), (3, 2)):
+        feeds = frame(spark, "fx_prices", prices[:price_count]), rules
+        table = load_deliveries(store, *feeds, frame(spark, "fx_spots", spots[:spot_count]))
+    assert sorted(table.select("price_id", "new_price").collect()) == [(1, 2), (5, 6), (25, None)]
+    assert store.read("spots").count() == 2
+
+
+def partitioned(store, table, rows, time, column):
+    """A table stored by the days of a time, and a way to make its files of one day unreadable."""
+    home = f"{store.folder}-source"
+    dated = frame(store.spark, table, rows).withColumn(column, F.col(time).cast("date"))
+    dated.coalesce(1).write.partitionBy(column).parquet(f"{home}/{table}.parquet")
+
+    def spoil(day):
+        (file,) = Path(home).glob(f"{table}.parquet/*={day}/part-*")
+        file.write_bytes(bytes(file.stat().st_size))
+
+    return read_table(store.spark, home, table, with_days=True), spoil
+
+
+def an_hourly_run_without_late_rows_opens_no_older_file(spark, folder, store):
+    rows = squares_series({"a": range(-30, 4)})
+    sent_ahead = (*rows.pop()[:-1], at(-20))
+    snaps, spoil = partitioned(
+        store, "price_snaps", [*rows, sent_ahead], "received_at", "received_date"
+    )
+    HourlySchedule(store).publish(snaps, Grid(at(1), at(1)))
+    spoil("2021-11-19")
+    for hour in (2, 3):
+        table = HourlySchedule(store).publish(snaps, Grid(at(1), at(hour)))
+    published = [row.bid_stdev for row in sorted(table.collect())]
+    assert published == pytest.approx([squares_deviation(hour) for hour in (1, 2, 3)])
+
+
+def resuming_opens_no_older_file(spark, folder, store):
+    rows = squares_series({"a": range(-30, 4)})
+    snaps, spoil = partitioned(store, "price_snaps", rows, "snap_time", "snap_date")
+    saved_state.save_state(store, snaps, at(2))
+    spoil("2021-11-19")
+    (row,) = saved_state.resume_deviations(store, snaps, Grid(at(2), at(2))).collect()
+    assert row.bid_stdev == pytest.approx(squares_deviation(2))
+
+
+def a_daily_load_opens_no_older_file_and_converts_only_prices_in_reach(spark, folder, store):
+    rows = {
+        "fx_prices": [(hour, at(hour), "AB", 10.0, at(hour)) for hour in (1, 9, 25)],
+        "fx_spots": [(at(hour), "AB", 2.0, at(arrival)) for hour, arrival in ((9, 9), (1, 26))],
+    }
+    (prices, spoil_prices), (spots, spoil_spots) = (
+        partitioned(store, table, rows[table], "received_at", "received_date") for table in rows
+    )
+    for day, factor in ((20, 10.0), (21, 1.0)):
+        rules = frame(spark, "fx_rules", [("AB", True, factor)])
+        table = load_deliveries(store, prices, rules, spots, through=date(2021, 11, day))
+        spoil_prices("2021-11-20")
+        spoil_spots("2021-11-20")
+    assert dict(table.select("price_id", "new_price").collect()) == {1: 12.0, 9: 3.0, 25: None}
+
+
+def a_repair_too_large_to_broadcast_keeps_earlier_restatements(spark, folder, store):
+    spark = spark.newSession()
+    spark.conf.set(SMALL_INPUT_BYTES, -1)
+    spark.conf.set(BROADCAST_BYTES, 0)
+    store, hours = TableStore(spark, store.folder), Grid(at(0), at(0))
+    rows = squares_series({"corrected": range(-19, 1), "late": range(-19, 1)})
+    snaps = frame(spark, "price_snaps", [*rows[:-1], (*rows[-1][:-1], at(9))])
+    withdrawal = [(1, "corrected", at(0), "delete", None, None, None, at(1), None)]
+    restatement.publish_mid_deviations(store, snaps.where(~is_late("snap_time")), hours)
+    restatement.restate_corrected(store, snaps, frame(spark, "snap_corrections", withdrawal), hours)
+    restatement.repair_late(store, snaps, hours)
+    published = dict(store.read(RESULTS).select("security_id", "mid_stdev").collect())
+    assert published == {"corrected": None, "late": pytest.approx(2 * squares_deviation(0))}
+
+
+def rule_changes_apply_one_by_one_in_any_order(spark, folder, store):
+    changes = [
+        (1, "AB", at(5), "upsert", True, 200.0),
+        (2, "CD", at(4), "delete", None, None),
+        (3, "AB", at(0), "upsert", True, 100.0),
+        (4, "CD", at(3), "upsert", False, None),
+    ]
+    for number, order in enumerate([changes, Random(1).sample(changes, 4)]):
+        own = TableStore(spark, f"{store.folder}/{number}")
+        rules = frame(spark, "fx_rules", [("AB", True, 1.0), ("CD", True, 1.0)])
+        for change in order:
+            delivery = frame(spark, "fx_rule_changes", [change])
+            rules = rule_tables.update_rules(own, rules, delivery, at(9))
+        assert rules.collect() == [("AB", True, 200.0, 1)]
+
+
+def a_resent_entry_exists_once_across_table_and_quarantine(spark, folder, store):
+    deliveries = [
+        {1: "2021-11-20", 2: "pending", 3: "2021-11-22", 4: "2021-11-20", 5: None},
+        {1: "2021-11-21", 2: "2021-11-21", 3: "pending", 5: "2021-11-21"},
+    ]
+    for texts in deliveries:
+        rows = [(entry, text, "AB", 1.0) for entry, text in texts.items()]
+        loads.load_text_feed(store, frame(spark, "fx_text_prices", rows))
+    typed = sorted(row[:2] for row in store.read(loads.TYPED_PRICES).collect())
+    assert typed == [(1, at(24)), (2, at(24)), (4, at(0)), (5, at(24))]
+    assert [row.entry_id for row in store.read(QUARANTINE).collect()] == [3]
+
+
 SCENARIOS = [
     daily_loads_resume_after_a_stop,
     hourly_runs_resume_after_a_stop,
@@ -152,6 +264,13 @@ SCENARIOS = [
     rule_changes_apply_once,
     only_valid_rule_files_are_stored,
     a_text_feed_loads_once,
+    an_open_day_is_loaded_again_as_it_grows,
+    an_hourly_run_without_late_rows_opens_no_older_file,
+    resuming_opens_no_older_file,
+    a_daily_load_opens_no_older_file_and_converts_only_prices_in_reach,
+    a_repair_too_large_to_broadcast_keeps_earlier_restatements,
+    rule_changes_apply_one_by_one_in_any_order,
+    a_resent_entry_exists_once_across_table_and_quarantine,
 ]
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY
+from tickloom.fx import reach
 from tickloom.fx.conversion import (
     PRICE_COLUMNS,
     RULE_TERMS,
@@ -16,14 +17,25 @@ from tickloom.fx.conversion import (
     convert_prices,
     spot_rates,
 )
+from tickloom.operators.lookup import without_keys
 from tickloom.operators.series import with_keys
 from tickloom.quality.keys import require_one_rule_per_pair
+from tickloom.sources.readers import day_of
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.store import Commit, Day, TableStore
+from tickloom.sources.store import Commit, Day, TableStore, with_eves
 
 CONVERTED = "converted"
 SPOTS = "spots"
-_PRICES = "prices"
+
+
+@dataclass
+class _Delivery:
+    """What one day of arrival holds."""
+
+    prices: int = 0
+    spots: int = 0
+    days: set[Day] = field(default_factory=set)
+    """The days of the result that its rows bear on."""
 
 
 def load_deliveries(
@@ -31,65 +43,97 @@ def load_deliveries(
     prices: DataFrame,
     rules: DataFrame,
     spots: DataFrame,
-    through: date = date.max,
+    through: date | None = None,
 ) -> DataFrame:
-    """Load each `received_at` date up to `through` that is not loaded yet, and return the table.
+    """Load each `received_at` date that is not finished yet, and return the table.
 
-    A load and the note that it is finished are one commit, so a stopped job resumes with the
-    first unfinished load. Name in `through` the last day whose delivery is complete.
+    `through` declares the last complete day, and later ones are left alone. Without it all days are
+    loaded, but a day stays open until both feeds have a later one, and is loaded again if it grows.
+    A load and its note are one commit, so a stopped job resumes with the first unfinished load.
+    Feeds that are partitioned by `received_date` have no file of a finished day opened.
     """
     require_one_rule_per_pair(rules)
-    finished = store.notes.get("finished_loads", [])
-    load_day = F.col("received_at").cast("date")
-    is_due = (load_day <= through) & ~load_day.isin([date.fromisoformat(day) for day in finished])
-
-    # The feeds are sorted into deliveries in one pass, so that each load reads only its own.
-    inbox = TableStore(store.spark, scratch_folder(store.spark, "deliveries"))
-    prices, spots = prices.where(is_due), with_keys(spots, "ccy_pair", "ts").where(is_due)
-    touched = _touched_days(prices, spots)
-    with inbox.commit() as sorting:
-        sorting.append(_PRICES, prices, by_day="received_at", days=touched)
-        sorting.append(SPOTS, spots, by_day="received_at", days=touched)
-
-    for day in sorted(touched):
-        finished = [*finished, day.isoformat()]
-        with store.commit(finished_loads=finished) as commit:
-            _load(commit, inbox.read(_PRICES, [day]), rules, inbox.read(SPOTS, [day]), touched[day])
+    finished = [date.fromisoformat(day) for day in store.notes.get("finished_loads", [])]
+
+    def due(feed: DataFrame) -> DataFrame:
+        day = day_of(feed, "received_at")
+        return feed.where((day <= (through or date.max)) & ~day.isin(finished))
+
+    prices, spots = due(prices), due(with_keys(spots, "ccy_pair", "ts"))
+    deliveries = _take_stock(prices, spots)
+    last_prices = max((day for day, held in deliveries.items() if held.prices), default=date.min)
+    last_spots = max((day for day, held in deliveries.items() if held.spots), default=date.min)
+    if len(deliveries) > 1:
+        prices, spots = _by_arrival(prices), _by_arrival(spots)
+
+    for day, delivery in sorted(deliveries.items()):
+        label, size = day.isoformat(), delivery.prices + delivery.spots
+        is_complete = through is not None or day < min(last_prices, last_spots)
+        size_before = store.notes.get("load_sizes", {}).get(label)
+        if size == size_before and not is_complete:
+            continue
+        with store.commit() as commit:
+            if size != size_before:
+                own = (feed.where(day_of(feed, "received_at") == day) for feed in (prices, spots))
+                _load(commit, *own, rules, delivery.days, is_repeat=size_before is not None)
+            commit.notes.setdefault("load_sizes", {})[label] = size
+            if is_complete:
+                commit.notes.setdefault("finished_loads", []).append(label)
     if CONVERTED not in store:
         return _convert(prices.select(*PRICE_COLUMNS), rules, spots)
     return store.read(CONVERTED)
 
 
-def _touched_days(prices: DataFrame, spots: DataFrame) -> dict[date, set[Day]]:
-    """For each day of delivery, the days of the result that its prices and spots bear on."""
+def _take_stock(prices: DataFrame, spots: DataFrame) -> dict[date, _Delivery]:
     reached = F.explode(F.array("ts", F.col("ts") + F.lit(SPOT_TOLERANCE)))
-    effects = prices.select("received_at", "ts").union(spots.select("received_at", reached))
-    day_pairs = effects.select(*(F.col(time).cast("date") for time in effects.columns)).distinct()
-    touched = defaultdict(set)
-    for load_day, day in day_pairs.collect():
-        touched[load_day].add(day)
-    return touched
+    effects = prices.select(F.lit(True).alias("is_price"), "received_at", "ts").union(
+        spots.select(F.lit(False), "received_at", reached)
+    )
+    days = (F.col(time).cast("date") for time in ("received_at", "ts"))
+    deliveries = defaultdict(_Delivery)
+    for is_price, arrival, day, rows in effects.groupBy("is_price", *days).count().collect():
+        deliveries[arrival].days.add(day)
+        deliveries[arrival].prices += rows if is_price else 0
+        deliveries[arrival].spots += 0 if is_price else rows
+    return deliveries
+
+
+def _by_arrival(feed: DataFrame) -> DataFrame:
+    """The feed partitioned by day of arrival, so that each of several loads reads only its own."""
+    if "received_date" in feed.columns:
+        return feed
+    dated = feed.withColumn("received_date", day_of(feed, "received_at"))
+    path = f"{scratch_folder(feed.sparkSession, 'deliveries')}/rows"
+    dated.write.partitionBy("received_date").parquet(path)
+    return feed.sparkSession.read.schema(dated.schema).parquet(path)
 
 
 def _load(
-    commit: Commit, prices: DataFrame, rules: DataFrame, spots: DataFrame, days: set[Day]
+    commit: Commit,
+    prices: DataFrame,
+    spots: DataFrame,
+    rules: DataFrame,
+    days: set[Day],
+    is_repeat: bool,
 ) -> None:
-    """Upsert a delivery's prices, and convert the stored prices of the same days again.
+    """Convert a delivery's prices, and again the stored ones in the hours that its spots reach.
 
-    A dense feed has late spots in nearly every hour of the days it touches, and those days are
-    rewritten anyway. Other days are not read.
+    The other prices of the same days are carried over as they are. Other days are not read.
     """
-    commit.append(SPOTS, spot_rates(spots), by_day="ts", days=days)
-    eves = {day - DAY for day in days if day not in (None, date.min)}
-    known_spots = commit.read(SPOTS, days | eves)
-
-    delivered = prices.select(*PRICE_COLUMNS, F.lit(True).alias("is_new"))
-    due = commit.with_stored(CONVERTED, delivered, days).select(delivered.columns)
-    is_replaced = F.col("is_new").isNull() & (F.col("price_id") == F.col("new_id"))
-    converted = _convert(due, rules, known_spots).join(
-        prices.select(F.col("price_id").alias("new_id")), is_replaced, "left_anti"
-    )
-    commit.replace(CONVERTED, converted.drop("is_new"), by_day="ts", days=days)
+    prices, spots = prices.select(*PRICE_COLUMNS), spot_rates(spots)
+    stored = commit.read(CONVERTED, days) if CONVERTED in commit else None
+    if is_repeat:
+        spots = spots.subtract(commit.read(SPOTS, days))
+    commit.append(SPOTS, spots, by_day="ts", days=days)
+    known_spots = commit.read(SPOTS, with_eves(days))
+    if stored is None:
+        rows = _convert(prices, rules, known_spots)
+    else:
+        stored = without_keys(stored, prices, ["price_id"])
+        hours = reach.hours_reached(spots)
+        prices = prices.union(reach.within(stored, hours).select(*PRICE_COLUMNS))
+        rows = _convert(prices, rules, known_spots).unionByName(reach.outside(stored, hours))
+    commit.replace(CONVERTED, rows, by_day="ts", days=days)
 
 
 def _convert(prices: DataFrame, rules: DataFrame, spots: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from tickloom.functions.arrival import GRACE
 from tickloom.functions.times import instant
 from tickloom.operators.grid import Grid
 from tickloom.operators.lookup import lookup_join, prune_by
-from tickloom.sources.scratch import materialize
+from tickloom.sources.readers import day_of
+from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.store import RESULTS, TableStore
 from tickloom.volatility.snapshots import (
     DEVIATIONS,
@@ -26,6 +27,8 @@ from tickloom.volatility.snapshots import (
 from tickloom.volatility.state import current_deviations, rolling_state
 
 _STATE = "state"
+# Snapshots that have arrived, but whose own time has not come yet.
+_EARLY = "early"
 _COLUMNS = (*QUOTES, "received_at")
 
 
@@ -35,6 +38,7 @@ class HourlySchedule:
 
     A run knows the snapshots up to its hour that were received within the grace after it. Its
     results, its state and its hour are one commit, and published hours are never revised.
+    If the source is partitioned by `received_date`, only a run with late rows opens older files.
     """
 
     store: TableStore
@@ -49,31 +53,41 @@ class HourlySchedule:
     def publish(self, snaps: DataFrame, hours: Grid) -> DataFrame:
         """Run the hours of a range that lie after the last finished one, and return the table."""
         self.store.require_unchanged(length=self.length, grace=self.grace.total_seconds())
-        snaps = keyed(snaps, _COLUMNS)
         if self.last_hour is None:
-            self._run(hours.start, snaps.where(self._is_known(hours.start)))
-        due = [hour for hour in hours.times if hour > self.last_hour]
-        if due:
-            needed = self._needed_until(due[-1], snaps)
-            for hour in due:
-                self._run(hour, self._continued(needed.where(self._is_known(hour))))
+            rows = keyed(snaps, _COLUMNS)
+            self._run(hours.start, rows.where(self._is_known(hours.start)), rows)
+        if due := [hour for hour in hours.times if hour > self.last_hour]:
+            with scratch_scope():
+                new = self._new_until(due[-1], snaps)
+                needed = self._with_histories(new, snaps)
+                for hour in due:
+                    self._run(hour, self._continued(needed.where(self._is_known(hour))), new)
         return self.store.read(RESULTS)
 
+    def _has_arrived(self, hour: datetime) -> Column:
+        return F.col("received_at") <= instant(hour + self.grace)
+
     def _is_known(self, hour: datetime) -> Column:
-        has_arrived = F.col("received_at") <= instant(hour + self.grace)
-        return (F.col("snap_time") <= instant(hour)) & has_arrived
+        return (F.col("snap_time") <= instant(hour)) & self._has_arrived(hour)
+
+    def _new_until(self, final_hour: datetime, snaps: DataFrame) -> DataFrame:
+        """Set aside, once for all due runs, the snapshots that the last run did not know."""
+        days = ((hour + self.grace).date() for hour in (self.last_hour, final_hour))
+        recent = keyed(snaps.where(day_of(snaps, "received_at").between(*days)), _COLUMNS)
+        arrivals = recent.where(self._has_arrived(final_hour) & ~self._has_arrived(self.last_hour))
+        return materialize(self.store.with_stored(_EARLY, arrivals), "arrivals")
 
-    def _needed_until(self, final_hour: datetime, snaps: DataFrame) -> DataFrame:
-        """Set aside, once for all due runs, their new snapshots and the histories they replay.
+    def _with_histories(self, new: DataFrame, snaps: DataFrame) -> DataFrame:
+        """Add the past of the securities that have late snapshots.
 
         A late snapshot may complete or break any old window, which a bounded state cannot tell.
         """
-        was_known = self._is_known(self.last_hour)
-        new = materialize(snaps.where(self._is_known(final_hour) & ~was_known), "arrivals")
-        late = new.where(F.col("received_at") - F.col("snap_time") > F.lit(self.grace))
-        past = prune_by(snaps.where(was_known), _securities(late), ["security_id"])
+        late = _securities(new.where(F.col("received_at") - F.col("snap_time") > F.lit(self.grace)))
+        if late.isEmpty():
+            return new
+        past = prune_by(snaps.where(self._is_known(self.last_hour)), late, ["security_id"])
         past = thinned(past, _COLUMNS, crowding=busy_securities(snaps), keep_last=self.length - 1)
-        past = past.join(_securities(late), "security_id", "left_semi")
+        past = past.join(late, "security_id", "left_semi")
         return new.unionByName(materialize(past, "histories"))
 
     def _continued(self, known: DataFrame) -> DataFrame:
@@ -85,8 +99,9 @@ class HourlySchedule:
         snaps = replayed.unionByName(known.where(~is_old))
         return settled.unionByName(snaps, allowMissingColumns=True)
 
-    def _run(self, hour: datetime, history: DataFrame) -> None:
+    def _run(self, hour: datetime, history: DataFrame, new: DataFrame) -> None:
         with self.store.commit(last_hour=hour.isoformat()) as commit:
+            commit.replace(_EARLY, new.where(self._has_arrived(hour) & ~self._is_known(hour)))
             commit.replace(_STATE, rolling_state(history, self.length))
             published = current_deviations(commit.read(_STATE)).select(
                 "security_id", instant(hour).alias("snap_time"), *DEVIATIONS

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.fx.parsing import parse_rule_lines, parse_text_prices
+from tickloom.operators.lookup import without_keys
 from tickloom.sources.scratch import materialize
-from tickloom.sources.store import QUARANTINE, TableStore
+from tickloom.sources.store import QUARANTINE, TableStore, days_of
 
 log = logging.getLogger(__name__)
 
@@ -39,13 +40,20 @@ def load_text_feed(store: TableStore, feed: DataFrame) -> int:
     """Upsert a feed's prices by `entry_id`, and return how many are in quarantine.
 
     Prices without a time are kept; those with an unreadable one are quarantined with its text.
+    An entry that is sent again leaves the table or the day that held it before.
     """
     parsed = parse_text_prices(feed)
     is_unreadable = F.col("status") == "unreadable"
     typed = parsed.where(~is_unreadable).drop("ts_text")
+    refused, days = parsed.where(is_unreadable), None
+    if TYPED_PRICES in store:
+        resent = store.read(TYPED_PRICES).join(feed, "entry_id", "left_semi")
+        days = days_of(typed.select("ts").union(resent.select("ts")), "ts")
+        typed = typed.unionByName(without_keys(store.read(TYPED_PRICES, days), feed, ["entry_id"]))
+        refused = refused.unionByName(without_keys(store.read(QUARANTINE), feed, ["entry_id"]))
     with store.commit() as commit:
-        commit.upsert(TYPED_PRICES, typed, ["entry_id"], by_day="ts")
-        commit.upsert(QUARANTINE, parsed.where(is_unreadable), ["entry_id"])
+        commit.replace(TYPED_PRICES, typed, by_day="ts", days=days)
+        commit.replace(QUARANTINE, refused)
     unreadable = store.read(QUARANTINE).count()
     if unreadable:
         log.warning("%d prices have unreadable times: see %s", unreadable, store.folder)

@@ -1,6 +1,6 @@
 """Putting published hourly mid deviations right after corrections and late snapshots.
 
-Only the securities concerned are calculated again, unless they are too many to pick out cheaply.
+Only the rows of the securities concerned are replaced, however many those are.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrival import is_late
 from tickloom.operators.grid import Grid, expand_to_grid
-from tickloom.operators.lookup import prune_by
+from tickloom.operators.lookup import lookup_join, prune_by
 from tickloom.sources.scratch import materialize
 from tickloom.sources.store import RESULTS, TableStore
 from tickloom.volatility.corrections import apply_corrections, winning_corrections
@@ -45,7 +45,8 @@ def restate_corrected(
 def repair_late(store: TableStore, snaps: DataFrame, hours: Grid) -> DataFrame:
     """Take in the late ones among all snapshots, and return the hours whose window changed."""
     securities = snaps.where(is_late("snap_time")).select("security_id").distinct()
-    concerned = prune_by(snaps, materialize(securities, "securities"), ["security_id"])
+    securities = materialize(securities, "securities")
+    concerned = lookup_join(snaps, securities, ["security_id"], "left_semi")
     repaired = hourly_mid_windows(concerned, hours, crowding=busy_securities(snaps))
     return _replace(store, repaired, hours).where(~F.col("same_window")).drop("same_window")
 

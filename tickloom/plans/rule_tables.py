@@ -12,6 +12,7 @@ from tickloom.sources.store import QUARANTINE, TableStore
 
 RULES = "rules"
 RULE_HISTORY = "rule_history"
+_CHANGES = "changes"
 
 
 def update_rules(
@@ -19,11 +20,13 @@ def update_rules(
 ) -> DataFrame:
     """Store the rules as amended up to a moment, and quarantine the amendments that don't count.
 
-    `rules` may be the stored table itself: applying the same changes again changes nothing.
+    The store remembers every amendment, deletes and future ones included. So they may come in any
+    order, one by one and any number of times, and `rules` may be the stored table itself.
     """
     require_one_rule_per_pair(rules)
     with store.commit(rules_as_of=moment.isoformat()) as commit:
-        commit.replace(RULES, rules_at(rules, changes, moment))
+        commit.replace(_CHANGES, commit.with_stored(_CHANGES, changes).distinct())
+        commit.replace(RULES, rules_at(rules, commit.read(_CHANGES), moment))
         commit.upsert(QUARANTINE, rejected_changes(changes), ["change_id"])
     return store.read(RULES)
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import instant
 from tickloom.operators.grid import Grid
 from tickloom.operators.skew import Crowding
+from tickloom.sources.readers import day_of
+from tickloom.sources.scratch import materialize
 from tickloom.sources.store import RESULTS, Commit, TableStore
 from tickloom.volatility.hourly import hourly_deviations
 from tickloom.volatility.snapshots import SNAPSHOT_KEY, WINDOW_ROWS, busy_securities, keyed
@@ -37,9 +39,11 @@ def resume_deviations(
 ) -> DataFrame:
     """Upsert the deviations of a range from the state at its start, and return them.
 
-    No snapshot before the range is read. The state for the hour after it is saved as well.
+    The source is read once, and if it is partitioned by `snap_date`, no file of an earlier day is
+    opened. The state for the hour after the range is saved as well.
     """
-    newer = keyed(snaps).where(F.col("snap_time") >= instant(hours.start))
+    recent = snaps.where(day_of(snaps, "snap_time") >= hours.start.date())
+    newer = materialize(keyed(recent).where(F.col("snap_time") >= instant(hours.start)), "newer")
     history = read_state(store, hours.start, length).unionByName(newer, allowMissingColumns=True)
     crowding = busy_securities(newer)
     with store.commit() as commit:
