@@ -1,6 +1,7 @@
 """Learned models, judged on held-out data, on planted truth, or against exhaustive search."""
 
 import math
+import statistics
 from itertools import product
 
 import numpy as np
@@ -160,10 +161,17 @@ def test_regimes_recover_planted_turbulence_across_gaps_and_bad_quotes(spark):
     assert (others.regime == "calm").mean() > 0.99
 
 
-def test_suggestions_recover_rules_that_were_held_out(spark, sample_folder):
+def test_every_return_gets_a_regime_however_short_its_history(spark, awkward_folder):
+    expected = f"SELECT security_id, snap_time FROM ({LOG_RETURNS}) WHERE log_return IS NOT NULL"
+    labelled = volatility_regimes(read_snaps(spark, awkward_folder)).dropna()
+    assert_same_rows(labelled.select("security_id", "snap_time"), run_sql(awkward_folder, expected))
+
+
+@pytest.mark.parametrize("split", range(3))
+def test_suggestions_recover_rules_that_were_held_out(spark, sample_folder, split):
     prices, rules, spots = read_fx(spark, sample_folder)
     sound = rules.where("NOT convert_price OR (convert_price AND conversion_factor > 0)").collect()
-    held_out = {rule.ccy_pair: rule for rule in sorted(sound)[::3]}
+    held_out = {rule.ccy_pair: rule for rule in sorted(sound)[split::3]}
     taught = rules.where(~F.col("ccy_pair").isin(list(held_out)))
 
     suggestions = suggest_rules(prices, taught, spots).where("basis = 'learned'").collect()
@@ -172,7 +180,11 @@ def test_suggestions_recover_rules_that_were_held_out(spark, sample_folder):
     assert {row.ccy_pair for row, _ in compared} == held_out.keys() & {row[0] for row in evidenced}
     assert all(row.convert_price == rule.convert_price for row, rule in compared)
     points = [(row, rule) for row, rule in compared if rule.convert_price]
-    assert np.mean([row.conversion_factor == rule.conversion_factor for row, rule in points]) >= 0.6
+    known = [rule for rule in sound if rule.convert_price and rule.ccy_pair not in held_out]
+    commonest = statistics.mode(rule.conversion_factor for rule in known)
+    right = np.mean([row.conversion_factor == rule.conversion_factor for row, rule in points])
+    assert right >= 0.6
+    assert right > np.mean([commonest == rule.conversion_factor for _, rule in points])
 
 
 def test_points_as_large_as_the_spot_rate_are_not_taken_for_outright(spark, sample_folder):

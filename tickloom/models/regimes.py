@@ -22,7 +22,10 @@ from tickloom.volatility.snapshots import return_histories
 # The fit travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ITERATIONS = 12
+# A security's fit ends once an iteration raises its log likelihood by less than this.
+_MIN_GAIN = 0.01
+# Shorter histories cannot tell two regimes apart, and get one.
+_MIN_RETURNS_FOR_TWO = 48
 # Securities are fitted side by side in tables of about this many returns.
 _RETURNS_PER_TABLE = 100_000
 # Squared returns count as at most this multiple of their 90th percentile. Otherwise one
@@ -33,18 +36,17 @@ _MIN_VARIANCE = 0.01
 _LIMITS = (1e-3, 1 - 1e-3)
 
 
-def volatility_regimes(snaps: DataFrame, min_returns: int = 48) -> DataFrame:
-    """Label every hourly return of the securities that have enough, and mark the changes.
+def volatility_regimes(snaps: DataFrame) -> DataFrame:
+    """Label every hourly return of every security, and mark the changes.
 
     `regime_volatility` is the learned hourly volatility of the row's regime. A security that one
-    variance explains as well, by the Bayesian information criterion, is calm throughout.
-    Labels use the whole history, so they describe the past and do not forecast.
+    variance explains as well, by the Bayesian information criterion, is calm throughout, as is one
+    with under 48 returns. Labels use the whole history, so they do not forecast.
     """
     hours = F.transform("history", lambda entry: slot(entry["snap_time"], HOUR))
     fit = F.pandas_udf(_fit_batch, "chances array<double>, calm double, turbulent double")
     fitted = (
         return_histories(snaps)
-        .where(F.size("history") >= min_returns)
         .withColumn("fit", fit(F.col("history.log_return"), hours))
         .select("security_id", "history.snap_time", "fit.*")
         .withColumn("before", F.array_prepend("chances", F.lit(None).cast("double")))
@@ -96,25 +98,43 @@ def _fit_table(
     squares = squares / np.where(overall > 0, overall, 1.0)
     variances = np.array([[0.5], [2.0]]) * np.ones_like(overall)
     share, persistence = np.full_like(overall, 0.3), np.full_like(overall, 0.9)
-    adjacent = (present & (gaps == 1))[1:]
-
-    for _ in range(_ITERATIONS):
-        chances, stays, evidence = _smooth(squares, present, variances, share, persistence**gaps)
-        weights = (np.stack([1 - chances, chances]) + 1e-12) * present
-        variances = np.maximum((weights * squares).sum(axis=1) / weights.sum(axis=1), _MIN_VARIANCE)
-        variances.sort(axis=0)
-        share = np.clip(weights[1].sum(axis=0) / counts, *_LIMITS)
-        was_calm, was_turbulent = (weights[:, :-1] * adjacent).sum(axis=1) + 1e-12
-        staying = (stays * adjacent).sum(axis=0) / was_turbulent
-        entering = ((chances[1:] - stays) * adjacent).sum(axis=0) / was_calm
-        # A regime lasts; without this floor, fat tails alone would pass for two regimes.
-        persistence = np.clip(staying - entering, 0.8, _LIMITS[1])
+    chances, evidence = np.zeros_like(squares), np.full_like(overall, -np.inf)
+
+    # Each security stops on its own, so its fit does not depend on the others in the table.
+    busy = np.flatnonzero((counts >= _MIN_RETURNS_FOR_TWO) & (overall > 0))
+    while len(busy):
+        before = evidence[busy]
+        returns, own_gaps = (squares[:, busy], present[:, busy]), gaps[:, busy]
+        memory = persistence[busy] ** own_gaps
+        own, stays, evidence[busy] = _smooth(*returns, variances[:, busy], share[busy], memory)
+        variances[:, busy], share[busy], persistence[busy] = _refit(*returns, own_gaps, own, stays)
+        chances[:, busy] = own
+        busy = busy[evidence[busy] - before >= _MIN_GAIN]
 
     one_regime_evidence = -0.5 * squares.sum(axis=0)
-    has_two = (evidence - one_regime_evidence > 1.5 * np.log(counts)) & (overall > 0)
+    has_two = evidence - one_regime_evidence > 1.5 * np.log(counts)
     return chances * has_two, np.where(has_two, variances, 1.0) * overall
 
 
+def _refit(
+    squares: np.ndarray,
+    present: np.ndarray,
+    gaps: np.ndarray,
+    chances: np.ndarray,
+    stays: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The variances, the long-run share and the persistence that suit the chances."""
+    weights = (np.stack([1 - chances, chances]) + 1e-12) * present
+    variances = np.maximum((weights * squares).sum(axis=1) / weights.sum(axis=1), _MIN_VARIANCE)
+    share = np.clip(weights[1].sum(axis=0) / present.sum(axis=0), *_LIMITS)
+    adjacent = (present & (gaps == 1))[1:]
+    was_calm, was_turbulent = (weights[:, :-1] * adjacent).sum(axis=1) + 1e-12
+    staying = (stays * adjacent).sum(axis=0) / was_turbulent
+    entering = ((chances[1:] - stays) * adjacent).sum(axis=0) / was_calm
+    # A regime lasts; without this floor, fat tails alone would pass for two regimes.
+    return np.sort(variances, axis=0), share, np.clip(staying - entering, 0.8, _LIMITS[1])
+
+
 def _smooth(
     squares: np.ndarray,
     present: np.ndarray,
