@@ -13,8 +13,14 @@ from tests.comparison import assert_same_rows, run_sql
 from tickloom import cli
 from tickloom.defaults import REPORT_HOURS
 from tickloom.plans.both_jobs import Folders, run_jobs
-from tickloom.plans.conversion_job import CONVERTED_PRICES, RULED_PRICES, export_ruled_prices
+from tickloom.plans.conversion_job import (
+    CONVERTED_PRICES,
+    RULED_PRICES,
+    ConversionFiles,
+    export_ruled_prices,
+)
 from tickloom.plans.deviation_job import HOURLY_DEVIATIONS
+from tickloom.plans.landing import land_delivery
 from tickloom.plans.sql import JOB_ACCOUNTS
 from tickloom.sources.readers import read_tables
 from tickloom.sources.store import TableStore
@@ -75,6 +81,68 @@ def test_a_repeated_rule_stops_both_jobs_before_they_write(inbox, tmp_path, capl
     assert not (tmp_path / "out").exists()
 
 
+def test_every_repeated_pair_is_named_and_nothing_is_landed(inbox, tmp_path, caplog):
+    with (inbox / "r.csv").open("a") as file:
+        file.writelines(f"PAIR{number},False,\n" for number in [*range(15)] * 2)
+    assert cli.main(["land", str(inbox), str(tmp_path / "out"), *VENDOR_FILES]) == cli.FAILED
+    assert all(f"'PAIR{number}'" in caplog.text for number in range(15))
+    assert not (tmp_path / "out").exists()
+
+
+def test_landing_refuses_incomplete_files_and_loads_the_others_once(spark, inbox, tmp_path):
+    def deliver(day, **columns):
+        (inbox / "prices" / day).mkdir(parents=True)
+        table = pa.table({"timestamp": [day], "ccy_pair": ["AB"], "venue": ["x"], **columns})
+        pq.write_table(table, inbox / "prices" / day / "0.parq.gzip")
+        files = ConversionFiles("prices", "r.csv", "s.parq.gzip")
+        refused = land_delivery(spark, str(inbox), str(tmp_path), files)
+        prices = spark.read.parquet(f"{tmp_path}/fx_prices.parquet")
+        return refused, set(prices.select("price_id", "price", "venue").collect())
+
+    _, first = deliver("2021-11-22", price=[1.0])
+    refused, second = deliver("2021-11-21")
+    assert [(Path(file).parent.name, lack) for file, lack in refused.items()] == [
+        ("2021-11-21", ["price"])
+    ]
+    still_refused, third = deliver("2021-11-20", price=pa.array([None], pa.float64()))
+    assert first == second < third and still_refused == refused
+    assert len({row.price_id for row in third}) == 2
+
+
+def test_the_gate_takes_the_files_that_the_conversion_takes(inbox, caplog):
+    assert cli.main(["gate", str(inbox), *VENDOR_FILES]) == 0
+    assert cli.main(["gate", str(inbox), *VENDOR_FILES, "--spots=p.parq.gzip"]) == cli.FAILED
+    assert "spot_mid_rate" in caplog.text
+
+
+def test_the_daily_loads_and_the_schedule_take_a_vendors_files(spark, inbox, tmp_path):
+    assert cli.main(["daily", str(inbox), str(tmp_path / "daily"), *VENDOR_FILES]) == 0
+    converted = TableStore(spark, tmp_path / "daily").read("converted")
+    assert [row.new_price for row in sorted(converted.collect())] == [None, 3.5]
+
+    snaps = pq.read_table(inbox / "price_snaps.parquet").drop("snap_id")
+    as_text = snaps.set_column(1, "snap_time", snaps["snap_time"].cast(pa.string()))
+    pq.write_table(as_text, inbox / "q.parq.gzip")
+    options = ["--start=2021-11-20T02", "--end=2021-11-20T02", "--window=3"]
+    command = ["schedule", str(inbox), str(tmp_path / "hourly"), "--snapshots=q.parq.gzip"]
+    assert cli.main([*command, *options]) == 0
+    published = TableStore(spark, tmp_path / "hourly").read("results")
+    assert published.first().bid_stdev == pytest.approx(202, rel=1e-4)
+
+
+def test_a_report_on_a_table_without_a_column_fails(inbox, tmp_path, caplog):
+    pq.write_table(pa.table({"ccy_pair": ["AB"]}), inbox / "fx_spots.parquet")
+    assert cli.main(["report", "quoted_spots", str(inbox), str(tmp_path / "out")]) == cli.FAILED
+    assert "spot_mid_rate" in caplog.text
+
+
+def test_one_hour_is_published_in_security_order(inbox, tmp_path):
+    write_table(inbox, "price_snaps", squares_series({f"id_{n}": [0] for n in range(40)}))
+    assert cli.main(["at-hour", "2021-11-20T02:00", str(inbox), str(tmp_path)]) == 0
+    securities = [record["security_id"] for record in records(tmp_path / "stdev_at_hour")]
+    assert len(securities) == 41 and securities == sorted(securities)
+
+
 def test_a_missing_input_stops_both_jobs(inbox, tmp_path, caplog):
     assert cli.main(["both", str(inbox), str(tmp_path / "out")]) == cli.FAILED
     assert "Missing input" in caplog.text

@@ -7,6 +7,7 @@ import pytest
 from tests.builders import at, frame, squares_series
 from tickloom.fx.conversion import NO_SPOT, UNSUPPORTED
 from tickloom.quality.conversion import conversion_violations
+from tickloom.quality.deviations import deviation_violations
 from tickloom.quality.gate import input_verdicts
 from tickloom.quality.snapshots import negative_values, non_increasing_times, repeated_snapshots
 from tickloom.quality.verdicts import QualityError
@@ -56,6 +57,20 @@ def test_the_check_for_negatives_takes_deviations(spark):
         negative_values(table, DEVIATIONS, strict=True)
 
 
+def test_too_few_deviations_only_warn_but_the_other_output_checks_fail(spark):
+    schema = "place long, security_id string, snap_time timestamp_ntz, "
+    schema += ", ".join(f"{name} double" for name in DEVIATIONS)
+    sound = [(0, "a", at(0), 0.0, None, None), (1, "a", at(2), None, None, None)]
+    warnings = deviation_violations(frame(spark, schema, sound), "place", strict=True)
+    assert warnings.collect() == [("a", at(0), "too_few", "bid_stdev", 0.0, 1)]
+
+    faulty = [*sound, (2, "a", at(1), None, -1.0, None), (3, "a", at(2), None, None, None)]
+    with pytest.raises(QualityError, match="3 found") as failure:
+        deviation_violations(frame(spark, schema, faulty), "place", strict=True)
+    found = {row.violation: row.snap_time for row in failure.value.violations.collect()}
+    assert found == {"negative": at(1), "not_increasing": at(1), "repeated": at(2)}
+
+
 def test_the_strict_gate_names_the_failed_checks(spark):
     tables = {
         "fx_prices": [(1, at(0), "AB", 1.0, at(0))],

@@ -16,14 +16,24 @@ from tickloom.operators.grid import Grid
 from tickloom.plans.both_jobs import Folders, run_jobs
 from tickloom.plans.conversion_job import CONVERTED_PRICES, ConversionFiles, run_conversion
 from tickloom.plans.daily_conversion import load_deliveries
-from tickloom.plans.deviation_job import SNAPSHOT_FILE, run_deviations
+from tickloom.plans.deviation_job import SNAPSHOT_FILE, publish_one_hour, run_deviations
 from tickloom.plans.hourly_schedule import HourlySchedule
+from tickloom.plans.landing import account_for, land_delivery, land_feed
 from tickloom.plans.results import was_valid
 from tickloom.quality.gate import input_verdicts
+from tickloom.quality.keys import RepeatedRules
 from tickloom.session import build_session
 from tickloom.sources import schemas
-from tickloom.sources.csv_files import write_csv
-from tickloom.sources.readers import read_delivery, read_fx, read_snaps, read_table, stream_table
+from tickloom.sources.deliveries import incomplete_files, list_files
+from tickloom.sources.files import Location
+from tickloom.sources.readers import (
+    is_standard,
+    read_delivery,
+    read_rules,
+    read_table,
+    stream_table,
+    table_path,
+)
 from tickloom.sources.store import TableStore
 from tickloom.streaming.conversion import StreamingConversion
 from tickloom.streaming.deviations import StreamingDeviations
@@ -31,7 +41,6 @@ from tickloom.streaming.gaps import GapAlerts
 from tickloom.streaming.ingest import SnapshotIngest
 from tickloom.streaming.replay import replay
 from tickloom.streaming.spots import LatestSpots, SlidingSpotStats, SpotCoverage
-from tickloom.volatility.hourly import deviations_at
 from tickloom.volatility.snapshots import WINDOW_ROWS
 
 log = logging.getLogger(__name__)
@@ -63,6 +72,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         return options.run(SparkSession.getActiveSession() or build_session(), options) or 0
+    except RepeatedRules as error:
+        for row in error.violations.toLocalIterator():
+            log.error("The pair %r has %d rules", row.ccy_pair, row.row_count)
+        return FAILED
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return FAILED
@@ -94,28 +107,69 @@ def _both(spark: SparkSession, options: argparse.Namespace) -> int:
 def _at_hour(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish every security's deviations at one hour as CSV."""
     snaps = read_delivery(spark, f"{options.input}/{options.snapshots}", schemas.SNAPSHOTS)
-    write_csv(deviations_at(snaps, options.hour, options.window), options.output, "stdev_at_hour")
+    publish_one_hour(snaps, options.output, options.hour, options.window)
+
+
+def _land(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Add a vendor's delivery to a folder of typed tables, and show what they hold."""
+    files = ConversionFiles(options.prices, options.rules, options.spots)
+    refused = land_delivery(spark, options.input, options.output, files, options.snapshots)
+    for row in account_for(spark, options.output).orderBy("table_name", "event_date").collect():
+        print(*row, sep="\t")
+    return INVALID if refused else 0
 
 
 def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Check the inputs of both jobs, and fail if any check does."""
-    input_verdicts(*read_fx(spark, options.input), read_snaps(spark, options.input), strict=True)
+    """Check the inputs of both jobs, and fail if a file lacks a column or any check fails."""
+
+    def feed(name: str, table: str) -> DataFrame:
+        path, schema = f"{options.input}/{name}", schemas.BY_TABLE[table]
+        if lacking := incomplete_files(spark, list(list_files(spark, path).values()), schema):
+            raise ValueError(f"Files lack columns: {lacking}")
+        return read_delivery(spark, path, schema)
+
+    rules = read_rules(spark, f"{options.input}/{options.rules}")
+    prices, spots = feed(options.prices, "fx_prices"), feed(options.spots, "fx_spots")
+    input_verdicts(prices, rules, spots, feed(options.snapshots, "price_snaps"), strict=True)
 
 
 def _schedule(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the unpublished hours of a range to the table of deviations."""
     schedule = HourlySchedule(TableStore(spark, options.output), options.window)
-    schedule.publish(read_snaps(spark, options.input), Grid(options.start, options.end))
+    snaps = _growing_feed(spark, options, options.snapshots, "price_snaps")
+    schedule.publish(snaps, Grid(options.start, options.end))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the outstanding daily deliveries into the table of converted prices."""
-    store = TableStore(spark, options.output)
-    load_deliveries(store, *read_fx(spark, options.input), through=options.through)
+    rules = read_rules(spark, f"{options.input}/{options.rules}")
+    prices = _growing_feed(spark, options, options.prices, "fx_prices")
+    spots = _growing_feed(spark, options, options.spots, "fx_spots")
+    load_deliveries(TableStore(spark, options.output), prices, rules, spots, options.through)
+
+
+def _growing_feed(
+    spark: SparkSession, options: argparse.Namespace, name: str, table: str
+) -> DataFrame:
+    """A feed for a job that runs again and again. A vendor's files are landed, for lasting ids."""
+    folder, path = options.input, f"{options.input}/{name}"
+    if path != table_path(folder, table) or not is_standard(spark, path, table):
+        folder = f"{options.output}/landed"
+        land_feed(spark, path, folder, table)
+    return read_table(spark, folder, table, with_days=True)
+
+
+def _require_standard(spark: SparkSession, folder: str) -> None:
+    """Fail where a declared schema would read a missing column as all nulls."""
+    for table in schemas.BY_TABLE:
+        path = table_path(folder, table)
+        if Location(spark, path).exists() and not is_standard(spark, path, table):
+            raise ValueError(f"{path} must have {schemas.BY_TABLE[table].toDDL()}; `land` it first")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the live feeds with one of the streaming jobs."""
+    _require_standard(spark, options.input)
     job_class = _STREAMS[options.job]
     needs = []
     if job_class is StreamingConversion:
@@ -144,6 +198,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the result of a ready-made query to a new Parquet folder."""
+    _require_standard(spark, options.input)
     _reports()[options.name](spark, options.input).write.parquet(options.output)
 
 
@@ -180,9 +235,9 @@ def _parser() -> argparse.ArgumentParser:
         "--start": dict(type=moment, default=REPORT_HOURS.start, help="first hour"),
         "--end": dict(type=moment, default=REPORT_HOURS.end, help="last hour"),
         "--window": dict(type=int, default=WINDOW_ROWS, help="snapshots in a window"),
-        "--through": dict(type=date.fromisoformat, required=True, help="last complete delivery"),
+        "--through": dict(type=date.fromisoformat, help="last complete delivery, if known"),
         "--until": dict(choices=("stopped", "caught-up", "ended", "replayed"), default="stopped"),
-        "--files-per-batch": dict(type=int, help="only for files that lie in order of arrival"),
+        "--files-per-batch": dict(type=int, help="best for files that lie in order of arrival"),
     }
     folders, hours = ["input", "output"], ["--start", "--end"]
     fx_files = ["--prices", "--rules", "--spots"]
@@ -191,9 +246,10 @@ def _parser() -> argparse.ArgumentParser:
         _deviations: [*folders, *hours, "--window", "--snapshots"],
         _both: [*folders, "--stdev-input", "--stdev-output", *hours, *fx_files, "--snapshots"],
         _at_hour: ["hour", *folders, "--window", "--snapshots"],
-        _gate: ["input"],
-        _schedule: [*folders, *hours, "--window"],
-        _daily: [*folders, "--through"],
+        _land: [*folders, *fx_files, "--snapshots"],
+        _gate: ["input", *fx_files, "--snapshots"],
+        _schedule: [*folders, *hours, "--window", "--snapshots"],
+        _daily: [*folders, *fx_files, "--through"],
         _stream: ["job", *folders, *hours, "--window", "--until", "--files-per-batch"],
         _compact: ["tables"],
         _report: ["name", *folders],

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.ordered import OrderedGroups, running_min, running_sum
 from tickloom.operators.series import has_keys
-from tickloom.quality.verdicts import enforce
+from tickloom.quality.verdicts import QualityError, enforce
+
+_PAIRS_IN_MESSAGE = 1000
+
+
+class RepeatedRules(QualityError):
+    """Some pairs have more than one rule."""
 
 
 def repeated_keys(frame: DataFrame, key: Sequence[str], strict: bool = False) -> DataFrame:
@@ -20,7 +26,8 @@ def repeated_keys(frame: DataFrame, key: Sequence[str], strict: bool = False) ->
 
 def require_one_rule_per_pair(rules: DataFrame) -> None:
     """Fail, naming the pairs, if a pair has two rules. Each would get a copy of its prices."""
-    repeated_keys(rules, ["ccy_pair"], strict=True)
+    if not (repeated := repeated_keys(rules, ["ccy_pair"])).isEmpty():
+        raise RepeatedRules("Repeated ccy_pair", repeated.orderBy("ccy_pair"), _PAIRS_IN_MESSAGE)
 
 
 def repeated_rows(

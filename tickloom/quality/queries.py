@@ -15,7 +15,7 @@ from tickloom.operators.series import with_keys
 from tickloom.quality import conversion, gate, keys, snapshots, spots
 from tickloom.sources.readers import read_fx, read_snaps, read_table, read_tables
 from tickloom.volatility.hourly import hourly_deviations
-from tickloom.volatility.snapshots import QUOTES, SNAPSHOT_KEY
+from tickloom.volatility.snapshots import DEVIATIONS, QUOTES, SNAPSHOT_KEY
 
 NATURAL_KEYS = {
     "fx_rules": ("ccy_pair",),
@@ -106,8 +106,10 @@ def check_min_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshots with a price below zero."""
-    found = snapshots.negative_values(read_snaps(spark, folder), QUOTES)
+    """The published deviations below zero, which have no `snap_id`, and the prices below zero."""
+    snaps = read_snaps(spark, folder)
+    deviations = snapshots.negative_values(hourly_deviations(snaps, REPORT_HOURS), DEVIATIONS)
+    found = snapshots.negative_values(snaps, QUOTES).unionByName(deviations, True)
     return found.select("snap_id", *SNAPSHOT_KEY, "negative_columns")
 
 

@@ -8,16 +8,17 @@ _EXAMPLES = 10
 
 
 class QualityError(ValueError):
-    """A check found violations. Holds their number and a few of them."""
+    """A check found violations. The message shows some, and `violations` holds them all."""
 
-    def __init__(self, problem: str, count: int, examples: list[dict]) -> None:
-        super().__init__(f"{problem}: {count} found, such as {examples}")
-        self.count = count
-        self.examples = examples
+    def __init__(self, problem: str, violations: DataFrame, shown: int = _EXAMPLES) -> None:
+        self.violations = violations
+        self.count = violations.count()
+        self.examples = [row.asDict() for row in violations.take(shown)]
+        super().__init__(f"{problem}: {self.count} found, such as {self.examples}")
 
 
 def enforce(violations: DataFrame, problem: str, strict: bool = True) -> DataFrame:
     """Return the violations, unless the check is strict and there are some."""
-    if strict and (count := violations.count()):
-        raise QualityError(problem, count, [row.asDict() for row in violations.take(_EXAMPLES)])
+    if strict and not violations.isEmpty():
+        raise QualityError(problem, violations)
     return violations
