@@ -47,6 +47,7 @@ SQL_OF = {
     fx.sigma_clipped_spot_stats: fx_sql.CLIPPED_DAILY_STATS,
     fx.fx_cross_rate_fallback: fx_sql.CROSS_RATE_FALLBACK,
     fx.currency_routes_to_base: fx_sql.ROUTES_TO_BASE,
+    fx.spot_return_covariance: fx_sql.REALISED_COVARIANCES,
     snaps.stdev_at_hour: snaps_sql.DEVIATIONS_AT_HOUR,
     snaps.security_stdev_head: snaps_sql.WATCHED_DEVIATIONS,
     snaps.rolling_stdev_all_snaps: snaps_sql.SNAPSHOT_DEVIATIONS,
@@ -62,6 +63,7 @@ SQL_OF = {
     snaps.top_volatile_securities: snaps_sql.MOST_VOLATILE,
     snaps.mid_band_breaches: snaps_sql.BAND_BREACHES,
     snaps.ewma_volatility: snaps_sql.WEIGHTED_VOLATILITY,
+    snaps.security_market_beta: snaps_sql.MARKET_BETAS,
     checks.input_quality_gate: checks_sql.INPUT_VERDICTS,
     checks.key_uniqueness_report: checks_sql.KEY_UNIQUENESS,
     checks.label_uniqueness_report: checks_sql.LABEL_UNIQUENESS,
@@ -144,3 +146,16 @@ def test_query_agrees_with_sql(request, outcomes, data, query):
     assert_same_rows(actual, expected)
     if data == "awkward":
         assert len(actual) > 0
+
+
+@pytest.mark.parametrize(
+    "query, order",
+    [
+        (fx_steps.prices_in_time_order, ["ts", "price_id"]),
+        (snap_steps.snapshots_in_series_order, ["security_id", "snap_time"]),
+    ],
+)
+def test_sorted_queries_keep_their_order_with_nulls_last(spark, awkward_folder, query, order):
+    keys = query(spark, awkward_folder).toArrow().select(order)
+    assert keys[order[0]].null_count > 0
+    assert keys.equals(keys.sort_by([(name, "ascending") for name in order]))

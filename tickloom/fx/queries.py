@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.defaults import REPORT_HOURS
-from tickloom.fx import cross_rates, outcomes, rules, spot_choice, spot_feed
+from tickloom.fx import covariance, cross_rates, outcomes, rules, spot_choice, spot_feed
 from tickloom.fx.conversion import convert_prices
 from tickloom.sources.readers import read_fx, read_table, read_tables
 
@@ -92,3 +92,8 @@ def fx_cross_rate_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def currency_routes_to_base(spark: SparkSession, folder: str) -> DataFrame:
     """Every currency's hourly value in the base currency, by the shortest chain of pairs."""
     return cross_rates.routes_to_base(read_table(spark, folder, "fx_spots"), REPORT_HOURS)
+
+
+def spot_return_covariance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's realised covariances and correlations of the ruled pairs' five-minute returns."""
+    return covariance.realised_covariances(*read_tables(spark, folder, "fx_spots", "fx_rules"))

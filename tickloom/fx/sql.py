@@ -267,3 +267,19 @@ ANALYST_COMMENTS = f"{CONVERSION} SELECT price_id, {ANALYST_COMMENT} AS comments
 UNEXPLAINED_GAPS = f"""{CONVERSION}
 SELECT price_id, ccy_pair, price, conversion_factor, spot_mid_rate
 FROM converted WHERE new_price IS NULL AND comments = ''"""
+
+REALISED_COVARIANCES = f"""{CONVERSION},
+marks AS (
+    SELECT DISTINCT ccy_pair,
+        time_bucket(INTERVAL 5 MINUTE, ts) + to_minutes(unnest(range(0, 65, 5))) AS mark
+    FROM instants SEMI JOIN rules USING (ccy_pair)),
+rated AS (
+    SELECT m.*, rate FROM marks m ASOF JOIN instants s ON m.ccy_pair = s.ccy_pair AND mark >= ts
+    WHERE CASE WHEN ts >= mark - INTERVAL 1 HOUR THEN rate > 0 AND isfinite(rate) END),
+moves AS (
+    SELECT a.ccy_pair, a.mark, ln(b.rate / a.rate) AS x FROM rated a
+    JOIN rated b ON a.ccy_pair = b.ccy_pair AND b.mark = a.mark + INTERVAL 5 MINUTE)
+SELECT mark::DATE AS spot_date, a.ccy_pair AS pair_a, b.ccy_pair AS pair_b, count(*) AS mark_count,
+    sum(a.x * b.x) AS covariance,
+    covariance / nullif(sqrt(sum(a.x * a.x) * sum(b.x * b.x)), 0) AS correlation
+FROM moves a JOIN moves b USING (mark) WHERE a.ccy_pair <= b.ccy_pair GROUP BY 1, 2, 3"""

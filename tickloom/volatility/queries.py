@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.defaults import HEAD_ROWS, REPORT_HOURS, REQUESTED_HOUR, WATCHED_SECURITY
 from tickloom.operators.series import mark_runs
 from tickloom.sources.readers import read_snaps, read_tables
-from tickloom.volatility import as_known, coverage, hourly, measures, prices, requests
+from tickloom.volatility import as_known, beta, coverage, hourly, measures, prices, requests
 from tickloom.volatility.snapshots import SNAPSHOTS, keyed
 
 
@@ -98,3 +98,8 @@ def mid_band_breaches(spark: SparkSession, folder: str) -> DataFrame:
 def ewma_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """The exponentially weighted volatility at every hourly return."""
     return measures.weighted_volatility(read_snaps(spark, folder))
+
+
+def security_market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """Each security's hourly volatility, split into the market's part and its own."""
+    return beta.market_betas(read_snaps(spark, folder))

@@ -240,3 +240,16 @@ FROM {hourly()}"""
 
 CORRECTION_REASONS = """
 SELECT DISTINCT correction_id, coalesce(reason, '') AS reason FROM snap_corrections"""
+
+MARKET_BETAS = f"""
+WITH moves AS (
+    SELECT security_id, log_return AS own, median(log_return) OVER same_time AS market
+    FROM ({LOG_RETURNS}) WHERE log_return IS NOT NULL
+    WINDOW same_time AS (PARTITION BY snap_time) QUALIFY count(*) OVER same_time >= 5),
+betas AS (
+    SELECT security_id, if(min(own) < max(own) AND min(market) < max(market),
+        covar_samp(own, market) / var_samp(market), 0) AS beta
+    FROM moves GROUP BY 1 HAVING count(*) >= 20)
+SELECT security_id, count(*) AS return_count, stddev_samp(own) AS total_stdev, beta,
+    stddev_samp(own - beta * market) AS own_stdev
+FROM moves JOIN betas USING (security_id) GROUP BY ALL"""
