@@ -25,8 +25,8 @@ MAX_REPEATED_PERCENT = 50
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
 _GROUP = ("lang", "source")
-# The groups whose thresholds may judge a document, the narrowest first.
-_SCOPES = (_GROUP, ("lang",), ())
+# The groups whose thresholds may judge a document, each overruling the one before.
+_SCOPES = ((), ("lang",), _GROUP)
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -140,11 +140,15 @@ def thresholds(
 def _verdicts(docs: DataFrame, rules: Sequence[Rule], min_documents: int) -> DataFrame:
     rows = materialize(measure(docs), "quality-counts")
     fences = materialize(thresholds(sketch_signals(rows, rules), rules, min_documents), "fences")
-    for scope in _SCOPES:
-        level = fences.where(F.size("scope") == len(scope))
-        level = level.withColumnRenamed("limits", f"limits_{len(scope)}")
+    corpus = fences.where(F.size("scope") == 0).select(F.to_json("limits")).first() or ["{}"]
+    rows = rows.withColumn(
+        "limits", F.from_json(F.lit(corpus[0]), fences.schema["limits"].dataType)
+    )
+    limits = F.col("limits")
+    for scope in _SCOPES[1:]:
+        level = fences.where(F.size("scope") == len(scope)).toDF("scope", "own")
         rows = lookup_join(rows.withColumn("scope", _scope(scope)), level, ["scope"])
-    limits = F.coalesce(*(f"limits_{len(scope)}" for scope in _SCOPES))
+        rows = rows.withColumn("limits", F.coalesce("own", limits)).drop("own")
     failures = (
         F.when(~rule.signal.between(limits[rule.name].low, limits[rule.name].high), rule.name)
         for rule in rules
