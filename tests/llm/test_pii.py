@@ -100,6 +100,13 @@ def test_masking_leaves_no_part_of_neighbouring_or_overlapping_spans(spark):
     assert masked(spark, list(outcomes)) == list(outcomes.values())
 
 
+def test_the_report_lists_added_spans_among_those_of_their_kind(spark, tmp_path):
+    docs = documents(spark, numbered([f"+49 30 123456, 10.0.0.17 {CARD}"]))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = personal_data_spans(spark, str(tmp_path)).collect()
+    assert (row.n_card, row.spans) == (0, "ip:15:24,card:25:41,phone:0:13")
+
+
 def test_masking_keeps_every_row_and_column(any_spark):
     extra = [(None, "a@b.cc"), (1, "a@b.cc"), (1, "a@b.cc"), (1, "clean")]
     docs = documents(any_spark, odd_rows() + extra)
@@ -118,5 +125,5 @@ def test_the_sample_documents_are_reported_as_by_the_plain_patterns(spark, sampl
         spans = plain_spans(texts[row.doc_id])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
-        assert row.spans.startswith(listed)
+        assert all(span in row.spans for span in listed.split(","))
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in PLAIN)

@@ -13,7 +13,7 @@ from tickloom.llm.lattice import load_vocabulary
 from tickloom.llm.lm_scoring import score_documents
 from tickloom.llm.mixing import flattened_weights, schedule_sources
 from tickloom.llm.near_duplicates import find_near_duplicates
-from tickloom.llm.pii import find_personal_data
+from tickloom.llm.pii import DISCOVERED, find_personal_data
 from tickloom.llm.pii_detectors import DETECTORS
 from tickloom.llm.quality_rules import judge_quality
 from tickloom.llm.repeated_passages import remove_repeated_passages
@@ -51,10 +51,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's detected spans, counted and digested, and all spans as `kind:start:end`."""
+    kinds = [detector.kind for detector in DETECTORS]
 
     def listed(spans: Column) -> Column:
-        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(texts, ",")
+        def ranked(span: Column) -> Column:
+            rank = F.array_position(F.lit([*kinds, DISCOVERED]), span.kind).alias("rank")
+            text = F.concat_ws(":", span.kind, span.start, span.end).alias("text")
+            return F.struct(rank, span.start.alias("start"), text)
+
+        return F.array_join(F.sort_array(F.transform(spans, ranked)).text, ",")
 
     def count(kind: str) -> Column:
         spans = F.filter("base_spans", lambda span: span.kind == kind)
@@ -62,7 +67,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     return find_personal_data(read_documents(spark, folder)).select(
         "doc_id",
-        *(count(detector.kind) for detector in DETECTORS),
+        *map(count, kinds),
         F.sha2(listed(F.col("base_spans")), 256).alias("base_sha256"),
         listed(F.concat("base_spans", "added_spans")).alias("spans"),
     )

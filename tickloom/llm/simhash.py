@@ -41,11 +41,14 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     voters = terms.select(
         "keys", "content", F.xxhash64("term").alias("hash"), weight.alias("weight")
     )
-    majorities = " | ".join(
-        f"shiftleft(bigint(sum(weight * (2 * (shiftright(hash, {bit}) & 1) - 1)) > 0), {bit})"
-        for bit in range(BITS)
+    signs = (f"(2 * (shiftright(hash, {bit}) & 1) - 1)" for bit in reversed(range(BITS)))
+    votes = F.array(*(F.expr(f"sum(weight * {sign})") for sign in signs))
+    majorities = F.aggregate(
+        votes,
+        F.lit(0).cast("long"),
+        lambda bits, vote: F.shiftleft(bits, 1).bitwiseOR((vote > 0).cast("long")),
     )
-    voted = voters.groupBy("keys", "content").agg(F.expr(majorities).alias("fingerprint"))
+    voted = voters.groupBy("keys", "content").agg(majorities.alias("fingerprint"))
     return voted.select("keys.*", "fingerprint")
 
 
