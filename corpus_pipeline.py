@@ -19,7 +19,7 @@ from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.pii import mask_personal_data
 from tickloom.llm.quality_rules import drop_low_quality
 from tickloom.llm.queries import BYTE_PAIR_FILE
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +66,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written to the shared folder."""
+    """Apply the stages to a folder's documents.
+
+    Each result is written to the shared folder, and the stage's working tables are then released.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
