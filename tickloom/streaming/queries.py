@@ -21,7 +21,7 @@ def stream_hourly_stdev(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfilled_hourly_stdev(spark: SparkSession, folder: str) -> DataFrame:
-    """The same deviations from three deliveries in turn, with the stream restarted for each."""
+    """The same deviations from an archive that is cut into three deliveries."""
     job = StreamingDeviations(spark, _job_folder(spark), REPORT_HOURS)
     return replay(job, folder, deliveries=3)
 
