@@ -16,6 +16,7 @@ from tests.llm.texts import (
     prose,
     words_of,
 )
+from tickloom.llm import near_duplicates
 from tickloom.llm.bottom_k import Similarity
 from tickloom.llm.components import connected_components
 from tickloom.llm.corpus import read_documents
@@ -72,6 +73,22 @@ def test_groups_equal_those_from_all_pairs(request, session, block_nodes):
     assert bag(found, *COLUMNS) == compare_all_pairs(rows)
 
 
+def test_a_crowd_that_fills_in_one_template_takes_linear_work(spark, monkeypatch):
+    random, link, seats = Random(3), near_duplicates._link, []
+
+    def counting(members, similarity):
+        seats.append(members.count())
+        return link(members, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_link", counting)
+    template = prose(random, 124)
+    filled = [f"{template} {prose(random, 21 + number % 40)}" for number in range(800)]
+    rows = numbered([*filled, template, *(f"{template} {prose(random, 20)}" for _ in range(2))])
+    found = find_near_duplicates(documents(spark, rows), block_nodes=16)
+    assert bag(found, *COLUMNS) == compare_all_pairs(rows)
+    assert sum(seats) < 4 * len(rows)
+
+
 def test_the_sample_documents_are_grouped_as_by_all_pairs(spark, sample_folder):
     expected = compare_all_pairs(read_documents(spark, sample_folder).collect())
     assert bag(near_duplicate_groups(spark, sample_folder), *COLUMNS) == expected

@@ -8,15 +8,18 @@
    similarity, and the full sets verify it. Only links that connect something new come out.
 4. A first pass, over two lists per node, connects groups of any size in linear work. A second one
    makes every comparison that is still open: same list, different components.
+5. In a crowded list, the shingles that no other component has put an exact bound on each node's
+   similarity. That rules out the pairs of texts that only fill in one template differently.
 
-Only a crowd of texts that are mostly alike, yet not alike enough, takes quadratic work. That is
-spread evenly over pairs of blocks.
+Only a crowd in which nearly every shingle is shared, yet pairs stay under the threshold, takes
+quadratic work. That is spread evenly over pairs of blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -76,7 +79,8 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Data
     early = _deal(early, ["value"], block_nodes)
     early = early.withColumns({"task": F.col("block"), "component": F.col("node")})
     links = _link(early, similarity)
-    open_tasks = _open_comparisons(candidates, connected_components(links), block_nodes)
+    postings = _open_postings(candidates, connected_components(links), block_nodes)
+    open_tasks = _block_pairs(_within_bound(postings, candidates, similarity), block_nodes)
     late = lookup_join(candidates.select("node", "shingles"), open_tasks, ["node"], "inner")
     components = connected_components(links.union(_link(late, similarity)))
 
@@ -149,8 +153,8 @@ def _link(members: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(links, "links")
 
 
-def _open_comparisons(candidates: DataFrame, components: DataFrame, block_nodes: int) -> DataFrame:
-    """The nodes of every pair of blocks in which two components share a list, by `task`."""
+def _open_postings(candidates: DataFrame, components: DataFrame, block_nodes: int) -> DataFrame:
+    """The entries of the lists that still hold several components, of which one is the `major`."""
     nodes = lookup_join(candidates.select("node", "n_shingles", "lists"), components, ["node"])
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     large = components.groupBy("component").count().where(F.col("count") >= block_nodes // 2)
@@ -161,21 +165,56 @@ def _open_comparisons(candidates: DataFrame, components: DataFrame, block_nodes:
         F.min("component").alias("head"),
         F.max("component").alias("tail"),
         F.coalesce(F.max_by("component", "count"), F.min("component")).alias("major"),
+        (F.count("*") > block_nodes).alias("crowded"),
     )
     open_lists = materialize(lists.where("head != tail").drop("tail"), "open-lists")
-    entry = F.struct("value", (F.col("component") != F.col("major")).alias("minor"))
-    unsettled = (
-        lookup_join(postings, open_lists, ["value"], "inner")
-        .groupBy("node", "n_shingles", "component", "count")
-        .agg(F.min("head").alias("neighbourhood"), F.collect_list(entry).alias("entries"))
+    return lookup_join(postings, open_lists, ["value"], "inner")
+
+
+def _within_bound(postings: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out of the crowded lists the nodes that have too many shingles of their own.
+
+    Both nodes' own shingles count against a pair. So one node of every link is `lean`: it could
+    reach the threshold even with twice its own.
+    """
+    crowd = materialize(postings.where("crowded").select("node", "component").distinct(), "crowd")
+    if crowd.isEmpty():
+        return postings.withColumn("lean", F.lit(True))
+
+    def unpack(packed: pa.Array) -> Sequence[Sequence]:
+        return [[np.frombuffer(shingles, np.int64) for shingles in packed.to_pylist()]]
+
+    sets = lookup_join(candidates.select("node", "shingles"), crowd, ["node"], "inner")
+    sets = map_column(sets, "shingles", unpack, "hashes array<long>")
+    holders = sets.select("node", "component", F.explode("hashes").alias("hash"))
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    shared = holders.groupBy("hash").agg(is_shared).where("is_shared").select("hash")
+    private = lookup_join(holders, materialize(shared, "shared-shingles"), ["hash"], "left_anti")
+    owns = materialize(private.groupBy("node").agg(F.count("*").alias("own")), "own-shingles")
+
+    size, own = F.col("n_shingles"), F.zeroifnull(F.when(F.col("crowded"), F.col("own")))
+    best = 100 * (size - own)
+    possible = lookup_join(postings, owns, ["node"]).where(best >= similarity.min_percent * size)
+    return possible.withColumn("lean", best >= similarity.min_percent * (size + own))
+
+
+def _block_pairs(postings: DataFrame, block_nodes: int) -> DataFrame:
+    """The nodes of every pair of blocks in which two components may meet in a list, by `task`."""
+    entry = F.struct("value", "lean", (F.col("component") != F.col("major")).alias("minor"))
+    unsettled = postings.groupBy("node", "n_shingles", "component", "count").agg(
+        F.min("head").alias("neighbourhood"),
+        F.min("lean").alias("always_lean"),
         # A large component gets blocks of its own, which then need not meet each other.
-        .withColumn("owner", F.when(F.col("count").isNotNull(), F.col("component")))
+        F.when(F.col("count").isNotNull(), F.col("component")).alias("owner"),
+        F.collect_list(entry).alias("entries"),
     )
-    dealt = _deal(materialize(unsettled, "unsettled"), ["neighbourhood", "owner"], block_nodes)
+    piles = ["neighbourhood", "always_lean", "owner"]
+    dealt = _deal(materialize(unsettled, "unsettled"), piles, block_nodes)
 
     entries = dealt.select("block", F.inline("entries")).distinct()
-    minors = entries.where("minor").select("value", F.col("block").alias("other"))
-    pairs = entries.join(minors, "value").select(
+    partners = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("lean")))).alias("lean")
+    minors = entries.where("minor").select("value", F.col("block").alias("other"), partners)
+    pairs = entries.join(minors, ["value", "lean"]).select(
         F.array_distinct(F.sort_array(F.array("block", "other"))).alias("task")
     )
     seats = materialize(pairs.distinct().withColumn("block", F.explode("task")), "block-pairs")

@@ -68,8 +68,8 @@ def close_pairs(prints: DataFrame, radius: int = 3, bucket_size: int = 256) -> D
     Documents with equal fingerprints form a class, and are not paired with each other.
     `bucket_size` bounds the work per bucket, and never changes the result.
     """
-    if not 0 <= radius < BITS or bucket_size < 1:
-        raise ValueError("The radius must lie between 0 and 63, and buckets must hold something")
+    if not 0 <= radius < BITS // 2 or bucket_size < 1:
+        raise ValueError("The radius must lie between 0 and 31, and buckets must hold something")
     # A bucket over this size has more free bits than the radius, so it can be cut.
     limit = max(bucket_size, 2**radius)
     entries = prints.select("fingerprint").dropna().distinct()
