@@ -164,6 +164,7 @@ def _latest_standing(asks: DataFrame, windows: DataFrame) -> DataFrame:
     """
     stood = (F.col("since") <= F.col("asked_at")) & (F.col("asked_at") < F.col("until"))
     probes = asks.withColumn("parent", F.lit(0).cast("long"))
+    windows = materialize(windows, "windows")
     for width, blocks in _block_levels(windows):
         own_block = slot("wanted_time", width)
         earlier = lookup_join(probes, blocks, _NODE, "inner", stood & (F.col("block") < own_block))
@@ -179,7 +180,9 @@ def _latest_standing(asks: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _spelt_out(chosen: DataFrame, first_arrivals: DataFrame, length: int) -> DataFrame:
-    """The snapshots and the deviation of each request's window."""
+    """The snapshots and the deviation of each request's window, worked out once per window."""
+    identity = ["security_id", "window_end", "first", "last"]
+    windows = chosen.select(identity).distinct()
     end_hour, hour = slot("window_end", HOUR), F.col("hour")
     member = (
         F.when(hour == end_hour, F.col("last"))
@@ -187,11 +190,13 @@ def _spelt_out(chosen: DataFrame, first_arrivals: DataFrame, length: int) -> Dat
         .otherwise(F.col("inner"))
     )
     members = lookup_join(
-        chosen.withColumn("hour", F.explode(F.sequence(end_hour - (length - 1), end_hour))),
+        windows.withColumn("hour", F.explode(F.sequence(end_hour - (length - 1), end_hour))),
         first_arrivals.select(*_HOUR_KEY, _quote().alias("inner")),
         _HOUR_KEY,
     ).withColumn("member", member)
-    return members.groupBy("request_id", "window_end").agg(
+    spelt = members.groupBy(identity).agg(
         F.sort_array(F.collect_list("member"))["snap_id"].alias("snap_ids"),
         F.stddev_samp(F.col("member.mid") - F.col("last.mid")).alias("mid_stdev"),
     )
+    answers = lookup_join(chosen, materialize(spelt, "answers"), identity, "inner")
+    return answers.select("request_id", "window_end", "snap_ids", "mid_stdev")
