@@ -47,14 +47,13 @@ class Similarity:
 
 
 def link_block(rows: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links that connect the near copies within one block, or between two blocks.
+    """Links between the components that have near copies within one block, or across two blocks.
 
-    Each row has a `node`, its known `component`, its `block` and its `shingles`. Rows that are
-    connected already are not compared, so a block of near copies costs one comparison per row.
+    Each row has its known `component`, its `block` and its `shingles`. Rows that are connected
+    already are not compared, so a block of near copies costs one comparison per row.
     """
     sets = [np.frombuffer(packed, np.int64) for packed in rows["shingles"].to_pylist()]
-    nodes, blocks = rows["node"].to_numpy(), rows["block"].to_numpy()
-    component = rows["component"].to_numpy().copy()
+    component, blocks = rows["component"].to_numpy().copy(), rows["block"].to_numpy()
     one_block = blocks.min() == blocks.max()
     block = _Block(sets, similarity)
     links = {"a": [], "b": []}
@@ -63,9 +62,9 @@ def link_block(rows: pa.Table, similarity: Similarity) -> pa.Table:
         others = row + np.flatnonzero(unsettled[row:])
         for other in block.verify(row, block.screen(row, others)) if len(others) else ():
             if component[other] != component[row]:
+                links["a"].append(component[row])
+                links["b"].append(component[other])
                 component[component == component[other]] = component[row]
-                links["a"].append(nodes[row])
-                links["b"].append(nodes[other])
     return pa.table({end: pa.array(found, pa.int64()) for end, found in links.items()})
 
 

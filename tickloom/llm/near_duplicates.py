@@ -78,14 +78,15 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_nodes: int) -> Data
     early = candidates.withColumn("value", F.explode(F.slice("lists", 1, _FIRST_PASS_LISTS)))
     early = _deal(early, ["value"], block_nodes)
     early = early.withColumns({"task": F.col("block"), "component": F.col("node")})
-    links = _link(early, similarity)
-    postings = _open_postings(candidates, connected_components(links), block_nodes)
+    components = connected_components(_link(early, similarity))
+    postings = _open_postings(candidates, components, block_nodes)
     open_tasks = _block_pairs(_within_bound(postings, candidates, similarity), block_nodes)
     late = lookup_join(candidates.select("node", "shingles"), open_tasks, ["node"], "inner")
-    components = connected_components(links.union(_link(late, similarity)))
+    mergers = connected_components(_link(late, similarity)).toDF("node", "merged")
 
     rows = lookup_join(rows.drop("sketch"), components, ["node"])
-    rows = rows.withColumn("group", F.coalesce("component", "original"))
+    rows = lookup_join(rows.withColumn("node", F.coalesce("component", "node")), mergers, ["node"])
+    rows = rows.withColumn("group", F.coalesce("merged", "component", "original"))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
     firsts = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.min(rank).alias("first"))
     rows = lookup_join(rows, materialize(firsts, "firsts"), ["group"])
@@ -148,7 +149,7 @@ def _deal(nodes: DataFrame, by: Sequence[str], block_nodes: int) -> DataFrame:
 
 
 def _link(members: DataFrame, similarity: Similarity) -> DataFrame:
-    tasks = members.select("task", "block", "node", "component", "shingles").groupBy("task")
+    tasks = members.select("task", "block", "component", "shingles").groupBy("task")
     links = tasks.applyInArrow(lambda rows: link_block(rows, similarity), "a long, b long")
     return materialize(links, "links")
 
