@@ -20,7 +20,8 @@ from tickloom.sources.scratch import materialize
 
 BITS = 64
 MAX_TERM_WEIGHT = 16
-_BUCKET = ["mask", "block"]
+# A table is known by its mask and by the masks of the tables that come before it.
+_BUCKET = ["mask", "earlier", "block"]
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -68,38 +69,22 @@ def close_pairs(prints: DataFrame, radius: int = 3, bucket_size: int = 256) -> D
     Documents with equal fingerprints form a class, and are not paired with each other.
     `bucket_size` bounds the work per bucket, and never changes the result.
     """
-    if not 0 <= radius < BITS // 2 or bucket_size < 1:
-        raise ValueError("The radius must lie between 0 and 31, and buckets must hold something")
-    # A bucket over this size has more free bits than the radius, so it can be cut.
-    limit = max(bucket_size, 2**radius)
-    entries = prints.select("fingerprint").dropna().distinct()
-    masks = [_first_mask(number, radius) for number in range(radius + 1)]
-    entries = entries.withColumn("masks", F.lit(masks).cast("array<long>"))
-    found = []
-    while True:
-        entries = entries.select("fingerprint", F.explode("masks").alias("mask"))
-        entries = entries.withColumn("block", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        entries = materialize(entries, "block-tables")
-        crowded = entries.groupBy(_BUCKET).count().where(F.col("count") > limit)
-        finer = _finer_masks(F.col("mask"), radius).alias("masks")
-        crowded = materialize(crowded.select(*_BUCKET, finer), "crowded-blocks")
-        found.append(_within_buckets(lookup_join(entries, crowded, _BUCKET, "left_anti"), radius))
-        if crowded.isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-        entries = lookup_join(entries, crowded, _BUCKET, "inner")
+    classes = prints.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    neighbours = _neighbours(classes, radius, bucket_size)
+    arcs = neighbours.select("fingerprint", F.explode("near.fingerprint")).toDF("low", "high")
+    return arcs.where("low < high").withColumn("distance", distance(F.col("low"), F.col("high")))
 
 
 def with_neighbours(prints: DataFrame, radius: int = 3, bucket_size: int = 256) -> DataFrame:
     """Add `class_id` and `n_links` to a stored table of `doc_id` and `fingerprint`.
 
     They are the least id with the same fingerprint, and the number of other rows within `radius`.
-    Columns of these names are replaced.
+    Links are counted without being listed. Columns of these names are replaced.
     """
     described = F.min("doc_id").alias("id"), F.count("*").alias("n")
     classes = materialize(prints.groupBy("fingerprint").agg(*described), "fingerprint-classes")
-    both_ways = F.explode(F.create_map("low", "high", "high", "low")).alias("own", "near")
-    arcs = close_pairs(classes, radius, bucket_size).select(both_ways)
-    near = arcs.join(classes, F.col("near") == F.col("fingerprint")).select("own", F.lit(None), "n")
+    rows_near = F.aggregate("near.n", F.lit(0).cast("long"), lambda total, n: total + n)
+    near = _neighbours(classes, radius, bucket_size).select("fingerprint", F.lit(None), rows_near)
     totals = classes.union(near).groupBy("fingerprint").agg(F.min("id"), F.sum("n") - 1)
     linked = materialize(totals.toDF("fingerprint", "id", "n").where("n > 0"), "linked-classes")
     rows = prints.drop("class_id", "n_links").select(F.struct("*").alias("row"), "fingerprint")
@@ -110,6 +95,51 @@ def with_neighbours(prints: DataFrame, radius: int = 3, bucket_size: int = 256)
     )
 
 
+def _neighbours(classes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
+    """Per `fingerprint` and table, the classes `near` it that no earlier table has shown."""
+    member = F.struct("fingerprint", "n")
+    buckets = _block_tables(classes, radius, bucket_size).groupBy(_BUCKET)
+    buckets = buckets.agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
+
+    def with_near(own: Column) -> Column:
+        def is_new_neighbour(other: Column) -> Column:
+            unlike = own.fingerprint.bitwiseXOR(other.fingerprint)
+            unseen = F.forall("earlier", lambda mask: unlike.bitwiseAND(mask) != 0)
+            return F.bit_count(unlike).between(1, radius) & unseen
+
+        near = F.filter("members", is_new_neighbour)
+        return F.struct(own.fingerprint.alias("fingerprint"), near.alias("near"))
+
+    return buckets.select(F.inline(F.transform("members", with_near)))
+
+
+def _block_tables(classes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
+    """Each class in each of its buckets, after cutting the crowded ones until none is left."""
+    if not 0 <= radius < BITS // 2 or bucket_size < 1:
+        raise ValueError("The radius must lie between 0 and 31, and buckets must hold something")
+    # A bucket over this size has more free bits than the radius, so it can be cut.
+    limit = max(bucket_size, 2**radius)
+    masks = [_first_mask(number, radius) for number in range(radius + 1)]
+    entries = classes.where(F.col("fingerprint").isNotNull()).withColumns(
+        {"masks": F.lit(masks).cast("array<long>"), "earlier": F.array().cast("array<long>")}
+    )
+    settled = []
+    while True:
+        entries = entries.select(
+            "fingerprint", "n", "earlier", "masks", F.posexplode("masks").alias("number", "mask")
+        )
+        earlier = F.concat("earlier", F.slice("masks", 1, F.col("number"))).alias("earlier")
+        block = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("block")
+        entries = materialize(entries.select("fingerprint", "n", "mask", earlier, block), "blocks")
+        crowded = entries.groupBy(_BUCKET).count().where(F.col("count") > limit)
+        finer = _finer_masks(F.col("mask"), radius).alias("masks")
+        crowded = materialize(crowded.select(*_BUCKET, finer), "crowded-blocks")
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, settled, entries)
+        settled.append(lookup_join(entries, crowded, _BUCKET, "left_anti"))
+        entries = lookup_join(entries, crowded, _BUCKET, "inner")
+
+
 def _first_mask(number: int, radius: int) -> int:
     mask = sum(1 << bit for bit in range(number, BITS, radius + 1))
     return mask - (mask >> (BITS - 1) << BITS)
