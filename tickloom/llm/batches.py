@@ -17,6 +17,29 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 SLICE_SIZE = 2 * 1024 * 1024
+BATCH_BYTES = 4 * SLICE_SIZE
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(
+    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for wide rows. It limits the session's Arrow batches, unless it has a limit.
+
+    Both the JVM and Python hold several copies of a batch, and Spark's own limit is 64 MiB.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers outlive their tasks, and Arrow would keep the freed memory for itself.
+        pa.default_memory_pool().release_unused()
+
+    return frame.mapInArrow(apply, schema)
 
 
 def slices(
@@ -44,14 +67,14 @@ def map_column(
     added = StructType.fromDDL(fields)
     types = to_arrow_schema(added).types
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Batches) -> Batches:
         for rows in slices(batches, column, size):
             results = map(pa.array, compute(rows[column]), types)
             yield pa.record_batch(
                 [*rows.select(others.names).columns, *results], others.names + added.names
             )
 
-    return frame.mapInArrow(apply, StructType([*others, *added]))
+    return map_batches(frame, apply, StructType([*others, *added]))
 
 
 def text_bytes(texts: pa.Array) -> list[bytes]:

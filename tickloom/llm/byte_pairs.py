@@ -23,7 +23,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 _PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_MEMO_ENTRIES = 600_000
+_MEMO_ENTRIES = 300_000
 _MEMO_TEXT_BYTES = 32
 
 
@@ -126,7 +126,9 @@ def _pieces(text: str) -> list[str]:
 
 def _remember(memo: dict, key: object, value: object) -> None:
     if len(memo) >= _MEMO_ENTRIES:
-        memo.clear()
+        # The entries that came first are mostly the common ones, so the newest make room.
+        for _ in range(_MEMO_ENTRIES // 4):
+            memo.popitem()
     memo[key] = value
 
 

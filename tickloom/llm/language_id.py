@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import map_column, slices, text_bytes
+from tickloom.llm.batches import map_batches, map_column, slices, text_bytes
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 23
@@ -71,7 +71,7 @@ def fit_languages(docs: DataFrame, smoothing: float = 0.01) -> LanguageModel:
                     np.add.at(of_language[language], buckets.ravel(), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    by_task = labelled.mapInArrow(count, "cell long, count long")
+    by_task = map_batches(labelled, count, "cell long, count long")
     found = by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros((len(languages), size))
     counts.ravel()[found["cell"].to_numpy()] = found["count"].to_numpy()

@@ -17,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import SLICE_SIZE, map_column, slices
+from tickloom.llm.batches import BATCH_BYTES, map_batches, map_column, slices
 from tickloom.llm.corpus import is_held_out
 from tickloom.llm.lattice import Vocabulary
 from tickloom.sources.scratch import materialize
 
 _COMMON_WORD_BYTES = 64
 # Larger slices count more repeats of a word before the shuffle.
-_COUNTING_SLICE = 4 * SLICE_SIZE
+_COUNTING_SLICE = BATCH_BYTES
 _SUMS = ("n_known", "base_score", "score")
 
 
@@ -100,7 +100,7 @@ def _expected_counts(model: Vocabulary, word_counts: DataFrame) -> np.ndarray:
             uses += model.expected_counts(rows["word"].to_numpy(False), rows["count"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
-    by_task = word_counts.mapInArrow(count, "piece long, uses double")
+    by_task = map_batches(word_counts, count, "piece long, uses double")
     found = by_task.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
     return np.bincount(found["piece"].to_numpy(), found["uses"].to_numpy(), len(model.log_probs))
 
@@ -126,7 +126,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
             learned = np.bincount(codes[learn[owners]], minlength=len(seen))
             yield pa.record_batch({"word": coded.dictionary, "count": learned, "seen": seen})
 
-    by_slice = texts.drop("doc_id").mapInArrow(count, "word binary, count long, seen long")
+    by_slice = map_batches(texts.drop("doc_id"), count, "word binary, count long, seen long")
     return by_slice.groupBy("word").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bind, running
-from tickloom.llm.batches import slices, text_bytes
+from tickloom.llm.batches import map_batches, slices, text_bytes
 from tickloom.llm.corpus import row_key, whole_text
 from tickloom.llm.suffix_runs import Suffix, merge_runs, pack_run, unpack_run
 from tickloom.llm.suffix_windows import Span, Windows, extent
@@ -59,7 +59,7 @@ def remove_repeated_passages(
     ranges = _plan_ranges(texts, windows, run_suffixes)
 
     send = partial(_sorted_runs, windows=windows, ranges=ranges, run_suffixes=run_suffixes)
-    sent = texts.mapInArrow(send, f"range long, run binary, {_SPAN_FIELDS}")
+    sent = map_batches(texts, send, f"range long, run binary, {_SPAN_FIELDS}")
     spans = sent.groupBy("range").applyInArrow(lambda runs: _merge(runs, windows), _SPAN_FIELDS)
     found = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     removed = found.select("key", bind(F.sort_array("spans"), _maximal).alias("removed"))
@@ -111,7 +111,7 @@ def _plan_ranges(texts: DataFrame, windows: Windows, run_suffixes: int) -> _Rang
             found = [head[: windows.seed] for head, _, _ in chunk]
             yield pa.record_batch({"seed": found, "draw": [draws.random() for _ in found]})
 
-    drawn = texts.sample(share_of_texts, seed=0).mapInArrow(seeds, "seed binary, draw double")
+    drawn = map_batches(texts.sample(share_of_texts, seed=0), seeds, "seed binary, draw double")
     drawn = drawn.where(F.col("draw") < 2 * size / (expected * share_of_texts))
     sample = sorted(drawn.orderBy("draw").limit(size).toArrow()["seed"].to_pylist())
     hot = {seed: n for seed, n in Counter(sample).items() if n >= _SAMPLES_PER_RANGE}
