@@ -45,17 +45,18 @@ class BytePairCodec:
                 self._origins[ids[left + right]] = rank, *parts
             self._ranks.setdefault(parts, rank)
 
-        self._endings = ahocorasick.Automaton()
-        for number in self._origins:
-            self._endings.add_word(spelled[number], (number, len(spelled[number])))
+        self._lengths = {number: len(spelled[number]) for number in self._origins}
+        self._endings, stride = ahocorasick.Automaton(), max(spelled) + 1
+        for number, length in self._lengths.items():
+            # The third number, plus the id of a token before this one, names the pair.
+            self._endings.add_word(spelled[number], (number, length, number * stride))
         self._endings.make_automaton()
 
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_token = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         spelled |= {number: text.encode().decode("latin-1") for text, number in self._added.items()}
-        self._size = max(spelled) + 1
-        texts = (spelled.get(number, "") for number in range(self._size + 1))
+        texts = (spelled.get(number, "") for number in range(max(spelled) + 2))
         self.spellings = pa.array([text.encode("latin-1") for text in texts])
         """The bytes of each id, and after them none, for the unknown ids."""
         self._known: dict[bytes, bytes] = {}
@@ -65,12 +66,17 @@ class BytePairCodec:
         """The ids of a UTF-8 text, as little-endian 32-bit numbers. Added tokens are recognised."""
         if (ids := self._known.get(text)) is None:
             pieces = self._cut(text.decode(errors="replace"))
-            ids = b"".join([self._known.get(p.encode()) or self._encode_piece(p) for p in pieces])
+            if len(pieces) == 1:
+                ids = self._encode_piece(pieces[0])
+            else:
+                ids = b"".join([self.encode(piece.encode()) for piece in pieces])
             if len(text) <= _MEMO_TEXT_BYTES:
                 _remember(self._known, text, ids)
         return ids
 
     def _cut(self, text: str) -> list[str]:
+        if not self._added_token.search(text):
+            return _pieces(text)
         parts = self._added_token.split(text)
         pieces = _pieces(parts[0])
         for number in range(1, len(parts), 2):
@@ -80,25 +86,25 @@ class BytePairCodec:
     def _encode_piece(self, piece: str) -> bytes:
         if piece in self._added:
             return struct.pack("<I", self._added[piece])
-        # For the prefix up to each byte: its last token, and where the prefix before that ends.
-        last: list[tuple[int, int]] = []
-        settled = -1
-        for at, (token, length) in self._endings.iter(piece.encode().decode("latin-1")):
-            if at > settled and (length > at or self._fit(last[at - length][0], token)):
-                last.append((token, at - length))
-                settled = at
+        # The last token of the prefix up to each byte. Its length points to the prefix before it.
+        last, settled, pairs = [], -1, self._pairs
+        for at, (token, length, pair) in self._endings.iter(piece.encode().decode("latin-1")):
+            if at == settled:
+                continue
+            if length <= at:
+                before = last[at - length]
+                if (fits := pairs.get(pair + before)) is None:
+                    _remember(pairs, pair + before, fits := self._stay_apart(before, token))
+                if not fits:
+                    continue
+            last.append(token)
+            settled = at
         backwards = []
         while settled >= 0:
-            token, settled = last[settled]
-            backwards.append(token)
+            backwards.append(token := last[settled])
+            settled -= self._lengths[token]
         return struct.pack(f"<{len(backwards)}I", *reversed(backwards))
 
-    def _fit(self, left: int, right: int) -> bool:
-        pair = left * self._size + right
-        if (known := self._pairs.get(pair)) is None:
-            _remember(self._pairs, pair, known := self._stay_apart(left, right))
-        return known
-
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE leaves the border between two tokens alone, told by undoing their merges."""
         before = math.inf
