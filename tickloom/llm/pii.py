@@ -163,8 +163,12 @@ def _looks_like_identifier(token: Column) -> Column:
     return (F.length(token) >= 6) & token.rlike("@|[0-9](?:[^0-9]*+[0-9]){2}")
 
 
+# The look-arounds pass over plain words, which are nearly all tokens, without matching them.
 _CANDIDATE = Detector(
-    DISCOVERED, r"[\p{L}\p{N}]++(?:[._@/+-][\p{L}\p{N}]++)*+", _looks_like_identifier
+    DISCOVERED,
+    r"(?<![\p{L}\p{N}])(?<![\p{L}\p{N}][._@/+-])(?=(?:\p{L}++[._/+-]?+)*+[\p{N}@])"
+    r"[\p{L}\p{N}]++(?:[._@/+-][\p{L}\p{N}]++)*+",
+    _looks_like_identifier,
 )
 
 
