@@ -13,6 +13,18 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their `key` with another. Sorting must bring equal keys together."""
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), with_twins)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running totals of an array under an associative `combine` that ignores a zero.
 

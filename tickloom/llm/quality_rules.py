@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import quantile_sketch
-from tickloom.llm.arrays import bind
+from tickloom.llm.arrays import bind, recurring
 from tickloom.llm.corpus import keyed_rows, row_key, whole_text, words
 from tickloom.operators.lookup import lookup_join
 from tickloom.sources.scratch import materialize
@@ -24,6 +24,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
+_PLACE_BITS = 31
 _GROUP = ("lang", "source")
 # The groups whose thresholds may judge a document, each overruling the one before.
 _SCOPES = ((), ("lang",), _GROUP)
@@ -162,26 +163,22 @@ def _scope(names: Sequence[str]) -> Column:
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a window that occurs twice or more."""
-    windows = F.transform(
-        F.slice(tokens, 1, F.greatest(F.size(tokens) - _WINDOW_WORDS + 1, F.lit(0))),
-        lambda word, at: F.concat_ws(" ", word, *(tokens[at + n] for n in range(1, _WINDOW_WORDS))),
-    )
+    """How many words lie in a window that occurs twice or more.
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, rank: Column) -> Column:
-            before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-            return (entry.window == before.window) | (entry.window == after.window)
+    Plain numbers, each a window's hash above its place, sort far faster than the windows do.
+    Only the windows whose hashes recur are then compared in full.
+    """
 
-        places = F.transform(
-            F.filter(ordered, has_twin),
-            lambda entry: F.array(*(entry.at + n for n in range(_WINDOW_WORDS))),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def window(at: Column) -> list[Column]:
+        return [tokens[at + offset] for offset in range(_WINDOW_WORDS)]
 
-    def count(found: Column) -> Column:
-        placed = F.transform(found, lambda text, at: F.struct(text.alias("window"), at.alias("at")))
-        all_differ = F.size(F.array_distinct(found)) == F.size(found)
-        return F.when(all_differ, 0).otherwise(bind(F.sort_array(placed), covered))
+    def spelt_out(tag: Column) -> Column:
+        at = tag.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
 
-    return bind(windows, count)
+    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - _WINDOW_WORDS + 1, F.lit(0)))
+    tags = F.transform(firsts, lambda _, at: F.shiftleft(F.xxhash64(*window(at)), _PLACE_BITS) + at)
+    suspects = recurring(tags, lambda tag: F.shiftright(tag, _PLACE_BITS))
+    repeated = recurring(F.transform(suspects, spelt_out), lambda entry: entry.words)
+    places = F.transform(repeated.at, lambda at: F.sequence(at, at + _WINDOW_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
