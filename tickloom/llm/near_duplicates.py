@@ -133,8 +133,8 @@ def _with_shingles(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -
     def compute(values: pa.Array) -> Sequence[Sequence]:
         return [[similarity.shingles(text).tobytes() for text in text_bytes(values)]]
 
-    wanted = lookup_join(texts.select("key", "text"), nodes, ["key"], "inner")
-    wanted = wanted.drop("key").dropDuplicates(["node"])
+    wanted = lookup_join(texts.select("key", "text"), nodes.select("key", "node"), ["key"], "inner")
+    wanted = wanted.drop("key").dropDuplicates(["node"]).join(nodes.drop("key"), "node")
     return materialize(map_column(wanted, "text", compute, "shingles binary"), "shingles")
 
 
