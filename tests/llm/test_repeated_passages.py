@@ -9,12 +9,13 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.texts import bag, documents, edited, numbered, odd_rows, prose
 from tickloom.llm import suffix_runs
 from tickloom.llm.corpus import read_documents
 from tickloom.llm.queries import repeated_passage_report
-from tickloom.llm.repeated_passages import remove_repeated_passages
+from tickloom.llm.repeated_passages import _dealt, remove_repeated_passages
 from tickloom.llm.suffix_runs import merge_runs, pack_run, unpack_run
 
 STRINGS = st.lists(st.sampled_from(b"\x00a\xff"), max_size=8).map(bytes)
@@ -67,6 +68,14 @@ def test_a_known_prefix_is_never_compared_again(monkeypatch):
     assert sum(matched) == learned
 
 
+@pytest.mark.parametrize("n_ranges, per_task", [(20, 1), (96, 3)])
+def test_every_task_merges_equally_many_ranges(spark, n_ranges, per_task):
+    sent = spark.range(5 * n_ranges).select((F.col("id") % n_ranges - 7).cast("int").alias("range"))
+    merged = _dealt(sent, n_ranges).groupBy("range").applyInArrow(lambda t: t[:1], "range int")
+    tasks = bag(merged.withColumn("task", F.spark_partition_id()), "task")
+    assert list(tasks.values()) == [per_task] * (n_ranges // per_task)
+
+
 @pytest.mark.parametrize("run_suffixes", [80_000, 60])
 def test_removal_equals_counting_every_window(any_spark, run_suffixes):
     random = Random(run_suffixes)

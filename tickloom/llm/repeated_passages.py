@@ -37,10 +37,12 @@ _SAMPLES_PER_RANGE = 32
 _MAX_SPLITTERS = 1 << 15
 # The sample looks at this many times the suffixes that it keeps, so that it spans many texts.
 _SAMPLE_BREADTH = 64
+# Packed runs are far more work per byte than plain rows, so they get more tasks.
+_TASKS_PER_PARTITION = 4
 _SPAN = pa.schema({"key": pa.binary(), "start": pa.int32(), "end": pa.int32()})
 _SPAN_FIELDS = "key binary, start int, end int"
 # A row carries either a run for its range, or a span that needs no merging.
-_SENT = pa.schema([("range", pa.int64()), ("run", pa.binary()), *_SPAN])
+_SENT = pa.schema([("range", pa.int32()), ("run", pa.binary()), *_SPAN])
 
 
 def remove_repeated_passages(
@@ -59,7 +61,7 @@ def remove_repeated_passages(
     ranges = _plan_ranges(texts, windows, run_suffixes)
 
     send = partial(_sorted_runs, windows=windows, ranges=ranges, run_suffixes=run_suffixes)
-    sent = map_batches(texts, send, f"range long, run binary, {_SPAN_FIELDS}")
+    sent = _dealt(map_batches(texts, send, f"range int, run binary, {_SPAN_FIELDS}"), ranges.count)
     spans = sent.groupBy("range").applyInArrow(lambda runs: _merge(runs, windows), _SPAN_FIELDS)
     found = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     removed = found.select("key", bind(F.sort_array("spans"), _maximal).alias("removed"))
@@ -85,6 +87,11 @@ class _Ranges:
     overflow: int
     """How many further ranges take the single windows of the hot seeds."""
 
+    @property
+    def count(self) -> int:
+        """How many ranges there are. They are numbered without gaps, from `-overflow` on."""
+        return (len(self.splitters) + 1) * self.stripes + self.overflow
+
     def of_seed(self, seed: bytes) -> int:
         return bisect_right(self.splitters, seed) * self.stripes + zlib.crc32(seed) % self.stripes
 
@@ -92,7 +99,13 @@ class _Ranges:
         return -1 - zlib.crc32(window) % self.overflow
 
     def anywhere(self, content: bytes) -> int:
-        return zlib.crc32(content) % ((len(self.splitters) + 1) * self.stripes)
+        return zlib.crc32(content) % self.count - self.overflow
+
+
+def _dealt(sent: DataFrame, n_ranges: int) -> DataFrame:
+    """Give the ranges to the tasks in turn. A hash would give some tasks many and others none."""
+    partitions = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sent.repartitionById(min(n_ranges, _TASKS_PER_PARTITION * partitions), "range")
 
 
 def _plan_ranges(texts: DataFrame, windows: Windows, run_suffixes: int) -> _Ranges:
