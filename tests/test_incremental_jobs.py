@@ -158,6 +158,15 @@ def an_open_day_is_loaded_again_as_it_grows(spark, folder, store):
     assert store.read("spots").count() == 2
 
 
+def a_backlog_may_lack_a_feed_on_some_days_and_resend_a_price(spark, folder, store):
+    rules = frame(spark, "fx_rules", [("AB", True, 10.0)])
+    sent = (1, 10.0, 1), (2, 10.0, 1), (2, 50.0, 49)
+    prices = [(price_id, at(1), "AB", price, at(arrival)) for price_id, price, arrival in sent]
+    spots = frame(spark, "fx_spots", [(at(1), "AB", 2.0, at(25))])
+    table = load_deliveries(store, frame(spark, "fx_prices", prices), rules, spots)
+    assert sorted(table.select("price_id", "new_price").collect()) == [(1, 3.0), (2, 7.0)]
+
+
 def partitioned(store, table, rows, time, column):
     """A table stored by the days of a time, and a way to make its files of one day unreadable."""
     home = f"{store.folder}-source"
@@ -265,6 +274,7 @@ SCENARIOS = [
     only_valid_rule_files_are_stored,
     a_text_feed_loads_once,
     an_open_day_is_loaded_again_as_it_grows,
+    a_backlog_may_lack_a_feed_on_some_days_and_resend_a_price,
     an_hourly_run_without_late_rows_opens_no_older_file,
     resuming_opens_no_older_file,
     a_daily_load_opens_no_older_file_and_converts_only_prices_in_reach,

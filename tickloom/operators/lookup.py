@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tickloom.operators.skew import find_crowding
+from tickloom.sources.scratch import materialize
 from tickloom.sources.sizes import is_small
 
 # Session setting: the most bytes of rows that may be sent to every executor.
@@ -63,10 +64,11 @@ def prune_by(
 def without_keys(facts: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The facts whose keys the other table lacks, where both are large and seldom share a key.
 
-    Only the keys are shuffled to find the shared ones, which then serve as a lookup.
+    Only the keys are shuffled, once, to find the shared ones, which then serve as a lookup.
     """
     shared = others.select(*on).join(facts.select(*on), list(on), "left_semi")
-    return lookup_join(facts, shared, on, "left_anti")
+    shared = materialize(shared, "shared-keys")
+    return facts if shared.isEmpty() else lookup_join(facts, shared, on, "left_anti")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -20,8 +21,9 @@ from tickloom.fx.conversion import (
 from tickloom.operators.lookup import without_keys
 from tickloom.operators.series import with_keys
 from tickloom.quality.keys import require_one_rule_per_pair
+from tickloom.sources.files import Location
 from tickloom.sources.readers import day_of
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialize, scratch_folder, scratch_scope
 from tickloom.sources.store import Commit, Day, TableStore, with_eves
 
 CONVERTED = "converted"
@@ -63,8 +65,7 @@ def load_deliveries(
     deliveries = _take_stock(prices, spots)
     last_prices = max((day for day, held in deliveries.items() if held.prices), default=date.min)
     last_spots = max((day for day, held in deliveries.items() if held.spots), default=date.min)
-    if len(deliveries) > 1:
-        prices, spots = _by_arrival(prices), _by_arrival(spots)
+    readers = [_day_reader(feed, is_backlog=len(deliveries) > 1) for feed in (prices, spots)]
 
     for day, delivery in sorted(deliveries.items()):
         label, size = day.isoformat(), delivery.prices + delivery.spots
@@ -72,9 +73,9 @@ def load_deliveries(
         size_before = store.notes.get("load_sizes", {}).get(label)
         if size == size_before and not is_complete:
             continue
-        with store.commit() as commit:
+        with scratch_scope(), store.commit() as commit:
             if size != size_before:
-                own = (feed.where(day_of(feed, "received_at") == day) for feed in (prices, spots))
+                own = (read(day) for read in readers)
                 _load(commit, *own, rules, delivery.days, is_repeat=size_before is not None)
             commit.notes.setdefault("load_sizes", {})[label] = size
             if is_complete:
@@ -98,14 +99,23 @@ def _take_stock(prices: DataFrame, spots: DataFrame) -> dict[date, _Delivery]:
     return deliveries
 
 
-def _by_arrival(feed: DataFrame) -> DataFrame:
-    """The feed partitioned by day of arrival, so that each of several loads reads only its own."""
-    if "received_date" in feed.columns:
-        return feed
-    dated = feed.withColumn("received_date", day_of(feed, "received_at"))
-    path = f"{scratch_folder(feed.sparkSession, 'deliveries')}/rows"
-    dated.write.partitionBy("received_date").parquet(path)
-    return feed.sparkSession.read.schema(dated.schema).parquet(path)
+def _day_reader(feed: DataFrame, is_backlog: bool) -> Callable[[date], DataFrame]:
+    """A way to read one day's arrivals.
+
+    A backlog is first cut by day, so that each load is planned for its own rows alone.
+    """
+    spark, arrival = feed.sparkSession, day_of(feed, "received_at")
+    if not is_backlog or "received_date" in feed.columns:
+        return lambda day: feed.where(arrival == day)
+    home = Location(spark, scratch_folder(spark, "deliveries")) / "rows"
+    feed.withColumn("received_date", arrival).write.partitionBy("received_date").parquet(home.path)
+    names = home.names()
+
+    def read(day: date) -> DataFrame:
+        own = ((home / name).path for name in names if name == f"received_date={day}")
+        return spark.read.schema(feed.schema).parquet(*own)
+
+    return read
 
 
 def _load(
@@ -130,7 +140,7 @@ def _load(
         rows = _convert(prices, rules, known_spots)
     else:
         stored = without_keys(stored, prices, ["price_id"])
-        hours = reach.hours_reached(spots)
+        hours = materialize(reach.hours_reached(spots), "reached")
         prices = prices.union(reach.within(stored, hours).select(*PRICE_COLUMNS))
         rows = _convert(prices, rules, known_spots).unionByName(reach.outside(stored, hours))
     commit.replace(CONVERTED, rows, by_day="ts", days=days)
