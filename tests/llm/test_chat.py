@@ -118,6 +118,16 @@ def test_plain_turns_with_nulls_ties_and_repeats_get_one_order(spark):
     assert [row.problems for row in outcomes[0]] == [["missing_role"], [], []]
 
 
+def test_copies_of_calls_and_results_count_once_in_crowded_and_ordinary_conversations(any_spark):
+    def exchange(conv_id):
+        return [asks(1, call("a"), conv_id=conv_id), answers(2, "a", conv_id=conv_id)]
+
+    messages = any_spark.createDataFrame(exchange(1) * 200 + exchange(2) * 2 + exchange(3), SCHEMA)
+    rows = format_conversations(messages, TOOLS).orderBy("conv_id").collect()
+    assert [row[:5] for row in rows] == [(conv_id, 0, 2, 1, []) for conv_id in (1, 2, 3)]
+    assert len({row.json for row in rows}) == 1
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA), TOOLS).isEmpty()
 

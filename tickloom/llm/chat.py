@@ -2,14 +2,15 @@
 
 Logs record results when they arrive, which may be late, twice or never. A hash join on the call's
 identifier links each result to its call. Entries are then put in a topological order: turn after
-turn, a call before its result, and a result before any call that uses it. No step holds a whole
-conversation, so one may be of any length.
+turn, a call before its result, and a result before any call that uses it. The texts of ordinary
+conversations are shuffled once. A crowded one is spread over many tasks, and may be of any length.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from tickloom.llm.batches import map_column
 from tickloom.llm.tool_calls import CALL, ENTRY, MESSAGE, RESULT, entries_of, require_supported
 from tickloom.operators.lookup import lookup_join
 from tickloom.operators.ordered import OrderedGroups, running_sum
+from tickloom.operators.skew import Crowding, find_crowding
 from tickloom.sources.scratch import materialize
 
 TOOL_COLUMNS = {
@@ -38,7 +40,48 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     are ordered by a digest of their content, and null turns come last. A null `conv_id` is one more
     conversation. Null roles and texts are written as JSON nulls. Other columns are ignored.
     """
+    return reduce(DataFrame.unionByName, _numbered(messages, tools))
+
+
+def format_conversations(
+    messages: DataFrame, tools: Mapping[str, Mapping], part_entries: int = 256
+) -> DataFrame:
+    """The entries of `link_tool_calls` as JSON arrays, with their counts and distinct `problems`.
+
+    A conversation of over `part_entries` entries goes on in further rows, numbered by `part`.
+    """
+    part = F.floor(F.col("position") / part_entries).alias("part")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "json"))).json
+    columns = (
+        F.count("*").alias("n_entries"),
+        F.count_if(F.col("kind") == CALL).alias("n_calls"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
+        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
+    )
+    # Grouping before the union lets the ordinary conversations stay where they were numbered.
+    parts = (rows.groupBy("conv_id", part).agg(*columns) for rows in _numbered(messages, tools))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _numbered(messages: DataFrame, tools: Mapping[str, Mapping]) -> Iterator[DataFrame]:
+    """The distinct entries with their `position`: of any crowded conversations, and of the rest."""
+
+    def number(rows: DataFrame, crowding: Crowding) -> DataFrame:
+        groups = OrderedGroups.of(rows.distinct(), ["conv_id"], ["order"], crowding)
+        counted = groups.add(count=running_sum(F.lit(1))).rows()
+        position = (F.col("count") - 1).alias("position")
+        return counted.select("conv_id", position, "kind", "call_id", "json", "problems")
+
     entries = materialize(_entries(messages, tools), "chat-entries")
+    rows = _linked(entries)
+    if crowding := find_crowding(entries, ["conv_id"]):
+        rows, crowded = crowding.split(rows, ["conv_id"])
+        yield number(crowded, crowding)
+    yield number(rows.repartition("conv_id"), Crowding())
+
+
+def _linked(entries: DataFrame) -> DataFrame:
+    """Each entry with all its `problems` and its `order`. Those of repeated rows stay equal."""
     links = materialize(_links(entries), "call-links")
     is_text = F.col("kind") == MESSAGE
     rows = lookup_join(entries.where(~is_text), links, ["link"])
@@ -56,7 +99,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     )
     answers = is_result & call.isNotNull()
     home = F.when(answers, call).otherwise(place)
-    rows = rows.select(
+    return rows.select(
         "conv_id",
         F.struct(home.message, home.wave, answers, home.index, place).alias("order"),
         "kind",
@@ -64,26 +107,6 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         "json",
         F.concat("problems", F.array_compact(faults)).alias("problems"),
     )
-    ordered = OrderedGroups.of(rows, ["conv_id"], ["order"]).add(count=running_sum(F.lit(1))).rows()
-    position = (F.col("count") - 1).alias("position")
-    return ordered.select("conv_id", position, "kind", "call_id", "json", "problems")
-
-
-def format_conversations(
-    messages: DataFrame, tools: Mapping[str, Mapping], part_entries: int = 256
-) -> DataFrame:
-    """The entries of `link_tool_calls` as JSON arrays, with their counts and distinct `problems`.
-
-    A conversation of over `part_entries` entries goes on in further rows, numbered by `part`.
-    """
-    entries = link_tool_calls(messages, tools)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json"))).json
-    return entries.groupBy("conv_id", F.floor(F.col("position") / part_entries).alias("part")).agg(
-        F.count("*").alias("n_entries"),
-        F.count_if(F.col("kind") == CALL).alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
-        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
-    )
 
 
 def _entries(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -99,11 +122,11 @@ def _entries(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         for name, kind in TOOL_COLUMNS.items()
     )
     content = F.to_json(F.struct("role", "text", *optional), {"ignoreNullFields": "false"})
-    distinct = messages.select("conv_id", "turn", content.alias("content")).distinct()
+    rows = messages.select("conv_id", "turn", content.alias("content"))
     message = F.struct(
         F.col("turn").isNull().alias("last"), "turn", F.xxhash64("content").alias("tie")
     )
-    rows = distinct.select("conv_id", message.alias("message"), "content")
+    rows = rows.select("conv_id", message.alias("message"), "content")
     rows = map_column(rows, "content", compute, f"entries array<{ENTRY}>")
     return rows.select("conv_id", "message", F.inline("entries")).select(
         "conv_id",
