@@ -194,6 +194,37 @@ def an_hourly_run_without_late_rows_opens_no_older_file(spark, folder, store):
     assert published == pytest.approx([squares_deviation(hour) for hour in (1, 2, 3)])
 
 
+def delayed_series(completed_at, broken_at):
+    """Hours -30 to 3 of two securities. A late row fills the gap of one, and breaks the other."""
+    rows = squares_series({"completed": range(-30, 4), "broken": [*range(-30, 4), -5.5]})
+    arrivals = {("completed", at(-5)): at(completed_at), ("broken", at(-5.5)): at(broken_at)}
+    return [(*row[:-1], arrivals.get(row[1:3], row[-1])) for row in rows]
+
+
+def assert_window_ends(table, **expected):
+    for security, ends in expected.items():
+        rows = sorted(table.where(F.col("security_id") == security).collect())
+        assert [row.bid_stdev for row in rows] == pytest.approx([*map(squares_deviation, ends)])
+
+
+def late_rows_of_the_open_days_open_no_older_file(spark, folder, store):
+    rows = delayed_series(2, 3)
+    snaps, spoil = partitioned(store, "price_snaps", rows, "received_at", "received_date")
+    HourlySchedule(store).publish(snaps, Grid(at(1), at(1)))
+    spoil("2021-11-19")
+    table = HourlySchedule(store).publish(snaps, Grid(at(1), at(3)))
+    assert_window_ends(table, completed=[-6, 2, 3], broken=[1, 2, -6])
+
+
+def late_rows_of_settled_days_still_count(spark, folder, store):
+    snaps = frame(spark, "price_snaps", delayed_series(24, 25))
+    for open_days in (0, 1, 2):
+        own = TableStore(spark, f"{store.folder}/{open_days}")
+        for hours in (Grid(at(23), at(25)), Grid(at(99), at(99))):
+            table = HourlySchedule(own, open_days=open_days).publish(snaps, hours)
+        assert_window_ends(table, completed=[-6, 3, 3, 3], broken=[3, 3, -6, -6])
+
+
 def resuming_opens_no_older_file(spark, folder, store):
     rows = squares_series({"a": range(-30, 4)})
     snaps, spoil = partitioned(store, "price_snaps", rows, "snap_time", "snap_date")
@@ -276,6 +307,8 @@ SCENARIOS = [
     an_open_day_is_loaded_again_as_it_grows,
     a_backlog_may_lack_a_feed_on_some_days_and_resend_a_price,
     an_hourly_run_without_late_rows_opens_no_older_file,
+    late_rows_of_the_open_days_open_no_older_file,
+    late_rows_of_settled_days_still_count,
     resuming_opens_no_older_file,
     a_daily_load_opens_no_older_file_and_converts_only_prices_in_reach,
     a_repair_too_large_to_broadcast_keeps_earlier_restatements,

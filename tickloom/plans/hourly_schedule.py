@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrival import GRACE
-from tickloom.functions.times import instant
+from tickloom.functions.times import DAY, instant
 from tickloom.operators.grid import Grid
 from tickloom.operators.lookup import lookup_join, prune_by
 from tickloom.sources.readers import day_of
@@ -26,9 +26,10 @@ from tickloom.volatility.snapshots import (
 )
 from tickloom.volatility.state import current_deviations, rolling_state
 
-_STATE = "state"
-# Snapshots that have arrived, but whose own time has not come yet.
-_EARLY = "early"
+# The snapshots of the open days that have arrived, with those whose own time has not come yet.
+_OPEN = "open"
+# The rolling state of all earlier snapshots.
+_SETTLED = "settled"
 _COLUMNS = (*QUOTES, "received_at")
 
 
@@ -38,12 +39,17 @@ class HourlySchedule:
 
     A run knows the snapshots up to its hour that were received within the grace after it. Its
     results, its state and its hour are one commit, and published hours are never revised.
-    If the source is partitioned by `received_date`, only a run with late rows opens older files.
+
+    The last days stay open: their snapshots are kept whole, so late ones simply join them. If the
+    source is partitioned by `received_date`, only a snapshot from before the open days makes a run
+    open older files.
     """
 
     store: TableStore
     length: int = WINDOW_ROWS
     grace: timedelta = GRACE
+    open_days: int = 2
+    """How many days before a run's own stay open. This decides the cost, and never the result."""
 
     @property
     def last_hour(self) -> datetime | None:
@@ -52,60 +58,85 @@ class HourlySchedule:
 
     def publish(self, snaps: DataFrame, hours: Grid) -> DataFrame:
         """Run the hours of a range that lie after the last finished one, and return the table."""
-        self.store.require_unchanged(length=self.length, grace=self.grace.total_seconds())
-        if self.last_hour is None:
-            rows = keyed(snaps, _COLUMNS)
-            self._run(hours.start, rows.where(self._is_known(hours.start)), rows)
-        if due := [hour for hour in hours.times if hour > self.last_hour]:
+        if self.open_days < 0:
+            raise ValueError("The number of open days cannot be negative")
+        self.store.require_unchanged(
+            length=self.length, grace=self.grace.total_seconds(), open_days=self.open_days
+        )
+        if _SETTLED not in self.store and (due := self._due(hours)):
+            self._run(due[0], keyed(snaps.where(self._has_arrived(due[0]))), settle=True)
+        if due := self._due(hours):
             with scratch_scope():
-                new = self._new_until(due[-1], snaps)
-                needed = self._with_histories(new, snaps)
-                for hour in due:
-                    self._run(hour, self._continued(needed.where(self._is_known(hour))), new)
+                self._continue(due, snaps)
         return self.store.read(RESULTS)
 
+    def _due(self, hours: Grid) -> list[datetime]:
+        return [hour for hour in hours.times if self.last_hour is None or hour > self.last_hour]
+
     def _has_arrived(self, hour: datetime) -> Column:
         return F.col("received_at") <= instant(hour + self.grace)
 
-    def _is_known(self, hour: datetime) -> Column:
-        return (F.col("snap_time") <= instant(hour)) & self._has_arrived(hour)
+    def _is_settled(self, hour: datetime) -> Column:
+        return F.col("snap_time") < instant(datetime.combine(hour, time.min) - self.open_days * DAY)
+
+    def _continue(self, due: list[datetime], snaps: DataFrame) -> None:
+        new = self._arrivals_until(due[-1], snaps)
+        histories = self._disturbed_histories(due[-1], new, snaps)
+        for hour in due:
+            rows = new.where(self._has_arrived(hour) & ~self._has_arrived(self.last_hour))
+            if settle := histories is not None or hour.date() > self.last_hour.date():
+                rows = rows.unionByName(self._settled_past(histories), allowMissingColumns=True)
+            self._run(hour, rows, settle)
 
-    def _new_until(self, final_hour: datetime, snaps: DataFrame) -> DataFrame:
-        """Set aside, once for all due runs, the snapshots that the last run did not know."""
+    def _arrivals_until(self, final_hour: datetime, snaps: DataFrame) -> DataFrame:
+        """Set aside, once for all due runs, the snapshots that came after the last run."""
         days = ((hour + self.grace).date() for hour in (self.last_hour, final_hour))
         recent = keyed(snaps.where(day_of(snaps, "received_at").between(*days)), _COLUMNS)
         arrivals = recent.where(self._has_arrived(final_hour) & ~self._has_arrived(self.last_hour))
-        return materialize(self.store.with_stored(_EARLY, arrivals), "arrivals")
+        return materialize(arrivals, "arrivals")
 
-    def _with_histories(self, new: DataFrame, snaps: DataFrame) -> DataFrame:
-        """Add the past of the securities that have late snapshots.
+    def _disturbed_histories(
+        self, final_hour: datetime, new: DataFrame, snaps: DataFrame
+    ) -> DataFrame | None:
+        """The histories of the securities, if any, that get a snapshot from before the open days.
 
-        A late snapshot may complete or break any old window, which a bounded state cannot tell.
+        It may complete or break any old window, which a bounded state cannot tell.
         """
-        late = _securities(new.where(F.col("received_at") - F.col("snap_time") > F.lit(self.grace)))
-        if late.isEmpty():
-            return new
-        past = prune_by(snaps.where(self._is_known(self.last_hour)), late, ["security_id"])
-        past = thinned(past, _COLUMNS, crowding=busy_securities(snaps), keep_last=self.length - 1)
-        past = past.join(late, "security_id", "left_semi")
-        return new.unionByName(materialize(past, "histories"))
-
-    def _continued(self, known: DataFrame) -> DataFrame:
-        """The state and the newer snapshots, but the history of securities with late arrivals."""
-        is_old = F.col("snap_time") <= instant(self.last_hour)
-        disturbed = _securities(known.where(is_old & ~self._is_known(self.last_hour)))
-        settled = self.store.read(_STATE).join(disturbed, "security_id", "left_anti")
-        replayed = lookup_join(known.where(is_old), disturbed, ["security_id"], "left_semi")
-        snaps = replayed.unionByName(known.where(~is_old))
-        return settled.unionByName(snaps, allowMissingColumns=True)
-
-    def _run(self, hour: datetime, history: DataFrame, new: DataFrame) -> None:
-        with self.store.commit(last_hour=hour.isoformat()) as commit:
-            commit.replace(_EARLY, new.where(self._has_arrived(hour) & ~self._is_known(hour)))
-            commit.replace(_STATE, rolling_state(history, self.length))
-            published = current_deviations(commit.read(_STATE)).select(
+        is_overdue = F.col("received_at") - F.col("snap_time") > F.lit(self.open_days * DAY)
+        disturbed = _securities(new.where(is_overdue & self._is_settled(final_hour)))
+        if disturbed.isEmpty():
+            return None
+        past = snaps.where(self._has_arrived(self.last_hour) & self._is_settled(final_hour))
+        past = prune_by(past, disturbed, ["security_id"])
+        past = thinned(past, _COLUMNS, crowding=busy_securities(snaps))
+        histories = lookup_join(past.unionByName(new), disturbed, ["security_id"], "left_semi")
+        return materialize(histories, "histories")
+
+    def _settled_past(self, histories: DataFrame | None) -> DataFrame:
+        """The settled state, but for disturbed securities the snapshots that it was made from."""
+        state = self.store.read(_SETTLED)
+        if histories is None:
+            return state
+        hour = self.last_hour
+        replayed = histories.where(self._has_arrived(hour) & self._is_settled(hour))
+        undisturbed = state.join(_securities(histories), "security_id", "left_anti")
+        return undisturbed.unionByName(replayed, allowMissingColumns=True)
+
+    def _run(self, hour: datetime, rows: DataFrame, settle: bool) -> None:
+        """Take in rows and publish an hour. To `settle`, the rows must include the settled past."""
+        with scratch_scope(), self.store.commit(last_hour=hour.isoformat()) as commit:
+            if settle:
+                rows, is_settled = commit.with_stored(_OPEN, rows), self._is_settled(hour)
+                commit.replace(_SETTLED, rolling_state(rows.where(is_settled), self.length))
+                commit.replace(_OPEN, keyed(rows.where(~is_settled)))
+            else:
+                commit.append(_OPEN, keyed(rows))
+            recent = commit.read(_OPEN).where(F.col("snap_time") <= instant(hour))
+            state = rolling_state(commit.with_stored(_SETTLED, recent), self.length)
+            published = current_deviations(state).select(
                 "security_id", instant(hour).alias("snap_time"), *DEVIATIONS
             )
+            published = materialize(published, "hour")
             commit.upsert(RESULTS, published, SNAPSHOT_KEY, by_day="snap_time", days=[hour.date()])
 
 
