@@ -157,10 +157,3 @@ def _finer_masks(mask: Column, radius: int) -> Column:
             lambda wider, bit: wider.bitwiseOR(F.call_function("shiftleft", one, bit)),
         ),
     )
-
-
-def _within_buckets(entries: DataFrame, radius: int) -> DataFrame:
-    low, high = (entries.withColumnRenamed("fingerprint", end) for end in ("low", "high"))
-    pairs = low.join(high, _BUCKET).where("low < high")
-    measured = pairs.select("low", "high", distance(F.col("low"), F.col("high")).alias("distance"))
-    return measured.where(F.col("distance") <= radius)
