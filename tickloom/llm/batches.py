@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +36,32 @@ def map_batches(
         settings.set(_BATCH_SETTING, BATCH_BYTES)
 
     def apply(batches: Batches) -> Batches:
-        yield from function(batches)
-        # Workers outlive their tasks, and Arrow would keep the freed memory for itself.
-        pa.default_memory_pool().release_unused()
+        with _one_heap():
+            yield from function(batches)
 
     return frame.mapInArrow(apply, schema)
 
 
+@contextmanager
+def _one_heap() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator for a while, and hand back freed memory before and after.
+
+    Workers outlive their tasks, and each allocator would otherwise hold on to its own peak.
+    """
+    own, shared = pa.default_memory_pool(), pa.system_memory_pool()
+
+    def switch_to(pool: pa.MemoryPool) -> None:
+        pa.set_memory_pool(pool)
+        own.release_unused()
+        shared.release_unused()
+
+    switch_to(shared)
+    try:
+        yield
+    finally:
+        switch_to(own)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE
 ) -> Iterator[pa.RecordBatch]:
