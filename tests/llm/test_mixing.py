@@ -76,6 +76,17 @@ def test_default_weights_trim_only_the_oversized_source(spark):
     assert kept == pytest.approx({**sizes, "hot": 3200}, rel=0.005)
 
 
+def test_hundreds_of_unequal_sources_under_the_mean_stay_whole(spark):
+    sizes = {f"site{n}": 10 + n % 41 for n in range(300)}
+    docs = documents(spark, even_rows({**sizes, "hot": 9000}))
+    mixed = mix_sources(docs, flattened_weights(docs, block_chars=10), block_chars=10)
+    kept = Counter(row.source for row in mixed.select("source").collect())
+    hot = kept.pop("hot")
+    assert kept.total() == sum(sizes.values())
+    assert kept == sizes
+    assert hot == pytest.approx(math.sqrt(9000 * docs.count() / 301), abs=2)
+
+
 def test_odd_rows_are_all_scheduled(any_spark):
     docs = documents(any_spark, odd_rows())
     mixed = mix_sources(docs, flattened_weights(docs, exponent=1))

@@ -6,32 +6,32 @@ released block with the earliest deadline. After any number of slots, each sourc
 one block from its share. Sorting by deadline alone would let a heavy source run further ahead.
 
 Weights are whole parts, so the schedule repeats after as many slots as there are parts. One period
-is worked out once, and every document finds its slot from that by arithmetic.
+is worked out once, as a table of any length, and every document finds its slot from that.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import bind
 from tickloom.llm.corpus import whole_text
+from tickloom.llm.deadlines import earliest_deadline_first
 from tickloom.operators.lookup import lookup_join
 from tickloom.sources.scratch import materialize
 
 MAX_PARTS = 4096
 BLOCK_CHARS = 8192
 _RANGES_PER_PARTITION = 8
+_TURNS_PER_ROW = 4096
 
 
 @dataclass(frozen=True)
 class Weights:
-    """Target weights in whole parts, at most `MAX_PARTS` together, which bounds the schedule."""
+    """Hand-written weights, at most `MAX_PARTS` whole parts together. Pass more as a table."""
 
     parts: Mapping[str, int]
     others: int = 0
@@ -49,33 +49,27 @@ class Weights:
 
 def flattened_weights(
     docs: DataFrame, exponent: float = 0.5, block_chars: int = BLOCK_CHARS
-) -> Weights:
+) -> DataFrame:
     """Weights that follow the sources' sizes, except that those over the mean are damped.
 
-    A source of k times the mean size counts as k ** exponent times it. Sources too small for one
-    part are pooled. Parts are rounded down, so that no source runs dry before the others are used.
-    That leaves out under one part of each source and of the pool, about 0.05% of the corpus.
+    A source of k times the mean size counts as k ** exponent times it. Every `source`, null
+    included, gets as many `parts` as that target has blocks, a partly filled one too. So none runs
+    dry before all have reached their targets, and those up to the mean size stay whole.
     """
     sizes = materialize(docs.groupBy("source").agg(F.sum(_size()).alias("size")), "source-sizes")
-    mean = sizes.agg(F.avg("size")).first()[0]
-    if mean is None:
-        return Weights({})
+    mean = sizes.agg(F.avg("size")).first()[0] or 1.0
     target = F.least(F.col("size"), mean * F.pow(F.col("size") / mean, exponent))
-    total = sizes.agg(F.sum(target)).first()[0]
-    # Half the parts are kept in reserve for last blocks that are only partly filled.
-    periods = math.ceil(total / block_chars / (MAX_PARTS // 2 - 1))
-    name = F.when(target >= periods * block_chars, F.col("source"))
-    parts = F.floor(F.ceil(F.sum(target) / block_chars) / periods)
-    found = dict(sizes.groupBy(name).agg(parts).collect())
-    others = found.pop(None, 0)
-    return Weights(found, others)
+    return sizes.select("source", F.ceil(target / block_chars).alias("parts"))
 
 
 def schedule_sources(
-    docs: DataFrame, weights: Weights, block_chars: int = BLOCK_CHARS, seed: int = 0
+    docs: DataFrame, weights: Weights | DataFrame, block_chars: int = BLOCK_CHARS, seed: int = 0
 ) -> DataFrame:
     """Per row: `doc_id`, `source`, `weight`, `block`, `release`, `deadline`, `slot` and `in_mix`.
 
+    A table of weights has one row per `source` with its whole `parts`; sources that it lacks have
+    none. It may hold any number of sources and parts, and the work grows with the sum of the parts.
+
     A document belongs to the block in which it starts; a long one also fills the next ones. The
     mix ends at the first slot whose source has run dry, and later rows have `in_mix` false. A
     source without parts has no slots. A source with parts but no documents leaves its slots empty.
@@ -89,7 +83,7 @@ def schedule_sources(
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, block_chars: int = BLOCK_CHARS, seed: int = 0
+    docs: DataFrame, weights: Weights | DataFrame, block_chars: int = BLOCK_CHARS, seed: int = 0
 ) -> DataFrame:
     """The rows that `schedule_sources` puts in the mix, with all their columns, in its order."""
     placed = _place(docs, F.struct("*"), weights, block_chars, seed)
@@ -101,90 +95,104 @@ def _size() -> Column:
 
 
 def _place(
-    docs: DataFrame, carried: Column, weights: Weights, block_chars: int, seed: int
+    docs: DataFrame, carried: Column, weights: Weights | DataFrame, block_chars: int, seed: int
 ) -> DataFrame:
     """Each document's `carried` columns as `row`, and its timing. Each weight is one `lane`."""
     if block_chars < 1:
         raise ValueError("A block must hold at least one character")
-    spark, names = docs.sparkSession, sorted(weights.parts)
-    lanes = spark.range(1).select(F.posexplode(_literal(names, "string")).alias("lane", "source"))
+    spark = docs.sparkSession
+    lane, lanes = _lanes(spark, weights)
+    period = _period(lanes)
+    lanes = lanes.where("parts > 0").withColumn("parts", F.col("parts").cast("long"))
     # Documents are ordered by a hash, whose leading bits cut even a hot source into equal ranges.
     ranges = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (
         docs.select(
             carried.alias("row"),
-            "source",
+            lane.alias("lane"),
             _size().alias("size"),
             F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw"),
         )
-        .join(F.broadcast(lanes), "source", "left")
-        .withColumn("lane", F.coalesce("lane", F.lit(len(names))))
         .withColumn("range", F.shiftright("draw", 64 - ranges.bit_length()))
     )
 
     sizes = materialize(rows.groupBy("lane", "range").agg(F.sum("size").alias("size")), "ranges")
     bases = sizes.select("lane", "range", _sum_before(["lane"], "range").alias("base"))
+    bases = bases.join(lanes, "lane", "left")
     rows = rows.withColumn("within", _sum_before(["lane", "range"], "draw"))
     rows = lookup_join(rows, materialize(bases, "range-starts"), ["lane", "range"])
     rows = rows.withColumn("offset", F.col("base") + F.col("within"))
 
-    parts = [*map(weights.parts.get, names), weights.others]
-    turns = materialize(_one_period(spark, parts), "turns")
+    turns = materialize(_one_period(lanes, period), "turns")
     ends = sizes.groupBy("lane").agg((F.sum("size") + block_chars - 1).alias("offset"))
-    first_dry = _timed(ends, turns, weights.period, block_chars).agg(F.min("slot")).first()[0]
-    rows = _timed(rows, turns, weights.period, block_chars)
+    ends = _timed(ends.join(lanes, "lane"), turns, period, block_chars)
+    first_dry = ends.agg(F.min("slot")).first()[0]
+    rows = _timed(rows, turns, period, block_chars)
     return rows.withColumn("in_mix", F.coalesce(F.col("slot") < (first_dry or 0), F.lit(False)))
 
 
+def _lanes(spark: SparkSession, weights: Weights | DataFrame) -> tuple[Column, DataFrame]:
+    """A document's lane, and each `lane` with its `parts`. Lanes sort by name, null last."""
+
+    def lane(name: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("0"), name), F.lit("1"))
+
+    source = F.col("source")
+    if isinstance(weights, Weights):
+        source = F.when(source.isin(list(weights.parts)), source)
+        shares = [*weights.parts.items(), (None, weights.others)]
+        rows = [{"source": name, "parts": parts} for name, parts in shares]
+        table = _literal(rows, "struct<source: string, parts: long>")
+        weights = spark.range(1).select(F.inline(table))
+    return lane(source), weights.select(lane(F.col("source")).alias("lane"), "parts")
+
+
+def _period(lanes: DataFrame) -> int:
+    parts = F.col("parts")
+    sound = F.count_distinct(F.when((parts >= 0) & (parts % 1 == 0), F.col("lane")))
+    period, is_valid = lanes.agg(F.sum(parts), sound == F.count("*")).first()
+    if not is_valid:
+        raise ValueError("Weights must be whole parts, given once for each source")
+    return int(period or 0)
+
+
 def _sum_before(by: list[str], order: str) -> Column:
     so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")
 
 
 def _timed(rows: DataFrame, turns: DataFrame, period: int, block_chars: int) -> DataFrame:
-    """Add the block at each `offset` of a `lane`, with its window and its slot."""
-    block, parts = F.col("block"), F.array_size("turns")
-    rows = rows.join(F.broadcast(turns), "lane", "left")
+    """Add the block at each `offset` of a `lane` of so many `parts`, its window and its slot."""
+    block, parts = F.col("block"), F.col("parts")
     rows = rows.withColumn("block", _divide(F.col("offset"), F.lit(block_chars)))
+    rows = lookup_join(rows.withColumn("turn", block % parts), turns, ["lane", "turn"])
     timing = {
         "weight": F.coalesce(parts / max(period, 1), F.lit(0.0)),
-        "release": _release(block, parts, period),
-        "deadline": _deadline(block, parts, period),
-        "slot": _divide(block, parts) * period + F.get("turns", (block % parts).cast("int")),
+        **_window(block, parts, period),
+        "slot": _divide(block, parts) * period + F.col("slot"),
+    }
+    return rows.withColumns(timing)
+
+
+def _one_period(lanes: DataFrame, period: int) -> DataFrame:
+    """The `slot` of each `turn` that a `lane` has in one period, which is one for each part."""
+    first, last = F.col("first"), F.col("parts") - 1
+    # In two steps, so that no single task lists all the turns of a hot source.
+    starts = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_TURNS_PER_ROW))))
+    turn = F.explode(F.sequence(first, F.least(first + _TURNS_PER_ROW - 1, last)))
+    turns = starts.repartition(lanes.sparkSession.sparkContext.defaultParallelism)
+    turns = turns.select("lane", "parts", turn.alias("turn"))
+    turns = turns.withColumns(_window(F.col("turn"), F.col("parts"), period))
+    return earliest_deadline_first(turns, period, "lane").select("lane", "turn", "slot")
+
+
+def _window(block: Column, parts: Column, period: int) -> dict[str, Column]:
+    # In a large corpus, a block's number times the period exceeds 64 bits.
+    start = block.cast("decimal(38, 0)") * period
+    return {
+        "release": _divide(start, parts),
+        "deadline": _divide(start + period + parts - 1, parts),
     }
-    return rows.withColumns(timing).drop("turns")
-
-
-def _one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
-    """For each `lane` with parts, its `turns`: the slots that it gets in one period."""
-    period, shares = sum(parts), _literal(parts, "long")
-
-    def take_slot(state: Column, slot: Column) -> Column:
-        def bid(block: Column, lane: Column) -> Column:
-            due = F.struct(_deadline(block, shares[lane], period), lane.alias("lane"))
-            is_released = _release(block, shares[lane], period) <= slot
-            return F.when(shares[lane] > 0, F.when(is_released, due))
-
-        def advance(winner: Column) -> Column:
-            done = F.transform(state.done, lambda n, lane: n + (lane == winner).cast("long"))
-            return F.struct(done.alias("done"), F.array_append(state.order, winner).alias("order"))
-
-        return bind(F.array_min(F.transform(state.done, bid)).lane, advance)
-
-    start = F.struct(
-        _literal([0] * len(parts), "long").alias("done"), _literal([], "int").alias("order")
-    )
-    order = F.aggregate(_literal(list(range(period)), "int"), start, take_slot).order
-    slots = spark.range(1).select(F.posexplode(order).alias("slot", "lane"))
-    return slots.groupBy("lane").agg(F.sort_array(F.collect_list("slot")).alias("turns"))
-
-
-def _release(block: Column, parts: Column, period: int) -> Column:
-    return _divide(block * period, parts)
-
-
-def _deadline(block: Column, parts: Column, period: int) -> Column:
-    return _divide((block + 1) * period + parts - 1, parts)
 
 
 def _divide(dividend: Column, divisor: Column) -> Column:
