@@ -87,6 +87,29 @@ def test_hundreds_of_unequal_sources_under_the_mean_stay_whole(spark):
     assert hot == pytest.approx(math.sqrt(9000 * docs.count() / 301), abs=2)
 
 
+@pytest.mark.parametrize("rare", ["rare", None])
+def test_a_source_of_one_document_stays_in_a_large_corpus(spark, rare):
+    docs = documents(spark, even_rows({"a": 3000, "b": 3000, rare: 1}))
+    schedule = schedule_sources(docs, flattened_weights(docs, block_chars=10), block_chars=10)
+    (row,) = schedule.where("doc_id = 6000").collect()
+    damped = math.ceil(math.sqrt(3000 * 6001 / 3))
+    assert row.in_mix and row.weight == 1 / (2 * damped + 1)
+    assert row.release <= row.slot < row.deadline
+
+
+def test_each_of_thousands_of_sources_has_its_own_weight_and_windows(spark):
+    sizes = {"hot": 3000, None: 2, "": 3, **{f"site{n}": 1 + n % 3 for n in range(4200)}}
+    docs, total = documents(spark, even_rows(sizes)), sum(sizes.values())
+    weights = flattened_weights(docs, exponent=1, block_chars=10)
+    rows = schedule_sources(docs, weights, block_chars=10).collect()
+    assert len({row.source for row in rows if row.weight != sizes[row.source] / total}) == 0
+    assert sorted(row.slot for row in rows if row.in_mix) == list(range(total))
+    for row in rows:
+        share = Fraction(sizes[row.source], total)
+        assert row.release == row.block // share <= row.slot
+        assert row.deadline == math.ceil((row.block + 1) / share) > row.slot
+
+
 def test_odd_rows_are_all_scheduled(any_spark):
     docs = documents(any_spark, odd_rows())
     mixed = mix_sources(docs, flattened_weights(docs, exponent=1))
