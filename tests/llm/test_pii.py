@@ -88,6 +88,15 @@ def test_known_values_are_seeds_too(spark):
     assert set(masked(spark, texts, known=known)) == {"patient no. [ID] was seen"}
 
 
+def test_short_identifiers_are_masked_where_a_pattern_or_a_seed_vouches_for_them(spark):
+    # The handles, codes and addresses are made up.
+    outcomes = {f"contact {value}": "contact [ID]" for value in ("4821", "A-123", "jdoe42", "j@x")}
+    outcomes |= {"badge B7": "badge [ID]", "page 12": "page 12", "contact us@": "contact us@"}
+    texts = [*outcomes, *(f"contact user{n}@example.org" for n in range(30))]
+    known = spark.createDataFrame([("b7",)], "value string")
+    assert masked(spark, texts, known=known)[: len(outcomes)] == list(outcomes.values())
+
+
 def test_masking_leaves_no_part_of_neighbouring_or_overlapping_spans(spark):
     outcomes = {
         "\ufeff𝒳 é a@b.cc\ufeff!": "\ufeff𝒳 é [EMAIL]\ufeff!",

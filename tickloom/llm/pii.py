@@ -1,6 +1,6 @@
 """Finding personal data by bootstrapping from its contexts (after Agichtein and Gravano, 2000).
 
-What the detectors find are the seeds. Any other token that looks like an identifier is a candidate.
+What the detectors find are the seeds. Any other token with a digit or an at sign is a candidate.
 The words around each mention make its patterns, and patterns and values form a bipartite graph. In
 turn, a pattern is trusted as far as the values in its slot are, and a value as far as its best
 pattern is. Values found this way vouch for further patterns in the next iteration.
@@ -159,16 +159,12 @@ def _scan(docs: DataFrame) -> DataFrame:
     )
 
 
-def _looks_like_identifier(token: Column) -> Column:
-    return (F.length(token) >= 6) & token.rlike("@|[0-9](?:[^0-9]*+[0-9]){2}")
-
-
 # The look-arounds pass over plain words, which are nearly all tokens, without matching them.
 _CANDIDATE = Detector(
     DISCOVERED,
     r"(?<![\p{L}\p{N}])(?<![\p{L}\p{N}][._@/+-])(?=(?:\p{L}++[._/+-]?+)*+[\p{N}@])"
     r"[\p{L}\p{N}]++(?:[._@/+-][\p{L}\p{N}]++)*+",
-    _looks_like_identifier,
+    may_hold_identifier,
 )
 
 
