@@ -17,6 +17,16 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of a data folder's conversations."""
+    return spark.read.parquet(table_path(folder, "conversations"))
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled vectors of a data folder."""
+    return spark.read.parquet(table_path(folder, "embeddings"))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
