@@ -54,14 +54,19 @@ def _label(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not parts:
-        return
-    nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
+    if parts := list(batches):
+        links = pa.Table.from_batches(parts)
+        nodes, roots = label_links(links["a"].to_numpy(), links["b"].to_numpy())
+        yield pa.record_batch({"node": nodes, "component": roots})
+
+
+def label_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ends of the links that one task holds, and the least end that each leads to."""
+    nodes, ends = np.unique(np.stack([a, b]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(above := root[root], root):
             root = above
         ends = root[ends]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
