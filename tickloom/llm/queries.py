@@ -1,4 +1,4 @@
-"""Ready-made reports on a data folder's documents. Each takes a session and that folder."""
+"""Ready-made reports on a data folder's corpus. Each takes a session and that folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bpe import encode_documents
 from tickloom.llm.byte_pairs import BytePairCodec
-from tickloom.llm.corpus import is_held_out, read_documents, tokenizer_path
+from tickloom.llm.conversation_repair import audit_conversations
+from tickloom.llm.corpus import (
+    is_held_out,
+    read_conversations,
+    read_documents,
+    read_embeddings,
+    tokenizer_path,
+)
+from tickloom.llm.hard_negatives import mine_hard_negatives
+from tickloom.llm.jaccard_join import group_similar
 from tickloom.llm.language_id import fit_languages, identify_languages
 from tickloom.llm.lattice import load_vocabulary
 from tickloom.llm.lm_scoring import score_documents
@@ -20,6 +29,7 @@ from tickloom.llm.repeated_passages import remove_repeated_passages
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 SUBWORD_FILE = "piece_bpe_32k.model"
+ROWS_PER_ANCHOR = 50
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +109,19 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("held_out", is_held_out(5))
     model = fit_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs, model, keys=("doc_id", "held_out"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth embedding."""
+    is_anchor = F.col("vec_id") % ROWS_PER_ANCHOR == 0
+    return mine_hard_negatives(read_embeddings(spark, folder), is_anchor)
+
+
+def conversation_audits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation's faults, and its cheapest repair."""
+    return audit_conversations(read_conversations(spark, folder))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where texts link if their five-word runs are 80% alike."""
+    return group_similar(read_documents(spark, folder))
