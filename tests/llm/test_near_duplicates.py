@@ -1,11 +1,11 @@
 """Near-duplicate groups against the comparison of all pairs."""
 
 from collections import Counter
-from itertools import combinations
 from random import Random
 
 import pytest
 
+from tests.llm.all_pairs import filled_templates, grouped_rows, groups_of, tangled_texts
 from tests.llm.texts import (
     assert_columns_untouched,
     bag,
@@ -14,9 +14,8 @@ from tests.llm.texts import (
     numbered,
     odd_rows,
     prose,
-    words_of,
 )
-from tickloom.llm import near_duplicates
+from tickloom.llm.blocks import Matcher
 from tickloom.llm.bottom_k import Similarity
 from tickloom.llm.components import connected_components
 from tickloom.llm.corpus import read_documents
@@ -26,61 +25,36 @@ from tickloom.llm.queries import near_duplicate_groups
 COLUMNS = "doc_id", "n_shingles", "component_id", "kept"
 
 
-def shingles_of(text):
-    tokens = words_of(text, lower=True)
-    return {tuple(tokens[at : at + 5]) for at in range(max(len(tokens) - 4, 1))} - {()}
+def compare_all_pairs(rows):
+    return Counter((n, size, least, n == least) for n, size, least in grouped_rows(rows, 75))
 
 
-def groups_of(nodes, links):
-    group = {node: {node} for node in nodes}
-    for first, second in links:
-        if group[first] is not group[second]:
-            group.update(dict.fromkeys(united := group[first] | group[second], united))
-    return group
+@pytest.fixture
+def seats(monkeypatch):
+    """How many sets each pass so far has sent to its tasks."""
+    run, counts = Matcher.run, []
 
+    def counting(matcher, members):
+        counts.append(members.count())
+        return run(matcher, members)
 
-def compare_all_pairs(rows):
-    sets = {doc_id: shingles_of(text) for doc_id, text, *_ in rows}
-    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    links = ((a, b) for a, b, n in overlaps if n and 4 * n >= 3 * (len(sets[a]) + len(sets[b]) - n))
-    group = groups_of(sets, links)
-    return Counter((n, len(sets[n]), min(group[n]), n == min(group[n])) for n in sets)
-
-
-def tangled_texts(random):
-    """Crowds on both sides of the threshold, chains, boilerplate, copies and scraps."""
-    centre, passage, river = prose(random, 150), prose(random, 60), prose(random, 500).split()
-    texts = [edited(random, centre, random.randrange(7)) for _ in range(150)]
-    texts += [f"{passage} {prose(random, random.randint(5, 90))}" for _ in range(120)]
-    texts += [" ".join(river[at : at + 100]) for at in range(0, 400, 10)]
-    texts += [edited(random, centre, 40)] * 30 + [centre.upper(), centre.replace(" ", "\n\t")]
-    for size in (1, 2, 10, 16, 17, 400):
-        # Exactly three quarters alike, and just under.
-        for extra in (0, 1):
-            tokens = prose(random, 4 * size + 4 + extra).split()
-            texts += [" ".join(tokens), " ".join(tokens[: 3 * size + 4])]
-    texts += [None, None, "", " ", "a b", "A  b", "b a", "É", "é", "a a a a a", "a a a a a a a"]
-    return random.sample(texts, len(texts))
+    monkeypatch.setattr(Matcher, "run", counting)
+    return counts
 
 
 @pytest.mark.parametrize(
     "session, block_nodes", [("spark", 512), ("spark", 8), ("crowded_spark", 24)]
 )
 def test_groups_equal_those_from_all_pairs(request, session, block_nodes):
-    rows = numbered(tangled_texts(Random(block_nodes)))
+    random = Random(block_nodes)
+    rows = numbered(tangled_texts(random) + filled_templates(random))
     docs = documents(request.getfixturevalue(session), rows)
     found = find_near_duplicates(docs, block_nodes=block_nodes)
     assert bag(found, *COLUMNS) == compare_all_pairs(rows)
 
 
-def test_a_crowd_that_fills_in_one_template_takes_linear_work(spark, monkeypatch):
-    random, link, seats = Random(3), near_duplicates._link, []
-
-    def counting(members, similarity):
-        seats.append(members.count())
-        return link(members, similarity)
-
-    monkeypatch.setattr(near_duplicates, "_link", counting)
+def test_a_crowd_that_fills_in_one_template_takes_linear_work(spark, seats):
+    random = Random(3)
     template = prose(random, 124)
     filled = [f"{template} {prose(random, 21 + number % 40)}" for number in range(800)]
     rows = numbered([*filled, template, *(f"{template} {prose(random, 20)}" for _ in range(2))])
@@ -89,6 +63,27 @@ def test_a_crowd_that_fills_in_one_template_takes_linear_work(spark, monkeypatch
     assert sum(seats) < 4 * len(rows)
 
 
+def test_doubling_a_crowd_of_edited_copies_about_doubles_its_comparisons(spark, seats):
+    random, work = Random(4), []
+    centre = prose(random, 80)
+    rows = numbered(edited(random, centre, 2) for _ in range(6000))
+    for size in (6000, 3000):
+        seats.clear()
+        found = find_near_duplicates(documents(spark, rows[:size]), block_nodes=128)
+        work.append(sum(seats[1:]))
+    assert bag(found, *COLUMNS) == compare_all_pairs(rows[:3000])
+    assert work[0] < 2.2 * work[1]
+
+
+def test_a_crowd_that_only_its_centre_holds_together_is_linked_by_pivots(spark, seats):
+    random = Random(5)
+    centre = prose(random, 160)
+    rows = numbered([*(edited(random, centre, 4) for _ in range(3000)), centre])
+    found = find_near_duplicates(documents(spark, rows), block_nodes=16)
+    assert bag(found, "component_id") == {(0,): len(rows)}
+    assert sum(seats) < 4 * len(rows)
+
+
 def test_the_sample_documents_are_grouped_as_by_all_pairs(spark, sample_folder):
     expected = compare_all_pairs(read_documents(spark, sample_folder).collect())
     assert bag(near_duplicate_groups(spark, sample_folder), *COLUMNS) == expected

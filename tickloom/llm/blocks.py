@@ -158,6 +158,16 @@ class Matcher:
         return pairs if self.screen is None else self.screen(pairs, seated.select("node", "block"))
 
 
+def open_postings(nodes: DataFrame) -> DataFrame:
+    """A row for each of a node's `lists` that holds several components, the least as `head`."""
+    postings = nodes.withColumn("value", F.explode("lists")).drop("lists")
+    lists = postings.groupBy("value").agg(
+        F.min("component").alias("head"), F.max("component").alias("tail")
+    )
+    open_lists = materialize(lists.where("head != tail").drop("tail"), "open-lists")
+    return lookup_join(postings, open_lists, ["value"], "inner")
+
+
 def _places() -> Column:
     return F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1.0))
 
@@ -169,12 +179,7 @@ def _unsettled(nodes: DataFrame) -> DataFrame:
     largest of its neighbourhood, whose `places` and `minor_places` are added too.
     """
     nodes = nodes.select("node", "component", "n_shingles", "lists", "holders")
-    postings = nodes.select("component", F.explode("lists").alias("value"))
-    lists = postings.groupBy("value").agg(
-        F.min("component").alias("head"), F.max("component").alias("tail")
-    )
-    open_lists = materialize(lists.where("head != tail").drop("tail"), "open-lists")
-    ties = lookup_join(postings, open_lists, ["value"], "inner").select("component", "head")
+    ties = open_postings(nodes.drop("holders")).select("component", "head")
     ties = materialize(ties.distinct(), "ties")
     areas = connected_components(ties.toDF("a", "b")).toDF("component", "neighbourhood")
 

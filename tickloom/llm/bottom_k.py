@@ -1,4 +1,4 @@
-"""Shingle sets, their bottom-k sketches, and the comparison of one bounded block of them."""
+"""Bottom-k sketches of shingle sets, and the comparison of one bounded block of them."""
 
 from __future__ import annotations
 
@@ -8,10 +8,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-
-# An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -34,17 +30,6 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < share <= 1 or min_shared < 1:
             raise ValueError(f"No sketch of this size can find such pairs: {self}")
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The distinct 64-bit shingle hashes in ascending order, so the sketch comes first."""
-        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
-        width = min(self.shingle_words, len(tokens))
-        count = len(tokens) - width + 1
-        hashes = tokens[:count]
-        for offset in range(1, width):
-            hashes = hashes * _MIX + tokens[offset : offset + count]
-        hashes = np.sort(((hashes ^ (hashes >> np.uint64(32))) * _MIX).view(np.int64))
-        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
-
 
 def link_block(rows: pa.Table, similarity: Similarity) -> pa.Table:
     """Links between the components that have near copies within one block, or across two blocks.
@@ -52,7 +37,7 @@ def link_block(rows: pa.Table, similarity: Similarity) -> pa.Table:
     Each row has its known `component`, its `block` and its `shingles`. Rows that are connected
     already are not compared, so a block of near copies costs one comparison per row.
     """
-    sets = [np.frombuffer(packed, np.int64) for packed in rows["shingles"].to_pylist()]
+    sets = list(rows["shingles"].to_numpy())
     component, blocks = rows["component"].to_numpy().copy(), rows["block"].to_numpy()
     one_block = blocks.min() == blocks.max()
     block = _Block(sets, similarity)

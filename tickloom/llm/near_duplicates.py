@@ -6,35 +6,29 @@
    which removes the nodes that share nothing but boilerplate without capping any list.
 3. Nodes meet in blocks of bounded size. There the sketch of each pair's union estimates its Jaccard
    similarity, and the full sets verify it. Only links that connect something new come out.
-4. A first pass, over two lists per node, connects groups of any size in linear work. A second one
-   makes every comparison that is still open: same list, different components.
-5. In a crowded list, the shingles that no other component has put an exact bound on each node's
-   similarity. That rules out the pairs of texts that only fill in one template differently.
-
-Only a crowd in which nearly every shingle is shared, yet pairs stay under the threshold, takes
-quadratic work. That is spread evenly over pairs of blocks.
+4. A first pass, over two lists per node, connects groups of any size in linear work.
+5. Some lists then still hold several components. `crowds` rules out those of their nodes that have
+   too many shingles of their own, and lets one node stand for all that are equal in the rest.
+6. `blocks` compares what is left with central pivots, contracts it, and makes the comparisons that
+   the triangle inequality leaves open.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import map_column, text_bytes
+from tickloom.llm.blocks import BLOCK_NODES, Matcher, open_postings
 from tickloom.llm.bottom_k import Similarity, link_block
 from tickloom.llm.components import connected_components
-from tickloom.llm.corpus import keyed_rows, row_key
+from tickloom.llm.corpus import keyed_rows
+from tickloom.llm.crowds import Classes, shared_parts
+from tickloom.llm.shingle_sets import ShingleSets
 from tickloom.operators.lookup import lookup_join
 from tickloom.sources.scratch import materialize
 
-BLOCK_NODES = 512
-# A node with more shingles than this takes the room of several in a block.
-_SHINGLES_PER_PLACE = 512
 _FIRST_PASS_LISTS = 2
 
 
@@ -44,10 +38,11 @@ def find_near_duplicates(
     """Per row: `doc_id`, `n_shingles`, `component_id` (the least id it is linked to) and `kept`.
 
     A text's set holds its distinct runs of five words, with A to Z lower-cased; a shorter text is
-    one shingle. Null and wordless texts have an empty set and are linked with nothing. The row with
-    a group's least id is kept. Null ids rank last, and different texts under one id rank by a
-    digest. Repeated rows get the same answer each. Other columns are ignored. `block_nodes` sizes
-    the tasks and never changes the result.
+    one shingle, and a text of any length is taken whole. Null and wordless texts have an empty set
+    and are linked with nothing. The row with a group's least id is kept. Null ids rank last, and
+    different texts under one id rank by a digest. Repeated rows get the same answer each. Other
+    columns are ignored, and an empty table gives no rows. `block_nodes` sizes the tasks and never
+    changes the result.
     """
     verdicts = _verdicts(docs, similarity, block_nodes)
     return verdicts.select("doc_id", "n_shingles", "component_id", "kept")
@@ -70,52 +65,26 @@ def drop_near_duplicates(
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    texts = docs.select(row_key().alias("key"), "doc_id", "text")
-    rows = _sketch(texts, similarity)
-    nodes = rows.where(F.col("node") == F.col("number"))
-    candidates = _with_shingles(texts, _overlapping(nodes, similarity), similarity)
-
-    early = candidates.withColumn("value", F.explode(F.slice("lists", 1, _FIRST_PASS_LISTS)))
-    early = _deal(early, ["value"], block_nodes)
-    early = early.withColumns({"task": F.col("block"), "component": F.col("node")})
-    components = connected_components(_link(early, similarity))
-    postings = _open_postings(candidates, components, block_nodes)
-    open_tasks = _block_pairs(_within_bound(postings, candidates, similarity), block_nodes)
-    late = lookup_join(candidates.select("node", "shingles"), open_tasks, ["node"], "inner")
-    mergers = connected_components(_link(late, similarity)).toDF("node", "merged")
-
-    rows = lookup_join(rows.drop("sketch"), components, ["node"])
-    rows = lookup_join(rows.withColumn("node", F.coalesce("component", "node")), mergers, ["node"])
-    rows = rows.withColumn("group", F.coalesce("merged", "component", "original"))
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    firsts = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.min(rank).alias("first"))
-    rows = lookup_join(rows, materialize(firsts, "firsts"), ["group"])
-    first = F.coalesce("first", rank)
-    return rows.withColumns({"component_id": first.doc_id, "kept": first.key == F.col("key")})
-
-
-def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row with a `number`, its sketch, and the `node` for all rows with the same set."""
-
-    def compute(values: pa.Array) -> Sequence[Sequence]:
-        sets = [similarity.shingles(text) for text in text_bytes(values)]
-        return (
-            [len(shingles) for shingles in sets],
-            [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets],
-            [shingles[: similarity.sketch_size] for shingles in sets],
-        )
-
-    rows = map_column(texts, "text", compute, "n_shingles long, digest binary, sketch array<long>")
-    labels = {"digest": F.coalesce("digest", "key"), "number": F.monotonically_increasing_id()}
-    rows = materialize(rows.withColumns(labels), "sketches")
-    copied = rows.groupBy("digest").agg(F.min("number").alias("original"), F.count("*").alias("n"))
-    rows = lookup_join(rows, materialize(copied.where("n > 1").drop("n"), "copies"), ["digest"])
-    return rows.withColumn("node", F.coalesce("original", "number"))
+    sets = ShingleSets.of(docs, similarity.shingle_words, lambda _: similarity.sketch_size)
+    candidates = sets.in_full(_overlapping(sets.nodes, similarity))
+    compare = partial(link_block, similarity=similarity)
+    matcher = Matcher(candidates, compare, similarity.min_percent, block_nodes)
+
+    first_lists = F.explode(F.slice("lists", 1, _FIRST_PASS_LISTS))
+    postings = candidates.withColumns({"component": F.col("node"), "value": first_lists})
+    early = matcher.run(matcher.deal(postings, "value"))
+
+    nodes = _still_open(candidates, connected_components(early))
+    parts = shared_parts(nodes, similarity.min_percent)
+    parts = parts.join(nodes.select("node", "lists", "is_alone"), "node")
+    classes = Classes.of(parts, similarity.min_percent)
+    late = classes.extend(matcher.connect(classes.leaders))
+    return sets.grouped(connected_components(early.union(late)))
 
 
 def _overlapping(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that may have a near copy, with the `lists` in one of which they must meet it."""
-    postings = nodes.select("node", F.explode("sketch").alias("value"))
+    postings = nodes.select("node", F.explode("least").alias("value"))
     lengths = materialize(postings.groupBy("value").count().where("count > 1"), "lists")
     shared = lookup_join(postings, lengths, ["value"], "inner").groupBy("node")
     shared = shared.agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("rarest"))
@@ -127,96 +96,10 @@ def _overlapping(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(joined.select("node", "key", "n_shingles", lists), "overlapping")
 
 
-def _with_shingles(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with their full sets. No other text is shingled twice."""
-
-    def compute(values: pa.Array) -> Sequence[Sequence]:
-        return [[similarity.shingles(text).tobytes() for text in text_bytes(values)]]
-
-    wanted = lookup_join(texts.select("key", "text"), nodes.select("key", "node"), ["key"], "inner")
-    wanted = wanted.drop("key").dropDuplicates(["node"]).join(nodes.drop("key"), "node")
-    return materialize(map_column(wanted, "text", compute, "shingles binary"), "shingles")
-
-
-def _deal(nodes: DataFrame, by: Sequence[str], block_nodes: int) -> DataFrame:
-    """Add a `block`: the group `by`, cut at random into as many parts as its size asks for."""
-    nodes = nodes.withColumn("pile", F.xxhash64(*by))
-    places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1.0)))
-    piles = nodes.groupBy("pile").agg(F.ceil(places / block_nodes).alias("parts"))
-    nodes = lookup_join(nodes, materialize(piles.where("parts > 1"), "piles"), ["pile"])
-    part = F.pmod(F.xxhash64("node", "pile"), F.coalesce("parts", F.lit(1)))
-    return nodes.withColumn("block", F.xxhash64("pile", part)).drop("pile", "parts")
-
-
-def _link(members: DataFrame, similarity: Similarity) -> DataFrame:
-    tasks = members.select("task", "block", "component", "shingles").groupBy("task")
-    links = tasks.applyInArrow(lambda rows: link_block(rows, similarity), "a long, b long")
-    return materialize(links, "links")
-
-
-def _open_postings(candidates: DataFrame, components: DataFrame, block_nodes: int) -> DataFrame:
-    """The entries of the lists that still hold several components, of which one is the `major`."""
-    nodes = lookup_join(candidates.select("node", "n_shingles", "lists"), components, ["node"])
-    nodes = nodes.withColumn("component", F.coalesce("component", "node"))
-    large = components.groupBy("component").count().where(F.col("count") >= block_nodes // 2)
-    nodes = lookup_join(nodes, materialize(large, "large-components"), ["component"])
-    postings = nodes.withColumn("value", F.explode("lists")).drop("lists")
-
-    lists = postings.groupBy("value").agg(
-        F.min("component").alias("head"),
-        F.max("component").alias("tail"),
-        F.coalesce(F.max_by("component", "count"), F.min("component")).alias("major"),
-        (F.count("*") > block_nodes).alias("crowded"),
-    )
-    open_lists = materialize(lists.where("head != tail").drop("tail"), "open-lists")
-    return lookup_join(postings, open_lists, ["value"], "inner")
-
-
-def _within_bound(postings: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out of the crowded lists the nodes that have too many shingles of their own.
-
-    Both nodes' own shingles count against a pair. So one node of every link is `lean`: it could
-    reach the threshold even with twice its own.
-    """
-    crowd = materialize(postings.where("crowded").select("node", "component").distinct(), "crowd")
-    if crowd.isEmpty():
-        return postings.withColumn("lean", F.lit(True))
-
-    def unpack(packed: pa.Array) -> Sequence[Sequence]:
-        return [[np.frombuffer(shingles, np.int64) for shingles in packed.to_pylist()]]
-
-    sets = lookup_join(candidates.select("node", "shingles"), crowd, ["node"], "inner")
-    sets = map_column(sets, "shingles", unpack, "hashes array<long>")
-    holders = sets.select("node", "component", F.explode("hashes").alias("hash"))
-    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
-    shared = holders.groupBy("hash").agg(is_shared).where("is_shared").select("hash")
-    private = lookup_join(holders, materialize(shared, "shared-shingles"), ["hash"], "left_anti")
-    owns = materialize(private.groupBy("node").agg(F.count("*").alias("own")), "own-shingles")
-
-    size, own = F.col("n_shingles"), F.zeroifnull(F.when(F.col("crowded"), F.col("own")))
-    best = 100 * (size - own)
-    possible = lookup_join(postings, owns, ["node"]).where(best >= similarity.min_percent * size)
-    return possible.withColumn("lean", best >= similarity.min_percent * (size + own))
-
-
-def _block_pairs(postings: DataFrame, block_nodes: int) -> DataFrame:
-    """The nodes of every pair of blocks in which two components may meet in a list, by `task`."""
-    entry = F.struct("value", "lean", (F.col("component") != F.col("major")).alias("minor"))
-    unsettled = postings.groupBy("node", "n_shingles", "component", "count").agg(
-        F.min("head").alias("neighbourhood"),
-        F.min("lean").alias("always_lean"),
-        # A large component gets blocks of its own, which then need not meet each other.
-        F.when(F.col("count").isNotNull(), F.col("component")).alias("owner"),
-        F.collect_list(entry).alias("entries"),
-    )
-    piles = ["neighbourhood", "always_lean", "owner"]
-    dealt = _deal(materialize(unsettled, "unsettled"), piles, block_nodes)
-
-    entries = dealt.select("block", F.inline("entries")).distinct()
-    partners = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("lean")))).alias("lean")
-    minors = entries.where("minor").select("value", F.col("block").alias("other"), partners)
-    pairs = entries.join(minors, ["value", "lean"]).select(
-        F.array_distinct(F.sort_array(F.array("block", "other"))).alias("task")
+def _still_open(candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """The candidates that share a list with another `component`, and whether each `is_alone`."""
+    nodes = lookup_join(candidates.select("node", "lists"), components, ["node"]).withColumns(
+        {"is_alone": F.col("component").isNull(), "component": F.coalesce("component", "node")}
     )
-    seats = materialize(pairs.distinct().withColumn("block", F.explode("task")), "block-pairs")
-    return lookup_join(dealt.select("node", "component", "block"), seats, ["block"], "inner")
+    unsettled = open_postings(nodes).select("node", "component", "is_alone").distinct()
+    return lookup_join(candidates, materialize(unsettled, "open-nodes"), ["node"], "inner")
