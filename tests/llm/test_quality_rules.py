@@ -1,6 +1,9 @@
 """Quality counts against plain Python, and thresholds that follow their group."""
 
+import math
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 from random import Random
 
 import numpy as np
@@ -17,7 +20,15 @@ from tests.llm.texts import (
     words_of,
 )
 from tickloom.llm import quantile_sketch
-from tickloom.llm.quality_rules import drop_low_quality, judge_quality
+from tickloom.llm.corpus import read_documents
+from tickloom.llm.quality_rules import (
+    RULES,
+    drop_low_quality,
+    judge_quality,
+    measure,
+    sketch_signals,
+    thresholds,
+)
 from tickloom.llm.queries import quality_verdicts
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -35,6 +46,55 @@ def count_by_hand(text):
     return len(tokens), chars, symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def signals_by_hand(text):
+    size, chars, symbols, dup_lines, repeated, _ = count_by_hand(text)
+    lines, capitals = sum(bool(words_of(s)) for s in text.split("\n")), sum(map(str.isupper, text))
+    return chars / size, symbols / size, capitals / chars, dup_lines / lines, repeated / size
+
+
+def fences_by_hand(rule, *circles):
+    """A rule's limits from its signals in the corpus, in one language and in one of its sources."""
+    growth, percentiles = 1.005 / 0.995, []
+    for signals in circles:
+        rounded = [x and 0.995 * growth ** math.ceil(math.log(x, growth)) for x in signals]
+        values, weights = zip(*sorted([*((x, 2) for x in rounded), *((x, 1) for x in percentiles)]))
+        reached = [200 * weight for weight in accumulate(weights)]
+        ranked = [values[bisect_left(reached, half * sum(weights))] for half in range(200)]
+        percentiles = ranked[1::2]
+    margin = rule.reach * max(ranked[150] - ranked[50], rule.min_spread)
+    return ranked[50] - margin if rule.two_sided else 0, ranked[150] + margin
+
+
+def test_the_sample_documents_get_the_limits_and_verdicts_worked_out_by_hand(spark, sample_folder):
+    docs = read_documents(spark, sample_folder)
+    sound = {r: signals_by_hand(r.text) for r in docs.collect() if not count_by_hand(r.text)[-1]}
+    limits = {tuple(r.scope): r.limits for r in thresholds(sketch_signals(measure(docs))).collect()}
+    kept = {row.doc_id for row in sound}
+    for group in {(row.lang, row.source) for row in sound}:
+        circles = [[r for r in sound if (r.lang, r.source)[:n] == group[:n]] for n in range(3)]
+        for n, rule in enumerate(RULES):
+            low, high = fences_by_hand(rule, *([sound[r][n] for r in rows] for rows in circles))
+            assert limits[group][n] == pytest.approx((low, high))
+            kept -= {row.doc_id for row in circles[-1] if not low <= sound[row][n] <= high}
+    variants = Counter(lang for lang, _ in {(group[0], own) for group, own in limits.items()})
+    assert min(variants.values()) > 1
+    assert {row.doc_id for row in judge_quality(docs).where("kept").collect()} == kept
+
+
+def test_a_growing_source_moves_its_limits_without_a_step(spark):
+    random = Random(6)
+    lengths = [random.gauss(5.6, 0.4) for _ in range(400)]
+    rows = [("usual", random.gauss(5, 0.4)) for _ in range(40_000)]
+    rows += [(f"{size:03}", x) for size in (1, *range(45, 56), 400) for x in lengths[:size]]
+    signals = spark.createDataFrame(rows, "source string, value double")
+    signals = signals.withColumns({"lang": F.lit("en"), "rule": F.lit("word_length")})
+    sketches = quantile_sketch.sketch(signals, ["lang", "source", "rule"], F.col("value"))
+    limits = thresholds(sketches).orderBy("scope").select("limits.word_length.*").collect()
+    alone, *around_fifty, large, usual = ((low + high) / 2 for low, high in limits)
+    assert (alone, large, usual) == pytest.approx((5, 5.55, 5), abs=0.07)
+    assert around_fifty == pytest.approx([5.3] * 11, abs=0.1) and np.ptp(around_fifty) < 0.1
+
+
 def test_counts_equal_those_made_by_hand(spark):
     random = Random(1)
     half = prose(random, 15)

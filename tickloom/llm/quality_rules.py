@@ -2,8 +2,11 @@
 
 Texts are read once, into a narrow table of counts. Each signal is sketched per language and
 source, and a document is rejected if a signal lies far outside its group's quartiles. Fences,
-unlike a fixed percentile, reject nothing from a group without junk. A group that is too small to
-judge by takes the merged sketches of its language, and failing that those of the whole corpus.
+unlike a fixed percentile, reject nothing from a group without junk.
+
+Every group's sketch is merged with its language's, which weighs as much as a fixed number of
+documents, and every language's likewise with the corpus's. So a small group leans on its
+surroundings, and each further document moves its fences a little more its own way.
 """
 
 from __future__ import annotations
@@ -22,12 +25,11 @@ from tickloom.sources.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+PRIOR_DOCUMENTS = 50
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
 _PLACE_BITS = 31
 _GROUP = ("lang", "source")
-# The groups whose thresholds may judge a document, each overruling the one before.
-_SCOPES = ((), ("lang",), _GROUP)
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -58,25 +60,25 @@ RULES = (
 
 
 def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_documents: int = 50
+    docs: DataFrame, rules: Sequence[Rule] = RULES, prior_documents: int = PRIOR_DOCUMENTS
 ) -> DataFrame:
     """Per row: `doc_id`, its counts, `base_failed`, `kept` and the names of its `failed_rules`.
 
     A text fails the base rule if it has under 50 words, as null and empty ones do, or if over half
     of them lie in repeated three-word windows. Such texts do not shape the thresholds. A null
     language or source is a group like any other. Repeated rows each count and each get a verdict,
-    as do rows without an id. A signal exactly on a threshold passes. If the whole corpus has fewer
-    than `min_documents` to learn from, only the base rule applies. Other columns are ignored.
+    as do rows without an id. A signal exactly on a threshold passes. A text of any length is
+    counted whole. Other columns are ignored, and an empty table gives no rows.
     """
-    verdicts = _verdicts(docs, rules, min_documents)
+    verdicts = _verdicts(docs, rules, prior_documents)
     return verdicts.select("doc_id", *_COUNTS, "base_failed", "kept", "failed_rules")
 
 
 def drop_low_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, min_documents: int = 50
+    docs: DataFrame, rules: Sequence[Rule] = RULES, prior_documents: int = PRIOR_DOCUMENTS
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    rejected = _verdicts(docs, rules, min_documents).where(~F.col("kept")).select("key").distinct()
+    rejected = _verdicts(docs, rules, prior_documents).where("NOT kept").select("key").distinct()
     rejected = materialize(rejected, "rejected")
     return lookup_join(keyed_rows(docs, *_GROUP), rejected, ["key"], "left_anti").select("row.*")
 
@@ -118,15 +120,21 @@ def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
 
 def thresholds(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, min_documents: int = 50
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, prior_documents: int = PRIOR_DOCUMENTS
 ) -> DataFrame:
-    """The low and high `limits` of each rule, for each `scope` that has enough documents.
+    """The low and high `limits` of each rule, for each `scope`: a language and a source.
 
-    A scope is `[lang, source]`, `[lang]` or, for the whole corpus, `[]`.
+    The sketches are read several times, so they should be a stored table.
     """
-    widened = sketches.withColumn("scope", F.explode(F.array(*map(_scope, _SCOPES))))
-    merged = quantile_sketch.merge(widened, ["scope", "rule"]).repartition("scope")
-    quartiles = quantile_sketch.quantiles(merged, ["scope", "rule"], {"q1": 0.25, "q3": 0.75})
+    by = ["scope", "rule"]
+    blended = quantile_sketch.merge(sketches.withColumn("scope", _scope(0)), by)
+    for depth in range(1, len(_GROUP) + 1):
+        prior = quantile_sketch.condense(blended, by, prior_documents)
+        own = sketches.withColumns({"scope": _scope(depth), "wider": _scope(depth - 1)})
+        heirs = own.select("wider", *by).distinct()
+        inherited = heirs.join(prior.withColumnRenamed("scope", "wider"), ["wider", "rule"])
+        blended = quantile_sketch.merge(own.unionByName(inherited, allowMissingColumns=True), by)
+    quartiles = quantile_sketch.quantiles(blended, by, {"q1": 0.25, "q3": 0.75})
 
     def limits(rule: Rule) -> Column:
         margin = rule.reach * F.greatest(F.col("q3") - F.col("q1"), F.lit(rule.min_spread))
@@ -134,22 +142,15 @@ def thresholds(
         fences = F.struct(low.alias("low"), (F.col("q3") + margin).alias("high"))
         return F.max(F.when(F.col("rule") == rule.name, fences)).alias(rule.name)
 
-    reliable = quartiles.where(F.col("count") >= min_documents)
-    return reliable.groupBy("scope").agg(F.struct(*map(limits, rules)).alias("limits"))
+    return quartiles.groupBy("scope").agg(F.struct(*map(limits, rules)).alias("limits"))
 
 
-def _verdicts(docs: DataFrame, rules: Sequence[Rule], min_documents: int) -> DataFrame:
+def _verdicts(docs: DataFrame, rules: Sequence[Rule], prior_documents: int) -> DataFrame:
     rows = materialize(measure(docs), "quality-counts")
-    fences = materialize(thresholds(sketch_signals(rows, rules), rules, min_documents), "fences")
-    corpus = fences.where(F.size("scope") == 0).select(F.to_json("limits")).first() or ["{}"]
-    rows = rows.withColumn(
-        "limits", F.from_json(F.lit(corpus[0]), fences.schema["limits"].dataType)
-    )
+    sketches = materialize(sketch_signals(rows, rules), "quality-sketches")
+    fences = materialize(thresholds(sketches, rules, prior_documents), "fences")
+    rows = lookup_join(rows.withColumn("scope", _scope(len(_GROUP))), fences, ["scope"])
     limits = F.col("limits")
-    for scope in _SCOPES[1:]:
-        level = fences.where(F.size("scope") == len(scope)).toDF("scope", "own")
-        rows = lookup_join(rows.withColumn("scope", _scope(scope)), level, ["scope"])
-        rows = rows.withColumn("limits", F.coalesce("own", limits)).drop("own")
     failures = (
         F.when(~rule.signal.between(limits[rule.name].low, limits[rule.name].high), rule.name)
         for rule in rules
@@ -158,8 +159,8 @@ def _verdicts(docs: DataFrame, rules: Sequence[Rule], min_documents: int) -> Dat
     return rows.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
-def _scope(names: Sequence[str]) -> Column:
-    return F.array(*names).cast("array<string>")
+def _scope(depth: int) -> Column:
+    return F.array(*_GROUP[:depth]).cast("array<string>")
 
 
 def _repeated_words(tokens: Column) -> Column:

@@ -30,6 +30,15 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*by, "bucket").agg(F.sum("count").alias("count"))
 
 
+def condense(sketches: DataFrame, by: Sequence[str], weight: float) -> DataFrame:
+    """Each sketch as its hundred percentiles, which together count as `weight` values."""
+    group = Window.partitionBy(*by)
+    total, reached = F.sum("count").over(group), F.sum("count").over(group.orderBy("bucket"))
+    percent = F.round(100 * reached / total) - F.round(100 * (reached - F.col("count")) / total)
+    condensed = sketches.select(*by, "bucket", (percent * weight / 100).alias("count"))
+    return condensed.where("count > 0")
+
+
 def quantiles(sketches: DataFrame, by: Sequence[str], ranks: Mapping[str, float]) -> DataFrame:
     """Per group, its `count` and for each named rank the least value that reaches that share."""
     group = Window.partitionBy(*by)
