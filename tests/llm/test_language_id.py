@@ -1,6 +1,8 @@
 """Held-out accuracy, and the proportions of made-up languages in mixed texts."""
 
+import math
 from collections import Counter
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -46,6 +48,65 @@ def test_mixtures_get_their_languages_and_no_others(spark, model):
         assert row.score == pytest.approx(max(shares.values()), abs=0.03)
 
 
+def hashed_ngrams(text):
+    """For each byte of the padded text, the buckets of the two and the four bytes from there."""
+    padded = f" {text.lower()}   ".encode()
+
+    def bucket(gram):
+        return int.from_bytes(gram, "little") * 0x9E3779B9 % 2**32 >> 16
+
+    return [[bucket(padded[at : at + n]) for n in (2, 4)] for at in range(len(padded) - 3)]
+
+
+def mixture_by_hand(text, counts):
+    """The best languages and shares, by trying every set and every share in whole percent."""
+    grams, totals = hashed_ngrams(text), {lang: own.total() for lang, own in counts.items()}
+
+    def likelihood(segment, lang):
+        chances = (0.99 * counts[lang][n] / totals[lang] + 0.01 / 2**16 for n in sum(segment, []))
+        return math.exp(sum(map(math.log, chances)) / 6)
+
+    segments = [grams[at : at + 32] for at in range(0, len(grams), 32)]
+    table = [{lang: likelihood(segment, lang) for lang in counts} for segment in segments]
+
+    def penalised(shares):
+        fit = sum(math.log(sum(row[lang] * shares[lang] for lang in shares)) for row in table)
+        return fit - len(shares) * (12 + math.log(len(table)) / 2)
+
+    sets = (chosen for size in (1, 2, 3) for chosen in combinations(counts, size))
+    mixtures = (
+        {lang: percent / 100 for lang, percent in zip(chosen, (100 - sum(rest), *rest))}
+        for chosen in sets
+        for rest in product(range(1, 100), repeat=len(chosen) - 1)
+        if sum(rest) < 100
+    )
+    return max(mixtures, key=penalised)
+
+
+def test_languages_and_shares_equal_those_from_trying_them_all(spark):
+    random = Random(4)
+    samples = {lang: prose(random, 6000, letters) for lang, letters in LETTERS.items()}
+    counts = {lang: Counter(np.ravel(hashed_ngrams(samples[lang])).tolist()) for lang in samples}
+    texts = [
+        " ".join(prose(random, n, letters) for n, letters in zip(lengths, LETTERS.values()))
+        for lengths in ((40, 0, 0), (60, 1, 0), (50, 0, 6), (20, 70, 0), (30, 40, 50), (2, 45, 30))
+    ]
+    model = fit_languages(documents(spark, [(0, text, lang) for lang, text in samples.items()]))
+    for row in identify_languages(documents(spark, numbered(texts)), model).collect():
+        expected = mixture_by_hand(texts[row.doc_id], counts)
+        assert dict(row.languages) == pytest.approx(expected, abs=0.011)
+
+
+def test_a_language_is_learned_alike_among_few_and_among_many(spark):
+    random = Random(5)
+    docs = documents(spark, [(n, prose(random, 30), f"{n:03}") for n in range(200)])
+    few, many = fit_languages(docs.where("doc_id < 2")), fit_languages(docs)
+    assert np.array_equal(few.log_probs, many.log_probs[:, :2])
+    assert fit_languages(docs, buckets=1024).log_probs.shape == (1024, 200)
+    with pytest.raises(ValueError, match="model_bytes"):
+        fit_languages(docs, model_bytes=1 << 20)
+
+
 def test_the_shares_are_the_most_likely_ones():
     likelihoods = np.random.default_rng(3).random((200, 2)) ** [2, 3]
     grid = np.linspace(0, 1, 2001)

@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import map_batches, map_column, slices, text_bytes
 
 UNDETERMINED = "und"
-MAX_MODEL_CELLS = 1 << 23
-_MAX_BITS, _MIN_BITS = 16, 10
 _ORDERS = (2, 4)
 _SEGMENT_BYTES = 32
 _BYTES_AT_ONCE = 256 * _SEGMENT_BYTES
@@ -49,33 +47,37 @@ class LanguageModel:
         return np.concatenate(sums, dtype=float) / sum(_ORDERS)
 
 
-def fit_languages(docs: DataFrame, smoothing: float = 0.01) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, smoothing: float = 0.01, buckets: int = 1 << 16, model_bytes: int = 1 << 29
+) -> LanguageModel:
     """Learn from `text` and `lang` of every row that has both. Repeated rows each count.
 
-    The model has at most `MAX_MODEL_CELLS` numbers; more languages get fewer buckets each.
-    `smoothing` is the share of each language's probability that is spread over all buckets.
+    Every language gets the same number of `buckets`, a power of two, however many there are.
+    `smoothing` is the share of each language's probability that is spread over all buckets. Each
+    executor gets a copy of the model, so fitting fails early if it would exceed `model_bytes`.
     """
+    if buckets.bit_count() != 1 or not 2 <= buckets <= 1 << 32:
+        raise ValueError(f"The buckets must be a power of two within 32 bits, not {buckets}")
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    most = MAX_MODEL_CELLS >> _MIN_BITS
+    most = model_bytes // (buckets * np.float32().nbytes)
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(most + 1))
     if len(languages) > most:
-        raise ValueError(f"The column lang has more than {most} values")
-    size = 1 << min(_MAX_BITS, int(math.log2(MAX_MODEL_CELLS / max(1, len(languages)))))
+        raise ValueError(f"Over {most} languages need fewer buckets or more model_bytes")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), size), np.int64)
+        counts = np.zeros((len(languages), buckets), np.int64)
         of_language = dict(zip(languages, counts))
         for rows in slices(batches, "text"):
             for language, text in zip(rows["lang"].to_pylist(), _lowered(rows["text"])):
-                for buckets in _ngram_buckets(text, size):
-                    np.add.at(of_language[language], buckets.ravel(), 1)
+                for hashed in _ngram_buckets(text, buckets):
+                    np.add.at(of_language[language], hashed.ravel(), 1)
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     by_task = map_batches(labelled, count, "cell long, count long")
     found = by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(languages), size))
+    counts = np.zeros((len(languages), buckets))
     counts.ravel()[found["cell"].to_numpy()] = found["count"].to_numpy()
-    shares = (1 - smoothing) * counts / counts.sum(axis=1, keepdims=True) + smoothing / size
+    shares = (1 - smoothing) * counts / counts.sum(axis=1, keepdims=True) + smoothing / buckets
     return LanguageModel(languages, np.ascontiguousarray(np.log(shares).T, np.float32))
 
 
@@ -88,7 +90,8 @@ def identify_languages(
     certainty of its segments. A further language must gain `penalty` plus half the log of the
     number of segments in log likelihood. A text that is null or has no letter, or any text under a
     model without languages, is `und` with score 0. Each row is judged by its whole text alone, so
-    keys may be null or repeated and nothing is shuffled. Other columns are ignored.
+    keys may be null or repeated and nothing is shuffled. A text of any length is taken whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def describe(text: bytes, has_letter: bool | None) -> tuple:
