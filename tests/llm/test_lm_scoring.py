@@ -1,6 +1,7 @@
 """The lattice against listing every segmentation, and the scores against plain Python."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from random import Random
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import documents, numbered, odd_rows, prose, words_of
+from tickloom.llm import lattice
 from tickloom.llm.corpus import tokenizer_path
 from tickloom.llm.lattice import Vocabulary, load_vocabulary
 from tickloom.llm.lm_scoring import score_documents
@@ -23,6 +25,13 @@ def vocabulary():
     return load_vocabulary(tokenizer_path(SUBWORD_FILE))
 
 
+@pytest.fixture(params=[1, 7, 1024])
+def any_stretch(request, monkeypatch):
+    """Cuts words into the shortest possible stretches, into slightly longer ones, or not at all."""
+    monkeypatch.setattr(lattice, "_STRETCH_BYTES", request.param)
+    monkeypatch.setattr(lattice, "_BYTES_AT_ONCE", 2 * request.param)
+
+
 def segmentations(spelled):
     if not spelled:
         yield []
@@ -39,13 +48,13 @@ def is_held_out(doc_id):
     return doc_id is None or zlib.crc32(str(doc_id).encode()) % 10 == 0
 
 
-def test_the_forward_recursion_sums_all_segmentations():
+def test_the_forward_recursion_sums_all_segmentations(any_stretch):
     expected = [sum(map(probability, segmentations(b" " + word))) for word in WORDS]
     found = Vocabulary.of(WEIGHTS).log_likelihoods([*WORDS, b""])
     assert found == pytest.approx(np.log([*expected, probability([b""])]))
 
 
-def test_expected_counts_weigh_every_segmentation():
+def test_expected_counts_weigh_every_segmentation(any_stretch):
     expected = Counter({b"": 100})
     for count, word in enumerate(WORDS):
         ways = list(segmentations(b" " + word))
@@ -58,6 +67,20 @@ def test_expected_counts_weigh_every_segmentation():
     assert found[model.log_probs > -np.inf] == pytest.approx([expected[p] for p in sorted(WEIGHTS)])
 
 
+def test_a_word_of_five_megabytes_takes_little_memory(vocabulary):
+    # No piece reaches across the control character, so every repetition adds the same amount.
+    unit = prose(Random(4), 200).replace(" ", "").encode() + b"\x01"
+    once, twice = vocabulary.log_likelihoods([unit, 2 * unit])
+    tracemalloc.start()
+    try:
+        (found,) = vocabulary.log_likelihoods([5200 * unit])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == pytest.approx(once + 5199 * (twice - once), rel=1e-9)
+    assert 5e6 < 5200 * len(unit) and peak < 64e6
+
+
 @pytest.mark.parametrize("common_words", [0, 300, 1 << 18])
 def test_scores_equal_plain_python_wherever_a_word_is_looked_up(spark, vocabulary, common_words):
     random = Random(2)

@@ -1,9 +1,13 @@
-"""The lattice of all ways to spell words in a subword vocabulary, for many words at a time."""
+"""The lattice of all ways to spell words in a subword vocabulary, for many words at a time.
+
+A very long word is cut into stretches, which are worked on side by side like words. All that one
+stretch passes to the next is the probability of its last few prefixes, so the result stays exact.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -12,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 # Pieces are spelled in bytes. One more symbol, which no piece holds, pads the shorter words.
 _SYMBOLS = 257
 _BYTES_AT_ONCE = 1 << 16
+_STRETCH_BYTES = 1 << 10
 _WORD_MARK = "▁"
 
 
@@ -22,6 +27,8 @@ class Vocabulary:
     steps: pd.Index
     log_probs: np.ndarray
     """Per node, the natural log of its piece's probability; minus infinity if it is no piece."""
+    depth: int
+    """One more than the bytes of the longest piece."""
 
     @classmethod
     def of(cls, weights: dict[bytes, float]) -> Vocabulary:
@@ -29,11 +36,12 @@ class Vocabulary:
         prefixes = sorted({piece[:end] for piece in weights for end in range(len(piece) + 1)})
         node = {prefix: number for number, prefix in enumerate(prefixes)}
         steps = pd.Index([node[prefix[:-1]] * _SYMBOLS + prefix[-1] for prefix in prefixes[1:]])
-        return cls(steps, _log_shares(np.array([weights.get(prefix, 0.0) for prefix in prefixes])))
+        log_probs = _log_shares(np.array([weights.get(prefix, 0.0) for prefix in prefixes]))
+        return cls(steps, log_probs, 1 + max(map(len, prefixes)))
 
     def reweighted(self, counts: np.ndarray, own_weight: float) -> Vocabulary:
         """The same pieces, as likely as their counts plus `own_weight` draws from this model."""
-        return Vocabulary(self.steps, _log_shares(counts + own_weight * np.exp(self.log_probs)))
+        return replace(self, log_probs=_log_shares(counts + own_weight * np.exp(self.log_probs)))
 
     def log_likelihoods(self, words: Sequence[bytes]) -> np.ndarray:
         """The natural log of each word's probability, summed over all its segmentations.
@@ -42,7 +50,9 @@ class Vocabulary:
         """
         totals = np.full(len(words), self.log_probs[0])
         for rows, lengths, nodes in self._lattices(words):
-            totals[rows] = _forward(self._edge_weights(nodes))[lengths, np.arange(len(rows))]
+            totals[rows] = _forward(self._edge_weights(nodes))[_ends(nodes, lengths)]
+        for row in self._long_rows(words):
+            totals[row] = self._between_stretches(words[row])[0][-1, -1]
         return totals
 
     def expected_counts(self, words: Sequence[bytes], counts: np.ndarray) -> np.ndarray:
@@ -51,21 +61,78 @@ class Vocabulary:
         uses[0] = counts[[not word for word in words]].sum()
         for rows, lengths, nodes in self._lattices(words):
             weights = self._edge_weights(nodes)
-            before, after = _forward(weights), _backward(weights, lengths)
-            last, reach, word = edges = np.nonzero(weights > -np.inf)
-            through = before[last - reach, word] + weights[edges] + after[last + 1, word]
-            shares = np.exp(through - after[0, word])
-            uses += np.bincount(nodes[edges], shares * counts[rows[word]], len(uses))
+            before, ends = _forward(weights), _ends(nodes, lengths)
+            finished = np.full(before.shape, -np.inf)
+            finished[ends] = -before[ends]
+            uses += self._uses(nodes, weights, before, _backward(weights, finished), counts[rows])
+        for row in self._long_rows(words):
+            reached, left = self._between_stretches(words[row])
+            for numbers, nodes, weights in self._stretches(words[row]):
+                before = _forward(weights, reached[numbers, -nodes.shape[1] :].T)
+                after = _backward(weights, left[numbers + 1].T - reached[-1, -1])
+                uses += self._uses(nodes, weights, before, after, counts[[row] * len(numbers)])
         return uses
 
+    def _uses(
+        self,
+        nodes: np.ndarray,
+        weights: np.ndarray,
+        before: np.ndarray,
+        after: np.ndarray,
+        counts: np.ndarray,
+    ) -> np.ndarray:
+        """The pieces' expected counts, where `after` is divided by each word's probability."""
+        last, reach, word = edges = np.nonzero((weights > -np.inf) & (nodes > 0))
+        end = nodes.shape[1] + last
+        shares = np.exp(before[end - reach - 1, word] + weights[edges] + after[end, word])
+        return np.bincount(nodes[edges], shares * counts[word], len(self.log_probs))
+
+    @property
+    def _stretch(self) -> int:
+        return max(_STRETCH_BYTES, self.depth)
+
+    def _long_rows(self, words: Sequence[bytes]) -> np.ndarray:
+        return np.flatnonzero(np.fromiter(map(len, words), np.int64, len(words)) >= self._stretch)
+
+    def _stretches(self, word: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a few stretches at a time: their numbers, and the edges that end in them."""
+        spelled = np.frombuffer(b" " + word, np.uint8)
+        count, step = -(-len(spelled) // self._stretch), max(1, _BYTES_AT_ONCE // self._stretch)
+        for first in range(0, count, step):
+            numbers = np.arange(first, min(first + step, count))
+            at = np.arange(-self.depth, self._stretch)[:, None] + numbers * self._stretch
+            symbols = spelled.take(at, mode="clip").astype(np.int16)
+            symbols[(at < 0) | (at >= len(spelled))] = _SYMBOLS - 1
+            nodes = self._match(symbols)[self.depth :]
+            weights = self._edge_weights(nodes)
+            # The padding after the word is crossed for free.
+            weights[:, 0][at[self.depth :] >= len(spelled)] = 0
+            yield numbers, nodes, weights
+
+    def _between_stretches(self, word: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """At each cut, the log probabilities of its last prefixes, and of going on from each."""
+        transfers = []
+        for _, _, weights in self._stretches(word):
+            each_alone = np.where(np.eye(weights.shape[1]), 0.0, -np.inf)[:, :, None]
+            ends = _forward(weights[:, :, None], each_alone)[-self.depth :]
+            transfers += list(ends.transpose(2, 0, 1).copy())
+        reached, left = np.full((2, len(transfers) + 1, self.depth), -np.inf)
+        reached[0, -1] = left[-1, -1] = 0
+        for cut, transfer in enumerate(transfers):
+            entering = reached[cut, -len(transfer.T) :]
+            reached[cut + 1] = np.logaddexp.reduce(transfer + entering, axis=1)
+        for cut, transfer in reversed(list(enumerate(transfers))):
+            left[cut, -len(transfer.T) :] = np.logaddexp.reduce(transfer.T + left[cut + 1], axis=1)
+        return reached, left
+
     def _lattices(self, words: Sequence[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-        """For groups of words of similar length: their rows, their lengths, and their edges.
+        """For groups of short words of similar length: their rows, their lengths, and their edges.
 
         `nodes[last, reach, word]` is the trie node of the bytes `last - reach` to `last`, or 0.
         """
         sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        classes = np.ceil(4 * np.log2(sizes))
-        for size_class in np.unique(classes[sizes > 1]):
+        classes = np.ceil(4 * np.log2(sizes)) * (sizes <= self._stretch)
+        for size_class in np.unique(classes[classes > 0]):
             alike = np.flatnonzero(classes == size_class)
             width = sizes[alike].max()
             for start in range(0, len(alike), step := max(1, _BYTES_AT_ONCE // width)):
@@ -109,26 +176,34 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary.of(fallback | dict(zip(pieces, np.exp(scores))))
 
 
-def _forward(weights: np.ndarray) -> np.ndarray:
-    """The log probability of each prefix of each word."""
-    width, depth, count = weights.shape
-    totals = np.full((depth + width, count), -np.inf)
-    totals[depth - 1] = 0
+def _forward(weights: np.ndarray, start: np.ndarray = np.zeros((1, 1))) -> np.ndarray:
+    """The log probability of each prefix of each word, given that of the last ones before it.
+
+    The prefix of n bytes is in row `depth - 1 + n`.
+    """
+    width, depth, *words = weights.shape
+    totals = np.full((depth + width, *np.broadcast_shapes(words, start.shape[1:])), -np.inf)
+    totals[depth - len(start) : depth] = start
     for last in range(width):
         starts = totals[last : last + depth][::-1]
         totals[last + depth] = np.logaddexp.reduce(starts + weights[last])
-    return totals[depth - 1 :]
+    return totals
 
 
-def _backward(weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The log probability of what follows each prefix of each word."""
+def _backward(weights: np.ndarray, finish: np.ndarray) -> np.ndarray:
+    """The log probability of what follows each prefix, given that of stopping at the last ones."""
     width, depth, count = weights.shape
     totals = np.full((depth + width, count), -np.inf)
-    totals[depth - 1 + lengths, np.arange(count)] = 0
+    totals[-len(finish) :] = finish
     for last in reversed(range(width)):
         starts = totals[last : last + depth][::-1]
         np.logaddexp(starts, weights[last] + totals[last + depth], out=starts)
-    return totals[depth - 1 :]
+    return totals
+
+
+def _ends(nodes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each whole word stands among the prefixes."""
+    return nodes.shape[1] - 1 + lengths, np.arange(len(lengths))
 
 
 def _log_shares(weights: np.ndarray) -> np.ndarray:

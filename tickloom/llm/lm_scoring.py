@@ -44,7 +44,8 @@ def score_documents(
 
     A null or empty text is the end alone. Repeated rows each count and are each scored. By default
     rows without an id are held out. With nothing to learn from, the vocabulary's own scores apply.
-    Other columns are ignored. `common_words` sizes the tasks' table and never changes the result.
+    Texts and words of any length are scored whole. Other columns are ignored, and an empty table
+    gives no rows. `common_words` sizes the tasks' table and never changes the result.
     """
     held_out = is_held_out(10) if held_out is None else F.coalesce(held_out, F.lit(True))
     texts = docs.select("doc_id", held_out.alias("held_out"), "text")
