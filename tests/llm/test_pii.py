@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from random import Random
 
 from tests.llm.texts import assert_columns_untouched, bag, documents, numbered, odd_rows, prose
@@ -82,6 +82,87 @@ def test_patterns_carry_trust_from_seeds_to_unseen_identifiers(any_spark):
     assert sum("[ID]" in text for text in one_step) == 24
 
 
+def test_ordinary_numbers_stay_and_identifiers_in_telling_contexts_go(spark, sample_folder):
+    random = Random(3)
+    sample = [row.text for row in read_documents(spark, sample_folder).collect()]
+    words = [word for text in sample for word in text.split() if word.isalpha()]
+
+    def somewhere(filler):
+        at = random.randrange(len(words) - 8)
+        return " ".join([*words[at : at + 4], filler, *words[at + 4 : at + 8]])
+
+    numbers = [f"{random.randint(1, 2030)}{random.choice(['', '', '.99'])}" for _ in range(500)]
+    clean = [*map(somewhere, numbers), "The bridge was built in 1999 by a team of 12 workers."]
+    codes = [*(f"KX-{random.randrange(10**6)}" for _ in range(40)), "12", "1999"]
+    telling = [somewhere(f"customer reference: {code}") for code in codes]
+    seeds = [somewhere(f"customer reference: c{n}@example.org") for n in range(30)]
+    # Addresses at random places are nearly all that common words ever have in their slots.
+    seeds += [somewhere(f"user{n}@example.org") for n in range(6000)]
+    found = masked(spark, [*clean, *telling, *seeds, *sample])
+    assert found[: len(clean)] == clean
+    assert all("reference: [ID] " in text for text in found[len(clean) :][: len(telling)])
+
+
+def test_a_common_code_is_masked_only_where_a_pattern_holds_it(spark):
+    texts = [f"{lead} {code}" for code in ("iso-9001", "zq-77120") for lead in ("contact", "per")]
+    others = [f"{n}: contact user{n}@example.org about iso-9001" for n in range(30)]
+    expected = ["contact [ID]", "per iso-9001", "contact [ID]", "per [ID]"]
+    assert masked(spark, texts + others)[:4] == expected
+
+
+def bootstrap_by_hand(texts, settings):
+    """Mask texts that are made of lower-case words, addresses and codes between single spaces."""
+    rows, fillers, held = [text.split() for text in texts], defaultdict(Counter), {}
+    for number, row in enumerate(rows):
+        for at, token in enumerate(row):
+            shapes = (1, 0), (2, 0), (3, 0), (1, 1), (0, 2)
+            spans = ((at - left, at + right + 1) for left, right in shapes)
+            slotted = [*row[:at], "_", *row[at + 1 :]]
+            contexts = (slotted[start:end] for start, end in spans if 0 <= start < end <= len(row))
+            held[number, at] = {text for text in map(" ".join, contexts) if "@" not in text}
+            for pattern in held[number, at]:
+                fillers[pattern][token] += 1
+    mentions = Counter(token for row in rows for token in row)
+    trust = {token: 1.0 for token in mentions if "@" in token}
+
+    def vouches(token, uses):
+        return not token.isalpha() and len(token) >= 6 and uses >= 0.1 * mentions[token]
+
+    def confidence(own):
+        good = {token: trust.get(token, 0) for token in own}
+        whole = {t: c + (1 - c) * (0.1 if vouches(t, own[t]) else 1) for t, c in good.items()}
+        return min(
+            sum(good[t] * n for t, n in weights) / (sum(whole[t] * n for t, n in weights) + 1)
+            for weights in (own.items(), [(token, not token.isalpha()) for token in own])
+        )
+
+    for _ in range(settings.iterations):
+        scores = {p: confidence(own) for p, own in fillers.items() if len(own.keys() & trust) >= 5}
+        trusted = {pattern for pattern, score in scores.items() if round(score, 9) >= 0.7}
+        for pattern in trusted:
+            for token in (own for own, uses in fillers[pattern].items() if vouches(own, uses)):
+                trust[token] = max(scores[pattern], trust.get(token, 0))
+    for (number, at), patterns in held.items():
+        if not (token := rows[number][at]).isalpha() and (token in trust or patterns & trusted):
+            rows[number][at] = "[EMAIL]" if "@" in token else "[ID]"
+    return [" ".join(row) for row in rows]
+
+
+def test_discoveries_equal_those_of_bootstrapping_by_hand(spark):
+    random = Random(4)
+    forms = "u{}@example.org", "code-{}", "n{}", "word"
+    leads = {prose(random, 1): [random.random() ** 6 for _ in forms] for _ in range(40)}
+
+    def phrase():
+        lead = random.choice(list(leads))
+        return f"{lead} {random.choices(forms, leads[lead])[0].format(random.randrange(90))}"
+
+    texts = [" then ".join(phrase() for _ in range(3)) for _ in range(400)]
+    expected = bootstrap_by_hand(texts, Bootstrapping())
+    assert expected != bootstrap_by_hand(texts, Bootstrapping(iterations=1))
+    assert masked(spark, texts) == expected
+
+
 def test_known_values_are_seeds_too(spark):
     texts = [f"patient no. P{n}-0815 was seen" for n in range(12)]
     known = spark.createDataFrame([(None,), *((f"p{n}-0815",) for n in range(10))], "value string")

@@ -2,14 +2,19 @@
 
 What the detectors find are the seeds. Any other token with a digit or an at sign is a candidate.
 The words around each mention make its patterns, and patterns and values form a bipartite graph. In
-turn, a pattern is trusted as far as the values in its slot are, and a value as far as its best
-pattern is. Values found this way vouch for further patterns in the next iteration.
+turn, a pattern is trusted as far as what fills its slot is, and a value as far as its best pattern
+is. Values found this way vouch for further patterns in the next iteration.
+
+Two things keep ordinary text from harm. Every use of a pattern in the corpus counts, so a common
+word, whose slot mostly holds plain words, is never trusted. And trust belongs to the mention: it
+passes to a value's other mentions only if the value is too distinctive and rare to recur by chance.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +29,16 @@ DISCOVERED = "id"
 _CONTEXT_CHARS = 48
 # Stands for a known span while the rest of a text is searched, and matches no pattern.
 _BLANK = "\x00"
-_CONTEXT_TOKEN = r"[\p{L}\p{N}]+|\x00+|[^\s\p{L}\p{N}]"
+# A word or number, with any others that are joined to it; or one other sign.
+_CONTEXT_TOKEN = r"[\p{L}\p{N}]++(?:[._@/+-][\p{L}\p{N}]++)*+|\x00++|\S"
+_PLAIN_WORD = r"\A\p{L}[^\p{N}@]*+\z"
+# Six characters with a letter among them, or nine digits: unlike any year, count, price or date.
+_DISTINCTIVE = r"\A(?:(?=.{6})\P{L}*+\p{L}|(?:\P{N}*+\p{N}){9})"
+# Marks the slot of a pattern. No token has two signs.
+_SLOT = "<>"
 # How many tokens before and after a mention each of its patterns takes.
 _PATTERN_SHAPES = ((1, 0), (2, 0), (3, 0), (1, 1), (0, 2))
+_REACH = max(map(sum, _PATTERN_SHAPES))
 
 
 @dataclass(frozen=True)
@@ -36,7 +48,11 @@ class Bootstrapping:
     min_support: int = 5
     """The distinct trusted values that a pattern must have in its slot."""
     min_confidence: float = 0.7
-    """The mean confidence that the values in its slot must reach; unknown ones count as 0."""
+    """The trusted share that a pattern must reach, both of its uses and of its distinct values."""
+    unknown_weight: float = 0.1
+    """How much an unknown but distinctive value counts against a pattern. Other fillers count 1."""
+    min_share: float = 0.1
+    """The share of a value's mentions that a pattern must hold, to vouch for all the others."""
     iterations: int = 3
     """How many patterns may lie between a seed and a discovery. More lets the meaning drift."""
 
@@ -49,9 +65,10 @@ def find_personal_data(
     Added are the discovered identifiers, of kind `id`, and the numbers that a neighbouring number
     hid from the detectors. `known` may list further seeds in a column `value`; case is ignored.
 
-    Null and empty texts have no spans. Ids may be null or repeated. The graph has each pairing of
-    pattern and value once, so repeated rows get the same spans but add no evidence. A confidence
-    exactly at its limit suffices. Other columns are ignored.
+    A text of any length is searched whole. A pattern is made of up to three tokens, taken from the
+    48 characters on either side of a mention. Null and empty texts have no spans. Ids may be null
+    or repeated. Repeated rows get the same spans, but add no trust. A confidence exactly at its
+    limit suffices. Other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select("doc_id", row_key().alias("key"))
     rows = lookup_join(rows, _findings(docs, known, settings), ["key"])
@@ -87,27 +104,60 @@ def _findings(docs: DataFrame, known: DataFrame | None, settings: Bootstrapping)
     seeds = mentions.where(~is_candidate).select("value")
     if known is not None:
         seeds = seeds.union(known.select(F.lower("value")).dropna())
-    edges = mentions.select("value", F.explode(_patterns("before", "after")).alias("pattern"))
-    trusted = _bootstrap(materialize(edges.distinct(), "pattern-graph"), seeds.distinct(), settings)
-
-    found = lookup_join(mentions.where(is_candidate), trusted, ["value"], "left_semi")
-    found = found.groupBy("key").agg(F.collect_list("span").alias("discovered"))
+    seeds = materialize(seeds.distinct().withColumn("confidence", F.lit(1.0)), "seeds")
+    edges = materialize(_graph(mentions, settings), "pattern-graph")
+    # Plain words only lower a confidence, so they are counted just for what passes without them.
+    patterns, trusted = _bootstrap(edges, seeds, settings)
+    if not patterns.isEmpty():
+        background = materialize(_plain_uses(docs, patterns), "plain-uses")
+        edges = edges.unionByName(background, allowMissingColumns=True)
+        patterns, trusted = _bootstrap(edges, seeds, settings)
+
+    candidates = mentions.where(is_candidate)
+    in_slots = candidates.select("key", "span", F.explode(_patterns()).alias("pattern"))
+    by_context = lookup_join(in_slots, patterns, ["pattern"], "left_semi").select("key", "span")
+    by_value = lookup_join(candidates, trusted, ["value"], "left_semi").select("key", "span")
+    found = by_context.union(by_value).groupBy("key").agg(F.collect_set("span").alias("discovered"))
     added = F.sort_array(F.concat("hidden", F.coalesce("discovered", no_spans())))
     rows = scanned.join(found, "key", "left").withColumn("added_spans", added)
     rows = rows.where(F.size("base_spans") + F.size("added_spans") > 0)
     return materialize(rows.select("key", "base_spans", "added_spans"), "personal-data")
 
 
-def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """The trusted values, seeds included, with their `confidence`."""
-    trusted = seeds = materialize(seeds.withColumn("confidence", F.lit(1.0)), "seeds")
-    reached = 0.0
+def _graph(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
+    """The `uses` of each `pattern` with each `value`, and whether it `vouches` for the value."""
+    # The null pattern counts all mentions of a value.
+    patterns = F.explode(F.array_append(_patterns(), F.lit(None))).alias("pattern")
+    counted = mentions.select("value", patterns).groupBy("value", "pattern")
+    counted = materialize(counted.agg(F.count("*").alias("uses")), "uses")
+    common = counted.where(F.col("pattern").isNull() & (F.col("uses") * settings.min_share > 1))
+    common = common.select("value", F.col("uses").alias("mentions"))
+    edges = lookup_join(counted.dropna(subset="pattern"), common, ["value"])
+    is_rare = F.col("uses") >= settings.min_share * F.zeroifnull("mentions")
+    vouches = is_rare & F.col("value").rlike(_DISTINCTIVE)
+    return edges.select("pattern", "value", "uses", vouches.alias("vouches"))
+
+
+def _bootstrap(
+    edges: DataFrame, seeds: DataFrame, settings: Bootstrapping
+) -> tuple[DataFrame, DataFrame]:
+    """The trusted patterns, and the values that are trusted wherever they stand, seeds included.
+
+    An edge without a value stands for the plain words in its pattern's slot.
+    """
+    trust = F.zeroifnull("confidence")
+    doubt = (1 - trust) * F.when(F.col("vouches"), settings.unknown_weight).otherwise(1.0)
+
+    def trusted_share(weight: Column) -> Column:
+        # One imagined wrong filler keeps a pattern with few uses from certainty.
+        return F.sum(weight * trust) / (F.sum(weight * (trust + doubt)) + 1)
+
+    shares = map(trusted_share, (F.col("uses"), F.col("value").isNotNull().cast("int")))
+    confidence = F.round(F.least(*shares), 9).alias("confidence")
+    patterns, trusted, reached = edges.select("pattern").limit(0), seeds, 0.0
     for _ in range(settings.iterations):
-        # One imagined wrong value keeps a pattern with few values from certainty.
-        patterns = lookup_join(edges, trusted, ["value"]).groupBy("pattern").agg(
-            F.count("confidence").alias("support"),
-            F.round(F.sum("confidence") / (F.count("*") + 1), 9).alias("confidence"),
-        )
+        patterns = lookup_join(edges, trusted, ["value"]).groupBy("pattern")
+        patterns = patterns.agg(F.count("confidence").alias("support"), confidence)
         patterns = patterns.where(F.col("support") >= settings.min_support).drop("support")
         patterns = patterns.where(F.col("confidence") >= settings.min_confidence)
         patterns = materialize(patterns, "patterns")
@@ -115,10 +165,38 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrapping) -> D
         previous, reached = reached, patterns.agg(F.round(F.sum("confidence"), 6)).first()[0] or 0.0
         if reached == previous:
             break
-        vouched = lookup_join(edges, patterns, ["pattern"], "inner").select("value", "confidence")
-        trusted = vouched.union(seeds).groupBy("value").agg(F.max("confidence").alias("confidence"))
-        trusted = materialize(trusted, "trusted-values")
-    return trusted
+        vouched = lookup_join(edges.where("vouches"), patterns, ["pattern"], "inner")
+        trusted = vouched.select("value", "confidence").union(seeds).groupBy("value")
+        trusted = materialize(trusted.agg(F.max("confidence").alias("confidence")), "trusted")
+    return patterns, trusted
+
+
+def _plain_uses(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How many `uses` of each `pattern`, in all texts, have a plain word in its slot.
+
+    Each token is looked up among the patterns' first words, and only a match has its neighbours
+    compared.
+    """
+    tokens = docs.select(_all_tokens(F.col("text")).alias("tokens"))
+    # Unlike the inner form, this one does not make Spark split each text again in a filter.
+    tokens = tokens.select("tokens", F.posexplode_outer("tokens").alias("at", "word"))
+    around = (F.get("tokens", F.col("at") + step) for step in range(-_REACH, _REACH + 1))
+    tokens = tokens.select("word", F.array(*around).alias("around"))
+
+    parts = patterns.select("pattern", F.split("pattern", " ").alias("parts"))
+    parts = parts.withColumn("word", F.filter("parts", lambda part: part.rlike(r"\p{L}"))[0])
+    start = _REACH + 1 - F.array_position("parts", F.col("word"))
+    places = {"start": start, "slot": start + F.array_position("parts", _SLOT) - 1}
+    parts = parts.withColumns({name: place.cast("int") for name, place in places.items()})
+
+    def fits(place: int) -> Column:
+        part = F.coalesce(F.get("parts", place), F.lit(_SLOT))
+        return (part == _SLOT) | (part == F.get("around", F.col("start") + place))
+
+    matches = reduce(and_, map(fits, range(_REACH + 1)))
+    matches &= F.get("around", "slot").rlike(_PLAIN_WORD)
+    uses = lookup_join(tokens, parts, ["word"], "inner", matches)
+    return uses.groupBy("pattern").agg(F.count("*").alias("uses"))
 
 
 def _scan(docs: DataFrame) -> DataFrame:
@@ -168,21 +246,26 @@ _CANDIDATE = Detector(
 )
 
 
+def _all_tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_CONTEXT_TOKEN), 0)
+
+
 def _tokens(context: Column, backwards: bool = False) -> Column:
     """The tokens of a context that a pattern can use, the nearest to the mention first."""
-    tokens = F.regexp_extract_all(F.lower(context), F.lit(_CONTEXT_TOKEN), 0)
-    return F.slice(F.reverse(tokens) if backwards else tokens, 1, max(map(max, _PATTERN_SHAPES)))
-
-
-def _patterns(before: str, after: str) -> Column:
-    """Patterns such as `account no _`. Each must hold a letter: punctuation alone says nothing."""
-    patterns = (
-        F.when(
-            (F.size(before) >= left) & (F.size(after) >= right),
-            F.concat_ws(
-                " ", F.reverse(F.slice(before, 1, left)), F.lit("_"), F.slice(after, 1, right)
-            ),
-        )
-        for left, right in _PATTERN_SHAPES
-    )
-    return F.filter(F.array(*patterns), lambda pattern: pattern.rlike(r"\p{L}"))
+    tokens = _all_tokens(context)
+    return F.slice(F.reverse(tokens) if backwards else tokens, 1, _REACH)
+
+
+def _patterns() -> Column:
+    """A mention's patterns, such as `account no <>`, from the tokens `before` and `after` it.
+
+    Each must hold a letter and no detected span: punctuation or other personal data says nothing.
+    """
+
+    def pattern(left: int, right: int) -> Column:
+        sides = F.reverse(F.slice("before", 1, left)), F.slice("after", 1, right)
+        is_whole = (F.size("before") >= left) & (F.size("after") >= right)
+        return F.when(is_whole, F.concat_ws(" ", sides[0], F.lit(_SLOT), sides[1]))
+
+    patterns = F.array(*(pattern(*shape) for shape in _PATTERN_SHAPES))
+    return F.filter(patterns, lambda text: text.rlike(r"\p{L}") & ~text.contains(_BLANK))
