@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the five columns of `documents`, and further columns are left out. An empty
-table stays empty. The operators' own docstrings give the rules for nulls, ties and repeated rows in
-full.
+table stays empty, and every stage takes a text of any length whole. The operators' own docstrings
+give the rules for nulls, ties and repeated rows in full.
 """
 
 from __future__ import annotations
@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bpe import encode_documents
 from tickloom.llm.byte_pairs import BytePairCodec
-from tickloom.llm.corpus import DOCUMENT_COLUMNS, read_documents, tokenizer_path, whole_text
+from tickloom.llm.corpus import (
+    DOCUMENT_COLUMNS,
+    read_documents,
+    tokenizer_path,
+    whole_text,
+    with_positions,
+)
 from tickloom.llm.mixing import flattened_weights, mix_sources
 from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.pii import mask_personal_data
@@ -46,11 +52,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids`, none for a null text, and whether they decode to the text again.
 
-    Rows are not shuffled, so each output file is made of unbroken stretches of the mix.
+    `position` numbers the rows in the order in which the stage before wrote them: that of the mix.
     """
     codec = BytePairCodec(tokenizer_path(BYTE_PAIR_FILE))
-    keys = "doc_id", "lang", "source"
-    texts = docs.select(*keys, "text", F.sha2(whole_text(), 256).alias("text_sha256"))
+    keys = "doc_id", "lang", "source", "position"
+    texts = with_positions(docs).withColumn("text_sha256", F.sha2(whole_text(), 256))
     encoded = encode_documents(texts, codec, (*keys, "text_sha256"), decode=True)
     round_trip = F.sha2("decoded", 256) == F.col("text_sha256")
     return encoded.select(*keys, "n_tokens", "ids", round_trip.alias("round_trip"))

@@ -8,7 +8,16 @@ from random import Random
 import pytest
 
 from tests.llm.texts import assert_columns_untouched, bag, documents, odd_rows
-from tickloom.llm.mixing import Weights, flattened_weights, mix_sources, schedule_sources
+from tickloom.llm.corpus import read_documents
+from tickloom.llm.mixing import (
+    BLOCK_CHARS,
+    Weights,
+    flattened_weights,
+    mix_pieces,
+    mix_sources,
+    schedule_sources,
+)
+from tickloom.llm.queries import source_schedule
 
 
 def even_rows(sizes, text="0123456789"):
@@ -117,7 +126,45 @@ def test_odd_rows_are_all_scheduled(any_spark):
     assert_columns_untouched(mixed, docs)
 
 
-@pytest.mark.parametrize("parts", [{"a": 0.5}, {"a": -1}, {"a": 5000}])
-def test_weights_must_be_a_bounded_number_of_whole_parts(parts):
+def test_the_pieces_of_the_sample_documents_stay_within_one_block(spark, sample_folder):
+    rows, chars, owner = source_schedule(spark, sample_folder).collect(), Counter(), {}
+    for row in rows:
+        for slot, start, end in row.pieces:
+            assert owner.setdefault(slot, row.source) == row.source
+            chars[slot] += end - start
+    weights, blocks = {row.source: row.weight for row in rows}, Counter()
+    last_slots = {source: slot for slot, source in sorted(owner.items())}.values()
+    assert max(len(row.pieces) for row in rows) > 3
+    for slot in range(len(owner)):
+        blocks[owner[slot]] += 1
+        assert chars[slot] == BLOCK_CHARS or slot in last_slots
+        assert all(abs(blocks[name] - (slot + 1) * weight) < 1 for name, weight in weights.items())
+
+
+def test_long_documents_are_interleaved_in_pieces_that_make_them_up_again(any_spark):
+    texts = {"a": "aA𝒳" * 100, "b": "bé" * 25}
+    docs = documents(any_spark, [(1, texts["a"], "en", "a"), *[(2, texts["b"], "en", "b")] * 2])
+    pieces = mix_pieces(docs, Weights({"a": 3, "b": 1}), block_chars=20).collect()
+    blocks = [piece.source for piece in pieces if piece.place == 0]
+    assert blocks == simulate({"a": 3, "b": 1}, {"a": 15, "b": 5})
+    joined = {name: "".join(own.text for own in pieces if own.source == name) for name in texts}
+    assert joined == {"a": texts["a"], "b": 2 * texts["b"]}
+
+
+def test_texts_pass_one_shuffle_and_no_window(spark, sample_folder):
+    docs = read_documents(spark, sample_folder)
+    mixed = mix_sources(docs, flattened_weights(docs))
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("- Exchange") == 1
+
+
+def test_one_source_may_outweigh_another_thousands_of_times(spark):
+    docs = documents(spark, even_rows({"a": 6000, "b": 9}))
+    schedule = schedule_sources(docs, Weights({"a": 5000, "b": 1}), block_chars=10)
+    assert bag(schedule.where("in_mix"), "source") == {("a",): 6000, ("b",): 1}
+
+
+@pytest.mark.parametrize("parts", [{"a": 0.5}, {"a": -1}])
+def test_weights_must_be_whole_parts(parts):
     with pytest.raises(ValueError, match="whole parts"):
         Weights(parts)

@@ -41,6 +41,18 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in result)
 
 
+def test_the_tokens_know_their_place_in_a_mix_of_more_files_than_cores(spark, tmp_path):
+    session, random = spark.newSession(), Random(2)
+    session.conf.set("spark.sql.shuffle.partitions", 4 * spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(n, prose(random, random.randint(20, 600)), "en", "abc"[n % 3]) for n in range(400)]
+    mixed = corpus_pipeline.mix_to_weights(session, documents(session, rows), "unused")
+    mixed.write.parquet(f"{tmp_path}/mixed")
+    tokens = corpus_pipeline.encode_tokens(session, session.read.parquet(f"{tmp_path}/mixed"), "")
+    found = tokens.select("position", "doc_id").collect()
+    assert found != sorted(found) == list(enumerate(row.doc_id for row in mixed.collect()))
+
+
 @pytest.mark.parametrize(
     "name, rows_out",
     [("quality_rules", 7), ("minhash_near_dedup", 13), ("pii", 14), ("bpe_encoding", 14)],

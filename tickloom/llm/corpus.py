@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import lookup_join
+from tickloom.operators.ordered import OrderedGroups, running_sum
 from tickloom.sources.readers import table_path
+from tickloom.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -58,3 +62,24 @@ def row_key(*further: str) -> Column:
 def keyed_rows(docs: DataFrame, *further: str) -> DataFrame:
     """Each row as one struct `row` beside its `key`, so that no working column clashes with it."""
     return docs.select(F.struct("*").alias("row"), row_key(*further).alias("key"))
+
+
+def with_positions(docs: DataFrame) -> DataFrame:
+    """Add each row's `position`, from 0, in the order in which its table was written.
+
+    Spark reads files back by their size, but their names and their rows still have that order. Rows
+    that are not read straight from files are written first, in their present order.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_positions(materialize(docs, "in-order"))
+    rows = docs.select(F.struct("*").alias("row"), origin.file_path, origin.row_index)
+    rows = rows.toDF("row", "file", "line")
+    files = rows.groupBy("file").agg((F.max("line") + 1).alias("lines"))
+    files = files.withColumns({"table": F.lit(0), "digits": F.length("file")})
+    files = OrderedGroups.of(materialize(files, "files"), ["table"], ["digits", "file"])
+    starts = files.add(end=running_sum("lines")).rows().selectExpr("file", "end - lines AS start")
+    rows = lookup_join(rows, materialize(starts, "file-starts"), ["file"])
+    numbered = F.col("row").withField("position", F.col("start") + F.col("line"))
+    return rows.select(numbered.alias("row")).select("row.*")

@@ -7,6 +7,9 @@ one block from its share. Sorting by deadline alone would let a heavy source run
 
 Weights are whole parts, so the schedule repeats after as many slots as there are parts. One period
 is worked out once, as a table of any length, and every document finds its slot from that.
+
+A document that runs over a block's end is in several pieces, each with its block's slot. The bound
+of one block holds for those. Only keys and sizes are scheduled, and the texts are attached last.
 """
 
 from __future__ import annotations
@@ -18,12 +21,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import whole_text
+from tickloom.llm.corpus import keyed_rows, row_key, whole_text
 from tickloom.llm.deadlines import earliest_deadline_first
 from tickloom.operators.lookup import lookup_join
+from tickloom.quality.keys import repeated_keys
 from tickloom.sources.scratch import materialize
 
-MAX_PARTS = 4096
 BLOCK_CHARS = 8192
 _RANGES_PER_PARTITION = 8
 _TURNS_PER_ROW = 4096
@@ -31,20 +34,15 @@ _TURNS_PER_ROW = 4096
 
 @dataclass(frozen=True)
 class Weights:
-    """Hand-written weights, at most `MAX_PARTS` whole parts together. Pass more as a table."""
+    """Hand-written weights, in whole parts."""
 
     parts: Mapping[str, int]
     others: int = 0
     """The parts shared by all sources not named, the null source included."""
 
     def __post_init__(self) -> None:
-        whole = all(isinstance(n, int) and n >= 0 for n in (*self.parts.values(), self.others))
-        if not whole or self.period > MAX_PARTS or len(self.parts) > MAX_PARTS:
-            raise ValueError(f"Weights must be whole parts, at most {MAX_PARTS} together")
-
-    @property
-    def period(self) -> int:
-        return sum(self.parts.values()) + self.others
+        if not all(isinstance(n, int) and n >= 0 for n in (*self.parts.values(), self.others)):
+            raise ValueError("Weights must be whole parts")
 
 
 def flattened_weights(
@@ -65,70 +63,126 @@ def flattened_weights(
 def schedule_sources(
     docs: DataFrame, weights: Weights | DataFrame, block_chars: int = BLOCK_CHARS, seed: int = 0
 ) -> DataFrame:
-    """Per row: `doc_id`, `source`, `weight`, `block`, `release`, `deadline`, `slot` and `in_mix`.
+    """Per row: `doc_id`, `source`, `weight`, the timing of its first block, and its `pieces`.
+
+    The timing is `block`, `release`, `deadline`, `slot` and `in_mix`. The mix ends at the first
+    slot whose source has run dry. `pieces` lists the `slot`, `start` and `end`, in characters, of
+    each piece before that, so a source's last document may be cut short and later ones have none.
 
     A table of weights has one row per `source` with its whole `parts`; sources that it lacks have
     none. It may hold any number of sources and parts, and the work grows with the sum of the parts.
+    A source without parts has no slots. One with parts but no documents leaves its slots empty.
+
+    A null or empty text counts as one character, and a long one takes as many blocks as it needs.
+    Ids may be null. Repeated rows are each scheduled, next to each other. Equal deadlines go to the
+    first source by name. Other columns are ignored, and an empty table gives no rows.
+    """
+    pieces = _pieces(docs.select("doc_id", "source", "text"), weights, block_chars, seed)
+    listed = F.collect_list(F.when(F.col("in_mix"), F.struct("slot", "start", "end")))
+    rows = pieces.groupBy("lane", "offset", "doc_id", "source", "weight").agg(
+        *(F.min(name).alias(name) for name in ("block", "release", "deadline", "slot")),
+        F.max("in_mix").alias("in_mix"),
+        F.sort_array(listed).alias("pieces"),
+    )
+    return rows.drop("lane", "offset")
 
-    A document belongs to the block in which it starts; a long one also fills the next ones. The
-    mix ends at the first slot whose source has run dry, and later rows have `in_mix` false. A
-    source without parts has no slots. A source with parts but no documents leaves its slots empty.
 
-    A null or empty text counts as one character. Ids may be null. Repeated rows are each scheduled,
-    next to each other. Equal deadlines go to the first source by name. Other columns are ignored.
+def mix_pieces(
+    docs: DataFrame, weights: Weights | DataFrame, block_chars: int = BLOCK_CHARS, seed: int = 0
+) -> DataFrame:
+    """The pieces that `schedule_sources` lists, with their `text`, in order of `slot` and `place`.
+
+    `place` is where a piece begins in its block. After any slot, every source is less than one
+    block from its share. The two columns restore the order after the rows have been stored.
     """
-    placed = _place(docs, F.struct("doc_id", "source"), weights, block_chars, seed)
-    timing = "weight", "block", "release", "deadline", "slot", "in_mix"
-    return placed.select("row.doc_id", "row.source", *timing)
+    docs = docs.select("doc_id", "source", "text")
+    place = ((F.col("offset") + F.col("start")) % block_chars).alias("place")
+    cuts = _pieces(docs, weights, block_chars, seed).where("in_mix").groupBy("key", "offset")
+    cuts = cuts.agg(F.collect_list(F.struct("slot", place, "start", "end")).alias("cuts"))
+    pieces = _with_rows(docs, cuts).select("row.*", F.inline("cuts"))
+    text = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text")
+    pieces = pieces.select("slot", "place", "doc_id", "source", "start", "end", text)
+    return pieces.orderBy("slot", "place")
 
 
 def mix_sources(
     docs: DataFrame, weights: Weights | DataFrame, block_chars: int = BLOCK_CHARS, seed: int = 0
 ) -> DataFrame:
-    """The rows that `schedule_sources` puts in the mix, with all their columns, in its order."""
-    placed = _place(docs, F.struct("*"), weights, block_chars, seed)
-    return placed.where("in_mix").orderBy("slot", "offset").select("row.*")
+    """The rows in the mix, whole and with all their columns, in the order of their first pieces.
+
+    A whole document brings its later pieces forward. So here a source may lead its slots by up to
+    the length of one document as well. Once the rows are written, `corpus.with_positions` numbers
+    them in this order.
+    """
+    firsts = _pieces(docs, weights, block_chars, seed).where("in_mix AND start = 0")
+    rows = _with_rows(docs, firsts.select("key", "slot", "offset"))
+    return rows.orderBy("slot", "offset").select("row.*")
 
 
 def _size() -> Column:
     return F.greatest(F.length(whole_text()), F.lit(1)).cast("long")
 
 
-def _place(
-    docs: DataFrame, carried: Column, weights: Weights | DataFrame, block_chars: int, seed: int
+def _other_columns(docs: DataFrame) -> list[str]:
+    return [f"`{name}`" for name in docs.columns if name not in ("doc_id", "text")]
+
+
+def _with_rows(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add to each placed `key` its `row`. One of several equal rows serves all their places."""
+    rows, placed = keyed_rows(docs, *_other_columns(docs)), materialize(placed, "placed")
+    repeated = materialize(repeated_keys(rows, ["key"]).select("key"), "repeated-rows")
+    if not repeated.isEmpty():
+        once = lookup_join(rows, repeated, ["key"], "left_semi").dropDuplicates(["key"])
+        rows = lookup_join(rows, repeated, ["key"], "left_anti").unionByName(once)
+    return lookup_join(rows, placed, ["key"], "inner")
+
+
+def _pieces(
+    docs: DataFrame, weights: Weights | DataFrame, block_chars: int, seed: int
 ) -> DataFrame:
-    """Each document's `carried` columns as `row`, and its timing. Each weight is one `lane`."""
+    """Each piece's `start`, `end` and timing, with its row's `key` and `offset` in its `lane`.
+
+    Each weight is one lane.
+    """
     if block_chars < 1:
         raise ValueError("A block must hold at least one character")
     spark = docs.sparkSession
     lane, lanes = _lanes(spark, weights)
     period = _period(lanes)
     lanes = lanes.where("parts > 0").withColumn("parts", F.col("parts").cast("long"))
+    rows = docs.select(
+        row_key(*_other_columns(docs)).alias("key"),
+        "doc_id",
+        "source",
+        lane.alias("lane"),
+        _size().alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw"),
+    )
     # Documents are ordered by a hash, whose leading bits cut even a hot source into equal ranges.
     ranges = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        docs.select(
-            carried.alias("row"),
-            lane.alias("lane"),
-            _size().alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw"),
-        )
-        .withColumn("range", F.shiftright("draw", 64 - ranges.bit_length()))
-    )
+    rows = materialize(rows, "sizes")
+    rows = rows.withColumn("range", F.shiftright("draw", 64 - ranges.bit_length()))
 
     sizes = materialize(rows.groupBy("lane", "range").agg(F.sum("size").alias("size")), "ranges")
     bases = sizes.select("lane", "range", _sum_before(["lane"], "range").alias("base"))
     bases = bases.join(lanes, "lane", "left")
-    rows = rows.withColumn("within", _sum_before(["lane", "range"], "draw"))
+    rows = rows.withColumn("within", _sum_before(["lane", "range"], "draw", "key"))
     rows = lookup_join(rows, materialize(bases, "range-starts"), ["lane", "range"])
     rows = rows.withColumn("offset", F.col("base") + F.col("within"))
 
     turns = materialize(_one_period(lanes, period), "turns")
-    ends = sizes.groupBy("lane").agg((F.sum("size") + block_chars - 1).alias("offset"))
-    ends = _timed(ends.join(lanes, "lane"), turns, period, block_chars)
-    first_dry = ends.agg(F.min("slot")).first()[0]
-    rows = _timed(rows, turns, period, block_chars)
-    return rows.withColumn("in_mix", F.coalesce(F.col("slot") < (first_dry or 0), F.lit(False)))
+    width, offset, size = F.lit(block_chars), F.col("offset"), F.col("size")
+    unfilled = sizes.groupBy("lane").agg(_divide(F.sum(size) + width - 1, width).alias("block"))
+    first_dry = _timed(unfilled.join(lanes, "lane"), turns, period).agg(F.min("slot")).first()[0]
+
+    blocks = F.sequence(_divide(offset, width), _divide(offset + size - 1, width))
+    start = F.col("block") * width - offset
+    described = {
+        "start": F.greatest(start, F.lit(0)),
+        "end": F.least(start + width, size),
+        "in_mix": F.coalesce(F.col("slot") < (first_dry or 0), F.lit(False)),
+    }
+    return _timed(rows.withColumn("block", F.explode(blocks)), turns, period).withColumns(described)
 
 
 def _lanes(spark: SparkSession, weights: Weights | DataFrame) -> tuple[Column, DataFrame]:
@@ -156,15 +210,14 @@ def _period(lanes: DataFrame) -> int:
     return int(period or 0)
 
 
-def _sum_before(by: list[str], order: str) -> Column:
-    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def _sum_before(by: list[str], *order: str) -> Column:
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")
 
 
-def _timed(rows: DataFrame, turns: DataFrame, period: int, block_chars: int) -> DataFrame:
-    """Add the block at each `offset` of a `lane` of so many `parts`, its window and its slot."""
+def _timed(rows: DataFrame, turns: DataFrame, period: int) -> DataFrame:
+    """Add the window and the slot of each `block` of a `lane` of so many `parts`."""
     block, parts = F.col("block"), F.col("parts")
-    rows = rows.withColumn("block", _divide(F.col("offset"), F.lit(block_chars)))
     rows = lookup_join(rows.withColumn("turn", block % parts), turns, ["lane", "turn"])
     timing = {
         "weight": F.coalesce(parts / max(period, 1), F.lit(0.0)),
