@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import bag, documents, edited, numbered, odd_rows, prose
 from tickloom.llm import suffix_runs
-from tickloom.llm.corpus import read_documents
+from tickloom.llm.corpus import read_documents, row_key
 from tickloom.llm.queries import repeated_passage_report
-from tickloom.llm.repeated_passages import _dealt, remove_repeated_passages
-from tickloom.llm.suffix_runs import merge_runs, pack_run, unpack_run
+from tickloom.llm.repeated_passages import (
+    _dealt,
+    _MergeSort,
+    _plan_ranges,
+    _span_widths,
+    remove_repeated_passages,
+)
+from tickloom.llm.suffix_runs import merge_runs, pack_parts, pack_run, unpack_run
+from tickloom.llm.suffix_windows import Windows
 
 STRINGS = st.lists(st.sampled_from(b"\x00a\xff"), max_size=8).map(bytes)
 
@@ -52,6 +59,28 @@ def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
     assert list(merge_runs([packed(run) for run in runs])) == expected
 
 
+@given(st.lists(STRINGS, min_size=3), st.randoms())
+def test_parts_of_a_merged_run_are_packed_as_if_compared_afresh(heads, random):
+    merged = list(packed(heads))
+    parts = [sorted(random.sample(range(len(merged)), size)) for size in (1, 2, len(merged) - 1)]
+    expected = [pack_run([merged[place][1:] for place in part]) for part in parts]
+    assert list(pack_parts(merged, parts)) == expected
+
+
+@pytest.mark.parametrize("n_texts, n_levels", [(40, 2), (700, 3)])
+def test_runs_stay_long_with_far_more_ranges_than_a_run_has_suffixes(spark, n_texts, n_levels):
+    random, windows, run_suffixes, fan_out = Random(2), Windows(200), 64, 8
+    docs = documents(spark, numbered(prose(random, 500) for _ in range(n_texts)))
+    texts = docs.select(row_key().alias("key"), F.col("text").cast("binary"))
+    ranges = _plan_ranges(texts, windows, run_suffixes)
+    merge = _MergeSort(windows, ranges, run_suffixes, _span_widths(ranges.count, fan_out))
+    levels = merge.levels(texts, wave=0)
+    assert len(levels) == n_levels and ranges.count > 0.4 * n_texts
+    for sent in levels:
+        lengths = [len(list(unpack_run(bytes(row.run)))) for row in sent.collect() if row.run]
+        assert sum(lengths) / len(lengths) >= 0.9 * run_suffixes / fan_out
+
+
 def test_a_known_prefix_is_never_compared_again(monkeypatch):
     compare, matched = suffix_runs._compare, []
 
@@ -76,8 +105,8 @@ def test_every_task_merges_equally_many_ranges(spark, n_ranges, per_task):
     assert list(tasks.values()) == [per_task] * (n_ranges // per_task)
 
 
-@pytest.mark.parametrize("run_suffixes", [80_000, 60])
-def test_removal_equals_counting_every_window(any_spark, run_suffixes):
+@pytest.mark.parametrize("run_suffixes, fan_out", [(80_000, 512), (60, 512), (60, 9)])
+def test_removal_equals_counting_every_window(any_spark, run_suffixes, fan_out):
     random = Random(run_suffixes)
     line, centre = prose(random, 25), prose(random, 200)
     texts = [f"{prose(random, n % 9, 'ab')} {line} {prose(random, 12, 'ab')}" for n in range(200)]
@@ -89,7 +118,7 @@ def test_removal_equals_counting_every_window(any_spark, run_suffixes):
     texts += [f"{inner}|{inner}", cut, "." * 60 + cut[:150], cut[150:] + "," * 90]
     texts += ["z" * 200, "y" * 201, f"{accents}à", f"{accents}á"]
     rows = numbered(texts) + odd_rows()
-    found = outcome(documents(any_spark, rows), 200, run_suffixes)
+    found = outcome(documents(any_spark, rows), 200, run_suffixes, fan_out)
     assert found == Counter(count_every_window(rows, 200))
 
 

@@ -5,6 +5,11 @@ front-coded. Each range of the suffix array is then merged by a loser tree, whic
 common prefix of neighbours, and so the repeats. `suffix_windows` explains why about one suffix in
 ninety is enough for an exact result.
 
+No run is cut into more than a fixed number of parts, so runs stay long however large the corpus is.
+Where there are more ranges than that, a part first covers a span of them. It is merged with others
+of its span, and the result is cut finer, level by level. Each level shuffles all suffixes again, so
+the spans are taken in as many waves as there are levels, and the disk in use stays the same.
+
 Hot content cannot crowd a range. Equal suffixes are settled where they are found, and only one of
 them travels. Where one seed would still fill a range, its windows are spread one by one.
 """
@@ -16,19 +21,20 @@ import zlib
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from functools import partial, reduce
+from itertools import accumulate, count, islice
 from random import Random
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bind, running
-from tickloom.llm.batches import map_batches, slices, text_bytes
+from tickloom.llm.batches import Batches, map_batches, slices, text_bytes
 from tickloom.llm.corpus import row_key, whole_text
-from tickloom.llm.suffix_runs import Suffix, merge_runs, pack_run, unpack_run
+from tickloom.llm.suffix_runs import Ranked, Suffix, merge_runs, pack_parts, pack_run, unpack_run
 from tickloom.llm.suffix_windows import Span, Windows, extent
 from tickloom.operators.lookup import lookup_join
 from tickloom.sources.scratch import materialize
@@ -43,26 +49,28 @@ _SPAN = pa.schema({"key": pa.binary(), "start": pa.int32(), "end": pa.int32()})
 _SPAN_FIELDS = "key binary, start int, end int"
 # A row carries either a run for its range, or a span that needs no merging.
 _SENT = pa.schema([("range", pa.int32()), ("run", pa.binary()), *_SPAN])
+_SENT_FIELDS = f"range int, run binary, {_SPAN_FIELDS}"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 200, run_suffixes: int = 80_000
+    docs: DataFrame, min_bytes: int = 200, run_suffixes: int = 80_000, fan_out: int = 512
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, the maximal `removed` byte spans and the `kept` bytes.
 
     A byte goes if it lies in `min_bytes` bytes of UTF-8 that also start anywhere else, in any row
     or the same one. All occurrences go, so repeated rows erase each other. A cut may fall inside a
-    character. Null, empty and short texts lose nothing. Ids may be null or repeated, and other
-    columns are ignored. `run_suffixes` sizes runs and ranges, and never changes the result.
+    character. Null, empty and short texts lose nothing, and one of any length is taken whole. Ids
+    may be null or repeated, other columns are ignored, and an empty table gives no rows.
+    `run_suffixes` and `fan_out` size the runs and their parts, and never change the result.
     """
     windows = Windows(min_bytes)
     rows = docs.select("doc_id", row_key().alias("key"), whole_text().cast("binary").alias("text"))
     texts = rows.select("key", "text").where(F.length("text") >= min_bytes)
     ranges = _plan_ranges(texts, windows, run_suffixes)
 
-    send = partial(_sorted_runs, windows=windows, ranges=ranges, run_suffixes=run_suffixes)
-    sent = _dealt(map_batches(texts, send, f"range int, run binary, {_SPAN_FIELDS}"), ranges.count)
-    spans = sent.groupBy("range").applyInArrow(lambda runs: _merge(runs, windows), _SPAN_FIELDS)
+    merge = _MergeSort(windows, ranges, run_suffixes, _span_widths(ranges.count, fan_out))
+    spans = reduce(DataFrame.union, (merge.repeats(texts, wave) for wave in merge.waves))
     found = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     removed = found.select("key", bind(F.sort_array("spans"), _maximal).alias("removed"))
 
@@ -101,6 +109,109 @@ class _Ranges:
     def anywhere(self, content: bytes) -> int:
         return zlib.crc32(content) % self.count - self.overflow
 
+    def within(self, span: int, width: int, run: bytes) -> int:
+        """Some range of a span, whose task merges this run with others of that span."""
+        first = max(span * width, -self.overflow)
+        end = min((span + 1) * width, self.count - self.overflow)
+        return first + zlib.crc32(run) % (end - first)
+
+
+@dataclass(frozen=True)
+class _MergeSort:
+    """The way of the suffixes from their texts to their ranges."""
+
+    windows: Windows
+    ranges: _Ranges
+    run_suffixes: int
+    widths: list[int]
+    """How many ranges a run may span at each level, down to one."""
+
+    @property
+    def waves(self) -> range:
+        return range(len(self.widths))
+
+    def repeats(self, texts: DataFrame, wave: int) -> DataFrame:
+        """The repeated spans that one wave finds, as a stored table."""
+        ranges = self.levels(texts, wave)[-1].groupBy("range")
+        spans = ranges.applyInArrow(lambda runs: _merge(runs, self.windows), _SPAN_FIELDS)
+        with _shuffles_released(texts.sparkSession):
+            return materialize(spans, "repeated-spans")
+
+    def levels(self, texts: DataFrame, wave: int) -> list[DataFrame]:
+        """What one wave sends at each level."""
+        runs = map_batches(texts, lambda batches: self._sorted_runs(batches, wave), _SENT_FIELDS)
+        first = _dealt(runs, self.ranges.count)
+        return list(accumulate(self.widths[1:], self._relayed, initial=first))
+
+    def _sorted_runs(self, batches: Batches, wave: int) -> Batches:
+        ranges, seed_bytes, width = self.ranges, self.windows.seed, self.widths[0]
+        for chunk in _chunks(_suffixes(batches, self.windows), self.run_suffixes):
+            distinct, settled = _sort_distinct(chunk)
+            runs, hot = defaultdict(list), []
+            for suffix in distinct:
+                seed = suffix[0][:seed_bytes]
+                run = hot if seed in ranges.hot_seeds else runs[ranges.of_seed(seed) // width]
+                run.append(suffix)
+            yield self._to_send(runs, settled, wave)
+
+            singles = (single for suffix in hot for single in self.windows.one_by_one(suffix))
+            for distinct, settled in map(_sort_distinct, _chunks(singles, self.run_suffixes)):
+                runs = defaultdict(list)
+                for suffix in distinct:
+                    runs[ranges.of_window(suffix[0]) // width].append(suffix)
+                yield self._to_send(runs, settled, wave)
+
+    def _to_send(
+        self, runs: dict[int, list[Suffix]], settled: list[Span], wave: int
+    ) -> pa.RecordBatch:
+        due = ((span, pack_run(runs[span])) for span in runs if span % len(self.waves) == wave)
+        rows = self._addressed(due, self.widths[0])
+        if wave == 0:
+            rows += [(self.ranges.anywhere(span[0]), None, *span) for span in settled]
+        return _batch(rows, _SENT)
+
+    def _relayed(self, sent: DataFrame, width: int) -> DataFrame:
+        """Merge the runs that each task got, and send the result on in spans of a smaller width."""
+
+        def relay(rows: pa.Table) -> pa.Table:
+            merged, parts = list(_merged(rows)), defaultdict(list)
+            if rows["range"][0].as_py() < 0:
+                numbers = (self.ranges.of_window(suffix[1]) for suffix in merged)
+            else:
+                seed_bytes = self.windows.seed
+                numbers = (self.ranges.of_seed(suffix[1][:seed_bytes]) for suffix in merged)
+            for place, number in enumerate(numbers):
+                parts[number // width].append(place)
+            runs = self._addressed(zip(parts, pack_parts(merged, parts.values())), width)
+            settled = rows.filter(rows["run"].is_null()).cast(_SENT)
+            return pa.Table.from_batches([_batch(runs, _SENT), *settled.to_batches()])
+
+        return _dealt(sent.groupBy("range").applyInArrow(relay, _SENT_FIELDS), self.ranges.count)
+
+    def _addressed(self, runs: Iterable[tuple[int, bytes]], width: int) -> list[tuple]:
+        return [(self.ranges.within(span, width, run), run, None, None, None) for span, run in runs]
+
+
+def _span_widths(n_ranges: int, fan_out: int) -> list[int]:
+    """The widths for as few levels as the fan-out allows, which all cut about equally finely."""
+    if fan_out < 2:
+        raise ValueError("A run must be cut into at least two parts")
+    levels = next(levels for levels in count(1) if fan_out**levels >= n_ranges)
+    parts = next(parts for parts in count(1) if parts**levels >= n_ranges)
+    return [parts**level for level in reversed(range(levels))]
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, unless the session says otherwise."""
+    if is_unset := spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_RELEASE_SHUFFLES)
+
 
 def _dealt(sent: DataFrame, n_ranges: int) -> DataFrame:
     """Give the ranges to the tasks in turn. A hash would give some tasks many and others none."""
@@ -143,26 +254,6 @@ def _chunks(suffixes: Iterator[Suffix], size: int) -> Iterator[list[Suffix]]:
     return iter(lambda: list(islice(suffixes, size)), [])
 
 
-def _sorted_runs(
-    batches: Iterator[pa.RecordBatch], windows: Windows, ranges: _Ranges, run_suffixes: int
-) -> Iterator[pa.RecordBatch]:
-    width = windows.seed
-    for chunk in _chunks(_suffixes(batches, windows), run_suffixes):
-        distinct, settled = _sort_distinct(chunk)
-        runs, hot = defaultdict(list), []
-        for suffix in distinct:
-            seed = suffix[0][:width]
-            (hot if seed in ranges.hot_seeds else runs[ranges.of_seed(seed)]).append(suffix)
-        yield _to_send(runs, settled, ranges)
-
-        singles = (single for suffix in hot for single in windows.one_by_one(suffix))
-        for distinct, settled in map(_sort_distinct, _chunks(singles, run_suffixes)):
-            runs = defaultdict(list)
-            for suffix in distinct:
-                runs[ranges.of_window(suffix[0])].append(suffix)
-            yield _to_send(runs, settled, ranges)
-
-
 def _sort_distinct(suffixes: list[Suffix]) -> tuple[list[Suffix], list[Span]]:
     """Sort suffixes and keep one of each. Those with an equal are repeated in all their extent."""
     suffixes.sort()
@@ -186,14 +277,12 @@ def _joined(spans: Iterable[Span]) -> list[Span]:
     return joined
 
 
-def _to_send(runs: dict[int, list[Suffix]], settled: list[Span], ranges: _Ranges) -> pa.RecordBatch:
-    rows = [(number, pack_run(run), None, None, None) for number, run in runs.items()]
-    return _batch(rows + [(ranges.anywhere(span[0]), None, *span) for span in settled], _SENT)
+def _merged(sent: pa.Table) -> Iterator[Ranked]:
+    return merge_runs([unpack_run(run.as_py()) for run in sent["run"].drop_null()])
 
 
 def _merge(sent: pa.Table, windows: Windows) -> pa.Table:
-    runs = [unpack_run(run.as_py()) for run in sent["run"].drop_null()]
-    found = _batch(_joined(windows.repeats(merge_runs(runs))), _SPAN)
+    found = _batch(_joined(windows.repeats(_merged(sent))), _SPAN)
     settled = sent.select(_SPAN.names).drop_null().cast(_SPAN)
     return pa.Table.from_batches([found, *settled.to_batches()])
 

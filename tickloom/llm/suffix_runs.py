@@ -5,7 +5,7 @@ The merge is that of Bingmann, Eberle and Sanders, "Engineering Parallel String
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -32,11 +32,29 @@ def common_prefixes(strings: Sequence[bytes]) -> np.ndarray:
 def pack_run(suffixes: Sequence[Suffix]) -> bytes:
     """Front-code sorted suffixes: each keeps only what follows its shared prefix."""
     heads, contexts, places = zip(*suffixes)
-    shared = common_prefixes(heads).tolist()
+    return _packed(common_prefixes(heads).tolist(), heads, contexts, places)
+
+
+def pack_parts(merged: Sequence[Ranked], parts: Iterable[Sequence[int]]) -> Iterator[bytes]:
+    """Front-code parts of a merged run, each given by its places in it, without comparing bytes.
+
+    Two suffixes share the least of what the neighbours between them do.
+    """
+    known = np.fromiter((suffix[0] for suffix in merged), np.int32, len(merged))
+    for part in parts:
+        between = known[part[0] + 1 : part[-1] + 1]
+        shared = np.minimum.reduceat(between, np.array(part[:-1], int) - part[0])
+        _, *columns = zip(*map(merged.__getitem__, part))
+        yield _packed([0, *shared.tolist()], *columns)
+
+
+def _packed(
+    shared: list[int], heads: Sequence[bytes], contexts: Sequence[bytes], places: Sequence[bytes]
+) -> bytes:
     rests = [head[length:] for head, length in zip(heads, shared)]
     lengths = np.array([shared, [*map(len, rests)], [*map(len, contexts)]], "<u2")
     body = b"".join([lengths.tobytes(), *rests, *contexts, *places])
-    sizes = np.array([len(suffixes), len(body)], f"<u{_SIZE_BYTES}").tobytes()
+    sizes = np.array([len(heads), len(body)], f"<u{_SIZE_BYTES}").tobytes()
     return sizes + pa.compress(body, "zstd", asbytes=True)
 
 
