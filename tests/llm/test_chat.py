@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom.llm.chat import TOOL_COLUMNS, format_conversations, link_tool_calls
+from tickloom.llm.corpus import read_conversations
+from tickloom.llm.queries import chat_transcripts
 from tickloom.llm.tool_calls import canonical, entries_of, require_supported, violations
 
 SCHEMA = "conv_id long, turn long, role string, text string, " + ", ".join(
@@ -45,6 +47,76 @@ def linked(spark, rows):
     return link_tool_calls(clashing, TOOLS).orderBy("conv_id", "position").collect()
 
 
+def calls_in_waves(calls):
+    """One message's calls in their due order: id, needs from elsewhere, and whether on a cycle."""
+    ids = [call_id for call_id, *_ in calls]
+    needs = [[item["$result"] for item in json.loads(arguments)] for *_, arguments in calls]
+    inner = [{ids.index(need) for need in own if need in ids} for own in needs]
+    done = []
+    while ready := [n for n in range(len(calls)) if n not in done and inner[n] <= set(done)]:
+        done += ready
+    for n in [*done, *(n for n in range(len(calls)) if n not in done)]:
+        yield ids[n], set(needs[n]) - set(ids), n not in done
+
+
+def link_by_hand(log):
+    """The kind, call id, text and problems of each entry of one conversation, given in order."""
+    called = {call_id for *_, calls, _ in log for call_id, *_ in calls or ()} - {None}
+    replies = [(call_id, text) for _, _, role, text, _, call_id in log if role == "tool"]
+    answered, seen = dict(reversed(replies)), set()
+
+    def entry(kind, call_id, text, **faults):
+        faults["missing_id"] = call_id is None and kind != "message"
+        return kind, call_id, text, {name for name, holds in faults.items() if holds}
+
+    def result(call_id, text):
+        again = call_id is not None and text != answered[call_id]
+        is_orphan = call_id not in called
+        return entry("tool_result", call_id, text, repeated_result=again, orphan_result=is_orphan)
+
+    for _, _, role, text, calls, replied_to in log:
+        if role == "user":
+            yield entry("message", None, text)
+        elif role == "tool" and replied_to not in called:
+            yield result(replied_to, text)
+        for call_id, needs, is_cyclic in calls_in_waves(calls or ()):
+            faults = {
+                "cyclic_dependency": is_cyclic,
+                "repeated_id": call_id in seen,
+                "unanswered": call_id not in seen | (called & answered.keys()),
+                "unmet_dependency": not needs <= seen & answered.keys(),
+            }
+            yield entry("tool_call", call_id, None, **faults)
+            if call_id in called - seen:
+                yield from (result(*reply) for reply in replies if reply[0] == call_id)
+                seen.add(call_id)
+
+
+def test_random_logs_are_linked_as_by_hand(any_spark):
+    random, ids = Random(2), [*"abcdefgh", None]
+
+    def message(conv_id, turn):
+        needs = (random.sample(ids[:-1], random.randrange(3)) for _ in range(random.randint(1, 4)))
+        asked = asks(turn, *(call(random.choice(ids), *own) for own in needs), conv_id=conv_id)
+        answer = answers(turn, random.choice(ids), conv_id)
+        return random.choice([asked, answer, answer, (conv_id, turn, "user", "Hi", None, None)])
+
+    logs = [[message(conv_id, turn) for turn in range(1 + conv_id % 16)] for conv_id in range(90)]
+    rows = [row for log in logs for row in log]
+    found = [
+        (row.kind, row.call_id, json.loads(row.json).get("content"), set(row.problems))
+        for row in linked(any_spark, random.sample(rows, len(rows)))
+    ]
+    assert found == [entry for log in logs for entry in link_by_hand(log)]
+
+
+def test_the_sample_conversations_come_back_out_of_their_json(spark, sample_folder):
+    rows = chat_transcripts(spark, sample_folder).orderBy("conv_id", "part").collect()
+    found = [(row.conv_id, e["role"], e["content"]) for row in rows for e in json.loads(row.json)]
+    turns = read_conversations(spark, sample_folder).orderBy("conv_id", "turn")
+    assert found == turns.drop("turn").collect()
+
+
 def test_results_move_to_their_calls_and_calls_behind_what_they_need(spark):
     forecast = "a", "weather", '{"days":2.0, "city":"Ulm"}'
     rows = [

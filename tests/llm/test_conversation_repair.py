@@ -54,7 +54,8 @@ def test_every_short_signature_gets_the_cheapest_and_least_audit():
 @pytest.mark.parametrize("session, stretch_turns", [("spark", 256), ("crowded_spark", 5)])
 def test_audits_equal_those_from_a_search(request, session, stretch_turns):
     rows = awkward_turns(Random(stretch_turns))
-    found = audit_conversations(conversations(request.getfixturevalue(session), rows), stretch_turns)
+    turns = conversations(request.getfixturevalue(session), rows)
+    found = audit_conversations(turns, stretch_turns)
     assert bag(found, "*") == Counter(audit_of(*item) for item in in_order(rows).items())
 
 

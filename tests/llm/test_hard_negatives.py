@@ -31,7 +31,7 @@ def embeddings(spark, rows):
 def mine_by_hand(rows, mining):
     vectors = {}
     for vec_id, label, values in rows:
-        if None in (vec_id, label, values) or not all(x is not None and abs(x) < 1e9 for x in values):
+        if None in (vec_id, label, values, *(values or ())) or not math.hypot(*values) < 1e9:
             continue
         row = label, [math.floor(mining.scale * x) for x in values]
         vectors[vec_id] = min(row, vectors.get(vec_id, row))
@@ -59,8 +59,9 @@ def awkward_vectors(random):
     rows = [(n, random.randrange(4), common if n % 3 == 0 else vector()) for n in range(-20, 400)]
     rows += [(500, None, vector()), (505, 1, None), (None, 1, vector()), (510, 1, [0.5, None])]
     rows += [(515, 1, [math.nan]), (520, 2, [-math.inf]), (525, 2, [3e38]), (530, 3, [])]
-    rows += [(535, 0, [0.0] * 12), (540, 1, vector(3)), (541, 2, vector(3000)), (545, 2, vector(70))]
-    rows += [(550, 77, vector()), (555, 9, common), (556, 9, [-x for x in common])]
+    rows += [(535, 0, [0.0] * 12), (540, 1, vector(3)), (541, 2, vector(3000))]
+    rows += [(545, 2, vector(70)), (550, 77, vector()), (555, 9, common)]
+    rows += [(556, 9, [-x for x in common])]
     rows += [(560 + n, n % 2, [4e6 - n * 3e5, 0.3]) for n in range(6)]
     rows += [rows[25], (10, -1, vector()), (2**40 * 5, 0, vector())]
     return random.sample(rows, len(rows))
@@ -114,7 +115,8 @@ def test_triplets_equal_those_from_scoring_every_pair(request, session, mining,
 
 
 def test_the_sample_embeddings_are_mined_as_the_sql_says(spark, sample_folder):
-    assert_same_rows(hard_negatives(spark, sample_folder), corpus_sql(sample_folder, HARD_NEGATIVES))
+    expected = corpus_sql(sample_folder, HARD_NEGATIVES)
+    assert_same_rows(hard_negatives(spark, sample_folder), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, 1, [])], [(0, 1, [1.0]), (1, 1, [1.0])]])

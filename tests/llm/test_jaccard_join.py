@@ -87,7 +87,8 @@ def test_roots_are_pruned_by_bitmap_and_size_but_not_by_tokens_on_one_bit(spark)
 def test_groups_equal_those_from_all_pairs(request, session, block_nodes):
     random = Random(block_nodes)
     rows = numbered(tangled_texts(random, 4, 5) + filled_templates(random))
-    found = group_similar(documents(request.getfixturevalue(session), rows), Threshold(), block_nodes)
+    docs = documents(request.getfixturevalue(session), rows)
+    found = group_similar(docs, block_nodes=block_nodes)
     assert bag(found, *COLUMNS) == grouped_rows(rows, 80)
 
 
@@ -95,10 +96,10 @@ def test_pairs_and_link_counts_equal_those_from_all_pairs_at_another_threshold(s
     rows = numbered(tangled_texts(Random(5), 3, 5))
     joined = join_similar(documents(spark, rows), Threshold(3, 60), block_nodes=40)
     sets = {doc_id: shingles_of(text, 3) for doc_id, text, *_ in rows}
-    class_of = {n: min(m for m in sets if m == n or (own and sets[m] == own)) for n, own in sets.items()}
+    class_of = {n: min(m for m in sets if sets[m] == sets[n]) if sets[n] else n for n in sets}
     links = links_of(sets, 60)
-    between = {(a, b): sizes for (a, b), sizes in links.items() if (a, b) == (class_of[a], class_of[b])}
-    assert bag(joined.pairs, "*") == Counter((*pair, n, n / of) for pair, (n, of) in between.items())
+    between = links_of({n: sets[n] for n in sorted(class_of.values())}, 60).items()
+    assert bag(joined.pairs, "*") == Counter((*pair, n, n / of) for pair, (n, of) in between)
     n_links = Counter(end for pair in links for end in pair)
     assert bag(joined.members, "*") == Counter(
         (n, len(sets[n]), class_of[n], n_links[n]) for n in sets

@@ -8,7 +8,15 @@ import pytest
 import xxhash
 
 from tests.llm.texts import bag, documents, edited, numbered, odd_rows, prose, words_of
-from tickloom.llm.simhash import MAX_TERM_WEIGHT, close_pairs, fingerprints, with_neighbours
+from tickloom.llm.corpus import read_documents
+from tickloom.llm.queries import document_fingerprints
+from tickloom.llm.simhash import (
+    MAX_TERM_WEIGHT,
+    close_pairs,
+    compare_versions,
+    fingerprints,
+    with_neighbours,
+)
 
 SPARK_HASH_SEED = 42
 
@@ -43,6 +51,23 @@ def test_fingerprints_equal_a_vote_by_hand(spark):
     assert bag(fingerprints(documents(spark, rows)), "doc_id", "fingerprint") == expected
 
 
+def test_each_row_is_compared_with_its_own_edited_version(spark):
+    texts = [row[1] for row in odd_rows()]
+    rows = [(number, text, texts[number - 1]) for number, text in enumerate(texts)]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string")
+    prints = ((number, *map(vote_by_hand, both)) for number, *both in rows)
+    expected = [(number, a, b, 1 - bits_apart(a, b) / 64) for number, a, b in prints]
+    assert sorted(compare_versions(versions).collect()) == expected
+
+
+def test_the_sample_documents_have_the_links_of_all_pairs(spark, sample_folder):
+    rows = document_fingerprints(spark, sample_folder).collect()
+    assert len(rows) == read_documents(spark, sample_folder).count()
+    prints = [row.fingerprint for row in rows]
+    expected = [sum(bits_apart(own, other) <= 3 for other in prints) - 1 for own in prints]
+    assert [row.n_links for row in rows] == expected
+
+
 def test_distance_grows_with_the_share_of_changed_words(spark):
     random = Random(1)
     text = prose(random, 1000)

@@ -34,7 +34,8 @@ def encode_documents(
 
     Ids come as an array or, if `packed`, as the little-endian 32-bit bytes that training shards
     hold. Null and empty texts have no tokens, and no text is truncated. Each row is encoded on its
-    own, so keys may be null or repeated. Other columns are ignored.
+    own, so keys may be null or repeated. Other columns are ignored, and an empty table gives no
+    rows.
     """
 
     def compute(texts: pa.Array) -> Iterator[Sequence]:

@@ -38,7 +38,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     Nothing faulty is dropped; it is named in `problems`. Of calls with one id the first gets the
     results, and a result without a call stays at its own turn. Repeated rows count once. Tied turns
     are ordered by a digest of their content, and null turns come last. A null `conv_id` is one more
-    conversation. Null roles and texts are written as JSON nulls. Other columns are ignored.
+    conversation. Null roles and texts are written as JSON nulls, and empty and very long texts as
+    they are. Other columns are ignored, and an empty table gives no rows.
     """
     return reduce(DataFrame.unionByName, _numbered(messages, tools))
 

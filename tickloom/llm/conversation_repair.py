@@ -230,7 +230,7 @@ def _chosen() -> Column:
 
 
 def _edited_turns() -> Column:
-    """The `turns` after the edits of the `audit`. New roles alternate back from the state `after`."""
+    """The `turns` as edited by the `audit`. New roles alternate back from the state `after`."""
 
     def edited(edit: Column, place: Column) -> Column:
         passed = F.length(F.replace(F.left("audit", place), F.lit("I")))

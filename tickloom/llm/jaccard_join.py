@@ -159,7 +159,7 @@ def _overlapping_roots(
     bits = F.aggregate(F.array_compact(F.map_values(common)), F.lit(0), lambda n, more: n + more)
     most = F.least(bits + F.least("x.folded", "y.folded"), "x.largest", "y.largest")
     smallest = F.col("x.smallest") + F.col("y.smallest")
-    return pairs.where((100 + min_percent) * most >= min_percent * smallest).select("block", "other")
+    return pairs.where((100 + min_percent) * most >= min_percent * smallest).drop("x", "y")
 
 
 def _roots(sets: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.bpe import encode_documents
 from tickloom.llm.byte_pairs import BytePairCodec
+from tickloom.llm.chat import format_conversations
 from tickloom.llm.conversation_repair import audit_conversations
 from tickloom.llm.corpus import (
     is_held_out,
@@ -26,6 +27,8 @@ from tickloom.llm.pii import DISCOVERED, find_personal_data
 from tickloom.llm.pii_detectors import DETECTORS
 from tickloom.llm.quality_rules import judge_quality
 from tickloom.llm.repeated_passages import remove_repeated_passages
+from tickloom.llm.simhash import fingerprints, with_neighbours
+from tickloom.sources.scratch import materialize
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 SUBWORD_FILE = "piece_bpe_32k.model"
@@ -37,6 +40,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(read_documents(spark, folder))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash, and how many other documents lie within three bits of it."""
+    return with_neighbours(materialize(fingerprints(read_documents(spark, folder)), "fingerprints"))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     codec = BytePairCodec(tokenizer_path(BYTE_PAIR_FILE))
@@ -48,6 +56,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as canonical JSON. No tool is declared, so any call is marked unknown."""
+    return format_conversations(read_conversations(spark, folder), tools={})
+
+
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under subword and word models fitted to nine in ten."""
     vocabulary = load_vocabulary(tokenizer_path(SUBWORD_FILE))
@@ -84,7 +97,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's slot in a mix that damps the oversized sources."""
+    """The slots of each document's pieces in a mix that damps the oversized sources."""
     docs = read_documents(spark, folder)
     return schedule_sources(docs, flattened_weights(docs))
 

@@ -28,9 +28,11 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     """The `keys` and the 64-bit `fingerprint` of each text.
 
     Terms are the distinct lower-cased words. Each votes with its hash for or against every bit,
-    with its length as weight, since short words are the common ones. A tie gives 0, so null, empty
-    and wordless texts have the fingerprint 0. Keys may be null. Rows equal in keys and text give
-    one row. Other columns are ignored. Votes are summed before the shuffle.
+    with its length as weight, since short words are the common ones. No term weighs more than
+    `MAX_TERM_WEIGHT`, so that one long address cannot outvote a text. A tie gives 0, so null, empty
+    and wordless texts have the fingerprint 0. A text of any length votes with all its terms. Keys
+    may be null. Rows equal in keys and text give one row. Other columns are ignored, and an empty
+    table gives no rows. Votes are summed before the shuffle.
     """
     texts = docs.select(
         F.struct(*keys).alias("keys"),
@@ -53,6 +55,21 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFram
     return voted.select("keys.*", "fingerprint")
 
 
+def compare_versions(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `keys`, the fingerprints of `text` and `edited`, and their likeness as `near_edited`.
+
+    The keys must tell different rows apart. Otherwise the rules of `fingerprints` apply.
+    """
+    version = F.posexplode(F.array("text", "edited")).alias("edits", "text")
+    prints = fingerprints(docs.select(F.struct(*keys).alias("row"), version), ["row", "edits"])
+    both = prints.groupBy("row").agg(
+        F.min_by("fingerprint", "edits").alias("fingerprint"),
+        F.max_by("fingerprint", "edits").alias("edited_fingerprint"),
+    )
+    near = likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited")
+    return both.select("row.*", "fingerprint", "edited_fingerprint", near)
+
+
 def distance(first: Column, second: Column) -> Column:
     """In how many bits two fingerprints differ."""
     return F.bit_count(first.bitwiseXOR(second))
