@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -81,12 +82,16 @@ class Location:
             self.move_to(parent / SUPERSEDED / version)
         draft.move_to(self)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all below this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 
-    def new_folder(self, label: str, keep: bool) -> Location:
+    def new_folder(self, label: str, keep: bool) -> OwnFolder:
         """Make a uniquely named subfolder. Unless kept, it goes when the application ends."""
-        folder = self / f"{label}-{uuid4().hex}"
+        folder = OwnFolder(self.spark, f"{self.path}/{label}-{uuid4().hex}")
         folder.make_folder()
         if not keep:
             self._system.deleteOnExit(folder._handle)
@@ -99,4 +104,16 @@ class Location:
         try:
             yield folder
         finally:
-            self._system.delete(folder._handle, True)
+            folder.remove()
+
+
+class OwnFolder(Location):
+    """A folder that this run made with `new_folder`. No other kind can be removed."""
+
+    def remove(self) -> None:
+        self._system.delete(self._handle, True)
+
+
+def literal_path(path: str) -> str:
+    """The path as Spark's readers need it, which would take some characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

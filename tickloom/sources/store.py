@@ -1,6 +1,6 @@
 """Parquet tables that a job keeps between runs, and changes all at once or not at all.
 
-Spark writes every change into a new folder. A small numbered JSON file, published last, names
+Spark writes every change into a new folder. An entry in the `commit_log`, published last, names
 the folders that now make up each table. So a job that stops halfway leaves the earlier tables
 readable, and its progress notes can never disagree with its data. One job writes a store at a time.
 """
@@ -8,17 +8,18 @@ readable, and its progress notes can never disagree with its data. One job write
 from __future__ import annotations
 
 import copy
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, slot
-from tickloom.sources.files import Location
+from tickloom.operators.lookup import lookup_join
+from tickloom.sources import commit_log
+from tickloom.sources.files import Location, OwnFolder
 from tickloom.sources.sizes import is_small
 
 Day = date | None
@@ -26,11 +27,16 @@ Day = date | None
 # Table names that many jobs share.
 RESULTS = "results"
 QUARANTINE = "quarantine"
+# The column that tells `revise` what a row is, and its values.
+CHANGE = "_change"
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
 _COMMITS = "commits"
 _DAY_COLUMN = "stored_day"
 _NO_DAY = "none"
 _FEW_DAYS = 14
+_VERSION = "_version"
+_FOLDERS_PER_MERGE = 16
 
 
 class Tables:
@@ -63,8 +69,8 @@ class Tables:
         entry = self._contents["tables"][table]
         labels = entry["folders"] if days is None else sorted({_label(day) for day in days})
         folders = [folder for label in labels for folder in entry["folders"].get(label, [])]
-        reader = self._root.spark.read.schema(entry["schema"])
-        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
+        rows = self._scan(entry, folders)
+        return _resolved(rows, entry["key"], entry["by_day"]) if "key" in entry else rows
 
     def with_stored(
         self, table: str, frame: DataFrame, days: Collection[Day] | None = None
@@ -74,6 +80,11 @@ class Tables:
             return frame
         return frame.unionByName(self.read(table, days), allowMissingColumns=True)
 
+    def _scan(self, entry: dict[str, Any], folders: Sequence[str]) -> DataFrame:
+        revisions = f", {CHANGE} string, {_VERSION} long" if "key" in entry else ""
+        reader = self._root.spark.read.schema(entry["schema"] + revisions)
+        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
+
 
 class Commit(Tables):
     """Changes under way. Reading from a commit shows what it has written so far.
@@ -82,6 +93,12 @@ class Commit(Tables):
     rewrite only the days they touch. `days` are the days of the change, where they are known.
     """
 
+    def __init__(self, store: TableStore, notes: dict[str, Any]) -> None:
+        super().__init__(store._root, copy.deepcopy(store._contents))
+        self._contents["number"] += 1
+        self.notes.update(notes)
+        self._store = store
+
     def append(
         self,
         table: str,
@@ -121,22 +138,58 @@ class Commit(Tables):
         self._forget(table, days)
         self._write(table, rows, by_day)
 
+    def revise(
+        self, table: str, changes: DataFrame, key: str, by_day: str, days: Collection[Day]
+    ) -> None:
+        """Change rows without rewriting their days. Reading resolves it, and `compact` for good.
+
+        Each row's `CHANGE` says whether it is new, or updates or deletes the stored row with the
+        same key and time.
+        """
+        self._entry(table)["key"] = key
+        version = F.lit(self._contents["number"]).cast("long")
+        self.append(table, changes.withColumn(_VERSION, version), by_day, days)
+
+    def merge_small_folders(self) -> None:
+        """Where this commit has added to many folders of like size, put one in their place.
+
+        A day then has few folders however many appends it took, and each row is rewritten only as
+        often as its folder grows severalfold.
+        """
+        for table, entry in self._contents["tables"].items():
+            changed = commit_log.changed_days(self._store._contents, self._contents, table)
+            for folders in (own for own in changed.values() if len(own) >= _FOLDERS_PER_MERGE):
+                count = _like_sized((self._root / folder).size() for folder in reversed(folders))
+                if count >= _FOLDERS_PER_MERGE:
+                    folder, target = self._new_folder(table)
+                    rows = self._scan(entry, folders[-count:]).hint("rebalance")
+                    rows.write.mode("append").parquet(target.path)
+                    folders[-count:] = [folder]
+
+    def _entry(self, table: str) -> dict[str, Any]:
+        return self._contents["tables"].setdefault(table, {"folders": {}})
+
+    def _new_folder(self, table: str) -> tuple[str, Location]:
+        target = (self._root / table).new_folder(str(self._contents["number"]), keep=True)
+        if self._store.keep_versions is not None:
+            self._store._last_used[target] = self._contents["number"]
+        return target.path.removeprefix(f"{self._root.path}/"), target
+
     def _forget(self, table: str, days: Collection[Day] | None) -> None:
         if table in self:
             for day in self.days(table) if days is None else days:
                 self._contents["tables"][table]["folders"].pop(_label(day), None)
 
     def _write(self, table: str, frame: DataFrame, by_day: str | None) -> None:
-        entry = self._contents["tables"].setdefault(table, {"folders": {}})
-        entry.update(schema=frame.schema.toNullable().toDDL(), by_day=by_day)
-        folder = f"{table}/{uuid4().hex}"
-        target = self._root / folder
+        entry, schema = self._entry(table), frame.drop(CHANGE, _VERSION).schema
+        entry.update(schema=schema.toNullable().toDDL(), by_day=by_day)
+        folder, target = self._new_folder(table)
         if by_day is None:
-            frame.write.parquet(target.path)
+            frame.write.mode("append").parquet(target.path)
             entry["folders"].setdefault(_NO_DAY, []).append(folder)
             return
         day = F.coalesce(F.col(by_day).cast("date").cast("string"), F.lit(_NO_DAY))
-        frame.withColumn(_DAY_COLUMN, day).write.partitionBy(_DAY_COLUMN).parquet(target.path)
+        frame.withColumn(_DAY_COLUMN, day).write.parquet(target.path, "append", _DAY_COLUMN)
         for name in target.names():
             column, _, label = name.partition("=")
             if column == _DAY_COLUMN:
@@ -144,15 +197,21 @@ class Commit(Tables):
 
 
 class TableStore(Tables):
-    """A job's folder of tables, opened at its last finished commit."""
+    """A job's folder of tables, opened at its last finished commit.
+
+    By default nothing is ever removed. With `keep_versions`, a folder that this very object wrote
+    goes once none of that many latest commits uses it. Readers must be done with it by then.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(Location(spark, folder), {"number": 0, "notes": {}, "tables": {}})
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int | None = None) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("At least the present version must be kept")
+        root = Location(spark, folder)
+        super().__init__(root, commit_log.read_latest(root / _COMMITS))
         self.spark = spark
-        self.folder = self._root.path
-        finished = [name for name in (self._root / _COMMITS).names() if name.endswith(".json")]
-        if finished:
-            self._contents = (self._root / _COMMITS / finished[-1]).read_json()
+        self.folder = root.path
+        self.keep_versions = keep_versions
+        self._last_used: dict[OwnFolder, int] = {}
 
     def require_unchanged(self, **settings: Any) -> None:
         """Fail if earlier runs used other settings. New ones are noted by the next commit."""
@@ -169,23 +228,34 @@ class TableStore(Tables):
                     commit.replace(table, self.read(table, days), entry["by_day"], days)
 
     def unused_folders(self) -> list[str]:
-        """The data folders that no table uses any more. The store itself never removes any."""
-        unused = []
-        for table, entry in self._contents["tables"].items():
-            used = {path.split("/")[1] for paths in entry["folders"].values() for path in paths}
-            home = self._root / table
-            unused += [f"{home.path}/{name}" for name in home.names() if name not in used]
-        return unused
+        """The data folders that no table uses any more."""
+        homes, used = (self._root / table for table in self._contents["tables"]), self._used()
+        folders = (f"{home.path}/{name}" for home in homes for name in home.names())
+        return [folder for folder in folders if folder not in used]
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Commit]:
         """Gather changes and notes, which take effect together if the block ends without error."""
-        contents = copy.deepcopy(self._contents)
-        contents["number"] += 1
-        contents["notes"].update(notes)
-        yield Commit(self._root, contents)
-        (self._root / _COMMITS / f"{contents['number']:012d}.json").publish_json(contents)
-        self._contents = contents
+        commit = Commit(self, notes)
+        yield commit
+        commit_log.publish(self._root / _COMMITS, self._contents, commit._contents)
+        self._contents = commit._contents
+        if self.keep_versions is not None:
+            self._expire()
+
+    def _used(self) -> set[str]:
+        entries = self._contents["tables"].values()
+        paths = (path for entry in entries for own in entry["folders"].values() for path in own)
+        return {"/".join([self.folder, *path.split("/")[:2]]) for path in paths}
+
+    def _expire(self) -> None:
+        used, number = self._used(), self._contents["number"]
+        for folder, last_used in list(self._last_used.items()):
+            if folder.path in used:
+                self._last_used[folder] = number
+            elif number - last_used >= self.keep_versions:
+                folder.remove()
+                del self._last_used[folder]
 
 
 def days_of(frame: DataFrame, time: str) -> list[Day]:
@@ -198,6 +268,25 @@ def with_eves(days: Collection[Day]) -> set[Day]:
     return {*days, *(day - DAY for day in days if day not in (None, date.min))}
 
 
+def _resolved(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """The rows that no later one revises. Revisions are few, so they serve as a lookup."""
+    revisions = rows.where(F.col(CHANGE).isin(UPDATE, DELETE))
+    revisions = revisions.select(key, time, _VERSION).toDF(key, "_revised_time", "_revised_in")
+    is_outdated = F.zeroifnull(_VERSION) < F.col("_revised_in")
+    is_outdated &= F.col(time).eqNullSafe(F.col("_revised_time"))
+    present = rows.where(~F.col(CHANGE).eqNullSafe(DELETE))
+    return lookup_join(present, revisions, [key], "left_anti", is_outdated).drop(CHANGE, _VERSION)
+
+
+def _like_sized(sizes: Iterable[int]) -> int:
+    """How many leading sizes can be merged without any of them being over half of their sum."""
+    count = total = largest = 0
+    for number, size in enumerate(sizes, start=1):
+        total, largest = total + size, max(largest, size)
+        count = number if 2 * largest <= total else count
+    return count
+
+
 def _gathered(frame: DataFrame, time: str | None, days: Collection[Day] | None) -> DataFrame:
     """Rows of many days, shuffled so that not every task writes a small file for every day."""
     if time is None or (days is not None and len(days) <= _FEW_DAYS):
