@@ -5,18 +5,17 @@ from __future__ import annotations
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
 from tickloom.functions.values import holds
 from tickloom.fx import reach
 from tickloom.fx.conversion import PRICE_COLUMNS, RULE_TERMS, SPOT_TOLERANCE, convert_prices
-from tickloom.operators.series import has_keys
 from tickloom.quality.keys import require_one_rule_per_pair
 from tickloom.sources.schemas import SPOTS
 from tickloom.sources.scratch import materialize, scratch_scope
-from tickloom.sources.store import QUARANTINE, RESULTS, Commit, days_of
+from tickloom.sources.store import QUARANTINE, RESULTS, Commit, Tables, days_of
 from tickloom.streaming.clock import advance, is_out_of_order, refusal
 from tickloom.streaming.job import StreamingJob, excerpt
 
@@ -29,6 +28,7 @@ class StreamingConversion(StreamingJob):
     Takes the price feed and the spot feed. A stream-to-stream join would pair every price with
     every spot of its hour, on one task per pair. Instead, the few hours of ticks that still matter
     wait in a table, and each batch runs the sliced as-of join on the prices that have ripened.
+    A batch only appends to that table. Spent ticks are cleared out once they are its greater part.
     Timely rows whose file comes out of order wait in quarantine for a repair or the end of input.
     """
 
@@ -59,29 +59,31 @@ class StreamingConversion(StreamingJob):
         )
 
     def _absorb(self, commit: Commit, batch: DataFrame) -> None:
-        is_price, time = F.col("is_price"), F.col("ts")
-        # Each feed has its own horizon, so either may lag behind the other.
-        prices_in = commit.noted_time("prices_in") or datetime.min
-        spots_in = commit.noted_time("spots_in") or datetime.min
+        is_price = F.col("is_price")
+        prices_in, spots_in = _horizons(commit)
         problem = F.when(is_price, refusal("ts", min(prices_in, spots_in))).otherwise(
             refusal("ts", spots_in)
         )
-        commit.append(QUARANTINE, batch.withColumn("problem", problem).where(has_keys("problem")))
-        ticks = commit.with_stored(_WAITING, batch.where(problem.isNull()))
-
-        arrivals = dict(batch.groupBy("is_price").agg(F.max("received_at")).collect())
-        prices_in = advance(prices_in, arrivals.get(True), self.slack)
-        spots_in = advance(spots_in, arrivals.get(False), self.slack)
-        commit.notes.update(prices_in=prices_in.isoformat(), spots_in=spots_in.isoformat())
-
-        awaits_spots = holds(time >= instant(spots_in))
-        awaits_prices = time + F.lit(SPOT_TOLERANCE) >= instant(min(prices_in, spots_in))
-        self._deliver(commit, ticks.where(~(is_price & awaits_spots)))
-        waits = F.when(is_price, awaits_spots).otherwise(awaits_prices)
-        commit.replace(_WAITING, ticks.where(waits))
+        arrivals = (F.max(F.when(feed, F.col("received_at"))) for feed in (is_price, ~is_price))
+        last_price, last_spot, refused = batch.agg(*arrivals, F.count(problem)).first()
+        if refused or QUARANTINE not in commit:
+            commit.append(QUARANTINE, batch.withColumn("problem", problem).dropna(subset="problem"))
+        arrived = batch.where(problem.isNull())
+        logged = commit.read(_WAITING) if _WAITING in commit else arrived.limit(0)
+        ticks = arrived.unionByName(logged.where(_waits(commit)))
+
+        commit.notes["prices_in"] = advance(prices_in, last_price, self.slack).isoformat()
+        commit.notes["spots_in"] = advance(spots_in, last_spot, self.slack).isoformat()
+        waits = _waits(commit)
+        self._deliver(commit, ticks.where(~(is_price & waits)))
+        spent, needed = logged.agg(F.count_if(~waits), F.count_if(waits)).first()
+        if spent > needed:
+            commit.replace(_WAITING, ticks.where(waits))
+        else:
+            commit.append(_WAITING, arrived.where(waits))
 
     def _flush(self, commit: Commit, prices: DataFrame, spots: DataFrame) -> None:
-        self._deliver(commit, commit.read(_WAITING))
+        self._deliver(commit, commit.read(_WAITING).where(_waits(commit)))
         held = commit.read(QUARANTINE)
         if not (timely := held.where(is_out_of_order())).isEmpty():
             self._revise(commit, timely, spots, held.where(~is_out_of_order()))
@@ -105,3 +107,15 @@ class StreamingConversion(StreamingJob):
 
     def _convert(self, prices: DataFrame, spots: DataFrame) -> DataFrame:
         return convert_prices(prices, self.rules, spots).drop(*RULE_TERMS)
+
+
+def _horizons(tables: Tables) -> list[datetime]:
+    """How far the prices and the spots are complete. Either feed may lag behind the other."""
+    return [tables.noted_time(feed) or datetime.min for feed in ("prices_in", "spots_in")]
+
+
+def _waits(tables: Tables) -> Column:
+    """Whether a tick is a price whose spots are still due, or a spot that such prices may need."""
+    (prices_in, spots_in), time = _horizons(tables), F.col("ts")
+    awaits_prices = time + F.lit(SPOT_TOLERANCE) >= instant(min(prices_in, spots_in))
+    return holds(F.when(F.col("is_price"), time >= instant(spots_in)).otherwise(awaits_prices))

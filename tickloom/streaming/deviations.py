@@ -12,7 +12,6 @@ from tickloom.functions.times import floor_moment, instant
 from tickloom.functions.values import holds
 from tickloom.operators.grid import Grid, expand_to_grid, fill_grid
 from tickloom.operators.lookup import lookup_join
-from tickloom.operators.series import has_keys
 from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.store import QUARANTINE, RESULTS, Commit, Tables
 from tickloom.streaming.clock import advance, is_out_of_order, refusal
@@ -29,9 +28,12 @@ class StreamingDeviations(StreamingJob):
     """Writes each security and hour of a range once, as soon as the hour's timely rows are in.
 
     Silent securities keep getting rows, and a new one gets empty rows for the hours before it.
-    Between batches only the rolling state and the last few hours of snapshots are kept. Both are
-    tables, so the batch operators do the work, and a busy security is split as it is there.
     Timely rows whose file comes out of order wait in quarantine for a repair or the end of input.
+
+    Between batches a rolling state is kept, and a log of the snapshots that have changed it since.
+    Both are tables, so the batch operators do the work, and a busy security is split as it is
+    there. A batch only appends its own rows to the log. The log is folded into the state once that
+    frees at least as many rows as it rewrites, so it never holds much more than the state does.
     """
 
     feeds = ("price_snaps",)
@@ -61,10 +63,12 @@ class StreamingDeviations(StreamingJob):
         with scratch_scope(), self.store.commit() as commit:
             past = snaps.where(is_past)
             history = self._revise(commit, held.where(is_past), past, held.where(~is_past), cutoff)
-            if _STATE in commit and not self.has_ended:
+            if not self.has_ended:
                 revised = history.select("security_id").distinct()
-                sound = commit.read(_STATE).join(revised, "security_id", "left_anti")
-                commit.replace(_STATE, rolling_state(history, self.length).unionByName(sound))
+                logged = commit.read(_WAITING)
+                sound = _history(commit, logged, cutoff).join(revised, "security_id", "left_anti")
+                history = history.unionByName(sound, allowMissingColumns=True)
+                self._fold(commit, history, logged.where(~is_past))
         return self.result()
 
     def _plan(self, snaps: DataFrame) -> DataFrame:
@@ -73,18 +77,29 @@ class StreamingDeviations(StreamingJob):
     def _absorb(self, commit: Commit, batch: DataFrame) -> None:
         cutoff = _cutoff(commit)
         problem = refusal("snap_time", cutoff)
-        commit.append(QUARANTINE, batch.withColumn("problem", problem).where(has_keys("problem")))
-        snaps = commit.with_stored(_WAITING, keyed(batch.where(problem.isNull())))
+        last_arrival, refused = batch.agg(F.max("received_at"), F.count(problem)).first()
+        if refused or QUARANTINE not in commit:
+            commit.append(QUARANTINE, batch.withColumn("problem", problem).dropna(subset="problem"))
+        arrived = keyed(batch.where(problem.isNull()))
 
-        last_arrival = batch.agg(F.max("received_at")).first()[0]
         next_cutoff = floor_moment(advance(cutoff, last_arrival, self.slack))
-        is_ripe = F.col("snap_time") < instant(next_cutoff)
         if next_cutoff > cutoff:
-            history = commit.with_stored(_STATE, snaps.where(is_ripe))
+            logged = commit.with_stored(_WAITING, arrived)
+            history = _history(commit, logged, next_cutoff)
             self._publish(commit, history, cutoff, next_cutoff)
-            commit.replace(_STATE, rolling_state(history, self.length))
             commit.notes["cutoff"] = next_cutoff.isoformat()
-        commit.replace(_WAITING, snaps.where(~is_ripe))
+            is_ripe = F.col("snap_time") < instant(next_cutoff)
+            ripe, unripe = logged.agg(F.count_if(is_ripe), F.count_if(~is_ripe)).first()
+            if ripe > unripe + commit.notes.get("state_rows", 0):
+                self._fold(commit, history, logged.where(~is_ripe))
+                return
+        commit.append(_WAITING, arrived)
+
+    def _fold(self, commit: Commit, history: DataFrame, later: DataFrame) -> None:
+        """Make the state stand for a history, and start the log afresh with the later rows."""
+        commit.replace(_STATE, rolling_state(history, self.length))
+        commit.replace(_WAITING, later)
+        commit.notes["state_rows"] = commit.read(_STATE).count()
 
     def _flush(self, commit: Commit, snaps: DataFrame) -> None:
         history = commit.with_stored(_STATE, commit.read(_WAITING))
@@ -119,9 +134,9 @@ class StreamingDeviations(StreamingJob):
             else:
                 hourly = hourly_deviations(history, due, self.length)
             commit.append(RESULTS, hourly, "snap_time", due.days)
-        if published:
-            securities = history.select("security_id").distinct()
-            newcomers = securities.join(commit.read(_STATE), "security_id", "left_anti")
+        firsts = history.groupBy("security_id").agg(F.min("snap_time").alias("first_time"))
+        newcomers = firsts.where(F.col("first_time") >= instant(since)).select("security_id")
+        if published and not newcomers.isEmpty():
             blanks = expand_to_grid(newcomers, "snap_time", published).withColumns(
                 {name: F.lit(None).cast("double") for name in DEVIATIONS}
             )
@@ -138,6 +153,11 @@ class StreamingDeviations(StreamingJob):
         return fill_grid(rows, SNAPSHOTS, DEVIATIONS, due).drop("observed")
 
 
+def _history(tables: Tables, logged: DataFrame, before: datetime) -> DataFrame:
+    """Rows that stand for all timely snapshots before a time."""
+    return tables.with_stored(_STATE, logged.where(F.col("snap_time") < instant(before)))
+
+
 def _cutoff(tables: Tables) -> datetime:
-    """The whole hour before which all timely snapshots have gone into the state."""
+    """The whole hour before which all timely snapshots are in, and all hours are published."""
     return tables.noted_time("cutoff") or datetime.min

@@ -34,6 +34,9 @@ class StreamingJob(ABC):
     The result at the end of input is the same for any order of files. Jobs that publish by a
     horizon do least work if batches come in order of `received_at`, give or take `slack`.
     Within a batch any order will do, and `replay` puts an archive of any size into that order.
+
+    The small folders that batches leave are merged as they pile up. `keep_versions` lets the store
+    remove those that it has replaced, so that the job's storage follows its tables and not its age.
     """
 
     feeds: ClassVar[tuple[str, ...]]
@@ -43,9 +46,13 @@ class StreamingJob(ABC):
     """Whether `_absorb` reads a batch several times, so that caching it pays."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, slack: timedelta = timedelta(minutes=5)
+        self,
+        spark: SparkSession,
+        folder: str,
+        slack: timedelta = timedelta(minutes=5),
+        keep_versions: int | None = None,
     ) -> None:
-        self.store = TableStore(spark, folder)
+        self.store = TableStore(spark, folder, keep_versions)
         self.slack = slack
 
     @property
@@ -129,6 +136,7 @@ class StreamingJob(ABC):
         try:
             with scratch_scope(), self.store.commit(batch=number) as commit:
                 self._absorb(commit, batch)
+                commit.merge_small_folders()
         finally:
             batch.unpersist()
 
