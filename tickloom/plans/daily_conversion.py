@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.values import nan_to_null
 from tickloom.fx import reach
 from tickloom.fx.conversion import (
     PRICE_COLUMNS,
@@ -18,16 +19,26 @@ from tickloom.fx.conversion import (
     convert_prices,
     spot_rates,
 )
-from tickloom.operators.lookup import without_keys
+from tickloom.operators.lookup import lookup_join
 from tickloom.operators.series import with_keys
 from tickloom.quality.keys import require_one_rule_per_pair
 from tickloom.sources.files import Location
 from tickloom.sources.readers import day_of
 from tickloom.sources.scratch import materialize, scratch_folder, scratch_scope
-from tickloom.sources.store import Commit, Day, TableStore, with_eves
+from tickloom.sources.store import (
+    CHANGE,
+    DELETE,
+    INSERT,
+    UPDATE,
+    Commit,
+    Day,
+    TableStore,
+    with_eves,
+)
 
 CONVERTED = "converted"
 SPOTS = "spots"
+_OUTCOME = "spot_mid_rate", "new_price", "comments"
 
 
 @dataclass
@@ -128,22 +139,44 @@ def _load(
 ) -> None:
     """Convert a delivery's prices, and again the stored ones in the hours that its spots reach.
 
-    The other prices of the same days are carried over as they are. Other days are not read.
+    Only the new prices are written, and those whose outcome has changed. Other days are not read.
     """
     prices, spots = prices.select(*PRICE_COLUMNS), spot_rates(spots)
-    stored = commit.read(CONVERTED, days) if CONVERTED in commit else None
     if is_repeat:
         spots = spots.subtract(commit.read(SPOTS, days))
     commit.append(SPOTS, spots, by_day="ts", days=days)
     known_spots = commit.read(SPOTS, with_eves(days))
-    if stored is None:
-        rows = _convert(prices, rules, known_spots)
-    else:
-        stored = without_keys(stored, prices, ["price_id"])
-        hours = materialize(reach.hours_reached(spots), "reached")
-        prices = prices.union(reach.within(stored, hours).select(*PRICE_COLUMNS))
-        rows = _convert(prices, rules, known_spots).unionByName(reach.outside(stored, hours))
-    commit.replace(CONVERTED, rows, by_day="ts", days=days)
+    if CONVERTED not in commit:
+        commit.append(CONVERTED, _convert(prices, rules, known_spots), by_day="ts", days=days)
+        return
+
+    prices, stored, withdrawn = _settle_resent(prices, commit.read(CONVERTED, days))
+    reached = reach.within(stored, materialize(reach.hours_reached(spots), "reached"))
+    reached = reached.select(*PRICE_COLUMNS, F.struct(*_OUTCOME).alias("earlier"))
+    rows = _convert(prices.unionByName(reached, allowMissingColumns=True), rules, known_spots)
+    change = F.when(F.col("earlier").isNull(), INSERT).otherwise(UPDATE)
+    changes = rows.where(~F.col("earlier").eqNullSafe(F.struct(*_OUTCOME)))
+    changes = changes.withColumn(CHANGE, change).drop("earlier")
+    changes = changes.unionByName(withdrawn, allowMissingColumns=True)
+    commit.revise(CONVERTED, changes, "price_id", by_day="ts", days=days)
+    commit.merge_small_folders()
+
+
+def _settle_resent(prices: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The prices that bring news, the stored rows that stand, and deletions for the others.
+
+    A price that comes again as it was is dropped. One that differs takes its stored row's place.
+    """
+    terms = F.struct("ts", "ccy_pair", nan_to_null("price").alias("price"))
+    offered = prices.select("price_id", terms.alias("offered"))
+    is_same = (terms == F.col("offered")).alias("is_same")
+    resent = stored.join(offered, "price_id").select("price_id", "ts", is_same)
+    resent = materialize(resent, "resent")
+    same, withdrawn = resent.where("is_same"), resent.where("NOT is_same")
+    if not resent.isEmpty():
+        prices = lookup_join(prices, same.select("price_id"), ["price_id"], "left_anti")
+        stored = lookup_join(stored, withdrawn.select("price_id"), ["price_id"], "left_anti")
+    return prices, stored, withdrawn.select("price_id", "ts", F.lit(DELETE).alias(CHANGE))
 
 
 def _convert(prices: DataFrame, rules: DataFrame, spots: DataFrame) -> DataFrame:
