@@ -28,6 +28,7 @@ SQL_OF = {
     jobs.fx_rule_history: jobs_sql.RULE_HISTORY,
     jobs.fx_conversion_daily_upsert: jobs_sql.CONVERTED_PRICE_TABLE,
     jobs.snap_corrections_merge: jobs_sql.MERGED_SNAPSHOTS,
+    jobs.archive_old_snapshots: jobs_sql.SNAPSHOT_TIERS,
     jobs.stdev_save_state: jobs_sql.SAVED_STATE,
     jobs.stdev_resume_from_state: jobs_sql.RESUMED_DEVIATIONS,
     jobs.stdev_hourly_runs: jobs_sql.SCHEDULED_DEVIATIONS,

@@ -13,24 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.defaults import REPORT_HOURS
 from tickloom.operators.grid import Grid
+from tickloom.plans.archive import SnapshotArchive
 from tickloom.plans.both_jobs import Folders, run_jobs
 from tickloom.plans.conversion_job import CONVERTED_PRICES, ConversionFiles, run_conversion
 from tickloom.plans.daily_conversion import load_deliveries
-from tickloom.plans.deviation_job import SNAPSHOT_FILE, publish_one_hour, run_deviations
+from tickloom.plans.deviation_job import (
+    SNAPSHOT_FILE,
+    publish_one_hour,
+    read_history,
+    run_deviations,
+)
+from tickloom.plans.drop_folder import run_from_drop_folder
 from tickloom.plans.hourly_schedule import HourlySchedule
-from tickloom.plans.landing import account_for, land_delivery, land_feed
+from tickloom.plans.input_files import account_for_files
+from tickloom.plans.landing import account_for, feed_files, land_delivery, land_feed
+from tickloom.plans.reconciliation import reconcile
 from tickloom.plans.results import was_valid
 from tickloom.quality.gate import input_verdicts
 from tickloom.quality.keys import RepeatedRules
 from tickloom.session import build_session
 from tickloom.sources import schemas
-from tickloom.sources.deliveries import incomplete_files, list_files
+from tickloom.sources.deliveries import Delivery, IncompleteFiles
 from tickloom.sources.files import Location
 from tickloom.sources.readers import (
-    is_standard,
     read_delivery,
     read_rules,
     read_table,
+    require_standard,
     stream_table,
     table_path,
 )
@@ -76,6 +85,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for row in error.violations.toLocalIterator():
             log.error("The pair %r has %d rules", row.ccy_pair, row.row_count)
         return FAILED
+    except IncompleteFiles as error:
+        for complaint in error.complaints():
+            log.error("%s", complaint)
+        return FAILED
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return FAILED
@@ -83,7 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> int:
     """Convert all prices and publish them as CSV."""
-    files = ConversionFiles(options.prices, options.rules, options.spots)
+    files = _fx_files(options)
     run = run_conversion(spark, options.input, options.output, files, for_analysts=options.analysts)
     return 0 if run.is_valid else INVALID
 
@@ -98,7 +111,7 @@ def _both(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the conversion and then the deviations, and show what each wrote."""
     rates = Folders(options.input, options.output)
     stdev = Folders(options.stdev_input or options.input, options.stdev_output or options.output)
-    files = ConversionFiles(options.prices, options.rules, options.spots)
+    files = _fx_files(options)
     hours = Grid(options.start, options.end)
     run_jobs(spark, rates, stdev, hours, files, options.snapshots).show(truncate=False)
     return 0 if was_valid(spark, f"{rates.output}/{CONVERTED_PRICES}") else INVALID
@@ -106,14 +119,47 @@ def _both(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _at_hour(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish every security's deviations at one hour as CSV."""
-    snaps = read_delivery(spark, f"{options.input}/{options.snapshots}", schemas.SNAPSHOTS)
+    snaps = read_history(spark, options.input, options.hour, options.window, options.snapshots)
     publish_one_hour(snaps, options.output, options.hour, options.window)
 
 
+def _drop(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Store what is new in a drop folder, and publish both results from all stored rows."""
+    folders = options.input, options.tables, options.output
+    hours = Grid(options.start, options.end)
+    run = run_from_drop_folder(spark, *folders, hours, _fx_files(options), options.snapshots)
+    run.account().show()
+    return 0 if run.conversion.is_valid else INVALID
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Compare a published conversion CSV with a fresh conversion, and export the disagreements."""
+    run = reconcile(spark, options.input, options.published, options.output, _fx_files(options))
+    for kind, groups in run.findings.items():
+        print(kind, groups, sep="\t")
+    return 0 if run.is_valid else INVALID
+
+
+def _check_files(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List every feed file with its rows, the columns it lacks, and what can be loaded of it."""
+    status = 0
+    for table, name in feed_files(_fx_files(options), options.snapshots).items():
+        files = account_for_files(spark, f"{options.input}/{name}", table)
+        for row in files.orderBy("file").toLocalIterator():
+            print(*row, sep="\t")
+            status = INVALID if row.missing_columns else status
+    return status
+
+
+def _fx_files(options: argparse.Namespace) -> ConversionFiles:
+    return ConversionFiles(options.prices, options.rules, options.spots)
+
+
 def _land(spark: SparkSession, options: argparse.Namespace) -> int:
     """Add a vendor's delivery to a folder of typed tables, and show what they hold."""
-    files = ConversionFiles(options.prices, options.rules, options.spots)
-    refused = land_delivery(spark, options.input, options.output, files, options.snapshots)
+    files = _fx_files(options)
+    folders = options.input, options.output
+    refused = land_delivery(spark, *folders, files, options.snapshots, options.append_only)
     for row in account_for(spark, options.output).orderBy("table_name", "event_date").collect():
         print(*row, sep="\t")
     return INVALID if refused else 0
@@ -121,16 +167,12 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the inputs of both jobs, and fail if a file lacks a column or any check fails."""
-
-    def feed(name: str, table: str) -> DataFrame:
-        path, schema = f"{options.input}/{name}", schemas.BY_TABLE[table]
-        if lacking := incomplete_files(spark, list(list_files(spark, path).values()), schema):
-            raise ValueError(f"Files lack columns: {lacking}")
-        return read_delivery(spark, path, schema)
-
     rules = read_rules(spark, f"{options.input}/{options.rules}")
-    prices, spots = feed(options.prices, "fx_prices"), feed(options.spots, "fx_spots")
-    input_verdicts(prices, rules, spots, feed(options.snapshots, "price_snaps"), strict=True)
+    prices, spots, snaps = (
+        read_delivery(spark, f"{options.input}/{name}", schemas.BY_TABLE[table])
+        for table, name in feed_files(_fx_files(options), options.snapshots).items()
+    )
+    input_verdicts(prices, rules, spots, snaps, strict=True)
 
 
 def _schedule(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -148,23 +190,33 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     load_deliveries(TableStore(spark, options.output), prices, rules, spots, options.through)
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add new snapshots to the live table, and archive those that no hour from a cutoff needs."""
+    tables = SnapshotArchive(TableStore(spark, options.output), options.window)
+    tables.add(_growing_feed(spark, options, options.snapshots, "price_snaps"))
+    tables.archive_before(options.cutoff)
+
+
 def _growing_feed(
     spark: SparkSession, options: argparse.Namespace, name: str, table: str
 ) -> DataFrame:
-    """A feed for a job that runs again and again. A vendor's files are landed, for lasting ids."""
-    folder, path = options.input, f"{options.input}/{name}"
-    if path != table_path(folder, table) or not is_standard(spark, path, table):
+    """A feed for a job that runs again and again. A vendor's files are landed, for lasting ids.
+
+    An incomplete file stops the job, which would otherwise close a period without its rows.
+    """
+    folder, path, schema = options.input, f"{options.input}/{name}", schemas.BY_TABLE[table]
+    if path != table_path(folder, table) or not Delivery.at(spark, path, schema).is_standard():
         folder = f"{options.output}/landed"
-        land_feed(spark, path, folder, table)
+        if refused := land_feed(spark, path, folder, table, options.append_only):
+            raise IncompleteFiles(refused)
     return read_table(spark, folder, table, with_days=True)
 
 
 def _require_standard(spark: SparkSession, folder: str) -> None:
     """Fail where a declared schema would read a missing column as all nulls."""
     for table in schemas.BY_TABLE:
-        path = table_path(folder, table)
-        if Location(spark, path).exists() and not is_standard(spark, path, table):
-            raise ValueError(f"{path} must have {schemas.BY_TABLE[table].toDDL()}; `land` it first")
+        if Location(spark, table_path(folder, table)).exists():
+            require_standard(spark, folder, table)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -176,7 +228,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         needs = [read_table(spark, options.input, "fx_rules")]
     elif job_class is StreamingDeviations:
         needs = [Grid(options.start, options.end), options.window]
-    job = job_class(spark, options.output, *needs)
+    job = job_class(spark, options.output, *needs, keep_versions=options.keep_versions)
     if options.until == "replayed":
         replay(job, options.input)
         return
@@ -225,6 +277,8 @@ def _parser() -> argparse.ArgumentParser:
         "input": dict(help="folder with the input tables"),
         "output": dict(help="folder to write to"),
         "tables": dict(help="folder in which a job keeps its tables"),
+        "published": dict(help="headed CSV with timestamp, ccy_pair, price and new_price"),
+        "cutoff": dict(type=moment, help="first hour that the live table must still serve"),
         "--stdev-input": dict(help="input folder of the second job, if it differs"),
         "--stdev-output": dict(help="output folder of the second job, if it differs"),
         "--prices": dict(default=files.prices, help="name of the price file"),
@@ -238,19 +292,26 @@ def _parser() -> argparse.ArgumentParser:
         "--through": dict(type=date.fromisoformat, help="last complete delivery, if known"),
         "--until": dict(choices=("stopped", "caught-up", "ended", "replayed"), default="stopped"),
         "--files-per-batch": dict(type=int, help="best for files that lie in order of arrival"),
+        "--keep-versions": dict(type=int, help="remove this run's older table versions"),
+        "--append-only": dict(action="store_true", help="files never change, so skip known names"),
     }
     folders, hours = ["input", "output"], ["--start", "--end"]
     fx_files = ["--prices", "--rules", "--spots"]
+    batches = ["--files-per-batch", "--keep-versions"]
     commands = {
         _convert: [*folders, *fx_files, "--analysts"],
         _deviations: [*folders, *hours, "--window", "--snapshots"],
         _both: [*folders, "--stdev-input", "--stdev-output", *hours, *fx_files, "--snapshots"],
         _at_hour: ["hour", *folders, "--window", "--snapshots"],
-        _land: [*folders, *fx_files, "--snapshots"],
+        _drop: ["input", "tables", "output", *hours, *fx_files, "--snapshots"],
+        _reconcile: ["published", *folders, *fx_files],
+        _land: [*folders, *fx_files, "--snapshots", "--append-only"],
+        _check_files: ["input", *fx_files, "--snapshots"],
         _gate: ["input", *fx_files, "--snapshots"],
-        _schedule: [*folders, *hours, "--window", "--snapshots"],
-        _daily: [*folders, *fx_files, "--through"],
-        _stream: ["job", *folders, *hours, "--window", "--until", "--files-per-batch"],
+        _schedule: [*folders, *hours, "--window", "--snapshots", "--append-only"],
+        _daily: [*folders, *fx_files, "--through", "--append-only"],
+        _archive: ["cutoff", *folders, "--window", "--snapshots", "--append-only"],
+        _stream: ["job", *folders, *hours, "--window", "--until", *batches],
         _compact: ["tables"],
         _report: ["name", *folders],
     }

@@ -9,6 +9,7 @@ from tickloom.functions.arrival import is_late
 from tickloom.fx.conversion import spot_rates
 from tickloom.operators.grid import Grid
 from tickloom.plans import loads, restatement, rule_tables, saved_state, snapshot_table
+from tickloom.plans.archive import SnapshotArchive
 from tickloom.plans.both_jobs import Folders, run_jobs
 from tickloom.plans.conversion_job import export_ruled_prices, run_conversion
 from tickloom.plans.daily_conversion import load_deliveries
@@ -105,6 +106,14 @@ def snap_corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_table.read_snapshots(store)
 
 
+def archive_old_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the snapshots, archive those that the reporting range does not need, and list both."""
+    tables = SnapshotArchive(_new_store(spark))
+    tables.add(read_snaps(spark, folder))
+    tables.archive_before(REPORT_HOURS.start)
+    return tables.tiers()
+
+
 def stdev_save_state(spark: SparkSession, folder: str) -> DataFrame:
     """Save the rolling state at a cutoff, and read it back."""
     store = _new_store(spark)

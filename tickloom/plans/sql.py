@@ -5,15 +5,19 @@ from tickloom.volatility.sql import (
     DEVIATIONS,
     END,
     HAS_KEY,
+    IN_ORDER,
     IS_TIMELY,
     QUOTES,
     REPORT_HOURS,
     SECURITY_HOURS,
+    START,
     WITHOUT_NAN,
     carried,
+    each_price,
     hourly,
     last_rows,
     number,
+    windows,
 )
 
 _CUTOFF = "TIMESTAMP '2021-11-21 12:00:00'"
@@ -155,3 +159,14 @@ SELECT security_id, snap_time, o.mid_stdev AS old_mid_stdev, n.mid_stdev AS new_
 FROM {hourly()} n
 LEFT JOIN {hourly(f"(FROM price_snaps WHERE {IS_TIMELY})")} o USING (security_id, snap_time)
 WHERE o.mid_ids IS DISTINCT FROM n.mid_ids"""
+
+_WINDOW_STARTS = each_price("max(place) FILTER ({0}_stdev IS NOT NULL) OVER security - 19")
+SNAPSHOT_TIERS = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER ({IN_ORDER}) AS place FROM {windows()} WHERE snap_time < {START}),
+spent AS (
+    SELECT snap_id FROM placed WINDOW security AS (PARTITION BY security_id)
+    QUALIFY place < least(max(place) OVER security - 18, {_WINDOW_STARTS}))
+SELECT snap_id, security_id, snap_time, {WITHOUT_NAN}, received_at,
+    if({HAS_KEY} AND snap_id NOT IN (FROM spent), 'live', 'archive') AS tier
+FROM price_snaps"""

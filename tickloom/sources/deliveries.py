@@ -2,74 +2,214 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
+from itertools import islice
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    AtomicType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tickloom.functions.times import from_epoch_micros, from_event_time, require_time
 from tickloom.operators.lookup import lookup_join
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, literal_path
+from tickloom.sources.footers import NOT_PARQUET, group_by_schema
 
 # Columns that are stamped on loading, and that a vendor's own file therefore lacks.
 ROW_LABELS = ("price_id", "snap_id")
 _ARRIVAL = "received_at"
+# A table's folders may be partitioned by the dates of these times, under these names.
+DAY_PARTITIONS = {"received_at": "received_date", "snap_time": "snap_date"}
+# Landed tables are also partitioned by the number of the load that brought their rows.
+LOAD_PARTITION = "load"
+# The column that names a row's file, where that is asked for.
+FILE_NAME = "_file_name"
 # What vendors call our columns.
 _VENDOR_NAMES = {"ts": "timestamp"}
 _ROW_BITS = 32
+_FILES_IN_MESSAGE = 20
 
 
-def list_files(spark: SparkSession, path: str) -> dict[str, str]:
-    """The data files at or below a path, in sorted order, by their names relative to its folder."""
-    require_input(spark, path)
-    listing = spark.read.schema("unread int").option("recursiveFileLookup", True).parquet(str(path))
-    parent = len(Location(spark, path).absolute_path().rpartition("/")[0]) + 1
-    return {_plain_path(file)[parent:]: unquote(file) for file in sorted(listing.inputFiles())}
+class IncompleteFiles(ValueError):
+    """Some files lack required columns. `lacking` has them all, and the message the first few."""
+
+    def __init__(self, lacking: Mapping[str, Sequence[str]]) -> None:
+        self.lacking = lacking
+        shown = "; ".join(islice(self.complaints(), _FILES_IN_MESSAGE))
+        super().__init__(f"Incomplete files ({len(lacking)}): {shown}")
+
+    def complaints(self) -> list[str]:
+        return [f"{file} has no column {', '.join(names)}" for file, names in self.lacking.items()]
+
+
+@dataclass(frozen=True)
+class DeliveredFile:
+    address: str
+    path: str
+    """The address without scheme and host."""
+    name: str
+    """The path from the folder that holds the feed."""
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Files that have the same columns in the same types."""
+
+    spark: SparkSession
+    files: Sequence[DeliveredFile]
+    partitioned_root: str | None
+    """The folder below which subfolders named `column=value` add columns to the files' own."""
+    is_parquet: bool
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows as they are stored."""
+        root = {"basePath": self.partitioned_root} if self.partitioned_root else {}
+        addresses = (literal_path(file.address) for file in self.files)
+        stored = self.spark.read.options(**root).parquet(*addresses)
+        return stored.drop(LOAD_PARTITION, *DAY_PARTITIONS.values()) if root else stored
+
+    def lacking(self, schema: StructType) -> list[str]:
+        """The columns that a vendor must send, and that these files have under neither name."""
+        columns = set(self.rows.columns if self.is_parquet else ())
+        required = (name for name in schema.names if name not in (*ROW_LABELS, _ARRIVAL))
+        return sorted(name for name in required if not {name, _VENDOR_NAMES.get(name)} & columns)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The files of one feed. Each is judged by its own columns, and read by its own types."""
 
+    spark: SparkSession
+    schema: StructType
+    layouts: Sequence[Layout]
 
-def read_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Some files with all the columns that any of them has."""
-    return spark.read.option("mergeSchema", True).parquet(*files)
+    @classmethod
+    def at(
+        cls, spark: SparkSession, path: str, schema: StructType, ignored: Collection[str] = ()
+    ) -> Delivery:
+        """Inspect the file at a path, or all below it whose names are not `ignored`."""
+        files = {f.address: f for f in list_files(spark, path) if f.name not in ignored}
+        groups = defaultdict(list)
+        for stored_schema, addresses in group_by_schema(spark, list(files)).items():
+            for file in map(files.get, addresses):
+                groups[stored_schema, _partition_columns(file)].append(file)
+        layouts = [
+            Layout(spark, own, str(path) if partitions else None, stored_schema != NOT_PARQUET)
+            for (stored_schema, partitions), own in groups.items()
+        ]
+        return cls(spark, schema, layouts)
 
+    @property
+    def files(self) -> list[DeliveredFile]:
+        """All files, in sorted order of their paths."""
+        return sorted((f for layout in self.layouts for f in layout.files), key=lambda f: f.path)
 
-def lacking_columns(columns: Sequence[str], schema: StructType) -> list[str]:
-    """The columns that a vendor must send, and that are not among these under either name."""
-    required = [name for name in schema.names if name not in (*ROW_LABELS, _ARRIVAL)]
-    return [name for name in required if not {name, _VENDOR_NAMES.get(name)} & set(columns)]
+    @property
+    def refused(self) -> dict[str, list[str]]:
+        """The files that lack required columns, and which. A broken file lacks them all."""
+        lacks = ((layout, layout.lacking(self.schema)) for layout in self.layouts)
+        return {file.address: names for layout, names in lacks if names for file in layout.files}
 
+    def complete(self) -> Delivery:
+        """The files that are not refused."""
+        return replace(self, layouts=[own for own in self.layouts if not own.lacking(self.schema)])
 
-def incomplete_files(
-    spark: SparkSession, files: Sequence[str], schema: StructType
-) -> dict[str, list[str]]:
-    """The files that lack required columns, and which.
+    def only(self, names: Collection[str]) -> Delivery:
+        """The files of some names."""
+        chosen = ([file for file in own.files if file.name in names] for own in self.layouts)
+        layouts = [replace(own, files=files) for own, files in zip(self.layouts, chosen) if files]
+        return replace(self, layouts=layouts)
 
-    Among other files, a missing column reads as all nulls. One scan therefore clears the files that
-    have a value in each column, and only the others are opened one by one.
-    """
-    if not files:
-        return {}
-    stored = read_files(spark, files)
-    filled = F.array(*(F.when(F.count(f"`{name}`") > 0, name) for name in stored.columns))
-    seen = stored.groupBy("_metadata.file_path").agg(F.array_compact(filled)).collect()
-    cleared = {_plain_path(file) for file, columns in seen if not lacking_columns(columns, schema)}
-    doubtful = (file for file in files if Location(spark, file).absolute_path() not in cleared)
-    lacks = {file: lacking_columns(spark.read.parquet(file).columns, schema) for file in doubtful}
-    return {file: names for file, names in lacks.items() if names}
+    def is_standard(self) -> bool:
+        """Whether every file has every declared column, in its declared type."""
+        declared = {(field.name, field.dataType.simpleString()) for field in self.schema}
+        return all(own.is_parquet and declared <= set(own.rows.dtypes) for own in self.layouts)
 
+    def read(self, label: str | None = None, first_file: int = 0, named: bool = False) -> DataFrame:
+        """All files as one table of the declared schema. Fails if any of them is incomplete.
 
-def conform(
-    stored: DataFrame, schema: StructType, label: str | None = None, first_file: int = 0
-) -> DataFrame:
-    """Bring files to the declared schema. Further columns follow the declared ones.
+        Further columns follow the declared ones, as text where the files disagree on their type. A
+        missing `label` is made of the file's number, counting from `first_file` or from beyond the
+        labels that other files bring, and the row's place in it. `named` adds the `FILE_NAME`.
+        """
+        if refused := self.refused:
+            raise IncompleteFiles(refused)
+        parts = [layout.rows for layout in self.layouts]
+        if not parts:
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn(FILE_NAME, F.lit("")) if named else empty
+        labelled = [part.select(label) for part in parts if label in part.columns]
+        if 0 < len(labelled) < len(parts):
+            highest = reduce(DataFrame.union, labelled).agg(F.max(F.col(label).cast("long")))
+            first_file = max(first_file, ((highest.first()[0] or 0) >> _ROW_BITS) + 1)
 
-    A missing `label` is made of the file's number, in sorted order of full paths and counting from
-    `first_file`, and the row's place in it.
-    """
-    if label and label not in stored.columns:
-        stored = _labelled(stored, label, first_file)
+        def complete(part: DataFrame) -> DataFrame:
+            needs_label = label is not None and label not in part.columns
+            if needs_label or named:
+                part = self._with_files(part)
+            if needs_label:
+                number = F.col("_file_number") + first_file
+                part = part.withColumn(label, F.shiftleft(number, _ROW_BITS) + F.col("_row_index"))
+            if needs_label or named:
+                part = part.drop("_file_number", "_row_index", *(() if named else (FILE_NAME,)))
+            return conform(part, self.schema)
+
+        return _united([complete(part) for part in parts], self.schema)
+
+    def contents(self) -> DataFrame:
+        """Per `FILE_NAME` of a Parquet file with rows: their number and their 128-bit `digest`.
+
+        The digest is that of the columns' names and values in order. Tasks share a large file.
+        """
+        hashed = self.spark.createDataFrame([], f"{FILE_NAME} string, high long, low long")
+        for stored in (layout.rows for layout in self.layouts if layout.is_parquet):
+            row = ["_row_index"]
+            for field in stored.schema:
+                value = F.col(f"`{field.name}`")
+                value = value if isinstance(field.dataType, AtomicType) else value.cast("string")
+                row += [F.lit(field.name), value.isNull(), value]
+            halves = (F.xxhash64(F.lit(half), *row) for half in ("high", "low"))
+            hashed = hashed.union(self._with_files(stored).select(FILE_NAME, *halves))
+        digest = F.format_string("%016x%016x", F.bit_xor("high"), F.bit_xor("low"))
+        return hashed.groupBy(FILE_NAME).agg(F.count("*").alias("rows"), digest.alias("digest"))
+
+    def _with_files(self, stored: DataFrame) -> DataFrame:
+        """Add each row's place in its file, and that file's name and number."""
+        paths, names = zip(*((file.path, file.name) for file in self.files))
+        files = pa.table({"_path": paths, FILE_NAME: names, "_file_number": range(len(paths))})
+        address = F.regexp_replace("_metadata.file_path", r"^[^/]*:(//[^/]*)?", "")
+        rows = stored.select(
+            "*",
+            F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))).alias("_path"),
+            F.col("_metadata.row_index").alias("_row_index"),
+        )
+        return lookup_join(rows, self.spark.createDataFrame(files), ["_path"]).drop("_path")
+
+
+def list_files(spark: SparkSession, path: str) -> list[DeliveredFile]:
+    """The data files at or below a path."""
+    require_input(spark, path)
+    listing = spark.read.schema("unread int").option("recursiveFileLookup", True).parquet(str(path))
+    parent = len(Location(spark, path).absolute_path().rpartition("/")[0]) + 1
+    paths = {unquote(file): unquote(urlsplit(file).path) for file in sorted(listing.inputFiles())}
+    return [DeliveredFile(address, own, own[parent:]) for address, own in paths.items()]
+
+
+def conform(stored: DataFrame, schema: StructType) -> DataFrame:
+    """Bring files of one layout to the declared schema. Further columns follow those declared."""
     remaining, declared = list(stored.columns), []
     for field in schema:
         names = [name for name in (field.name, _VENDOR_NAMES.get(field.name)) if name in remaining]
@@ -84,8 +224,9 @@ def conform(
 def naive_time(frame: DataFrame, name: str) -> Column:
     """A time column of any stored type as a zone-naive time. Bad text fails the job."""
     stored = frame.schema[name].dataType
-    if isinstance(stored, StringType):
-        return require_time(name)
+    # A column that was written without any type, because it held only nulls, reads as integers.
+    if isinstance(stored, (StringType, IntegerType)):
+        return require_time(F.col(name).cast("string"))
     if isinstance(stored, TimestampType):
         return from_event_time(name)
     if isinstance(stored, LongType):
@@ -100,19 +241,22 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Missing input: {path}")
 
 
-def _labelled(stored: DataFrame, label: str, first_file: int) -> DataFrame:
-    paths = sorted(map(_plain_path, stored.inputFiles()))
-    numbers = pa.table({"_file": paths, "_number": range(first_file, first_file + len(paths))})
-    address = F.regexp_replace("_metadata.file_path", r"^[^/]*:(//[^/]*)?", "")
-    rows = stored.select(
-        "*",
-        F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))).alias("_file"),
-        F.col("_metadata.row_index").alias(label),
-    )
-    rows = lookup_join(rows, stored.sparkSession.createDataFrame(numbers), ["_file"])
-    place = F.shiftleft("_number", _ROW_BITS) + F.col(label)
-    return rows.withColumn(label, place).drop("_file", "_number")
+def _partition_columns(file: DeliveredFile) -> tuple[str, ...]:
+    folders = [folder.partition("=") for folder in file.name.split("/")[1:-1]]
+    return tuple(name for name, _, _ in folders) if all(sign for _, sign, _ in folders) else ()
+
+
+def _united(parts: Sequence[DataFrame], schema: StructType) -> DataFrame:
+    if len(parts) == 1:
+        return parts[0]
+    types = defaultdict(set)
+    for name, kind in (column for part in parts for column in part.dtypes):
+        types[name].add(kind)
 
+    def agreed(part: DataFrame) -> DataFrame:
+        disputed = (name for name in part.columns if len(types[name]) > 1)
+        return part.withColumns({name: F.col(f"`{name}`").cast("string") for name in disputed})
 
-def _plain_path(address: str) -> str:
-    return unquote(urlsplit(address).path)
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(agreed, parts))
+    names = dict.fromkeys(name for name in (*schema.names, *types) if name in types)
+    return rows.select(*(f"`{name}`" for name in names))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,19 +11,14 @@ from pyspark.sql.types import StructType
 from tickloom.sources import schemas
 from tickloom.sources.csv_files import read_csv
 from tickloom.sources.deliveries import (
+    DAY_PARTITIONS,
     ROW_LABELS,
-    conform,
-    lacking_columns,
-    list_files,
+    Delivery,
+    IncompleteFiles,
     require_input,
 )
 from tickloom.sources.files import Location
 
-# A table's folders may be partitioned by the dates of these times, under these names.
-DAY_PARTITIONS = {"received_at": "received_date", "snap_time": "snap_date"}
-# Landed tables are also partitioned by the number of the load that brought their rows.
-LOAD_PARTITION = "load"
-
 
 def table_path(folder: str, table: str) -> str:
     """Where a table lies in a data folder. It may be one file or a folder of files."""
@@ -40,12 +37,14 @@ def read_table(spark: SparkSession, folder: str, table: str, with_days: bool = F
     return rows.drop(*unwanted) if unwanted else rows
 
 
-def is_standard(spark: SparkSession, path: str, table: str) -> bool:
-    """Whether the files at a path have all columns of a standard table, as `read_table` needs."""
-    if not list_files(spark, path):
-        return True
-    stored = dict(_open_delivery(spark, path).dtypes)
-    return all(stored.get(f.name) == f.dataType.simpleString() for f in schemas.BY_TABLE[table])
+def require_standard(spark: SparkSession, folder: str, table: str) -> None:
+    """Fail unless every file of a table has all its columns and types, as `read_table` assumes."""
+    path, schema = table_path(folder, table), schemas.BY_TABLE[table]
+    delivery = Delivery.at(spark, path, schema)
+    if refused := delivery.refused:
+        raise IncompleteFiles(refused)
+    if not delivery.is_standard():
+        raise ValueError(f"{path} must have {schema.toDDL()}; `land` it first")
 
 
 def day_of(frame: DataFrame, time: str) -> Column:
@@ -89,25 +88,28 @@ def stream_table(
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read conversion rules from headed CSV if the path ends in `.csv`, else from Parquet."""
     if str(path).lower().endswith(".csv"):
-        require_input(spark, path)
+        read_text_columns(spark, path, schemas.RULES.names)
         return read_csv(spark, path, schemas.RULES, line_end=None)
     return read_delivery(spark, path, schemas.RULES).select(schemas.RULES.names)
 
 
+def read_text_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Some columns of any headed CSV, as text. Fails at once if its header lacks one of them."""
+    require_input(spark, path)
+    stored = read_csv(spark, path, line_end=None)
+    if lacking := sorted(set(names) - set(stored.columns)):
+        raise IncompleteFiles({str(path): lacking})
+    return stored.select(*names)
+
+
 def read_delivery(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet as a vendor delivers it, in any subfolders, and bring it to the declared schema.
 
-    Times may be text, timestamps or nanoseconds since 1970. A missing row label is derived from
-    the row's place among the files, `received_at` may be absent, and further columns are kept.
+    Each file may have its own layout. Times may be text, timestamps or nanoseconds since 1970. A
+    missing row label is derived from the row's place among the files, `received_at` may be absent,
+    and further columns are kept. If any file lacks another column, `IncompleteFiles` names them.
     """
-    stored = _open_delivery(spark, path)
-    if lacking := lacking_columns(stored.columns, schema):
-        raise ValueError(f"{path} has no column {', '.join(lacking)}")
-    return conform(stored, schema, next((n for n in schema.names if n in ROW_LABELS), None))
-
-
-def _open_delivery(spark: SparkSession, path: str) -> DataFrame:
-    require_input(spark, path)
-    if any("=" in name for name in Location(spark, path).names()):
-        return spark.read.parquet(str(path)).drop(LOAD_PARTITION, *DAY_PARTITIONS.values())
-    return spark.read.option("recursiveFileLookup", True).parquet(str(path))
+    delivery = Delivery.at(spark, path, schema)
+    if not delivery.layouts:
+        raise FileNotFoundError(f"Missing input: {path} holds no file")
+    return delivery.read(next((name for name in schema.names if name in ROW_LABELS), None))

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -65,3 +67,20 @@ BY_TABLE = {
     "snap_corrections": CORRECTIONS,
     "stdev_requests": REQUESTS,
 }
+
+
+class Roles(NamedTuple):
+    """Which columns of a delivered table hold its row label, key, main value and time."""
+
+    label: str
+    key: str
+    value: str
+    time: str | None
+
+
+ROLES = {
+    "fx_rules": Roles("rule_id", "ccy_pair", "conversion_factor", None),
+    "fx_prices": Roles("price_id", "ccy_pair", "price", "ts"),
+    "fx_spots": Roles("spot_id", "ccy_pair", "spot_mid_rate", "ts"),
+    "price_snaps": Roles("snap_id", "security_id", "mid", "snap_time"),
+}
