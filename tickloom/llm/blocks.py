@@ -195,7 +195,7 @@ def _unsettled(nodes: DataFrame) -> DataFrame:
         F.max(F.struct("room", "component")).component.alias("major"),
         F.max("copies").alias("crowd_size"),
     )
-    components = components.drop("room", "copies").join(totals, "neighbourhood")
+    components = lookup_join(components.drop("room", "copies"), totals, ["neighbourhood"])
     nodes = lookup_join(nodes, materialize(components, "neighbourhoods"), ["component"], "inner")
     holdings = F.aggregate("holders", F.lit(0.0), lambda total, holders: total + holders)
     described = {

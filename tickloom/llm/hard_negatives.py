@@ -108,7 +108,8 @@ def _mine_block(anchors: pa.Table, rows: DataFrame, mining: Mining, path: str) -
         positives = found.toArrow()
 
     # An anchor with fewer positives keeps empty bands for the rest.
-    lows, highs = np.ones((2, len(anchors), mining.positives), np.int64) * [[[1]], [[0]]]
+    lows = np.ones((len(anchors), mining.positives), np.int64)
+    highs = np.zeros_like(lows)
     by_id = np.argsort(ids := anchors["vec_id"].to_numpy())
     anchor = by_id[np.searchsorted(ids, positives["anchor_id"].to_numpy(), sorter=by_id)]
     band, scores = positives["rank"].to_numpy() - 1, positives["score"].to_numpy().astype(object)
