@@ -67,7 +67,7 @@ class Tables:
     def read(self, table: str, days: Collection[Day] | None = None) -> DataFrame:
         """Read a table, or only some days of one that is kept by day."""
         entry = self._contents["tables"][table]
-        labels = entry["folders"] if days is None else sorted({_label(day) for day in days})
+        labels = sorted(entry["folders"] if days is None else {_label(day) for day in days})
         folders = [folder for label in labels for folder in entry["folders"].get(label, [])]
         rows = self._scan(entry, folders)
         return _resolved(rows, entry["key"], entry["by_day"]) if "key" in entry else rows
