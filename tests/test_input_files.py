@@ -6,6 +6,7 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, squares_series, write_table
 from tests.test_file_jobs import records
@@ -18,7 +19,8 @@ from tickloom.plans.input_files import account_for_files
 from tickloom.plans.landing import FeedLoad, land_feed, read_landed
 from tickloom.sources import schemas
 from tickloom.sources.deliveries import Delivery, IncompleteFiles
-from tickloom.sources.readers import read_delivery
+from tickloom.sources.readers import read_delivery, stream_table
+from tickloom.streaming.spots import LatestSpots
 
 MOMENT = datetime(2021, 3, 14, 2, 30, 0, 123456)
 TIME_TYPES = pa.string(), pa.timestamp("us"), pa.timestamp("us", "UTC"), pa.timestamp("ns")
@@ -130,6 +132,22 @@ def test_every_job_names_an_incomplete_file_and_publishes_nothing(data, caplog,
     assert {path.name for path in data.glob("out/*")} <= {"landed"}
 
 
+@pytest.mark.parametrize("column", ["spot_mid_rate", "ccy_pair", "ts"])
+def test_a_stream_stops_at_an_incomplete_file_and_goes_on_once_it_is_replaced(spark, data, column):
+    def catch_up():
+        job = LatestSpots(spark, data / "job")
+        job.catch_up(stream_table(spark, str(data), "fx_spots"))
+        return [row.spot_mid_rate for row in job.result().collect()]
+
+    write_table(data, "fx_spots", [(at(2), "AB", 2.0, at(2))])
+    whole = pq.read_table(file := data / "fx_spots.parquet/1.parquet")
+    pq.write_table(whole.drop(column), file)
+    with pytest.raises(StreamingQueryException, match=f"1.parquet has no column {column}"):
+        catch_up()
+    pq.write_table(whole, file)
+    assert catch_up() == [2.0]
+
+
 def test_the_jobs_take_text_times_beside_timestamps(data, capsys):
     spot = {"timestamp": ["2021-11-20 00:45"], "ccy_pair": ["AB"], "spot_mid_rate": [2]}
     write(data / "fx_spots.parquet/1", **spot)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tickloom.sources import schemas
 from tickloom.sources.csv_files import read_csv
@@ -19,6 +19,14 @@ from tickloom.sources.deliveries import (
 )
 from tickloom.sources.files import Location
 
+# What a stream reads from a file that lacks a column of each type: values that no feed sends.
+_ABSENT = {
+    "bigint": "-9223372036854775807L",
+    "double": "-1.2345678901234567E-300D",
+    "string": r"'\u0000absent\u0000'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1600-01-02 03:04:05.678901'",
+}
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a table lies in a data folder. It may be one file or a folder of files."""
@@ -71,18 +79,30 @@ def read_snaps(spark: SparkSession, folder: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a standard table as a stream, to which new files add rows.
+    """Read a standard feed as a stream, to which new files add rows.
 
-    By default each batch takes all waiting files, so a backlog may lie in any order.
+    By default each batch takes all waiting files, so a backlog may lie in any order. A file that
+    lacks a column fails its batch, and is named. Put a complete one in its place and start again.
     """
+
+    def marked(field: StructField) -> StructField:
+        default = {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]}
+        return StructField(field.name, field.dataType, metadata=default)
+
+    def checked(field: StructField) -> Column:
+        value, absent = F.col(field.name), F.expr(_ABSENT[field.dataType.simpleString()])
+        complaint = F.concat("_metadata.file_path", F.lit(f" has no column {field.name}"))
+        return F.when(value == absent, F.raise_error(complaint)).otherwise(value).alias(field.name)
+
     path = table_path(folder, table)
     if Location(spark, path).is_file():
         # The file source follows a lone file only if it is named by a pattern.
         path = table_path(folder, f"{{{table}}}")
-    reader = spark.readStream.schema(schemas.BY_TABLE[table]).option("recursiveFileLookup", True)
+    schema = StructType([marked(field) for field in schemas.BY_TABLE[table]])
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*map(checked, schema))
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
