@@ -161,6 +161,17 @@ def test_regimes_recover_planted_turbulence_across_gaps_and_bad_quotes(spark):
     assert (others.regime == "calm").mean() > 0.99
 
 
+def test_a_short_history_has_two_regimes_only_if_it_clearly_shows_them(spark):
+    moves = {"clear": [0.001] * 20 + [0.03] * 10, "even": [0.01] * 30, "single": [0.02]}
+    rows = []
+    for security, sizes in moves.items():
+        mids = np.exp(np.cumsum([0, *(size * (-1) ** n for n, size in enumerate(sizes))]))
+        rows += [(security, at(hour), None, mid, None, at(0)) for hour, mid in enumerate(mids)]
+    snaps = frame(spark, "price_snaps", [(label, *row) for label, row in enumerate(rows)])
+    turbulent = volatility_regimes(snaps).where("regime = 'turbulent'").collect()
+    assert sorted(row[:2] for row in turbulent) == [("clear", at(n)) for n in range(21, 31)]
+
+
 def test_every_return_gets_a_regime_however_short_its_history(spark, awkward_folder):
     expected = f"SELECT security_id, snap_time FROM ({LOG_RETURNS}) WHERE log_return IS NOT NULL"
     labelled = volatility_regimes(read_snaps(spark, awkward_folder)).dropna()

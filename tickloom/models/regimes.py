@@ -24,8 +24,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A security's fit ends once an iteration raises its log likelihood by less than this.
 _MIN_GAIN = 0.01
-# Shorter histories cannot tell two regimes apart, and get one.
-_MIN_RETURNS_FOR_TWO = 48
 # Securities are fitted side by side in tables of about this many returns.
 _RETURNS_PER_TABLE = 100_000
 # Squared returns count as at most this multiple of their 90th percentile. Otherwise one
@@ -40,8 +38,8 @@ def volatility_regimes(snaps: DataFrame) -> DataFrame:
     """Label every hourly return of every security, and mark the changes.
 
     `regime_volatility` is the learned hourly volatility of the row's regime. A security that one
-    variance explains as well, by the Bayesian information criterion, is calm throughout, as is one
-    with under 48 returns. Labels use the whole history, so they do not forecast.
+    variance explains as well, by the Bayesian information criterion, is calm throughout. Labels use
+    the whole history, so they do not forecast.
     """
     hours = F.transform("history", lambda entry: slot(entry["snap_time"], HOUR))
     fit = F.pandas_udf(_fit_batch, "chances array<double>, calm double, turbulent double")
@@ -101,7 +99,7 @@ def _fit_table(
     chances, evidence = np.zeros_like(squares), np.full_like(overall, -np.inf)
 
     # Each security stops on its own, so its fit does not depend on the others in the table.
-    busy = np.flatnonzero((counts >= _MIN_RETURNS_FOR_TWO) & (overall > 0))
+    busy = np.flatnonzero(overall > 0)
     while len(busy):
         before = evidence[busy]
         returns, own_gaps = (squares[:, busy], present[:, busy]), gaps[:, busy]
@@ -112,7 +110,8 @@ def _fit_table(
         busy = busy[evidence[busy] - before >= _MIN_GAIN]
 
     one_regime_evidence = -0.5 * squares.sum(axis=0)
-    has_two = evidence - one_regime_evidence > 1.5 * np.log(counts)
+    # Counting one more keeps the penalty above rounding errors even for a single return.
+    has_two = evidence - one_regime_evidence > 1.5 * np.log(counts + 1)
     return chances * has_two, np.where(has_two, variances, 1.0) * overall
 
 
