@@ -125,12 +125,15 @@ def bootstrap_by_hand(texts, settings):
     mentions = Counter(token for row in rows for token in row)
     trust = {token: 1.0 for token in mentions if "@" in token}
 
+    def is_code(token, uses):
+        return not (token.isalpha() or token.isdigit()) and uses >= 0.1 * mentions[token]
+
     def vouches(token, uses):
-        return not token.isalpha() and len(token) >= 6 and uses >= 0.1 * mentions[token]
+        return is_code(token, uses) and len(token) >= 6
 
     def confidence(own):
         good = {token: trust.get(token, 0) for token in own}
-        whole = {t: c + (1 - c) * (0.1 if vouches(t, own[t]) else 1) for t, c in good.items()}
+        whole = {t: c + (1 - c) * (0.1 if is_code(t, own[t]) else 1) for t, c in good.items()}
         return min(
             sum(good[t] * n for t, n in weights) / (sum(whole[t] * n for t, n in weights) + 1)
             for weights in (own.items(), [(token, not token.isalpha()) for token in own])
@@ -150,7 +153,7 @@ def bootstrap_by_hand(texts, settings):
 
 def test_discoveries_equal_those_of_bootstrapping_by_hand(spark):
     random = Random(4)
-    forms = "u{}@example.org", "code-{}", "n{}", "word"
+    forms = "u{}@example.org", "code-{}", "n{}", "{}", "word"
     leads = {prose(random, 1): [random.random() ** 6 for _ in forms] for _ in range(40)}
 
     def phrase():

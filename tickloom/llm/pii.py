@@ -32,7 +32,9 @@ _BLANK = "\x00"
 # A word or number, with any others that are joined to it; or one other sign.
 _CONTEXT_TOKEN = r"[\p{L}\p{N}]++(?:[._@/+-][\p{L}\p{N}]++)*+|\x00++|\S"
 _PLAIN_WORD = r"\A\p{L}[^\p{N}@]*+\z"
-# Six characters with a letter among them, or nine digits: unlike any year, count, price or date.
+# A year, count, price or date: short groups of digits, and at most three of them.
+_ORDINARY_NUMBER = r"\A[0-9]{1,4}+(?:[./-][0-9]{1,4}+){0,2}\z"
+# Six characters with a letter among them, or nine digits, seldom recur by chance.
 _DISTINCTIVE = r"\A(?:(?=.{6})\P{L}*+\p{L}|(?:\P{N}*+\p{N}){9})"
 # Marks the slot of a pattern. No token has two signs.
 _SLOT = "<>"
@@ -50,7 +52,7 @@ class Bootstrapping:
     min_confidence: float = 0.7
     """The trusted share that a pattern must reach, both of its uses and of its distinct values."""
     unknown_weight: float = 0.1
-    """How much an unknown but distinctive value counts against a pattern. Other fillers count 1."""
+    """How much a rare unknown code counts against a pattern. Words and ordinary numbers count 1."""
     min_share: float = 0.1
     """The share of a value's mentions that a pattern must hold, to vouch for all the others."""
     iterations: int = 3
@@ -125,7 +127,11 @@ def _findings(docs: DataFrame, known: DataFrame | None, settings: Bootstrapping)
 
 
 def _graph(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
-    """The `uses` of each `pattern` with each `value`, and whether it `vouches` for the value."""
+    """The `uses` of each `pattern` with each `value`.
+
+    A value `is_code` if it may well be an identifier. The pattern `vouches` for it if its other
+    mentions must mean the same.
+    """
     # The null pattern counts all mentions of a value.
     patterns = F.explode(F.array_append(_patterns(), F.lit(None))).alias("pattern")
     counted = mentions.select("value", patterns).groupBy("value", "pattern")
@@ -134,8 +140,9 @@ def _graph(mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
     common = common.select("value", F.col("uses").alias("mentions"))
     edges = lookup_join(counted.dropna(subset="pattern"), common, ["value"])
     is_rare = F.col("uses") >= settings.min_share * F.zeroifnull("mentions")
-    vouches = is_rare & F.col("value").rlike(_DISTINCTIVE)
-    return edges.select("pattern", "value", "uses", vouches.alias("vouches"))
+    is_code = (is_rare & ~F.col("value").rlike(_ORDINARY_NUMBER)).alias("is_code")
+    vouches = (is_rare & F.col("value").rlike(_DISTINCTIVE)).alias("vouches")
+    return edges.select("pattern", "value", "uses", is_code, vouches)
 
 
 def _bootstrap(
@@ -146,7 +153,7 @@ def _bootstrap(
     An edge without a value stands for the plain words in its pattern's slot.
     """
     trust = F.zeroifnull("confidence")
-    doubt = (1 - trust) * F.when(F.col("vouches"), settings.unknown_weight).otherwise(1.0)
+    doubt = (1 - trust) * F.when(F.col("is_code"), settings.unknown_weight).otherwise(1.0)
 
     def trusted_share(weight: Column) -> Column:
         # One imagined wrong filler keeps a pattern with few uses from certainty.
