@@ -178,6 +178,15 @@ def test_new_content_under_an_old_name_lands_and_old_content_does_not(spark, tmp
     assert len(deliver("friday", [1.0, 2.0, 3.0], "other.parq.gzip")[1]) == 9
 
 
+def test_later_files_change_neither_the_digest_nor_the_ids_of_earlier_ones(spark, tmp_path):
+    feed = tmp_path / "feed"
+    write_prices(feed / "lot=1/own-ids", [1.0], price_id=[0])
+    for price, folder in enumerate(["lot=2", "lot=last"], start=2):
+        write_prices(feed / folder / "plain", [float(price)])
+        land_feed(spark, str(feed), str(tmp_path), "fx_prices")
+    assert sorted(landed_prices(spark, tmp_path).values()) == [1, 2, 3]
+
+
 def test_a_digest_tells_a_null_from_its_neighbour_and_counts_repeats(spark, tmp_path):
     one, null = pa.array([1.0]), pa.array([None], pa.float64())
     write_prices(tmp_path / "a", one, size=null)

@@ -131,6 +131,20 @@ def test_many_small_appends_leave_few_folders_and_small_commits(spark, tmp_path,
     assert 5 * sizes[-1] < sizes[6]
 
 
+def test_merging_a_days_folders_keeps_its_revisions_and_other_days(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.store._FOLDERS_PER_MERGE", 3)
+    store = TableStore(spark, tmp_path)
+    schema = f"id long, ts timestamp_ntz, v int, {CHANGE} string"
+    for value, (key, hour) in enumerate([(2, 30), (1, 0), (1, 0), (1, 0)]):
+        with store.commit() as commit:
+            row = frame(spark, schema, [(key, at(hour), value, UPDATE)])
+            commit.revise("t", row, "id", "ts", [at(hour).date()])
+            commit.merge_small_folders()
+    table = TableStore(spark, tmp_path).read("t")
+    assert sorted(table.collect()) == [(1, at(0), 3), (2, at(30), 0)]
+    assert len(table.inputFiles()) == 2
+
+
 def test_the_present_version_cannot_be_given_up(spark, tmp_path):
     with pytest.raises(ValueError, match="present version"):
         TableStore(spark, tmp_path, keep_versions=0)

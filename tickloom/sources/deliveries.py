@@ -39,6 +39,8 @@ FILE_NAME = "_file_name"
 # What vendors call our columns.
 _VENDOR_NAMES = {"ts": "timestamp"}
 _ROW_BITS = 32
+# Where some files bring labels of their own, the others' start at 2^62.
+_BEYOND_VENDOR_LABELS = 1 << 30
 _FILES_IN_MESSAGE = 20
 
 
@@ -142,8 +144,8 @@ class Delivery:
         """All files as one table of the declared schema. Fails if any of them is incomplete.
 
         Further columns follow the declared ones, as text where the files disagree on their type. A
-        missing `label` is made of the file's number, counting from `first_file` or from beyond the
-        labels that other files bring, and the row's place in it. `named` adds the `FILE_NAME`.
+        missing `label` is made of the file's number, counting from `first_file`, and the row's
+        place in it. `named` adds the `FILE_NAME`.
         """
         if refused := self.refused:
             raise IncompleteFiles(refused)
@@ -151,10 +153,8 @@ class Delivery:
         if not parts:
             empty = self.spark.createDataFrame([], self.schema)
             return empty.withColumn(FILE_NAME, F.lit("")) if named else empty
-        labelled = [part.select(label) for part in parts if label in part.columns]
-        if 0 < len(labelled) < len(parts):
-            highest = reduce(DataFrame.union, labelled).agg(F.max(F.col(label).cast("long")))
-            first_file = max(first_file, ((highest.first()[0] or 0) >> _ROW_BITS) + 1)
+        if any(label in part.columns for part in parts):
+            first_file += _BEYOND_VENDOR_LABELS
 
         def complete(part: DataFrame) -> DataFrame:
             needs_label = label is not None and label not in part.columns
@@ -174,8 +174,10 @@ class Delivery:
 
         The digest is that of the columns' names and values in order. Tasks share a large file.
         """
-        hashed = self.spark.createDataFrame([], f"{FILE_NAME} string, high long, low long")
-        for stored in (layout.rows for layout in self.layouts if layout.is_parquet):
+        hashed = self.spark.range(0).selectExpr(f"'' AS {FILE_NAME}", "id AS high", "id AS low")
+        # The types of partition columns depend on the other files, so those are left out.
+        alone = (replace(own, partitioned_root=None) for own in self.layouts if own.is_parquet)
+        for stored in (layout.rows for layout in alone):
             row = ["_row_index"]
             for field in stored.schema:
                 value = F.col(f"`{field.name}`")
