@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.sources.files import Location
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -44,6 +45,21 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as that query ends.
+
+    Otherwise they stay until the next garbage collection. A session's own setting takes precedence.
+    """
+    if is_unset := spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_RELEASE_SHUFFLES)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into a scratch Parquet table, and return that table."""
     path = f"{scratch_folder(frame.sparkSession, label)}/rows"
