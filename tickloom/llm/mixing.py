@@ -93,7 +93,8 @@ def mix_pieces(
     """The pieces that `schedule_sources` lists, with their `text`, in order of `slot` and `place`.
 
     `place` is where a piece begins in its block. After any slot, every source is less than one
-    block from its share. The two columns restore the order after the rows have been stored.
+    block from its share; only its very last block may be partly filled. The two columns restore the
+    order after the rows have been stored.
     """
     docs = docs.select("doc_id", "source", "text")
     place = ((F.col("offset") + F.col("start")) % block_chars).alias("place")

@@ -21,14 +21,13 @@ import zlib
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate, count, islice
 from random import Random
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bind, running
@@ -37,7 +36,7 @@ from tickloom.llm.corpus import row_key, whole_text
 from tickloom.llm.suffix_runs import Ranked, Suffix, merge_runs, pack_parts, pack_run, unpack_run
 from tickloom.llm.suffix_windows import Span, Windows, extent
 from tickloom.operators.lookup import lookup_join
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, shuffles_released
 
 _SAMPLES_PER_RANGE = 32
 _MAX_SPLITTERS = 1 << 15
@@ -50,7 +49,6 @@ _SPAN_FIELDS = "key binary, start int, end int"
 # A row carries either a run for its range, or a span that needs no merging.
 _SENT = pa.schema([("range", pa.int32()), ("run", pa.binary()), *_SPAN])
 _SENT_FIELDS = f"range int, run binary, {_SPAN_FIELDS}"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeated_passages(
@@ -134,7 +132,7 @@ class _MergeSort:
         """The repeated spans that one wave finds, as a stored table."""
         ranges = self.levels(texts, wave)[-1].groupBy("range")
         spans = ranges.applyInArrow(lambda runs: _merge(runs, self.windows), _SPAN_FIELDS)
-        with _shuffles_released(texts.sparkSession):
+        with shuffles_released(texts.sparkSession):
             return materialize(spans, "repeated-spans")
 
     def levels(self, texts: DataFrame, wave: int) -> list[DataFrame]:
@@ -201,18 +199,6 @@ def _span_widths(n_ranges: int, fan_out: int) -> list[int]:
     return [parts**level for level in reversed(range(levels))]
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files as it ends, unless the session says otherwise."""
-    if is_unset := spark.conf.get(_RELEASE_SHUFFLES, None) is None:
-        spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(_RELEASE_SHUFFLES)
-
-
 def _dealt(sent: DataFrame, n_ranges: int) -> DataFrame:
     """Give the ranges to the tasks in turn. A hash would give some tasks many and others none."""
     partitions = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
