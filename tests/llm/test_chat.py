@@ -48,15 +48,15 @@ def linked(spark, rows):
 
 
 def calls_in_waves(calls):
-    """One message's calls in their due order: id, needs from elsewhere, and whether on a cycle."""
+    """Each wave of calls that can run together: id, needs from elsewhere, whether on a cycle."""
     ids = [call_id for call_id, *_ in calls]
     needs = [[item["$result"] for item in json.loads(arguments)] for *_, arguments in calls]
     inner = [{ids.index(need) for need in own if need in ids} for own in needs]
     done = []
     while ready := [n for n in range(len(calls)) if n not in done and inner[n] <= set(done)]:
         done += ready
-    for n in [*done, *(n for n in range(len(calls)) if n not in done)]:
-        yield ids[n], set(needs[n]) - set(ids), n not in done
+        yield [(ids[n], set(needs[n]) - set(ids), False) for n in ready]
+    yield [(ids[n], set(needs[n]) - set(ids), True) for n in range(len(calls)) if n not in done]
 
 
 def link_by_hand(log):
@@ -74,12 +74,9 @@ def link_by_hand(log):
         is_orphan = call_id not in called
         return entry("tool_result", call_id, text, repeated_result=again, orphan_result=is_orphan)
 
-    for _, _, role, text, calls, replied_to in log:
-        if role == "user":
-            yield entry("message", None, text)
-        elif role == "tool" and replied_to not in called:
-            yield result(replied_to, text)
-        for call_id, needs, is_cyclic in calls_in_waves(calls or ()):
+    def calls_then_results(wave):
+        results = []
+        for call_id, needs, is_cyclic in wave:
             faults = {
                 "cyclic_dependency": is_cyclic,
                 "repeated_id": call_id in seen,
@@ -88,8 +85,17 @@ def link_by_hand(log):
             }
             yield entry("tool_call", call_id, None, **faults)
             if call_id in called - seen:
-                yield from (result(*reply) for reply in replies if reply[0] == call_id)
+                results += [result(*reply) for reply in replies if reply[0] == call_id]
                 seen.add(call_id)
+        yield from results
+
+    for _, _, role, text, calls, replied_to in log:
+        if role == "user":
+            yield entry("message", None, text)
+        elif role == "tool" and replied_to not in called:
+            yield result(replied_to, text)
+        for wave in calls_in_waves(calls or ()):
+            yield from calls_then_results(wave)
 
 
 def test_random_logs_are_linked_as_by_hand(any_spark):
