@@ -31,7 +31,7 @@ from tickloom.llm.crowds import Classes, shared_parts
 from tickloom.llm.shingle_sets import ShingleSets
 from tickloom.llm.signature_tree import similar_pairs, spanning_links
 from tickloom.operators.lookup import lookup_join
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, shuffles_released
 
 # A prefix is lengthened by one hash in so many, and must then share as many more with its partner.
 _SHINGLES_PER_SPARE = 25
@@ -128,9 +128,9 @@ def _candidates(sets: ShingleSets, threshold: Threshold) -> DataFrame:
     # The smallest possible partner has the fewest spare hashes.
     needed = 1 + F.floor(threshold.least_overlap() / _SHINGLES_PER_SPARE)
     nodes = nodes.join(unmatched, "node", "left").where(matched >= needed)
-    nodes = sets.in_full(materialize(nodes.select("node", "key", "n_shingles"), "matched"))
-
-    parts = shared_parts(nodes.withColumn("component", F.col("node")), threshold.min_percent)
+    with shuffles_released(nodes.sparkSession):
+        nodes = sets.in_full(materialize(nodes.select("node", "key", "n_shingles"), "matched"))
+        parts = shared_parts(nodes.withColumn("component", F.col("node")), threshold.min_percent)
     rarest = (F.size("shared") - threshold.least_overlap() + 1).cast("int")
     return parts.withColumn("lists", F.slice("shared", 1, rarest))
 
