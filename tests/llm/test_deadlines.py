@@ -1,11 +1,12 @@
 """Slots found by splitting against a queue that is served one slot at a time."""
 
 import heapq
+from itertools import accumulate
 from random import Random
 
 import pytest
 
-from tickloom.llm.deadlines import earliest_deadline_first
+from tickloom.llm.deadlines import carried_backlogs, earliest_deadline_first
 
 
 @pytest.mark.parametrize("task_bits", [4, 9])
@@ -25,3 +26,19 @@ def test_slots_equal_those_of_a_queue_however_the_work_is_spread(spark, task_bit
     table = session.createDataFrame(jobs, "name long, release long, deadline long")
     found = earliest_deadline_first(table, len(jobs), "name", task_bits)
     assert sorted(map(tuple, found.select("name", "slot").collect())) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("task_bits", [3, 9])
+def test_backlogs_equal_those_of_a_queue_over_any_number_of_levels(spark, task_bits):
+    random, stretches, expected = Random(4), [], []
+    for group in range(2):
+        backlog = 0
+        for stretch in sorted(random.sample(range(512), 400 >> 3 * group)):
+            steps = random.choices([-1, 0, 1], k=6)
+            stretches.append((stretch, group, sum(steps), min(accumulate(steps))))
+            expected.append((stretch, group, backlog))
+            for step in steps:
+                backlog = max(0, backlog + step)
+
+    table = spark.createDataFrame(stretches, "stretch long, group long, last long, lowest long")
+    assert sorted(carried_backlogs(table, 9, task_bits).collect()) == sorted(expected)

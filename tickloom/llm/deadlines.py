@@ -34,7 +34,8 @@ def earliest_deadline_first(
         events = events.withColumn("stretch", F.shiftright("stretch", task_bits))
     for bit in reversed(range(task_bits, bits)):
         events = _with_balance(events, bit, "stretch")
-        events = events.join(_backlogs(events), ["stretch", "group"])
+        backlogs = carried_backlogs(_summaries(events), bits + 1 - task_bits, task_bits)
+        events = events.join(backlogs, ["stretch", "group"])
         events = materialize(_split(events, bit, "stretch", F.col("backlog")), "slot-groups")
 
     events = events.withColumn("band", F.shiftright("rank", task_bits)).repartition("band")
@@ -44,6 +45,29 @@ def earliest_deadline_first(
     return jobs.join(slots, "rank").drop("rank")
 
 
+def carried_backlogs(stretches: DataFrame, stretch_bits: int, task_bits: int) -> DataFrame:
+    """The `backlog` of jobs that are still waiting when each `stretch` of a `group` begins.
+
+    Each stretch comes with the `last` and the `lowest` value of its own balance, and is numbered
+    below 2 ** `stretch_bits`. Spans of 2 ** `task_bits` stretches are summed up in the same two
+    numbers, level by level, so that no window holds more rows than that.
+    """
+    earlier = Window.partitionBy("group", "span").orderBy("stretch")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stretches.withColumn("span", F.shiftright("stretch", task_bits))
+    stretches = stretches.withColumn("start", F.coalesce(F.sum("last").over(earlier), F.lit(0)))
+    depth, inherited = F.col("start") + F.col("lowest"), F.lit(0)
+    stretches = stretches.withColumn("deepest", F.min(depth).over(earlier))
+    if stretch_bits > task_bits:
+        spans = stretches.groupBy("span", "group").agg(F.sum("last"), F.min(depth))
+        spans = spans.toDF("stretch", "group", "last", "lowest")
+        above = carried_backlogs(spans, stretch_bits - task_bits, task_bits)
+        stretches = stretches.join(above.toDF("span", "group", "inherited"), ["span", "group"])
+        inherited = F.col("inherited")
+    backlog = F.col("start") - F.least("deepest", -inherited)
+    return stretches.select("stretch", "group", backlog.alias("backlog"))
+
+
 def _with_balance(events: DataFrame, bit: int, within: str) -> DataFrame:
     """Add each event's `group`, and the releases of its urgent half so far, less its slots."""
     step = F.when(F.col("is_slot"), -1).otherwise(1 - F.getbit("rank", F.lit(bit)))
@@ -51,17 +75,11 @@ def _with_balance(events: DataFrame, bit: int, within: str) -> DataFrame:
     return events.withColumn("balance", F.sum(step).over(_in_time(within, 0)))
 
 
-def _backlogs(events: DataFrame) -> DataFrame:
-    """How many urgent jobs of each group are still waiting when a `stretch` of time begins."""
-    stretches = events.groupBy("stretch", "group").agg(
+def _summaries(events: DataFrame) -> DataFrame:
+    return events.groupBy("stretch", "group").agg(
         F.max(F.struct("time", "is_slot", "balance")).balance.alias("last"),
         F.min("balance").alias("lowest"),
     )
-    earlier = Window.partitionBy("group").orderBy("stretch")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    stretches = stretches.withColumn("start", F.coalesce(F.sum("last").over(earlier), F.lit(0)))
-    lowest = F.least(F.min(F.col("start") + F.col("lowest")).over(earlier), F.lit(0))
-    return stretches.select("stretch", "group", (F.col("start") - lowest).alias("backlog"))
 
 
 def _split(events: DataFrame, bit: int, within: str, backlog: Column) -> DataFrame:
