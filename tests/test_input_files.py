@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import at, squares_series, write_table
 from tests.test_file_jobs import records
 from tickloom import cli
+from tickloom.fx.queries import latest_spot_any_age
 from tickloom.operators.grid import Grid
 from tickloom.plans import landing
 from tickloom.plans.conversion_job import CONVERTED_PRICES, ConversionFiles
@@ -19,7 +20,8 @@ from tickloom.plans.input_files import account_for_files
 from tickloom.plans.landing import FeedLoad, land_feed, read_landed
 from tickloom.sources import schemas
 from tickloom.sources.deliveries import Delivery, IncompleteFiles
-from tickloom.sources.readers import read_delivery, stream_table
+from tickloom.sources.readers import is_standard, read_delivery, read_table, stream_table
+from tickloom.streaming.replay import replay
 from tickloom.streaming.spots import LatestSpots
 
 MOMENT = datetime(2021, 3, 14, 2, 30, 0, 123456)
@@ -275,3 +277,42 @@ def test_one_bad_input_stops_a_drop_before_anything_is_stored(spark, tmp_path, n
         folder.run()
     assert [*folder.record()["refused"]] == [name] and folder.record()["taken"] == []
     assert os.listdir(tmp_path / "tables") == ["runs"] and not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("column", ["spot_mid_rate", "received_at"])
+def test_a_query_called_from_python_names_an_incomplete_file(spark, data, column):
+    feed = data / "fx_spots.parquet"
+    pq.write_table(pq.read_table(feed / "0.parquet").drop(column), feed / "last.parquet")
+    with pytest.raises(IncompleteFiles, match=f"last.parquet has no column {column}"):
+        latest_spot_any_age(spark, str(data))
+
+
+def test_a_table_of_one_incomplete_file_is_refused(spark, tmp_path):
+    write(tmp_path / "fx_rules.parquet", ccy_pair=["AB"], convert_price=[True])
+    with pytest.raises(IncompleteFiles, match="has no column conversion_factor"):
+        read_table(spark, str(tmp_path), "fx_rules")
+
+
+def test_a_table_with_mixed_time_types_is_read_and_replayed(spark, tmp_path):
+    for number, kind in enumerate(TIME_TYPES):
+        file, times = tmp_path / f"fx_spots.parquet/{number}", pa.array([MOMENT]).cast(kind)
+        write(file, ts=times, ccy_pair=["AB"], spot_mid_rate=[number], received_at=times)
+    spots = read_table(spark, str(tmp_path), "fx_spots")
+    assert sorted(spots.collect()) == [(MOMENT, "AB", rate, MOMENT) for rate in range(4)]
+    latest = replay(LatestSpots(spark, tmp_path / "job"), str(tmp_path))
+    assert latest.collect() == [("AB", MOMENT, 3.0, 4)]
+
+
+def test_a_tables_files_in_plain_subfolders_are_not_passed_over(spark, data):
+    feed = data / "fx_spots.parquet"
+    write(feed / "later/0.parquet", **pq.read_table(feed / "0.parquet").to_pydict())
+    assert read_table(spark, str(data), "fx_spots").count() == 2
+
+
+def test_standard_files_are_recognised_whoever_wrote_them(spark, data, sample_folder):
+    assert all(is_standard(spark, sample_folder, table) for table in schemas.BY_TABLE)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.own.link./in", data.as_uri())
+    for table in ("fx_prices", "fx_rules"):
+        read_table(spark, str(data), table).write.parquet(f"{data}/copy/{table}.parquet")
+        for folder in (str(data), f"{data}/copy", "viewfs://own/in"):
+            assert is_standard(spark, folder, table)

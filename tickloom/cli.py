@@ -33,12 +33,13 @@ from tickloom.quality.gate import input_verdicts
 from tickloom.quality.keys import RepeatedRules
 from tickloom.session import build_session
 from tickloom.sources import schemas
-from tickloom.sources.deliveries import Delivery, IncompleteFiles
-from tickloom.sources.files import Location
+from tickloom.sources.deliveries import IncompleteFiles, require_input
 from tickloom.sources.readers import (
+    is_standard,
     read_delivery,
     read_rules,
     read_table,
+    read_unchecked,
     require_standard,
     stream_table,
     table_path,
@@ -204,24 +205,17 @@ def _growing_feed(
 
     An incomplete file stops the job, which would otherwise close a period without its rows.
     """
-    folder, path, schema = options.input, f"{options.input}/{name}", schemas.BY_TABLE[table]
-    if path != table_path(folder, table) or not Delivery.at(spark, path, schema).is_standard():
+    folder, path = options.input, f"{options.input}/{name}"
+    require_input(spark, path)
+    if path != table_path(folder, table) or not is_standard(spark, folder, table):
         folder = f"{options.output}/landed"
         if refused := land_feed(spark, path, folder, table, options.append_only):
             raise IncompleteFiles(refused)
-    return read_table(spark, folder, table, with_days=True)
-
-
-def _require_standard(spark: SparkSession, folder: str) -> None:
-    """Fail where a declared schema would read a missing column as all nulls."""
-    for table in schemas.BY_TABLE:
-        if Location(spark, table_path(folder, table)).exists():
-            require_standard(spark, folder, table)
+    return read_unchecked(spark, folder, table, with_days=True)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the live feeds with one of the streaming jobs."""
-    _require_standard(spark, options.input)
     job_class = _STREAMS[options.job]
     needs = []
     if job_class is StreamingConversion:
@@ -232,6 +226,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.until == "replayed":
         replay(job, options.input)
         return
+    for table in job.feeds:
+        require_standard(spark, options.input, table)
     feeds = [stream_table(spark, options.input, t, options.files_per_batch) for t in job.feeds]
     if options.until == "stopped":
         job.start(*feeds).awaitTermination()
@@ -250,7 +246,6 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the result of a ready-made query to a new Parquet folder."""
-    _require_standard(spark, options.input)
     _reports()[options.name](spark, options.input).write.parquet(options.output)
 
 

@@ -29,7 +29,7 @@ from tickloom.sources.footers import NOT_PARQUET, group_by_schema
 
 # Columns that are stamped on loading, and that a vendor's own file therefore lacks.
 ROW_LABELS = ("price_id", "snap_id")
-_ARRIVAL = "received_at"
+_STAMPED = (*ROW_LABELS, "received_at")
 # A table's folders may be partitioned by the dates of these times, under these names.
 DAY_PARTITIONS = {"received_at": "received_date", "snap_time": "snap_date"}
 # Landed tables are also partitioned by the number of the load that brought their rows.
@@ -83,10 +83,10 @@ class Layout:
         stored = self.spark.read.options(**root).parquet(*addresses)
         return stored.drop(LOAD_PARTITION, *DAY_PARTITIONS.values()) if root else stored
 
-    def lacking(self, schema: StructType) -> list[str]:
-        """The columns that a vendor must send, and that these files have under neither name."""
+    def lacking(self, schema: StructType, optional: Collection[str] = _STAMPED) -> list[str]:
+        """The required columns that these files have under neither name."""
         columns = set(self.rows.columns if self.is_parquet else ())
-        required = (name for name in schema.names if name not in (*ROW_LABELS, _ARRIVAL))
+        required = (name for name in schema.names if name not in optional)
         return sorted(name for name in required if not {name, _VENDOR_NAMES.get(name)} & columns)
 
 
@@ -121,8 +121,12 @@ class Delivery:
 
     @property
     def refused(self) -> dict[str, list[str]]:
-        """The files that lack required columns, and which. A broken file lacks them all."""
-        lacks = ((layout, layout.lacking(self.schema)) for layout in self.layouts)
+        """The files that lack columns that a vendor must send, and which."""
+        return self.lacking(optional=_STAMPED)
+
+    def lacking(self, optional: Collection[str] = ()) -> dict[str, list[str]]:
+        """The files that lack declared columns, and which. A broken file lacks them all."""
+        lacks = ((layout, layout.lacking(self.schema, optional)) for layout in self.layouts)
         return {file.address: names for layout, names in lacks if names for file in layout.files}
 
     def complete(self) -> Delivery:

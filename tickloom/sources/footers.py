@@ -6,6 +6,7 @@ file lacks as nulls, and fails on one of another type. Files of one group are sa
 
 from __future__ import annotations
 
+import json
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -17,6 +18,7 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.sources.files import literal_path
 
@@ -25,6 +27,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NOT_PARQUET = "not Parquet"
 _OUT_OF_REACH = "out of reach"
+# How Parquet's physical and logical type begin for each type of the standard tables.
+_STORED_AS = {
+    "long": ("INT64 None", "INT64 Int(bitWidth=64, isSigned=true)"),
+    "double": ("DOUBLE None",),
+    "boolean": ("BOOLEAN None",),
+    "string": ("BYTE_ARRAY String",),
+    "timestamp_ntz": ("INT64 Timestamp(isAdjustedToUTC=false, timeUnit=microseconds",),
+}
 
 
 def group_by_schema(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
@@ -44,7 +54,7 @@ def group_by_schema(spark: SparkSession, files: Sequence[str]) -> dict[str, list
         groups[group["schema"]] += [files[number] for number in group["numbers"]]
 
     def ask_spark(file: str) -> str:
-        return spark.read.parquet(literal_path(file)).schema.json()
+        return json.dumps(spark.read.parquet(literal_path(file)).dtypes)
 
     unread = groups.pop(_OUT_OF_REACH, [])
     with ThreadPoolExecutor() as pool:
@@ -53,6 +63,16 @@ def group_by_schema(spark: SparkSession, files: Sequence[str]) -> dict[str, list
     return dict(groups)
 
 
+def has_columns(stored_schema: str, declared: StructType) -> bool:
+    """Whether the files of one group hold every declared column, in its declared type."""
+    stored = {} if stored_schema == NOT_PARQUET else dict(json.loads(stored_schema))
+    kinds = ((stored.get(field.name, ""), field.dataType) for field in declared)
+    return all(
+        found == wanted.simpleString() or found.startswith(_STORED_AS.get(wanted.typeName(), ()))
+        for found, wanted in kinds
+    )
+
+
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = defaultdict(list)
     for batch in batches:
@@ -75,4 +95,4 @@ def _schema_of(file: str) -> str:
             columns = pq.read_metadata(stream).schema
     except pa.ArrowInvalid:
         return NOT_PARQUET
-    return repr([(c.path, c.physical_type, str(c.logical_type), c.length) for c in columns])
+    return json.dumps([(c.path, f"{c.physical_type} {c.logical_type} {c.length}") for c in columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,11 @@ from tickloom.sources.deliveries import (
     ROW_LABELS,
     Delivery,
     IncompleteFiles,
+    list_files,
     require_input,
 )
 from tickloom.sources.files import Location
+from tickloom.sources.footers import group_by_schema, has_columns
 
 # What a stream reads from a file that lacks a column of each type: values that no feed sends.
 _ABSENT = {
@@ -34,10 +37,27 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str, with_days: bool = False) -> DataFrame:
-    """Read one of the standard tables of a data folder, without opening a file to see its columns.
+    """Read one of the standard tables of a data folder, after checking the footer of every file.
 
-    `with_days` keeps its `DAY_PARTITIONS`, by which the incremental jobs skip old files.
+    A missing column is never read as nulls: `IncompleteFiles` names the files that lack one. Files
+    that store a column in another type, or that lie in plain subfolders, are read too.
+
+    `with_days` keeps the `DAY_PARTITIONS` of a standard table, by which jobs skip old files.
     """
+    path, schema = table_path(folder, table), schemas.BY_TABLE[table]
+    rows = read_unchecked(spark, folder, table, with_days)
+    if _reads_as_declared(rows, path, schema):
+        return rows
+    delivery = Delivery.at(spark, path, schema)
+    if lacking := delivery.lacking():
+        raise IncompleteFiles(lacking)
+    return delivery.read().select(schema.names)
+
+
+def read_unchecked(
+    spark: SparkSession, folder: str, table: str, with_days: bool = False
+) -> DataFrame:
+    """Like `read_table`, for a table that is known to be standard. No footer is opened for it."""
     schema = schemas.BY_TABLE[table]
     rows = spark.read.schema(schema).parquet(table_path(folder, table))
     wanted = {*schema.names, *(DAY_PARTITIONS.values() if with_days else ())}
@@ -45,8 +65,14 @@ def read_table(spark: SparkSession, folder: str, table: str, with_days: bool = F
     return rows.drop(*unwanted) if unwanted else rows
 
 
+def is_standard(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether a table's files can all be read as they are, by its declared schema."""
+    rows = read_unchecked(spark, folder, table)
+    return _reads_as_declared(rows, table_path(folder, table), schemas.BY_TABLE[table])
+
+
 def require_standard(spark: SparkSession, folder: str, table: str) -> None:
-    """Fail unless every file of a table has all its columns and types, as `read_table` assumes."""
+    """Fail unless every file of a table has all its columns and types, as a live stream needs."""
     path, schema = table_path(folder, table), schemas.BY_TABLE[table]
     delivery = Delivery.at(spark, path, schema)
     if refused := delivery.refused:
@@ -133,3 +159,11 @@ def read_delivery(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if not delivery.layouts:
         raise FileNotFoundError(f"Missing input: {path} holds no file")
     return delivery.read(next((name for name in schema.names if name in ROW_LABELS), None))
+
+
+def _reads_as_declared(rows: DataFrame, path: str, schema: StructType) -> bool:
+    spark, files = rows.sparkSession, [unquote(file) for file in rows.inputFiles()]
+    # Spark passes over subfolders that are no partitions.
+    if not Location(spark, path).is_file() and len(list_files(spark, path)) > len(files):
+        return False
+    return all(has_columns(stored, schema) for stored in group_by_schema(spark, files))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import MICROSECOND, slot
 from tickloom.sources.files import Location
-from tickloom.sources.readers import read_table, stream_table, table_path
+from tickloom.sources.readers import is_standard, read_table, stream_table, table_path
 from tickloom.sources.sizes import input_bytes
 from tickloom.streaming.job import StreamingJob
 
@@ -25,7 +25,8 @@ def replay(job: StreamingJob, archive: str, deliveries: int | None = None) -> Da
 
     An archive that is too large for one batch is first cut into `deliveries` by time of arrival,
     by default as many as keep a batch in proportion to the shuffle partitions. One query then
-    takes them in turn, so its state stays bounded. After a stop, call this again to go on.
+    takes them in turn, so its state stays bounded. Files of other layouts than the standard one
+    are converted on that way. After a stop, call this again to go on.
     """
     spark = job.store.spark
     home = Location(spark, job.store.folder)
@@ -34,7 +35,8 @@ def replay(job: StreamingJob, archive: str, deliveries: int | None = None) -> Da
         feeds = {table: read_table(spark, archive, table) for table in job.feeds}
         budget = _BATCH_BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         deliveries = deliveries or math.ceil(sum(map(input_bytes, feeds.values())) / budget)
-        if deliveries <= 1 or job.has_started:
+        is_ready = deliveries <= 1 and all(is_standard(spark, archive, table) for table in feeds)
+        if is_ready or job.has_started:
             return job.run_to_end(*(stream_table(spark, archive, table) for table in job.feeds))
         with pending.drafted() as draft:
             _cut_by_arrival(feeds, deliveries, draft)
@@ -71,7 +73,7 @@ def _cut_by_arrival(feeds: Mapping[str, DataFrame], deliveries: int, target: Loc
     arrival = F.zeroifnull(slot("received_at", MICROSECOND)).cast("double").alias("arrival")
     arrivals = reduce(DataFrame.union, (feed.select(arrival) for feed in feeds.values()))
     shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = arrivals.approxQuantile("arrival", shares, 0.1 / deliveries) or [0.0]
+    cuts = (shares and arrivals.approxQuantile("arrival", shares, 0.1 / deliveries)) or [0.0]
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     numbering = Bucketizer(splits=splits, inputCol="arrival", outputCol="number")
     name = F.format_string("%06.0f", "number").alias(_DELIVERY)
