@@ -14,9 +14,13 @@ from tickloom.plans.sql import CONVERTED_PRICE_TABLE
 from tickloom.sources import commit_log
 from tickloom.sources.readers import read_fx, read_snaps, stream_table
 from tickloom.sources.store import CHANGE, DELETE, INSERT, UPDATE, TableStore
+from tickloom.streaming import sql
 from tickloom.streaming.conversion import StreamingConversion
 from tickloom.streaming.deviations import StreamingDeviations
-from tickloom.streaming.sql import TIMELY_CONVERTED_PRICES
+from tickloom.streaming.gaps import GapAlerts
+from tickloom.streaming.ingest import SnapshotIngest
+from tickloom.streaming.revisions import RevisedTable
+from tickloom.streaming.spots import SlidingSpotStats, SpotCoverage
 from tickloom.volatility.hourly import hourly_deviations
 
 
@@ -25,13 +29,13 @@ def rows_on_disk(store, *tables):
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 
-def feed_batch(job, folder, **tables):
-    """Stream some rows through a job, and return how many rows of working tables that wrote."""
-    before = rows_on_disk(job.store, "state", "waiting")
+def feed_batch(job, folder, counted=("state", "waiting"), **tables):
+    """Stream some rows through a job, and return how many rows of the counted tables that wrote."""
+    before = rows_on_disk(job.store, *counted)
     for table, rows in tables.items():
         write_table(folder, table, rows)
     job.catch_up(*feeds_of(job, folder))
-    return rows_on_disk(job.store, "state", "waiting") - before
+    return rows_on_disk(job.store, *counted) - before
 
 
 def feeds_of(job, folder):
@@ -75,7 +79,7 @@ def test_a_batch_of_ticks_writes_its_own_rows_and_spent_ones_are_cleared(spark,
     deliver(9)
     assert rows_on_disk(job.store, "waiting") == 2
     result = job.run_to_end(*feeds_of(job, tmp_path))
-    assert_same_rows(result, run_sql(tmp_path, TIMELY_CONVERTED_PRICES))
+    assert_same_rows(result, run_sql(tmp_path, sql.TIMELY_CONVERTED_PRICES))
 
 
 def test_daily_loads_write_little_more_than_one_row_per_price(spark, sample_folder, tmp_path):
@@ -148,3 +152,62 @@ def test_merging_a_days_folders_keeps_its_revisions_and_other_days(spark, tmp_pa
 def test_the_present_version_cannot_be_given_up(spark, tmp_path):
     with pytest.raises(ValueError, match="present version"):
         TableStore(spark, tmp_path, keep_versions=0)
+
+
+def test_long_silent_securities_cost_a_batch_of_alerts_no_rows(any_spark, tmp_path):
+    job = GapAlerts(any_spark, tmp_path / "job")
+
+    def deliver(histories):
+        snaps = squares_series(histories)
+        return feed_batch(job, tmp_path, ("periods", "results"), price_snaps=snaps)
+
+    assert deliver({**{f"id_{n}": [-9] for n in range(500)}, "a": [0], "b": [0]}) == 1002
+    # The period of "a" grows. The second time, the alert on "b" opens too.
+    assert [deliver({"a": [1]}), deliver({"a": [2]})] == [1, 2]
+    expected = run_sql(tmp_path, sql.GAP_ALERTS)
+    assert_same_rows(job.result(), expected)
+    job.run_to_end(*feeds_of(job, tmp_path))
+    assert_same_rows(job.store.read("results"), expected)
+
+
+@pytest.mark.parametrize(
+    "job_class, statement, rows",
+    [(SlidingSpotStats, sql.SLIDING_SPOT_STATS, 4), (SpotCoverage, sql.SPOT_COVERAGE, 2)],
+    ids=["statistics", "coverage"],
+)
+def test_one_spot_writes_only_its_own_periods(spark, tmp_path, job_class, statement, rows):
+    for table in ("fx_prices", "fx_rules"):
+        write_table(tmp_path, table, [])
+    job = job_class(spark, tmp_path / "job")
+    spots = [(at(hour), f"P{pair}", 1.0, at(hour)) for pair in range(50) for hour in (1, 4, 7)]
+    assert feed_batch(job, tmp_path, ["results"], fx_spots=spots) >= 150
+    assert feed_batch(job, tmp_path, ["results"], fx_spots=[(at(4.5), "P0", 2.0, at(5))]) == rows
+    assert feed_batch(job, tmp_path, ["results"], fx_spots=[(at(4), None, 2.0, at(5))]) == 0
+    assert_same_rows(job.result(), run_sql(tmp_path, statement))
+
+
+def test_an_earlier_arrival_displaces_one_snapshot_without_rewriting_its_day(spark, tmp_path):
+    job = SnapshotIngest(spark, tmp_path / "job")
+    snaps = squares_series({f"id_{n}": range(5) for n in range(40)})
+    assert feed_batch(job, tmp_path, ["results"], price_snaps=snaps) == 200
+    rivals = [(-1, "id_1", at(2), 1.0, 1.0, 1.0, at(2)), (-2, "id_2", at(2), 1.0, 1.0, 1.0, at(3))]
+    assert feed_batch(job, tmp_path, ["results"], price_snaps=rivals) == 1
+    assert_same_rows(job.verdicts().drop("received_at"), run_sql(tmp_path, sql.INGEST_VERDICTS))
+
+
+def test_a_day_is_rewritten_once_its_revisions_outweigh_it(spark, tmp_path):
+    store, table = TableStore(spark, tmp_path), RevisedTable("t", "id", "ts")
+
+    def rows(*values):
+        return frame(spark, "id long, ts timestamp_ntz, v int", values).coalesce(1)
+
+    with store.commit() as commit:
+        table.add(commit, rows((1, at(0), 0), (1, None, 0), (2, None, None)))
+    scanned = []
+    for value in (1, 2, 3):
+        with store.commit() as commit:
+            table.exchange(commit, table.since(commit, at(1)), rows((1, None, value)))
+        files = store.read("t").inputFiles()
+        scanned.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert scanned == [5, 6, 2]
+    assert set(store.read("t").collect()) == {(1, at(0), 0), (1, None, 3)}

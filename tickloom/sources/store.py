@@ -37,6 +37,7 @@ _NO_DAY = "none"
 _FEW_DAYS = 14
 _VERSION = "_version"
 _FOLDERS_PER_MERGE = 16
+_FOLDERS_PER_REWRITE = 4
 
 
 class Tables:
@@ -61,8 +62,7 @@ class Tables:
 
     def days(self, table: str) -> list[Day]:
         """The days for which a table has rows. None stands for rows without a time."""
-        labels = self._contents["tables"][table]["folders"]
-        return [None if label == _NO_DAY else date.fromisoformat(label) for label in labels]
+        return [_day(label) for label in self._contents["tables"][table]["folders"]]
 
     def read(self, table: str, days: Collection[Day] | None = None) -> DataFrame:
         """Read a table, or only some days of one that is kept by day."""
@@ -150,6 +150,17 @@ class Commit(Tables):
         version = F.lit(self._contents["number"]).cast("long")
         self.append(table, changes.withColumn(_VERSION, version), by_day, days)
 
+    def outgrown_days(self, table: str) -> list[Day]:
+        """The days just changed whose several later folders together outweigh their first."""
+
+        def is_outgrown(folders: Sequence[str]) -> bool:
+            first, *later = ((self._root / folder).size() for folder in folders)
+            return sum(later) > first
+
+        changed = commit_log.changed_days(self._store._contents, self._contents, table)
+        scattered = (label for label, own in changed.items() if len(own) >= _FOLDERS_PER_REWRITE)
+        return [_day(label) for label in scattered if is_outgrown(changed[label])]
+
     def merge_small_folders(self) -> None:
         """Where this commit has added to many folders of like size, put one in their place.
 
@@ -298,3 +309,7 @@ def _gathered(frame: DataFrame, time: str | None, days: Collection[Day] | None)
 
 def _label(day: Day) -> str:
     return _NO_DAY if day is None else day.isoformat()
+
+
+def _day(label: str) -> Day:
+    return None if label == _NO_DAY else date.fromisoformat(label)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrival import is_late
 from tickloom.functions.times import HOUR, MICROSECOND, elapsed, instant
+from tickloom.operators.lookup import lookup_join
 from tickloom.operators.periods import activity, unite_intervals
 from tickloom.operators.series import with_keys
-from tickloom.sources.store import RESULTS, Commit, Day
+from tickloom.sources.scratch import materialize
+from tickloom.sources.store import RESULTS, Commit
 from tickloom.streaming.job import StreamingJob
+from tickloom.streaming.revisions import RevisedTable
 from tickloom.volatility.snapshots import SNAPSHOT_KEY
 
-_PERIODS = "periods"
+_PERIODS = RevisedTable("periods", "security_id", "resumed_at")
+_ALERTS = RevisedTable(RESULTS, "security_id", "resumed_at")
 
 
 class GapAlerts(StreamingJob):
@@ -25,39 +29,68 @@ class GapAlerts(StreamingJob):
     `resumed_at` when the feed is back. A timely row that fills a silence withdraws or splits it.
 
     The job keeps each security's periods of activity by the day on which the silence after them
-    ended. A batch can only change silences that end after its oldest row, so it rewrites just
-    those days and the open silences, and the outcome is the same for any order of files.
+    ended. A batch can only change silences that end after its oldest row, and only for its own
+    securities and those that have just fallen silent. It writes just what changes there, and the
+    outcome is the same for any order of files.
+
+    An open alert grows with every batch. So it is stored without `silent_micros` until the input
+    ends, and `result` counts them up to the newest time seen.
     """
 
     feeds = ("price_snaps",)
 
+    def result(self) -> DataFrame:
+        return _timed(super().result(), self.store.noted_time("now"))
+
     def _plan(self, snaps: DataFrame) -> DataFrame:
         return with_keys(snaps, *SNAPSHOT_KEY).where(~is_late("snap_time")).select(*SNAPSHOT_KEY)
 
     def _absorb(self, commit: Commit, batch: DataFrame) -> None:
         oldest, newest = batch.agg(F.min("snap_time"), F.max("snap_time")).first()
-        now = max(commit.noted_time("now") or datetime.min, newest or datetime.min)
+        before = commit.noted_time("now") or datetime.min
+        now = max(before, newest or before)
         commit.notes["now"] = now.isoformat()
-        first_day = (oldest or datetime.max).date()
-        days = _changeable_days(commit, first_day)
-
         news = activity(batch, ["security_id"], "snap_time", HOUR)
-        active = commit.with_stored(_PERIODS, news, days)
-        periods = unite_intervals(active, ["security_id"], "first", "last", HOUR).withColumn(
-            "resumed_at", F.lead("first").over(Window.partitionBy("security_id").orderBy("first"))
-        )
-        commit.replace(_PERIODS, periods, by_day="resumed_at", days=days)
-
-        silences = commit.read(_PERIODS, _changeable_days(commit, first_day))
-        alerts = silences.select(
-            "security_id",
-            F.col("last").alias("last_seen"),
-            "resumed_at",
-            elapsed("last", F.coalesce("resumed_at", instant(now))).alias("silent_micros"),
-        ).where(F.col("silent_micros") > HOUR // MICROSECOND)
-        commit.replace(RESULTS, alerts, by_day="resumed_at", days=days)
-
-
-def _changeable_days(commit: Commit, first_day: date) -> list[Day]:
-    stored = commit.days(_PERIODS) if _PERIODS in commit else []
-    return [day for day in stored if day is None or day >= first_day]
+        if RESULTS not in commit:
+            _PERIODS.add(commit, _periods(news))
+            _ALERTS.add(commit, _alerts(commit.read(_PERIODS.name), now))
+        elif oldest is not None:
+            fell_silent = commit.read(_PERIODS.name, [None]).where(_is_gap(now) & ~_is_gap(before))
+            concerned = fell_silent.select("security_id").union(batch.select("security_id"))
+            concerned = materialize(concerned.distinct(), "concerned")
+
+            def stored(table: RevisedTable) -> DataFrame:
+                recent = table.since(commit, oldest)
+                return lookup_join(recent, concerned, ["security_id"], "left_semi")
+
+            earlier = stored(_PERIODS)
+            _PERIODS.exchange(commit, earlier, _periods(news.union(earlier.select(news.columns))))
+            _ALERTS.exchange(commit, stored(_ALERTS), _alerts(stored(_PERIODS), now))
+
+    def _flush(self, commit: Commit, snaps: DataFrame) -> None:
+        still_open = _timed(commit.read(RESULTS, [None]), commit.noted_time("now"))
+        commit.replace(RESULTS, still_open, by_day="resumed_at", days=[None])
+
+
+def _periods(active: DataFrame) -> DataFrame:
+    periods = unite_intervals(active, ["security_id"], "first", "last", HOUR)
+    in_order = Window.partitionBy("security_id").orderBy("first")
+    return periods.withColumn("resumed_at", F.lead("first").over(in_order))
+
+
+def _is_gap(now: datetime) -> Column:
+    return elapsed("last", F.coalesce("resumed_at", instant(now))) > HOUR // MICROSECOND
+
+
+def _alerts(periods: DataFrame, now: datetime) -> DataFrame:
+    return periods.where(_is_gap(now)).select(
+        "security_id",
+        F.col("last").alias("last_seen"),
+        "resumed_at",
+        elapsed("last", "resumed_at").alias("silent_micros"),
+    )
+
+
+def _timed(alerts: DataFrame, now: datetime) -> DataFrame:
+    until = F.coalesce("resumed_at", instant(now))
+    return alerts.withColumn("silent_micros", elapsed("last_seen", until))

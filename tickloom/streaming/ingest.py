@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrival import is_late
 from tickloom.functions.times import is_aligned
 from tickloom.functions.values import finite_or_null
+from tickloom.operators.lookup import lookup_join
 from tickloom.operators.series import has_keys, top_rows
 from tickloom.sources.store import QUARANTINE, RESULTS, Commit
 from tickloom.streaming.job import StreamingJob
+from tickloom.streaming.revisions import RevisedTable
 from tickloom.volatility.snapshots import QUOTES, SNAPSHOT_KEY
 
+_ACCEPTED = RevisedTable(RESULTS, *SNAPSHOT_KEY)
+
 
 class SnapshotIngest(StreamingJob):
     """Accepts the first timely snapshot received for each security and whole hour.
@@ -52,16 +56,18 @@ class SnapshotIngest(StreamingJob):
         commit.notes["seen_until"] = max(seen_until, last_arrival or seen_until).isoformat()
 
         by_arrival = ["received_at", "snap_id"]
-        if first_arrival is not None and first_arrival <= seen_until:
+        if RESULTS in commit and first_arrival is not None and first_arrival <= seen_until:
             # Only a batch that reaches back in arrival time can displace accepted rows.
-            contenders = commit.with_stored(RESULTS, contenders, days)
+            contested = contenders.select(*SNAPSHOT_KEY).distinct()
+            holders = lookup_join(commit.read(RESULTS, days), contested, SNAPSHOT_KEY, "left_semi")
+            contenders = contenders.unionByName(holders)
             winners = top_rows(contenders, SNAPSHOT_KEY, by_arrival)
-            commit.replace(RESULTS, winners, by_day="snap_time", days=days)
+            _ACCEPTED.exchange(commit, holders, winners, days)
         else:
             winners = top_rows(contenders, SNAPSHOT_KEY, by_arrival)
             if RESULTS in commit:
                 winners = winners.join(commit.read(RESULTS, days), list(SNAPSHOT_KEY), "left_anti")
-            commit.append(RESULTS, winners.select(batch.columns), by_day="snap_time", days=days)
+            _ACCEPTED.add(commit, winners.select(batch.columns), days)
 
         losers = contenders.join(commit.read(RESULTS, days), "snap_id", "left_anti")
         refused = batch.where(~is_sound).unionByName(losers.withColumn("status", F.lit("repeated")))

@@ -14,7 +14,10 @@ from tickloom.operators.series import top_rows, with_keys
 from tickloom.sources.scratch import materialize
 from tickloom.sources.store import RESULTS, Commit, with_eves
 from tickloom.streaming.job import StreamingJob
+from tickloom.streaming.revisions import RevisedTable
 
+_STATISTICS = RevisedTable(RESULTS, "ccy_pair", "period_start")
+_COVERAGE = RevisedTable(RESULTS, "ccy_pair", "covered_to")
 _SEEN = "distinct_spots"
 _PERIOD_KEY = ["ccy_pair", "period_start"]
 _PERIODS_PER_HOUR = 4
@@ -41,8 +44,9 @@ class SlidingSpotStats(StreamingJob):
     """Keeps count, range, mean and deviation of each pair's distinct timely spots.
 
     Periods last an hour and start every quarter of an hour. A batch's spots that are new to their
-    days are summarised and pooled with the stored periods, so the table is always complete.
-    A watermark would instead drop the timely rows of a file that overlaps earlier ones.
+    days are summarised and pooled with the stored periods, so the table is always complete, and
+    only the periods that they fall in are written. A watermark would instead drop the timely rows
+    of a file that overlaps earlier ones.
     """
 
     feeds = ("fx_spots",)
@@ -60,20 +64,20 @@ class SlidingSpotStats(StreamingJob):
         new = materialize(new, "new-spots")
         commit.append(_SEEN, new, by_day="ts", days=days)
 
-        periods = _summarise(new)
-        if RESULTS in commit:
-            periods = _pool(periods, commit.read(RESULTS, with_eves(days)))
-        all_equal = (F.col("min_rate") == F.col("max_rate")) & (F.col("spot_count") > 1)
-        deviation = F.when(all_equal, 0.0).otherwise(F.col("rate_stdev"))
-        periods = periods.withColumn("rate_stdev", deviation)
-        commit.replace(RESULTS, periods, by_day="period_start", days=with_eves(days))
+        periods, days = _summarise(new), with_eves(days)
+        if RESULTS not in commit:
+            _STATISTICS.add(commit, _zero_if_flat(periods), days)
+        elif days:
+            is_reached = F.col("period_start") > instant(oldest) - F.lit(HOUR)
+            stored = commit.read(RESULTS, days).where(is_reached)
+            _STATISTICS.exchange(commit, stored, _zero_if_flat(_pool(periods, stored)), days)
 
 
 class SpotCoverage(StreamingJob):
     """Records the unbroken periods in which a pair has a timely spot young enough to be used.
 
     Periods are kept by the day on which they end. A batch can extend or unite only those that end
-    at or after its oldest spot, so it rewrites just those days.
+    at or after its oldest spot. It reads just those, and writes the ones that change.
     """
 
     feeds = ("fx_spots",)
@@ -82,26 +86,32 @@ class SpotCoverage(StreamingJob):
         return _timely(spots).select("ccy_pair", "ts")
 
     def _absorb(self, commit: Commit, batch: DataFrame) -> None:
-        oldest = batch.agg(F.min("ts")).first()[0]
-        stored = commit.days(RESULTS) if oldest and RESULTS in commit else []
-        days = [day for day in stored if day >= oldest.date()]
         # The spots of one clock hour leave no gap, so a busy pair shuffles one row an hour.
         news = batch.groupBy("ccy_pair", slot("ts", SPOT_TOLERANCE).alias("hour")).agg(
             F.min("ts").alias("covered_from"),
             (F.max("ts") + F.lit(SPOT_TOLERANCE)).alias("covered_to"),
             F.count("*").alias("spot_count"),
         )
-        covered = commit.with_stored(RESULTS, news.drop("hour"), days)
-        periods = unite_intervals(
-            covered, ["ccy_pair"], "covered_from", "covered_to", summed=["spot_count"]
-        )
-        commit.replace(RESULTS, periods, by_day="covered_to", days=days)
+        if RESULTS not in commit:
+            _COVERAGE.add(commit, _unbroken(news))
+        elif oldest := batch.agg(F.min("ts")).first()[0]:
+            stored = _COVERAGE.since(commit, oldest)
+            _COVERAGE.exchange(commit, stored, _unbroken(news.drop("hour").unionByName(stored)))
 
 
 def _timely(spots: DataFrame) -> DataFrame:
     return with_keys(spots, "ccy_pair", "ts").where(~is_late("ts"))
 
 
+def _unbroken(spans: DataFrame) -> DataFrame:
+    return unite_intervals(spans, ["ccy_pair"], "covered_from", "covered_to", summed=["spot_count"])
+
+
+def _zero_if_flat(periods: DataFrame) -> DataFrame:
+    all_equal = (F.col("min_rate") == F.col("max_rate")) & (F.col("spot_count") > 1)
+    return periods.withColumn("rate_stdev", F.when(all_equal, 0.0).otherwise(F.col("rate_stdev")))
+
+
 def _summarise(spots: DataFrame) -> DataFrame:
     step = HOUR / _PERIODS_PER_HOUR
     starts = (slot_start(slot("ts", step) - back, step) for back in range(_PERIODS_PER_HOUR))
