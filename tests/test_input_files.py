@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,7 +19,7 @@ from tickloom.plans.conversion_job import CONVERTED_PRICES, ConversionFiles
 from tickloom.plans.drop_folder import recorded_runs, run_from_drop_folder
 from tickloom.plans.input_files import account_for_files
 from tickloom.plans.landing import FeedLoad, land_feed, read_landed
-from tickloom.sources import schemas
+from tickloom.sources import footers, schemas
 from tickloom.sources.deliveries import Delivery, IncompleteFiles
 from tickloom.sources.readers import is_standard, read_delivery, read_table, stream_table
 from tickloom.streaming.replay import replay
@@ -117,6 +118,38 @@ def test_files_that_only_spark_can_open_are_judged_too(spark, tmp_path):
     assert sorted(row.price for row in delivery.complete().read("price_id").collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("only_spark_can_open", [False, True])
+def test_damaged_footers_are_refused_and_the_sound_files_land(spark, tmp_path, only_spark_can_open):
+    feed = tmp_path / "feed"
+    whole = write_prices(feed / "whole", [1.0]).read_bytes()
+    length = int.from_bytes(whole[-8:-4], "little")
+    # Deliberately corrupted copies of the sound file.
+    damaged = {
+        "garbled": whole[: -8 - length] + b"\xff" * length + whole[-8:],
+        "zeroed": whole[: -8 - length] + bytes(length) + whole[-8:],
+        "overlong": whole[:-8] + b"\xff\xff\xff\x7fPAR1",
+        "cut-off": whole[:-9],
+        "mark-alone": b"PAR1",
+    }
+    for name, content in damaged.items():
+        (feed / name).write_bytes(content)
+    if only_spark_can_open:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bad.link./in", tmp_path.as_uri())
+        feed = "viewfs://bad/in/feed"
+    refused = land_feed(spark, str(feed), str(tmp_path), "fx_prices")
+    assert {PurePosixPath(file).name for file in refused} == set(damaged)
+    assert list(landed_prices(spark, tmp_path).values()) == [1.0]
+
+
+def test_a_failed_read_is_not_taken_for_a_damaged_file(spark, tmp_path, monkeypatch):
+    def time_out(stream):
+        raise TimeoutError
+
+    monkeypatch.setattr(footers, "_footer_bytes", time_out)
+    with pytest.raises(TimeoutError):
+        Delivery.at(spark, write_prices(tmp_path / "whole", [1.0]), schemas.PRICES)
+
+
 @pytest.mark.parametrize(
     "command, table",
     [

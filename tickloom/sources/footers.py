@@ -15,8 +15,10 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NOT_PARQUET = "not Parquet"
 _OUT_OF_REACH = "out of reach"
+# A Parquet file ends in its footer, that footer's length in four bytes, and this mark.
+_END_MARK = b"PAR1"
+_TRAILER_BYTES = 8
+# What Spark's reader says of a damaged footer, as against one that it could not fetch.
+_DAMAGE_REPORTS = "CANNOT_READ_FILE_FOOTER", "is not a Parquet file", "TProtocolException"
 # How Parquet's physical and logical type begin for each type of the standard tables.
 _STORED_AS = {
     "long": ("INT64 None", "INT64 Int(bitWidth=64, isSigned=true)"),
@@ -41,7 +48,8 @@ def group_by_schema(spark: SparkSession, files: Sequence[str]) -> dict[str, list
     """The files, by a text that stands for their schema. Broken ones are under `NOT_PARQUET`.
 
     One job reads all footers. Only where Arrow has no client for a file system, or no access to it,
-    does Spark's own reader fetch each footer in a small job of its own.
+    does Spark's own reader fetch each footer in a small job of its own. A file that cannot be
+    fetched at all fails the job, so that an outage is never taken for damage.
     """
     listing = pa.record_batch({"number": range(len(files)), "file": pa.array(files, pa.string())})
     if len(files) > 1:
@@ -54,7 +62,12 @@ def group_by_schema(spark: SparkSession, files: Sequence[str]) -> dict[str, list
         groups[group["schema"]] += [files[number] for number in group["numbers"]]
 
     def ask_spark(file: str) -> str:
-        return json.dumps(spark.read.parquet(literal_path(file)).dtypes)
+        try:
+            return json.dumps(spark.read.parquet(literal_path(file)).dtypes)
+        except (Py4JJavaError, PySparkException) as error:
+            if any(report in str(error) for report in _DAMAGE_REPORTS):
+                return NOT_PARQUET
+            raise
 
     unread = groups.pop(_OUT_OF_REACH, [])
     with ThreadPoolExecutor() as pool:
@@ -90,9 +103,22 @@ def _schema_of(file: str) -> str:
         stream = system.open_input_file(path)
     except (OSError, pa.ArrowException):
         return _OUT_OF_REACH
+    with stream:
+        footer = _footer_bytes(stream)
     try:
-        with stream:
-            columns = pq.read_metadata(stream).schema
-    except pa.ArrowInvalid:
+        columns = pq.read_metadata(pa.BufferReader(footer)).schema
+    except (OSError, pa.ArrowInvalid):
         return NOT_PARQUET
     return json.dumps([(c.path, f"{c.physical_type} {c.logical_type} {c.length}") for c in columns])
+
+
+def _footer_bytes(stream: pa.NativeFile) -> bytes:
+    """A file from its footer on; nothing if it does not end as Parquet does.
+
+    Arrow raises the same error for a failed read as for a garbled footer, so they are kept apart.
+    """
+    size = stream.size()
+    trailer = stream.read_at(_TRAILER_BYTES, max(size - _TRAILER_BYTES, 0))
+    length = _TRAILER_BYTES + int.from_bytes(trailer.removesuffix(_END_MARK), "little")
+    is_parquet = trailer.endswith(_END_MARK) and length <= size
+    return stream.read_at(length, size - length) if is_parquet else b""
