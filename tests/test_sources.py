@@ -58,6 +58,12 @@ def test_rules_are_read_from_csv_with_windows_line_ends(spark, tmp_path):
         read_rules(spark, path).collect()
 
 
+def test_a_rule_file_may_have_its_columns_in_any_order_among_others(spark, tmp_path):
+    path = tmp_path / "rules.csv"
+    path.write_text('conversion_factor,desk,ccy_pair,convert_price\n10,"a,b",AB,True\n,,CD,False\n')
+    assert read_rules(spark, path).collect() == [("AB", True, 10.0), ("CD", False, None)]
+
+
 def write_vendor_prices(folder, times):
     path = folder / "prices.parq.gzip"
     columns = {"timestamp": times, "ccy_pair": ["AB"] * 2, "price": [1, 2], "venue": ["x", "y"]}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickloom.functions.times import require_time
 from tickloom.functions.values import nan_to_null
@@ -11,7 +12,7 @@ from tickloom.fx.conversion import convert_prices
 from tickloom.plans.conversion_job import ConversionFiles, read_inputs
 from tickloom.plans.results import JobResult
 from tickloom.sources.csv_files import write_csv
-from tickloom.sources.readers import read_text_columns
+from tickloom.sources.readers import read_csv_columns
 from tickloom.sources.scratch import materialize
 
 DISAGREEMENTS = "rate_disagreements"
@@ -49,7 +50,8 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     Columns may come in any order, among others. A time or number that cannot be read fails the job.
     """
     numbers = "price", "new_price"
-    return read_text_columns(spark, path, ["timestamp", "ccy_pair", *numbers]).select(
+    texts = [StructField(name, StringType()) for name in ("timestamp", "ccy_pair", *numbers)]
+    return read_csv_columns(spark, path, StructType(texts)).select(
         require_time("timestamp").alias("ts"),
         "ccy_pair",
         *(nan_to_null(F.col(name).cast("double")).alias(name) for name in numbers),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,18 +133,18 @@ def stream_table(
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read conversion rules from headed CSV if the path ends in `.csv`, else from Parquet."""
     if str(path).lower().endswith(".csv"):
-        read_text_columns(spark, path, schemas.RULES.names)
-        return read_csv(spark, path, schemas.RULES, line_end=None)
+        return read_csv_columns(spark, path, schemas.RULES)
     return read_delivery(spark, path, schemas.RULES).select(schemas.RULES.names)
 
 
-def read_text_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Some columns of any headed CSV, as text. Fails at once if its header lacks one of them."""
+def read_csv_columns(spark: SparkSession, path: str, wanted: StructType) -> DataFrame:
+    """Some columns of a headed CSV, in any order among others. Fails at once if one is missing."""
     require_input(spark, path)
-    stored = read_csv(spark, path, line_end=None)
-    if lacking := sorted(set(names) - set(stored.columns)):
+    header = read_csv(spark, path, line_end=None).schema
+    if lacking := sorted(set(wanted.names) - set(header.names)):
         raise IncompleteFiles({str(path): lacking})
-    return stored.select(*names)
+    typed = StructType([wanted[own.name] if own.name in wanted.names else own for own in header])
+    return read_csv(spark, path, typed, line_end=None).select(wanted.names)
 
 
 def read_delivery(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
