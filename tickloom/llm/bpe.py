@@ -18,6 +18,8 @@ from tickloom.llm.batches import map_column, text_bytes
 from tickloom.llm.byte_pairs import BytePairCodec
 
 _ID = np.dtype("<i4")
+# The offsets, words and ids of a slice take about thirty times the room of its texts.
+_SLICE_BYTES = 512 * 1024
 # The bytes that begin a character other than white space: all but controls, space, and the lead
 # bytes of Unicode's further spaces.
 _STARTS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -48,7 +50,8 @@ def encode_documents(
 
     fields = ["n_tokens long", "ids binary" if packed else "ids array<int>", "decoded string"]
     rows = docs.select(F.struct(*keys).alias("keys"), "text")
-    encoded = map_column(rows, "text", compute, ", ".join(fields if decode else fields[:-1]))
+    added = ", ".join(fields if decode else fields[:-1])
+    encoded = map_column(rows, "text", compute, added, _SLICE_BYTES)
     return encoded.select("keys.*", *encoded.columns[1:])
 
 

@@ -13,6 +13,7 @@ import math
 import re
 import struct
 import unicodedata
+from array import array
 
 import ahocorasick
 import pyarrow as pa
@@ -25,10 +26,16 @@ _PIECE = regex.compile(
 )
 _MEMO_ENTRIES = 300_000
 _MEMO_TEXT_BYTES = 32
+# In place of the rank of its merge, for a token that is there before any merge.
+_SINGLE_BYTE = -1
 
 
 class BytePairCodec:
-    """The vocabulary of a `tokenizers` JSON file. The automaton holds bytes as Latin-1 text."""
+    """The vocabulary of a `tokenizers` JSON file. The automaton holds bytes as Latin-1 text.
+
+    Every task unpacks a copy, so what is known of each token lies in flat arrays by id, and a pair
+    of tokens is the one number `left * stride + right`.
+    """
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
@@ -36,20 +43,25 @@ class BytePairCodec:
         _require_plain_byte_level(definition)
         ids, to_bytes = definition["model"]["vocab"], _byte_alphabet()
         spelled = {number: token.translate(to_bytes) for token, number in ids.items()}
-        self._ranks, self._origins = {}, {n: None for n, text in spelled.items() if len(text) == 1}
+        self._stride = max(spelled) + 1
+        self._ranks: dict[int, int] = {}
+        self._made_by, self._lefts, self._rights = (
+            array("i", [_SINGLE_BYTE]) * self._stride for _ in range(3)
+        )
+        possible = {number for number, text in spelled.items() if len(text) == 1}
         for rank, merge in enumerate(definition["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            parts = ids[left], ids[right]
+            head, tail = merge.split(" ") if isinstance(merge, str) else merge
+            left, right = ids[head], ids[tail]
             # A merge that earlier ones always forestall can never make its token.
-            if all(part in self._origins for part in parts) and self._stay_apart(*parts):
-                self._origins[ids[left + right]] = rank, *parts
-            self._ranks.setdefault(parts, rank)
-
-        self._lengths = {number: len(spelled[number]) for number in self._origins}
-        self._endings, stride = ahocorasick.Automaton(), max(spelled) + 1
-        for number, length in self._lengths.items():
-            # The third number, plus the id of a token before this one, names the pair.
-            self._endings.add_word(spelled[number], (number, length, number * stride))
+            if {left, right} <= possible and self._stay_apart(left, right):
+                possible.add(made := ids[head + tail])
+                self._made_by[made], self._lefts[made], self._rights[made] = rank, left, right
+            self._ranks.setdefault(left * self._stride + right, rank)
+
+        self._lengths = [len(spelled.get(number, "")) for number in range(self._stride)]
+        self._endings = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number in possible:
+            self._endings.add_word(spelled[number], number)
         self._endings.make_automaton()
 
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
@@ -87,14 +99,15 @@ class BytePairCodec:
         if piece in self._added:
             return struct.pack("<I", self._added[piece])
         # The last token of the prefix up to each byte. Its length points to the prefix before it.
-        last, settled, pairs = [], -1, self._pairs
-        for at, (token, length, pair) in self._endings.iter(piece.encode().decode("latin-1")):
+        last, settled = [], -1
+        pairs, lengths, stride = self._pairs, self._lengths, self._stride
+        for at, token in self._endings.iter(piece.encode().decode("latin-1")):
             if at == settled:
                 continue
-            if length <= at:
+            if (length := lengths[token]) <= at:
                 before = last[at - length]
-                if (fits := pairs.get(pair + before)) is None:
-                    _remember(pairs, pair + before, fits := self._stay_apart(before, token))
+                if (fits := pairs.get(pair := before * stride + token)) is None:
+                    _remember(pairs, pair, fits := self._stay_apart(before, token))
                 if not fits:
                     continue
             last.append(token)
@@ -102,19 +115,19 @@ class BytePairCodec:
         backwards = []
         while settled >= 0:
             backwards.append(token := last[settled])
-            settled -= self._lengths[token]
+            settled -= lengths[token]
         return struct.pack(f"<{len(backwards)}I", *reversed(backwards))
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE leaves the border between two tokens alone, told by undoing their merges."""
         before = math.inf
-        while self._ranks.get((left, right), math.inf) >= before:
-            made_left, made_right = self._origins[left], self._origins[right]
-            if made_right and (not made_left or made_right[0] >= made_left[0]):
+        while self._ranks.get(left * self._stride + right, math.inf) >= before:
+            made_left, made_right = self._made_by[left], self._made_by[right]
+            if made_left > made_right:
+                before, left = made_left, self._rights[left]
+            elif made_right != _SINGLE_BYTE:
                 # Merges of one rank apply from left to right, so the border's would come first.
-                before, right = made_right[0] + 1, made_right[1]
-            elif made_left:
-                before, left = made_left[0], made_left[2]
+                before, right = made_right + 1, self._lefts[right]
             else:
                 return True
         return False
