@@ -9,6 +9,7 @@ import pytest
 from tests.builders import at, frame, squares_series, write_table
 from tests.comparison import assert_same_rows, run_sql
 from tickloom.operators.grid import Grid
+from tickloom.plans import daily_conversion
 from tickloom.plans.daily_conversion import CONVERTED, load_deliveries
 from tickloom.plans.sql import CONVERTED_PRICE_TABLE
 from tickloom.sources import commit_log
@@ -211,3 +212,19 @@ def test_a_day_is_rewritten_once_its_revisions_outweigh_it(spark, tmp_path):
         scanned.append(sum(pq.read_metadata(file).num_rows for file in files))
     assert scanned == [5, 6, 2]
     assert set(store.read("t").collect()) == {(1, at(0), 0), (1, None, 3)}
+
+
+def test_a_daily_load_takes_only_the_last_hour_of_the_day_before(spark, tmp_path, monkeypatch):
+    convert, walked = daily_conversion.convert_prices, []
+
+    def noting_spots(prices, rules, spots):
+        walked.append(sorted(row.ts for row in spots.collect()))
+        return convert(prices, rules, spots)
+
+    monkeypatch.setattr(daily_conversion, "convert_prices", noting_spots)
+    spots = frame(spark, "fx_spots", [(at(-age), "AB", age, at(-age)) for age in range(1, 24)])
+    prices = frame(spark, "fx_prices", [(1, at(0), "AB", 5.0, at(0))])
+    rules = frame(spark, "fx_rules", [("AB", True, 10.0)])
+    table = load_deliveries(TableStore(spark, tmp_path), prices, rules, spots)
+    assert [row.new_price for row in table.collect()] == [1.5]
+    assert walked[-1] == [at(-1)]

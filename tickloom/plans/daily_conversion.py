@@ -145,7 +145,7 @@ def _load(
     if is_repeat:
         spots = spots.subtract(commit.read(SPOTS, days))
     commit.append(SPOTS, spots, by_day="ts", days=days)
-    known_spots = commit.read(SPOTS, with_eves(days))
+    known_spots = _spots_for(commit, days)
     if CONVERTED not in commit:
         commit.append(CONVERTED, _convert(prices, rules, known_spots), by_day="ts", days=days)
         return
@@ -162,15 +162,26 @@ def _load(
     commit.merge_small_folders()
 
 
+def _spots_for(commit: Commit, days: set[Day]) -> DataFrame:
+    """The stored spots that can convert a price of the days: of an eve, only its last hour."""
+    first, last = F.col("ts"), F.col("ts") + F.lit(SPOT_TOLERANCE)
+    reaches = first.cast("date").isin(days) | last.cast("date").isin(days)
+    return commit.read(SPOTS, with_eves(days)).where(reaches)
+
+
 def _settle_resent(prices: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The prices that bring news, the stored rows that stand, and deletions for the others.
 
     A price that comes again as it was is dropped. One that differs takes its stored row's place.
+    Only stored ids within the delivery's range are compared. Where ids grow from load to load,
+    Parquet's statistics then spare the stored rows both the scan and the shuffle.
     """
+    least, greatest = prices.agg(F.min("price_id"), F.max("price_id")).first()
+    in_range = stored.where(F.col("price_id").between(least, greatest))
     terms = F.struct("ts", "ccy_pair", nan_to_null("price").alias("price"))
     offered = prices.select("price_id", terms.alias("offered"))
     is_same = (terms == F.col("offered")).alias("is_same")
-    resent = stored.join(offered, "price_id").select("price_id", "ts", is_same)
+    resent = in_range.join(offered, "price_id").select("price_id", "ts", is_same)
     resent = materialize(resent, "resent")
     same, withdrawn = resent.where("is_same"), resent.where("NOT is_same")
     if not resent.isEmpty():
