@@ -87,9 +87,12 @@ class OrderedGroups:
         """Group and order rows. Pass `crowding` if a cheaper table than `frame` can tell it."""
         if crowding is None:
             crowding = find_crowding(frame, by)
-        if not crowding:
-            return cls(frame, None, by, order)
-        ordinary, crowded = crowding.split(frame, by)
+        ordinary, crowded = crowding.split(frame, by) if crowding else (frame, None)
+        if crowding.tasks:
+            # A task sorts all its rows at once. This takes the place of the window's own shuffle.
+            ordinary = ordinary.repartition(crowding.tasks, *by)
+        if crowded is None:
+            return cls(ordinary, None, by, order)
         ties = F.xxhash64(*(f"`{name}`" for name in frame.columns))
         ranged = crowded.repartitionByRange(crowding.pieces, *by, *order, ties)
         segment = F.struct(F.struct(*by).alias("group"), F.spark_partition_id().alias("number"))
@@ -110,6 +113,11 @@ class OrderedGroups:
         segmented = None if self.segmented is None else self._add_to_segments(columns)
         return replace(self, ordinary=ordinary, segmented=segmented, tasks=None)
 
+    def where(self, condition: Column) -> OrderedGroups:
+        """The same groups, with only the rows that later calls still need."""
+        segmented = None if self.segmented is None else self.segmented.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), segmented=segmented)
+
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
         if self.segmented is None:

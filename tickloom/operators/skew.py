@@ -2,7 +2,8 @@
 
 Adaptive execution splits skewed joins, but never a window partition. So operators that walk a
 group in order first take a census of a small sample of the key columns, and send the crowded
-groups another way. The census only chooses between exact plans; it never affects a result.
+groups another way. The same sample tells how many tasks the other groups need. The census only
+chooses between exact plans; it never affects a result.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from tickloom.sources.sizes import is_small
 # Session setting: groups of up to this many rows are never worth splitting.
 SMALL_GROUP_ROWS = "spark.tickloom.smallGroupRows"
 _DEFAULT_SMALL_GROUP_ROWS = 50_000
+# Session setting: about how many rows one task may be given to walk in order.
+TASK_ROWS = "spark.tickloom.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
 _SAMPLED_ROWS_PER_SMALL_GROUP = 100
 # Finer shares would not help even thousands of cores, and this bounds the census's own result.
 _MAX_SHARES = 32_768
@@ -29,12 +33,14 @@ class Crowding:
     """The crowded groups of a table, known by the hashes of their keys.
 
     A group is crowded if it is not small and exceeds a fixed share, by default half, of an
-    average shuffle partition. So their number is bounded by the partitions and not by the data.
+    average task's rows. So their number is bounded by the tasks and not by the groups.
     """
 
     hashes: tuple[int, ...] = ()
     load: float = 0.0
     """The groups' rows together, in multiples of the largest uncrowded size."""
+    tasks: int | None = None
+    """How many tasks keep the table to `TASK_ROWS` each; None if Spark's own choice does."""
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -68,8 +74,8 @@ def compare_groupings(
         return [Crowding() for _ in groupings]
     settings = frame.sparkSession.conf
     small_rows = int(settings.get(SMALL_GROUP_ROWS, str(_DEFAULT_SMALL_GROUP_ROWS)))
+    task_rows = int(settings.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    shares = min(shares_per_partition * partitions, _MAX_SHARES)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SMALL_GROUP / small_rows)
 
     # One more grouping holds all rows together, and so yields the size of the sample.
@@ -83,15 +89,22 @@ def compare_groupings(
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") > small_rows * fraction)
         .orderBy(F.desc("rows"))
-        .limit(len(groupings) * shares + 1)
+        .limit(len(groupings) * _MAX_SHARES + 1)
         .collect()
     )
-    limit = max(small_rows * fraction, largest[0].rows / shares if largest else 0)
+    sampled = largest[0].rows if largest else 0
+    needed = math.ceil(sampled / fraction / task_rows)
+    # Spark may merge partitions down to one for each core, judging by their compressed size.
+    assured = min(partitions, frame.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(needed, partitions) if needed > assured else None
+    shares = min(shares_per_partition * (tasks or partitions), _MAX_SHARES)
+    limit = max(small_rows * fraction, sampled / shares)
     crowded = [group for group in largest if group.rows > limit]
     return [
         Crowding(
             hashes=tuple(group.hash for group in crowded if group.grouping == number),
             load=sum(group.rows for group in crowded if group.grouping == number) / limit,
+            tasks=tasks,
         )
         for number in range(len(groupings))
     ]

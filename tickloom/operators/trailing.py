@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import slot_start
 from tickloom.operators.ordered import OrderedGroups, Running, running_max, running_min, running_sum
 from tickloom.operators.series import with_keys
 from tickloom.operators.slices import SLICE, Slicing, fractions_of, plan_slices
@@ -25,7 +26,8 @@ def trailing_summary(
     A span is the start of the row's own slice, the end of the slice one span earlier, and the
     whole slices between. Each tick is therefore sent twice: to where it enters the span and to
     where it leaves. A forward and a backward running aggregate then give both ends. The work is
-    linear in the rows however dense they are, and nothing is ever subtracted.
+    linear in the rows however dense they are, and nothing is ever subtracted. More rows take more
+    tasks and narrower slices, so that what one task has to sort stays the same.
     """
     ticks = with_keys(right, *by, on, value)
     slicing = plan_slices([left, ticks], by, on, fractions_of(span))
@@ -41,43 +43,54 @@ def trailing_summary(
         .unionByName(entering, allowMissingColumns=True)
         .unionByName(leaving, allowMissingColumns=True)
     )
-    # A burst crowds a second slice when it leaves, which takes a new census to find.
-    crowding = None if slicing.crowding else slicing.crowding
-    walked = OrderedGroups.of(slicing.label(events, on), slicing.group, [on, _ROLE], crowding)
-    walked = walked.add(**_running("_new")).reversed().add(**_running("_old"))
-    asks = walked.rows().where(F.col(_ROLE) == _ASKS)
-
-    parts = ["_new", "_old"]
+    events, new = slicing.label(events, on), _statistics("_new")
     if slicing.width < span:
         between = _whole_slices(left, ticks, slicing, on, value, span)
-        asks = asks.join(between, slicing.group, "left")
-        parts.append("_between")
+        events = events.unionByName(between, allowMissingColumns=True)
+        new = {name: F.coalesce(F.col("_between")[name], own) for name, own in new.items()}
+
+    # A burst crowds a second slice when it leaves, which takes a new census to find.
+    crowding = None if slicing.crowding else slicing.crowding
+    asks = (
+        OrderedGroups.of(events, slicing.group, [on, _ROLE], crowding)
+        .add(**_running("_new", new))
+        .where(F.col(_ROLE) != _ENTERS)
+        .reversed()
+        .add(**_running("_old", _statistics("_old")))
+        .rows()
+        .where(F.col(_ROLE) == _ASKS)
+    )
 
     def total(statistic: str) -> Column:
-        return sum((F.zeroifnull(f"{part}_{statistic}") for part in parts), F.lit(0))
+        return F.zeroifnull(f"_new_{statistic}") + F.zeroifnull(f"_old_{statistic}")
 
     summary = F.struct(
         total("count").alias("count"),
-        F.least(*(f"{part}_min" for part in parts)).alias("min"),
-        F.greatest(*(f"{part}_max" for part in parts)).alias("max"),
+        F.least("_new_min", "_old_min").alias("min"),
+        F.greatest("_new_max", "_old_max").alias("max"),
         F.try_divide(total("sum"), total("count")).alias("mean"),
     )
     return asks.select(*left.columns, summary.alias("summary"))
 
 
-def _running(column: str) -> dict[str, Running]:
-    return {
-        f"{column}_count": running_sum(F.col(column).isNotNull().cast("long")),
-        f"{column}_sum": running_sum(column),
-        f"{column}_min": running_min(column),
-        f"{column}_max": running_max(column),
-    }
+def _statistics(column: str) -> dict[str, Column]:
+    """What a single value, or a null, adds to each statistic."""
+    value = F.col(column)
+    return {"count": value.isNotNull().cast("long"), "sum": value, "min": value, "max": value}
+
+
+def _running(prefix: str, statistics: Mapping[str, Column]) -> dict[str, Running]:
+    merges = {"count": running_sum, "sum": running_sum, "min": running_min, "max": running_max}
+    return {f"{prefix}_{name}": merges[name](own) for name, own in statistics.items()}
 
 
 def _whole_slices(
     left: DataFrame, ticks: DataFrame, slicing: Slicing, on: str, value: str, span: timedelta
 ) -> DataFrame:
-    """For each slice in which a row asks, the totals of the slices that lie wholly in its span."""
+    """For each slice in which a row asks, the totals of the slices that lie wholly in its span.
+
+    They enter as one event at the start of the slice. A join would sort all asking rows again.
+    """
     totals = slicing.label(ticks, on).groupBy(*slicing.group).agg(
         F.count(value).alias("count"),
         F.sum(value).alias("sum"),
@@ -88,9 +101,11 @@ def _whole_slices(
     inside = Window.partitionBy(*slicing.by).orderBy(SLICE)
     inside = inside.rangeBetween(1 - span // slicing.width, -1)
     merges = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+    between = F.struct(*(fold(name).over(inside).alias(name) for name, fold in merges.items()))
+    start = slot_start(SLICE, slicing.width).alias(on)
     return (
         totals.unionByName(asked.withColumn(_ROLE, F.lit(_ASKS)), allowMissingColumns=True)
-        .withColumns({f"_between_{name}": fold(name).over(inside) for name, fold in merges.items()})
+        .withColumn("_between", between)
         .where(F.col(_ROLE) == _ASKS)
-        .drop(_ROLE, *merges)
+        .select(*slicing.group, start, F.lit(_ENTERS).alias(_ROLE), "_between")
     )
